@@ -5,7 +5,7 @@ such values through the session's zone and move those that fall in a daylight-sa
 helpers here only add and subtract intervals.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,9 +38,20 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("long")
 
 
-def week_start(date: Column) -> Column:
-    """The Monday of the date's week."""
-    return F.date_sub(date, F.weekday(date))
+def date_literal(day: date | None) -> Column:
+    """A constant date. Unlike ``lit``, it takes the years before 1000 found in damaged lines."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def each_day(first: Column, last: Column) -> Column:
+    """A generator of one ``event_date`` row per calendar day, both ends included."""
+    numbers = F.sequence(F.unix_date(first), F.unix_date(last))
+    return F.explode(F.transform(numbers, F.date_from_unix_date)).alias("event_date")
+
+
+def week_start(day: Column) -> Column:
+    """The Monday of the day's week."""
+    return F.date_sub(day, F.weekday(day))
 
 
 def time_of_day(ts: Column) -> Column:
@@ -49,6 +60,6 @@ def time_of_day(ts: Column) -> Column:
     return F.rpad(F.concat(clock.substr(1, 8), F.lit("."), clock.substr(10, 6)), 15, "0")
 
 
-def at_time_of_day(date: Column, clock: Column) -> Column:
+def at_time_of_day(day: Column, clock: Column) -> Column:
     """The wall-clock time made of a date and a clock reading in text."""
-    return F.concat(date.cast("string"), F.lit(" "), clock).cast("timestamp_ntz")
+    return F.concat(day.cast("string"), F.lit(" "), clock).cast("timestamp_ntz")

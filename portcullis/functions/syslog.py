@@ -20,10 +20,11 @@ from portcullis.functions.text import capture, trim_to_null, upper_case
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+MONTH_SPELLINGS = (*MONTHS, *(name[:3] for name in MONTHS))
 
-MONTH_PATTERN = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS)
+_DATE = "[A-Za-z]+ [0-9]{1,2} *, *(?!0000)[0-9]{4}"
 _CLOCK = r"(?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,6}"
-_STAMP = rf"(?i)^[^,]*, *((?:{MONTH_PATTERN}) [0-9]{{1,2}} *, *(?!0000)[0-9]{{4}} {_CLOCK} [AP])M(?: |\z)"
+_STAMP = rf"^[^,]*, *({_DATE} {_CLOCK} [APap])[Mm](?: |\z)"
 
 
 def period(file_name: Column) -> Column:
@@ -56,17 +57,20 @@ def stamp_text(line: Column) -> Column:
     return F.regexp_extract(line, _STAMP, 1)
 
 
-def _month_number(stamp: Column) -> Column:
-    short_names = F.lit([name[:3].upper() for name in MONTHS])
-    return F.array_position(short_names, upper_case(stamp.substr(1, 3)))
+def _month_number(word: Column) -> Column:
+    """From 1 to 12, or 0 for any other word. Only an unusual spelling pays for a change of case."""
+    as_usual = F.array_position(F.lit(list(MONTH_SPELLINGS)), word)
+    in_any_case = F.array_position(F.lit([m.upper() for m in MONTH_SPELLINGS]), upper_case(word))
+    return (F.when(as_usual > 0, as_usual).otherwise(in_any_case) - 1) % len(MONTHS) + 1
 
 
 def stamp_time(stamp: Column) -> Column:
-    """The wall-clock time of a :func:`stamp_text`; null if it is empty or its day is impossible."""
+    """The wall-clock time of a :func:`stamp_text`; null if it is empty or names no real day."""
+    month = _month_number(F.substring_index(stamp, " ", 1))
     day = F.substring_index(F.rtrim(F.substring_index(stamp, ",", 1)), " ", -1)
     year = F.ltrim(F.substring_index(stamp, ",", -1)).substr(1, 4)
     clock = F.substring_index(F.substring_index(stamp, " ", -2), " ", 1)
-    as_written = F.concat(F.concat_ws("-", year, _month_number(stamp), day), F.lit(" "), clock)
+    as_written = F.concat(F.concat_ws("-", year, month, day), F.lit(" "), clock)
     afternoon = stamp.endswith("P") | stamp.endswith("p")
     half_days = afternoon.cast("int") - clock.startswith("12").cast("int")
     return as_written.try_cast("timestamp_ntz") + F.lit(12 * HOUR) * half_days
@@ -74,7 +78,7 @@ def stamp_time(stamp: Column) -> Column:
 
 def policy(message: Column) -> Column:
     """The name of the rule that logged the packet."""
-    return capture(message, r"^[^\[]*+\[([^\]]*+)\]")
+    return capture(message, r"^[^\[]*\[([^\]]*)\]")
 
 
 def protocol(message: Column) -> Column:
@@ -89,7 +93,7 @@ def source(message: Column) -> Column:
 
 def hostname(message: Column) -> Column:
     """The reverse name that the collector put in parentheses after the sender's address."""
-    return trim_to_null(F.regexp_extract(message, r"SRC=[^\s(]*+(?: *+\(([^)]*+)\))?", 1))
+    return trim_to_null(F.regexp_extract(message, r"SRC=[^\s(]*(?: *\(([^)]*)\))?", 1))
 
 
 def destination_port(message: Column) -> Column:

@@ -58,14 +58,14 @@ def rank_unusual_senders(history: DataFrame, new_packets: DataFrame) -> DataFram
         signal: F.expr(f"array({', '.join(f'{value}D' for value in table)})")[_bin(signal)]
         for signal, table in surprise.items()
     }
-    strongest = F.greatest(*(F.struct(b.alias("bits"), F.lit(s).alias("name")) for s, b in bits.items()))
+    named = (F.struct(b.alias("bits"), F.lit(signal).alias("name")) for signal, b in bits.items())
     narrow = materialize(new_packets.select("source", "period", *BEHAVIOUR_INPUT), "packets")
     finding = F.struct(
         F.round(sum(bits.values()), 6).alias("score"),
         "packets",
         "ports",
         "period",
-        strongest["name"].alias("main_signal"),
+        F.greatest(*named)["name"].alias("main_signal"),
     )
     worst = _signals(narrow).groupBy("source").agg(F.max(finding).alias("finding"))
     order = [F.desc("score"), F.desc("packets"), F.asc("source")]

@@ -44,7 +44,7 @@ def cluster_senders(packets: DataFrame, k: int = 6, starts: int = 2) -> DataFram
     senders = materialize(_traits(packets), "senders")
     distinct = senders.groupBy(*_TRAITS).agg(F.count("*").alias("weight"))
     count = distinct.count()
-    if count == 0:
+    if count <= 1:
         return senders.withColumn("cluster_no", F.lit(0))
     point = _standard_point(senders).alias("features")
     k_means = KMeans(k=k, weightCol="weight", predictionCol="cluster_no", maxIter=50, tol=0.005)

@@ -11,12 +11,13 @@ from portcullis.functions.policies import is_accepted, is_blocked
 from portcullis.operators.detection import LOGIN_PORTS
 
 SEED = 7
-ROWS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 100_000
 BEHAVIOUR_INPUT = ("event_ts", "policy", "protocol", "dpt", "do_not_fragment")
 
 
 def behaviour(packets: DataFrame, keys: Sequence[str] = ("source",)) -> DataFrame:
-    """Counts that describe each sender's traffic: how much, of what kind, how widely and how long."""
+    """Counts that describe a sender's traffic: how much, of what kind, how widely, how long."""
     kinds = {
         "accepted": is_accepted(),
         "blocked": is_blocked(),
@@ -54,5 +55,5 @@ def fixed_layout(rows: DataFrame, count: int, *key: str) -> DataFrame:
     MLlib draws its random numbers per partition and row, so a seed only gives the same model if the
     rows lie the same way, whatever the input files and the cluster's size.
     """
-    partitions = max(1, math.ceil(count / ROWS_PER_PARTITION))
+    partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)

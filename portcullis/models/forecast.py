@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions import clock
@@ -19,24 +19,19 @@ def hourly_counts(packets: DataFrame) -> DataFrame:
     )
 
 
-def _days(first: Column, last: Column) -> Column:
-    numbers = F.sequence(F.unix_date(first), F.unix_date(last))
-    return F.explode(F.transform(numbers, F.date_from_unix_date)).alias("event_date")
-
-
-def forecast_week(hourly: DataFrame, first_day: date) -> DataFrame:
+def forecast_week(hourly: DataFrame, first_day: date | None) -> DataFrame:
     """``(event_date, hour_no, forecast)`` for seven days, from the counts before ``first_day``.
 
     An hour's forecast is its weekday's mean daily total times that hour's share of a day. These 31
     numbers are far steadier than 168 separate means. Recent days weigh more, and silent ones count.
     """
-    start = F.lit(first_day).cast("date")
+    start = clock.date_literal(first_day)
     past = hourly.where(F.col("event_date") < start)
     weight = F.pow(F.lit(0.5), F.datediff(start, "event_date") / HALF_LIFE_DAYS)
     weighted = F.sum(weight * F.zeroifnull("packets"))
     daily_mean = F.try_divide(weighted, F.sum(weight)).alias("daily_mean")
 
-    calendar = date_range(past).select(_days(F.col("start_date"), start - 1))
+    calendar = date_range(past).select(clock.each_day(F.col("start_date"), start - 1))
     totals = past.groupBy("event_date").agg(F.sum("packets").alias("packets"))
     days = calendar.join(totals, "event_date", "left")
     by_weekday = days.groupBy(F.weekday("event_date").alias("weekday")).agg(daily_mean)
@@ -46,7 +41,8 @@ def forecast_week(hourly: DataFrame, first_day: date) -> DataFrame:
     share = F.try_divide("in_hour", by_hour.agg(F.sum("in_hour")).scalar())
     return (
         hourly.sparkSession.range(clock.HOURS_PER_DAY)
-        .select(F.col("id").alias("hour_no"), _days(start, start + clock.DAYS_PER_WEEK - 1))
+        .toDF("hour_no")
+        .select("hour_no", clock.each_day(start, start + clock.DAYS_PER_WEEK - 1))
         .withColumn("weekday", F.weekday("event_date"))
         .join(by_weekday, "weekday", "left")
         .join(by_hour, "hour_no", "left")
@@ -55,7 +51,7 @@ def forecast_week(hourly: DataFrame, first_day: date) -> DataFrame:
 
 
 def backtest_last_week(packets: DataFrame) -> DataFrame:
-    """The history's last 168 hours, each with its ``actual`` count and a forecast made without it."""
+    """The last 168 hours, each with its ``actual`` count and a forecast from the weeks before."""
     hourly = materialize(hourly_counts(packets), "hourly")
     last_day = date_range(hourly).first().end_date
     first_day = last_day and last_day - timedelta(days=clock.DAYS_PER_WEEK - 1)

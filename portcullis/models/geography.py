@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions import addresses
-from portcullis.operators.lookup import country_names
+from portcullis.operators.lookup import with_status
 from portcullis.sources.scratch import materialize
 
 # Each block holds at most 256 of the next length, so no step of the descent is skewed.
@@ -48,14 +48,12 @@ def suggest_countries(lookup: DataFrame, country_codes: DataFrame) -> DataFrame:
     Held-out addresses have a known country that takes no part in the vote, so their rows show how
     far the suggestions can be trusted.
     """
-    names = country_names(country_codes).select("name").distinct()
-    address, resolved = F.col("address"), F.col("name").isNotNull()
+    address, resolved = F.col("address"), F.col("status") == "resolved"
     rows = (
-        lookup.where(addresses.is_address(F.col("source")))
+        with_status(lookup.where(addresses.is_address(F.col("source"))), country_codes)
         .withColumn("address", addresses.to_number(F.col("source")))
-        .join(names, F.col("country") == F.col("name"), "left")
         .withColumn("held_out", resolved & (address.bitwiseAND(255) % HOLD_OUT_EVERY == 0))
-        .withColumn("vote", F.when(~F.col("held_out"), F.col("name")))
+        .withColumn("vote", F.when(resolved & ~F.col("held_out"), F.col("country")))
         .withColumn("block", addresses.network(address, BLOCK_LENGTHS[-1]))
     )
     votes = materialize(rows.groupBy("block", "vote").agg(F.count("vote").alias("votes")), "votes")

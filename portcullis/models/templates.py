@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions.headers import TCP_FLAGS
-from portcullis.functions.syslog import MONTH_PATTERN
+from portcullis.functions.syslog import MONTH_SPELLINGS
 from portcullis.operators.skew import salted_join
 from portcullis.sources.scratch import materialize
 
@@ -13,7 +13,7 @@ WILDCARD = "<*>"
 # Kinds of text that are known to vary, as patterns and their replacements, applied in this order.
 MASKS = (
     (r"^(?:Mon|Tues|Wednes|Thurs|Fri|Satur|Sun)day\b", "<weekday>"),
-    (rf"(?i)(?<=, )(?:{MONTH_PATTERN})\b", "<month>"),
+    (rf"(?i)(?<=, )(?:{'|'.join(MONTH_SPELLINGS)})\b", "<month>"),
     (r"(?i)(?<=[0-9] )[AP]M\b", "<am/pm>"),
     (r"(?<=[0-9a-f]) \([^()]*\)(?= DST=)", ""),
     (r"\[[^\[\]]*\]", f"[{WILDCARD}]"),
@@ -40,7 +40,8 @@ def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
     uses = shapes.select("*", F.posexplode(words).alias("position", "word"))
     uses = uses.select("shape_id", "position", "word", context)
     variants = uses.groupBy("context").agg(F.count_distinct("word").alias("variants"))
-    variable = salted_join(uses, variants.where(F.col("variants") >= min_variants), "context", "inner")
+    variable_contexts = variants.where(F.col("variants") >= min_variants)
+    variable = salted_join(uses, variable_contexts, "context", "inner")
     return variable.groupBy("shape_id").agg(F.collect_list("position").alias("positions"))
 
 

@@ -71,12 +71,12 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
         predictions.where(F.col("held_out") & F.col("verdict").isNotNull())
         .groupBy("verdict")
         .agg(
-            F.count("*").alias("judged"),
+            F.count("*").alias("tested"),
             F.count_if(F.col("predicted") == F.col("verdict")).alias("correct"),
         )
         .agg(
-            F.zeroifnull(F.sum("judged")).alias("judged"),
-            (F.sum("correct") / F.sum("judged")).alias("accuracy"),
-            F.avg(F.col("correct") / F.col("judged")).alias("balanced_accuracy"),
+            F.zeroifnull(F.sum("tested")).alias("tested"),
+            (F.sum("correct") / F.sum("tested")).alias("accuracy"),
+            F.avg(F.col("correct") / F.col("tested")).alias("balanced_accuracy"),
         )
     )

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions import addresses
+from portcullis.operators.skew import BROADCAST_ROWS
 
 WIDEST_KEY = 16
-BROADCAST_ROWS = 2_000_000
 
 _OWNER_COLUMNS = ("allocation_id", "prefix_length", "asn", "asn_country_code")
 

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portcullis.functions import addresses, clock
+from portcullis.functions import addresses, clock, countries
 from portcullis.operators import lookup as lookups
 from portcullis.operators import parsing, skew, timeline
 from portcullis.operators.allocations import with_allocation
@@ -113,12 +113,26 @@ def lookup_integrity(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
+def lookup_progress(lookup: DataFrame, country_codes: DataFrame, packets: DataFrame) -> DataFrame:
+    """Per status of the stored labels: addresses, those still due, and the packets they sent."""
+    return (
+        lookups.with_status(lookup, country_codes)
+        .join(_packets_per_source(packets), "source", "left")
+        .groupBy("status")
+        .agg(
+            F.count("*").alias("sources"),
+            F.count_if(countries.is_due(F.col("country"))).alias("due"),
+            F.sum(F.zeroifnull("packets")).alias("packets"),
+        )
+    )
+
+
 def stale_countries(
     lookup: DataFrame, allocations: DataFrame, country_codes: DataFrame, packets: DataFrame
 ) -> DataFrame:
     """Addresses and packets per pair of a stored name and a different one in the allocations."""
-    names = lookups.country_names(country_codes).select(F.col("name").alias("country"))
-    resolved = lookup.select("source", "country").join(names, "country", "left_semi")
+    resolved = lookups.with_status(lookup, country_codes).where(F.col("status") == "resolved")
+    resolved = resolved.select("source", "country")
     current = lookups.with_country_name(with_allocation(resolved, allocations), country_codes)
     return (
         current.where(F.col("name") != F.col("country"))

@@ -59,7 +59,7 @@ def login_bursts(
     window: timedelta = 5 * clock.MINUTE,
     ports: Sequence[int] = LOGIN_PORTS,
 ) -> DataFrame:
-    """Senders that hit a remote-login port ``min_packets`` times within ``window``, at their worst."""
+    """Senders that hit a login port ``min_packets`` times within ``window``, at their worst."""
     attempts = packets.where(F.col("dpt").isin(*ports) & (F.trim("protocol") == "TCP"))
     instants = attempts.groupBy("source", "dpt", "event_ts").agg(F.count("*").alias("packets"))
     return (
@@ -85,15 +85,14 @@ def accepted_after_blocked(packets: DataFrame, window: timedelta = clock.HOUR) -
             F.bool_or(is_accepted()).alias("any_accepted"),
         )
     )
-    suspicious = timeline.look_back(instants, ["source"], window, "blocked_id").where(
-        F.col("any_accepted") & (F.col("packets_before") > 0)
-    )
+    history = timeline.look_back(instants, ["source"], window, last=["event_ts", "blocked_id"])
+    suspicious = history.where(F.col("any_accepted") & (F.col("packets_before") > 0))
     accepted = packets.where(is_accepted()).select("id", "source", "event_ts", "dpt")
     return accepted.join(suspicious, ["source", "event_ts"]).select(
         *accepted.columns,
         F.col("packets_before").alias("blocked_packets"),
-        F.col("latest.blocked_id").alias("last_blocked_id"),
-        F.col("latest.event_ts").alias("last_blocked_ts"),
+        "last_blocked_id",
+        F.col("last_event_ts").alias("last_blocked_ts"),
     )
 
 
@@ -161,40 +160,33 @@ def periodic_sources(
     tolerance_percent: int = 10,
     steady_percent: int = 80,
 ) -> DataFrame:
-    """Senders most of whose gaps between calls are close to their median gap.
+    """Senders most of whose gaps between distinct call times are close to their median gap.
 
-    Steady gaps have a least length, so a sender whose mean gap is too short cannot qualify. Ruling
-    those out first loses nothing and leaves at most 4,000 calls per sender and day to sort.
+    Time is cut into slots so short that a gap inside one can be neither the median nor steady.
+    Such gaps are only counted, which leaves at most 3,200 rows per sender and day to sort.
     """
-    min_micros = min_interval // clock.MICROSECOND
-    min_mean_gap = min_micros * (100 - tolerance_percent) * steady_percent // 100**2
-    calls = packets.select("source", "event_ts").distinct()
-    calls = calls.withColumn("hour", clock.slot(F.col("event_ts"), clock.HOUR))
-    sender = Window.partitionBy("source")
-    hours_spanned = F.max("hour").over(sender) - F.min("hour").over(sender) + 1
-    possible_hours = (
-        calls.groupBy("source", "hour")
-        .count()
-        .withColumns({"gaps": F.sum("count").over(sender) - 1, "hours": hours_spanned})
-        .where(F.col("gaps") >= min_gaps)
-        .where(F.try_divide("hours", "gaps") * (clock.HOUR // clock.MICROSECOND) >= min_mean_gap)
-    )
-    gap, median = F.col("gap"), F.col("median_gap_micros")
-    previous = F.lag("event_ts").over(sender.orderBy("event_ts"))
-    is_median = F.col("gap_no") == F.ceil(F.col("gaps") / 2)
-    is_steady = F.abs(gap - median).cast("decimal(20)") * 100 <= (
-        median.cast("decimal(20)") * tolerance_percent
+    shortest_steady = min_interval * (100 - tolerance_percent) / 100
+    slots = packets.groupBy("source", clock.slot(F.col("event_ts"), shortest_steady)).agg(
+        F.min("event_ts").alias("start_ts"),
+        F.max("event_ts").alias("end_ts"),
+        F.count_distinct("event_ts").alias("calls"),
     )
+    sender = Window.partitionBy("source")
+    gap, gaps, median = F.col("gap"), F.col("gaps"), F.col("median_gap_micros")
+    previous_end = F.lag("end_ts").over(sender.orderBy("start_ts"))
+    # Counted from the longest, a gap's position does not depend on the short ones left out.
+    is_median = F.col("from_longest") == F.floor(gaps / 2) + 1
+    is_steady = F.abs(gap - median) <= median.cast("decimal(20)") * tolerance_percent / 100
     return (
-        calls.join(possible_hours, ["source", "hour"])
-        .withColumn("gap", clock.micros_between(previous, F.col("event_ts")))
-        .where(gap.isNotNull())
-        .withColumn("gap_no", F.row_number().over(sender.orderBy("gap")))
+        slots.withColumn("gaps", F.sum("calls").over(sender) - 1)
+        .where(gaps >= min_gaps)
+        .withColumn("gap", clock.micros_between(previous_end, F.col("start_ts")))
+        .withColumn("from_longest", F.row_number().over(sender.orderBy(gap.desc_nulls_last())))
         .withColumn("median_gap_micros", F.max(F.when(is_median, gap)).over(sender))
+        .where(median >= min_interval // clock.MICROSECOND)
         .groupBy("source", "gaps", "median_gap_micros")
         .agg(F.count_if(is_steady).alias("steady_gaps"))
-        .where(median >= min_micros)
-        .where(F.col("steady_gaps") * 100 >= F.col("gaps") * steady_percent)
+        .where(F.col("steady_gaps") * 100 >= gaps * steady_percent)
     )
 
 

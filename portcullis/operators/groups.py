@@ -7,36 +7,48 @@ from portcullis.operators.skew import salted_join
 from portcullis.sources.scratch import materialize
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, max_rows: int) -> DataFrame:
     """Replace the nodes in ``column`` that have a ``(node, label)`` row by their label."""
-    joined = salted_join(rows, labels.toDF(column, "_label"), column)
+    joined = salted_join(rows, labels.toDF(column, "_label"), column, max_facts=max_rows)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
+def _lowest_neighbours(edges: DataFrame, step_no: int) -> DataFrame:
+    """``(node, label)``: the neighbour whose hash is lowest in this step.
+
+    In odd steps a node counts as its own neighbour, which joins the two ends of a lone edge. In
+    even steps it does not, which gathers all leaves of a star at once.
+    """
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other")
+    own, other = (
+        F.struct(F.xxhash64(F.lit(step_no), end), F.col(end).alias("label"))
+        for end in ("node", "other")
+    )
+    lowest = F.min(F.least(own, other) if step_no % 2 else other)
+    return edges.select(both_ways).groupBy("node").agg(lowest["label"].alias("label"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node of the ``(a, b)`` edges a ``label`` that only its component shares.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into whichever
-    of itself and its neighbours hashes lowest. Every step removes a fixed share of the nodes on
-    average, so even a long chain takes logarithmically many steps, each on a smaller graph.
+    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): nodes that pick the same
+    neighbour merge. Every step removes a fixed share of the nodes on average, so even a long chain
+    takes logarithmically many steps, each on a smaller graph.
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")), "edges")
     steps = []
-    while not edges.isEmpty():
-        ends = (F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("end")) for end in "ab")
-        merged_into = (
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
-            .groupBy("node")
-            .agg(F.min("lowest")["end"].alias("label"))
-        )
-        steps.append(materialize(merged_into, "contraction"))
-        moved = _relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1])
-        between_nodes = moved.where(F.col("a") != F.col("b"))
-        ordered = between_nodes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    while True:
+        ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        ordered = edges.where(F.col("a") != F.col("b")).select(*ends)
         edges = materialize(ordered.distinct(), "edges")
-    labels = steps.pop() if steps else edges.toDF("node", "label")
-    for step in reversed(steps):
-        labels = _relabel(step, "label", labels)
+        edge_count = edges.count()
+        if edge_count == 0:
+            break
+        merged = materialize(_lowest_neighbours(edges, len(steps)), "contraction")
+        steps.append((merged, 2 * edge_count))
+        edges = _relabel(_relabel(edges, "a", merged, edge_count), "b", merged, edge_count)
+    labels = edges.toDF("node", "label")
+    for merged, max_nodes in reversed(steps):
+        labels = _relabel(merged, "label", labels, max_nodes)
     return labels
 
 
@@ -54,7 +66,7 @@ def hostname_groups(packets: DataFrame) -> DataFrame:
     links = salted_join(named, first_users, "name", "inner")
     labels = connected_components(links.select("source", "first_user").toDF("a", "b"))
 
-    names = first_users.groupBy(F.col("first_user").alias("source")).agg(F.count("*").alias("names"))
+    names = first_users.groupBy("first_user").count().toDF("source", "names")
     members = (
         uses.select("source")
         .distinct()

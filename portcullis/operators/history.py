@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portcullis.functions import clock
 from portcullis.functions.text import trim_to_null
-from portcullis.operators.skew import repeat_rows
+from portcullis.operators.skew import BROADCAST_ROWS, repeat_rows
 
 # Two rows that agree in these columns describe the same packet.
 IDENTITY = ("event_ts", "source", "policy", "protocol", "dpt", "do_not_fragment", "hostname")
@@ -42,12 +43,27 @@ def _trimmed(packets: DataFrame) -> DataFrame:
 def on_same_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored rows of the days that occur in ``arrived``, as a filter that reaches the scan."""
     days = arrived.select("event_date").distinct().collect()
-    return stored.where(F.col("event_date").isin([day.event_date for day in days]))
+    return stored.where(F.col("event_date").isin([clock.date_literal(day) for (day,) in days]))
+
+
+def in_same_minutes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Spare a comparison with ``arrived`` the stored rows that were logged at other times.
+
+    Late lines touch many days but few of their minutes. If there are too many minutes to broadcast,
+    only whole days are left out.
+    """
+    minute = clock.slot(F.col("event_ts"), clock.MINUTE)
+    minutes = arrived.select(minute.alias("minute")).distinct()
+    same_days = on_same_days(stored, arrived)
+    if minutes.count() > BROADCAST_ROWS:
+        return same_days
+    return same_days.join(F.broadcast(minutes), minute == F.col("minute"), "left_semi")
 
 
 def count_stored(identities: DataFrame, history: DataFrame, name: str) -> DataFrame:
     """Add to rows that are unique per packet identity how often ``history`` holds that packet."""
-    stored = _trimmed(history).groupBy(*IDENTITY).agg(F.count("*").alias(name)).alias("stored")
+    nearby = _trimmed(in_same_minutes(history, identities))
+    stored = nearby.groupBy(*IDENTITY).agg(F.count("*").alias(name)).alias("stored")
     same = [F.col(f"wanted.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in IDENTITY]
     joined = identities.alias("wanted").join(stored, same, "left")
     return joined.select("wanted.*", F.zeroifnull(name).alias(name))

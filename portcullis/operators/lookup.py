@@ -63,7 +63,7 @@ def with_country_name(answers: DataFrame, country_codes: DataFrame) -> DataFrame
 
 
 def classify(answers: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Turn ``(asn_country_code, error)`` into the ``country`` to store, ``status`` and ``retry``."""
+    """From ``(asn_country_code, error)`` add the ``country`` to store, ``status`` and ``retry``."""
     error = F.col("error")
     label = F.coalesce(countries.error_label(error), "name", "code", F.lit(countries.UNKNOWN))
     status = (
@@ -80,6 +80,21 @@ def classify(answers: DataFrame, country_codes: DataFrame) -> DataFrame:
     )
 
 
+def with_status(lookup: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Add the ``status`` that each stored label stands for, so that readers need not decode it."""
+    country = F.col("country")
+    status = (
+        F.when(country.isNull(), "pending")
+        .when(F.col("name").isNotNull(), "resolved")
+        .when(country.isin("", countries.UNKNOWN), "unknown")
+        .when(countries.is_code(country), "unmapped")
+        .otherwise("error")
+    )
+    names = country_names(country_codes).select("name").distinct()
+    named = lookup.join(names, country == F.col("name"), "left")
+    return named.withColumn("status", status).drop("name")
+
+
 def _in_answer_order(*payload: str) -> Column:
     return F.struct("answered_at", "response_id", *payload)
 

@@ -1,5 +1,7 @@
 """From export lines to packets, without a shuffle. Every operator also works on a stream."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,17 +10,30 @@ from portcullis.functions import headers, syslog
 REJECT_REASONS = ("bad_timestamp", "no_source", "ipv6", "invalid_source")
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``period`` and the three raw fields ``dow``, ``odate`` and ``message``, untrimmed."""
-    line = F.col("line")
-    return lines.withColumns(
-        {
-            "period": syslog.period(F.col("file_name")),
-            "dow": syslog.weekday_field(line),
-            "odate": syslog.date_field(line),
-            "message": syslog.message_field(line),
-        }
-    )
+@cache
+def _definitions() -> dict[str, Column]:
+    """How each column derives from earlier ones. Built once: it takes many calls to the JVM."""
+    line, message = F.col("line"), F.col("message")
+    return {
+        "period": syslog.period(F.col("file_name")),
+        "dow": syslog.weekday_field(line),
+        "odate": syslog.date_field(line),
+        "message": syslog.message_field(line),
+        "stamp": syslog.stamp_text(line),
+        "source": syslog.source(message),
+        "event_ts": syslog.stamp_time(F.col("stamp")),
+        "reason": syslog.reject_reason(F.col("event_ts"), F.col("source")),
+        "event_date": F.col("event_ts").cast("date"),
+        "policy": syslog.policy(message),
+        "protocol": syslog.protocol(message),
+        "dpt": syslog.destination_port(message),
+        "do_not_fragment": syslog.do_not_fragment(message),
+        "hostname": syslog.hostname(message),
+    }
+
+
+def _derive(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumns({name: _definitions()[name] for name in names})
 
 
 def _evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -30,29 +45,20 @@ def _evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Add ``period`` and the three raw fields ``dow``, ``odate`` and ``message``, untrimmed."""
+    return _derive(lines, "period", "dow", "odate", "message")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the packet columns to every ``(file_name, line)`` row, and ``reason`` to the rejects.
 
     Catalyst prunes the extraction of any packet column that the caller does not use.
     """
-    message = F.col("message")
-    screened = (
-        split_fields(lines)
-        .withColumns({"stamp": syslog.stamp_text(F.col("line")), "source": syslog.source(message)})
-        .withColumn("event_ts", syslog.stamp_time(F.col("stamp")))
-        .withColumn("reason", syslog.reject_reason(F.col("event_ts"), F.col("source")))
-        .drop("odate", "stamp")
-    )
-    return _evaluate_once(screened, "event_ts", "source", "reason").withColumns(
-        {
-            "event_date": F.col("event_ts").cast("date"),
-            "policy": syslog.policy(message),
-            "protocol": syslog.protocol(message),
-            "dpt": syslog.destination_port(message),
-            "do_not_fragment": syslog.do_not_fragment(message),
-            "hostname": syslog.hostname(message),
-        }
-    )
+    rows = _derive(split_fields(lines), "stamp", "source")
+    rows = _derive(_derive(rows, "event_ts"), "reason").drop("odate", "stamp")
+    rows = _evaluate_once(rows, "event_ts", "source", "reason")
+    return _derive(rows, "event_date", "policy", "protocol", "dpt", "do_not_fragment", "hostname")
 
 
 def is_packet() -> Column:

@@ -4,7 +4,7 @@ A sender's set is held as one array, which the 65,536 port numbers bound however
 sent. Senders with the same set are collapsed into one row before any combination is formed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.operators.detection import SCAN_PORTS, with_port
@@ -84,11 +84,11 @@ def _band_buckets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(count: str, tile_rows: int):
+def _tiles(count: str, tile_rows: int) -> Column:
     return F.ceil(F.col(count) / tile_rows).cast("int")
 
 
-def _every_tile(tiles: str):
+def _every_tile(tiles: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
 
@@ -126,7 +126,7 @@ def similar_scanners(
     set_id = F.unhex(F.sha2(F.concat_ws(",", "ports"), 256).substr(1, 32))
     scanners = materialize(scanners.withColumn("set_id", set_id), "scanners")
     sets = scanners.groupBy("set_id").agg(F.first("ports").alias("ports"), F.count("*").alias("n"))
-    sets = materialize(sets.select("set_id", "ports", _tiles("n", tile_rows).alias("tiles")), "sets")
+    sets = materialize(sets.withColumn("tiles", _tiles("n", tile_rows)).drop("n"), "sets")
 
     with_itself = sets.select(F.col("set_id").alias("set_id_a"), F.col("set_id").alias("set_id_b"))
     shared = F.col("shared_ports")

@@ -10,6 +10,7 @@ from portcullis.sources.scratch import materialize
 
 # Both operators work on the two halves of an address in turn, 65,536 values at a time.
 HALF = ADDRESS_BITS // 2
+MIN_BLOCKED = 5
 
 
 def _per_address(packets: DataFrame, /, **counts: Column) -> DataFrame:
@@ -44,12 +45,18 @@ def _merge_blocks(blocks: DataFrame, length: int) -> DataFrame:
     )
 
 
-def blocklist_cover(packets: DataFrame, min_blocked: int = 5) -> DataFrame:
-    """The fewest CIDR blocks that hold exactly the often blocked and never accepted senders."""
-    listed = _per_address(
+def blocklist(packets: DataFrame, min_blocked: int = MIN_BLOCKED) -> DataFrame:
+    """``(address, blocked)`` for the senders that were often blocked and never accepted."""
+    outcomes = _per_address(
         packets, blocked=F.count_if(is_blocked()), accepted=F.count_if(is_accepted())
-    ).where((F.col("blocked") >= min_blocked) & (F.col("accepted") == 0))
-    narrow = materialize(_merge_blocks(listed, ADDRESS_BITS), "blocks")
+    )
+    is_listed = (F.col("blocked") >= min_blocked) & (F.col("accepted") == 0)
+    return outcomes.where(is_listed).drop("accepted")
+
+
+def blocklist_cover(packets: DataFrame, min_blocked: int = MIN_BLOCKED) -> DataFrame:
+    """The fewest CIDR blocks that hold exactly the addresses of the :func:`blocklist`."""
+    narrow = materialize(_merge_blocks(blocklist(packets, min_blocked), ADDRESS_BITS), "blocks")
     length = F.col("length")
     wide = _merge_blocks(narrow.where(length == HALF), HALF)
     return wide.unionByName(narrow.where(length > HALF)).select(

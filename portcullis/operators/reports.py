@@ -78,7 +78,8 @@ def top_countries_by_packets(
     packets: DataFrame, lookup: DataFrame, per: Sequence[str] = (), k: int = TOP_ITEMS
 ) -> DataFrame:
     """The country labels that sent most packets. Senders without one form a null group."""
-    return ranking.top(packets_per_country(packets, lookup, per), ranking.by_hits("country"), k, per)
+    counts = packets_per_country(packets, lookup, per)
+    return ranking.top(counts, ranking.by_hits("country"), k, per)
 
 
 def unresolved_by_packets(

@@ -33,17 +33,15 @@ def daily_source_sketches(packets: DataFrame) -> DataFrame:
 
 def rolling_sources(sketches: DataFrame) -> DataFrame:
     """Distinct senders per calendar day, trailing week and all time, from one sketch per day."""
-    days = F.explode(F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))).alias("day")
-    calendar = date_range(sketches).select(days)
-    calendar = calendar.select(F.date_from_unix_date("day").alias("event_date"))
+    calendar = date_range(sketches).select(clock.each_day(F.col("start_date"), F.col("end_date")))
     spans = {
         "day_sources": 0,
         "week_sources": 1 - clock.DAYS_PER_WEEK,
         "total_sources": Window.unboundedPreceding,
     }
-    by_day = Window.orderBy("event_date")
+    merged, by_day = F.hll_union_agg("sketch"), Window.orderBy("event_date")
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rowsBetween(start, 0))).alias(name)
+        F.hll_sketch_estimate(merged.over(by_day.rowsBetween(start, 0))).alias(name)
         for name, start in spans.items()
     )
     return calendar.join(sketches, "event_date", "left").select("event_date", *estimates)
@@ -70,7 +68,7 @@ def frequent_hostnames(packets: DataFrame, min_share: float = 0.002) -> DataFram
 
 
 def source_rate_quantiles(packets: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of packets per sender and minute under each policy, within ``1 / accuracy`` ranks."""
+    """Quantiles of packets per sender and minute by policy; the rank error is 1/``accuracy``."""
     quantiles = F.percentile_approx("rate", list(RATE_QUANTILES.values()), accuracy)
     return (
         packets.groupBy("policy", "source", clock.slot(F.col("event_ts"), clock.MINUTE))

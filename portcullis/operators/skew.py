@@ -6,13 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most narrow rows that any operator broadcasts.
+BROADCAST_ROWS = 2_000_000
 ROWS_PER_SHARD = 100_000
 MAX_SALTED_KEYS = 2_000
 MAX_SHARDS = 50_000
 
 
 def _shards_of_hot_keys(facts: DataFrame, key: str, rows_per_shard: int) -> dict:
-    """How many ways to split each heavy key. Any other holds under 1/2000 of the rows or is small."""
+    """How many ways to split each heavy key. Any other is small or has under 1/2000 of the rows."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
     heaviest = counts.where(F.col("count") > rows_per_shard).orderBy(F.desc("count"))
     hot = dict(heaviest.take(MAX_SALTED_KEYS))
@@ -25,14 +27,16 @@ def salted_join(
     dimension: DataFrame,
     key: str,
     how: str = "left",
+    max_facts: float = math.inf,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Join many ``facts`` to one ``dimension`` row each, as a left or an inner join.
 
-    The keys are counted first. The facts of a heavy key are spread over shards by a hash of their
-    other columns, which should tell them apart, and only that key's dimension row is repeated.
+    The keys are counted first, unless ``max_facts`` shows that none can be heavy. The facts of a
+    heavy key are spread over shards by a hash of their other columns, which should tell them apart,
+    and only that key's dimension row is repeated.
     """
-    hot = _shards_of_hot_keys(facts, key, rows_per_shard)
+    hot = _shards_of_hot_keys(facts, key, rows_per_shard) if max_facts > rows_per_shard else {}
     if not hot:
         return facts.join(dimension, key, how)
     shards_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

@@ -55,6 +55,7 @@ def _beside_neighbours(
     moved = F.when(F.col("echo"), F.col("event_ts") + F.lit(shift)).otherwise(F.col("event_ts"))
     rows = (
         instants.withColumn("echo", F.explode(F.lit([False, True])))
+        .where(~F.col("echo") | (F.col("packets") > 0))
         .withColumn("moved_ts", moved)
         .withColumn("slot", clock.slot(F.col("moved_ts"), abs(shift)))
     )
@@ -65,7 +66,7 @@ def _beside_neighbours(
 
 
 def look_ahead(instants: DataFrame, keys: Sequence[str], width: timedelta) -> DataFrame:
-    """Add ``packets_ahead``: the ``packets`` from each instant up to, not including, ``width`` later.
+    """Add ``packets_ahead``: the ``packets`` from each instant until just before ``width`` later.
 
     ``instants`` must be unique per key and ``event_ts``.
     """
@@ -78,22 +79,21 @@ def look_ahead(instants: DataFrame, keys: Sequence[str], width: timedelta) -> Da
 
 
 def look_back(
-    instants: DataFrame, keys: Sequence[str], width: timedelta, payload: str
+    instants: DataFrame, keys: Sequence[str], width: timedelta, last: Sequence[str]
 ) -> DataFrame:
     """Add ``packets_before``: the ``packets`` strictly before each instant, by at most ``width``.
 
-    If there are any, ``latest`` holds the ``event_ts`` and ``payload`` of the last instant that has
-    some. ``instants`` must be unique per key and ``event_ts``.
+    If there are any, ``last_NAME`` holds each ``last`` column of the latest instant that has some.
+    ``instants`` must be unique per key and ``event_ts``.
     """
     rows, earlier, whole = _beside_neighbours(instants, keys, width)
     echo, packets = F.col("echo"), F.col("packets")
     in_previous_slot = F.sum(F.when(echo, packets).otherwise(0)).over(whole)
     gained = F.sum(F.when(echo, -packets).otherwise(packets)).over(earlier)
-    mark = F.when(packets > 0, F.struct("event_ts", payload))
-    latest = F.coalesce(
-        F.max(F.when(~echo, mark)).over(earlier), F.max(F.when(echo, mark)).over(whole)
-    )
-    counted = rows.withColumns(
-        {"packets_before": in_previous_slot + F.coalesce(gained, F.lit(0)), "latest": latest}
-    )
-    return counted.where(~echo).select(*instants.columns, "packets_before", "latest")
+    added = {"packets_before": in_previous_slot + F.coalesce(gained, F.lit(0))}
+    for name in last:
+        added[f"last_{name}"] = F.coalesce(
+            F.last(F.when(~echo & (packets > 0), F.col(name)), ignorenulls=True).over(earlier),
+            F.last(F.when(echo, F.col(name)), ignorenulls=True).over(whole),
+        )
+    return rows.withColumns(added).where(~echo).select(*instants.columns, *added)

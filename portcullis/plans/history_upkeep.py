@@ -1,12 +1,14 @@
 """Maintenance of the stored history: merging, cleaning, expiring and running counts."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portcullis.functions.clock import date_literal
 from portcullis.operators import history
+from portcullis.operators.reports import date_range
 from portcullis.sources.scratch import cached, materialize
 from portcullis.sources.versioned import KeyedTable, VersionedTable
 from portcullis.sources.warehouse import Warehouse
@@ -24,8 +26,7 @@ def merge_overlapping(table: VersionedTable, packets: DataFrame) -> DataFrame:
     Returns one row per offered packet identity, with its ``copies`` and ``stored_before``.
     """
     offered = materialize(history.offered_packets(packets), "offered")
-    same_days = history.on_same_days(table.read(), offered)
-    offered = materialize(history.count_stored(offered, same_days, "stored_before"), "compared")
+    offered = materialize(history.count_stored(offered, table.read(), "stored_before"), "compared")
     table.append(history.missing_copies(offered))
     return offered
 
@@ -50,18 +51,19 @@ def read_daily_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.daily_summary.read().where(~unfinished)
 
 
-def expire(warehouse: Warehouse, keep_days: int = DETAIL_DAYS) -> None:
+def expire(warehouse: Warehouse, keep_days: int = DETAIL_DAYS, today: date = date.max) -> None:
     """Fold all but the latest ``keep_days`` days of the history into daily counts.
 
-    The counts are written before the packets go. If the job stops between the two, run it again
-    before any other job rewrites the history.
+    Packets dated after ``today`` are kept but are not taken for the latest. The counts are written
+    before the packets go. If the job stops between the two, run it again before any other job
+    rewrites the history.
     """
     packets = warehouse.history.read()
-    first_date, last_date = packets.agg(F.min("event_date"), F.max("event_date")).first()
+    first_date, last_date = date_range(packets.where(F.col("event_date") <= today)).first()
     if first_date is None or (last_date - first_date).days < keep_days:
         return
     first_kept = last_date - timedelta(days=keep_days - 1)
-    is_old = F.col("event_date") < first_kept
+    is_old = F.col("event_date") < date_literal(first_kept)
     counts = history.daily_summary(packets.where(is_old))
     counts = counts.withColumn("generation", F.lit(warehouse.history.generation()))
     warehouse.daily_summary.replace(read_daily_summary(warehouse).unionByName(counts))
@@ -81,11 +83,11 @@ def merge_period_counts(table: KeyedTable, period: str, packets: DataFrame) -> b
     has the year in which the period ended.
     """
     with cached(history.item_counts(packets)) as counts:
-        year = F.year(F.max("last_date"))
-        note = counts.agg(F.concat_ws(" ", F.lit(period), year).alias("item"))
-        note = note.withColumn("dimension", F.lit(_MERGED_PERIODS))
+        name = F.concat_ws(" ", F.lit(period), F.year(F.max("last_date"))).alias("item")
+        note = counts.agg(name).withColumn("dimension", F.lit(_MERGED_PERIODS))
+        is_note = (F.col("dimension") == _MERGED_PERIODS) & (F.col("item") == note.first()["item"])
         stored = table.read()
-        if not stored.join(note, ["dimension", "item"], "left_semi").isEmpty():
+        if not stored.where(is_note).isEmpty():
             log.info("period %s is already counted", period)
             return False
         totals = history.add_item_counts(counts, stored)

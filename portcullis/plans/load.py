@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis import schemas
+from portcullis.functions.clock import date_literal
 from portcullis.operators import audits, history, parsing
 from portcullis.plans.lookup_upkeep import Resolver, register_and_refresh
 from portcullis.sources.scratch import cached
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 
 def import_state(warehouse: Warehouse, activity: DataFrame, lookup: DataFrame) -> None:
     """Start a warehouse from the history and the lookup of an earlier system."""
+    if not warehouse.lookup.read().isEmpty():
+        raise FileExistsError(f"the warehouse at {warehouse.root} is already in use")
     warehouse.history.replace(history.from_activity(activity))
     warehouse.lookup.replace(lookup)
 
@@ -47,7 +50,7 @@ def append_packets(table: VersionedTable, parsed: DataFrame) -> None:
         F.collect_set("file_name"), F.min("event_date"), F.max("event_date")
     ).first()
     same_files = F.col("file_name").isin(file_names)
-    same_dates = F.col("event_date").between(first_date, last_date)
+    same_dates = F.col("event_date").between(date_literal(first_date), date_literal(last_date))
     _append_unseen(table, packets, table.read().where(same_files & same_dates))
     log.info("stored the packets of %d files", len(file_names))
 

@@ -14,7 +14,8 @@ def publish_batch(table: VersionedTable, parsed: DataFrame, lookup: DataFrame) -
     """Replace the reports of every period among the ``parsed`` lines and keep all others."""
     replaced = parsed.select(F.lit("batch").alias("scope"), F.col("period").alias("label"))
     kept = table.read().join(replaced.distinct(), ["scope", "label"], "left_anti")
-    table.replace(kept.unionByName(reports.batch_reports(parsed.where(parsing.is_packet()), lookup)))
+    packets = parsed.where(parsing.is_packet())
+    table.replace(kept.unionByName(reports.batch_reports(packets, lookup)))
 
 
 def publish_history(table: VersionedTable, history: DataFrame, lookup: DataFrame) -> None:

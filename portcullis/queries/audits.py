@@ -6,6 +6,7 @@ from portcullis.operators import audits, parsing
 from portcullis.queries.lookup import (
     ADDRESS_NUMBER_SQL,
     COUNT_PENDING_LOOKUPS_SQL,
+    IS_DUE_SQL,
     RESPONSE_LABELS_SQL,
     SOURCE_ALLOCATIONS_SQL,
 )
@@ -94,6 +95,23 @@ SELECT source, 'no_packets', packets FROM sources WHERE packets = 0
 """
 
 
+def lookup_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses and packets are resolved, pending, unknown, unmapped or failed."""
+    tables = Tables(spark, data_dir)
+    return audits.lookup_progress(tables.source_lookup, tables.country_codes, tables.activity)
+
+
+LOOKUP_STATUS_SUMMARY_SQL = f"""
+SELECT CASE WHEN country IS NULL THEN 'pending'
+            WHEN country IN (SELECT name FROM country_codes WHERE name <> '') THEN 'resolved'
+            WHEN country IN ('', 'unknown') THEN 'unknown'
+            WHEN length(country) = 2 THEN 'unmapped' ELSE 'error' END AS status,
+       count(DISTINCT source) AS sources, count(DISTINCT source) FILTER {IS_DUE_SQL} AS due,
+       count(id) AS packets
+FROM source_lookup LEFT JOIN activity USING (source) GROUP BY status
+"""
+
+
 def stale_country_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and packets whose stored country the current allocations contradict."""
     tables = Tables(spark, data_dir)

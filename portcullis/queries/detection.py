@@ -194,14 +194,16 @@ def blocklist_cidr_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefixes.blocklist_cover(Tables(spark, data_dir).activity)
 
 
+BLOCKLIST_SQL = f"""
+SELECT address, count(*) FILTER {IS_BLOCKED_SQL} AS blocked FROM ({ADDRESSED_ACTIVITY_SQL})
+GROUP BY address HAVING blocked >= 5 AND count(*) FILTER {IS_ACCEPTED_SQL} = 0
+"""
+
 BLOCKLIST_CIDR_COVER_SQL = f"""
-WITH listed AS (
-    SELECT address, count(*) FILTER {IS_BLOCKED_SQL} AS blocked FROM ({ADDRESSED_ACTIVITY_SQL})
-    GROUP BY address HAVING blocked >= 5 AND count(*) FILTER {IS_ACCEPTED_SQL} = 0
-), filled AS (
+WITH filled AS (
     SELECT length, (address >> (32 - length)) << (32 - length) AS first, count(*) AS addresses,
            sum(blocked)::BIGINT AS blocked
-    FROM (SELECT *, unnest(range(33)) AS length FROM listed)
+    FROM (SELECT *, unnest(range(33)) AS length FROM ({BLOCKLIST_SQL}))
     GROUP BY length, first HAVING count(*) = 1::BIGINT << (32 - length)
 )
 SELECT {CIDR_TEXT_SQL} AS cidr, addresses, blocked

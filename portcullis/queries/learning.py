@@ -36,5 +36,5 @@ def score_unusual_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_reject_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring patterns among rejected lines, which show what log formats the parser misses."""
+    """The recurring patterns among rejected lines: the log formats that the parser misses."""
     return templates.discover_templates(rejected_lines(Tables(spark, data_dir).export_lines))

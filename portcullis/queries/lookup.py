@@ -175,7 +175,8 @@ def classify_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry response as the label to store and a plain status."""
     tables = Tables(spark, data_dir)
     classified = lookups.classify(tables.registry_responses, tables.country_codes)
-    return classified.select("response_id", "source", "code", "country", "status", "retry").distinct()
+    columns = ("response_id", "source", "code", "country", "status", "retry")
+    return classified.select(*columns).distinct()
 
 
 CLASSIFY_RESOLUTION_SQL = f"""

@@ -116,7 +116,7 @@ FROM ({PACKET_HEADERS_SQL})
 
 
 def filter_ipv4(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that name a source which is not an IPv6 address, whatever else is wrong with them."""
+    """The lines whose source is not an IPv6 address, whatever else may be wrong with them."""
     return _field(spark, data_dir, "source").where(~F.col("source").contains(":"))
 
 
@@ -135,7 +135,8 @@ CONFORM_ACTIVITY_SQL = f"SELECT * EXCLUDE (file_name, line_no) FROM ({PARSE_FIRE
 
 def assign_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packets with the unique, repeatable keys that a load gives them."""
-    return history.with_row_ids(_packets(spark, data_dir).select("file_name", *schemas.PACKET.names))
+    packets = _packets(spark, data_dir).select("file_name", *schemas.PACKET.names)
+    return history.with_row_ids(packets)
 
 
 def period_label(spark: SparkSession, data_dir: str) -> DataFrame:

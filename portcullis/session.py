@@ -8,6 +8,10 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Log files compress well and are costly to parse, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Recording a Python call site for every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No packet is ever too late, so streaming state is never evicted and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -50,5 +50,5 @@ class Tables:
 
     @property
     def source_verdicts(self) -> DataFrame:
-        """Analysts' verdicts on senders, some of them held out to judge a model."""
+        """Analysts' verdicts on senders, some of them held out to evaluate a model."""
         return self._read("source_verdicts", schemas.SOURCE_VERDICTS)

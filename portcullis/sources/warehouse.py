@@ -23,6 +23,10 @@ class Warehouse:
             spark, f"{root}/source_sketches", schemas.SOURCE_SKETCHES, key=["event_date"]
         )
 
+    def tables(self) -> list[VersionedTable]:
+        """All of the warehouse's tables."""
+        return [table for table in vars(self).values() if isinstance(table, VersionedTable)]
+
 
 def report_table(spark: SparkSession, path: str) -> VersionedTable:
     """The published reports at ``path``, in one folder per scope and report name."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from portcullis import schemas
 from portcullis.functions import countries
-from portcullis.operators.history import on_same_days
+from portcullis.operators.history import in_same_minutes
 from portcullis.operators.lookup import latest_labels
 from portcullis.operators.parsing import parse_packets
 from portcullis.plans import load
@@ -91,7 +91,7 @@ class NewSourceRequests(StreamJob):
 class UniqueLines(StreamJob):
     """Passes each packet line on once, however often and however late it is delivered again.
 
-    Equal lines have equal dates, so a batch is compared only with the stored days that it touches.
+    Equal lines have equal times, so a batch is compared only with the stored minutes it touches.
     """
 
     SCHEMA = schemas.columns(line=TEXT, event_ts=WALL_CLOCK, source=TEXT, event_date=DATE)
@@ -105,7 +105,7 @@ class UniqueLines(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            stored = on_same_days(self.lines.read(), arrived)
+            stored = in_same_minutes(self.lines.read(), arrived)
             self.lines.append(arrived.join(stored, self.SCHEMA.names, "left_anti"))
 
     def read(self) -> DataFrame:
