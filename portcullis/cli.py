@@ -94,6 +94,24 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     history_upkeep.expire(Warehouse(spark, args.store), args.keep_days, date.today())
 
 
+def start_counts(spark: SparkSession, args: Namespace) -> None:
+    """Count the history's ports, hostnames and policies into a table of running totals."""
+    warehouse = Warehouse(spark, args.store)
+    history_upkeep.start_counts(warehouse.item_counts, warehouse.history.read())
+
+
+def update_counts(spark: SparkSession, args: Namespace) -> None:
+    """Add whole periods that came after start-counts to the running totals."""
+    packets = parse_packets(read_exports(spark, args.exports))
+    history_upkeep.merge_counts(Warehouse(spark, args.store).item_counts, packets)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite each table as one version, which speeds up reading after many small loads."""
+    for table in Warehouse(spark, args.store).tables():
+        table.compact()
+
+
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse's folders that new readers no longer need."""
     for table in Warehouse(spark, args.store).tables():
@@ -124,6 +142,7 @@ def build_parser() -> ArgumentParser:
     def add(run: Callable, *options: ArgumentParser) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, parents=options)
+        command.add_argument("--conf", action="append", default=[], help="a Spark KEY=VALUE")
         command.set_defaults(run=run)
         return command
 
@@ -151,6 +170,9 @@ def build_parser() -> ArgumentParser:
     add(repair, store)
     add(deduplicate, store)
     add(expire, store, keep)
+    add(start_counts, store)
+    add(update_counts, exports, store)
+    add(compact, store)
     add(superseded, store)
     command = add(query, tables, _option("--out", "a new folder for the result", False))
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
@@ -162,4 +184,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("portcullis").setLevel(logging.INFO)
-    args.run(get_session(), args)
+    args.run(get_session(dict(setting.split("=", 1) for setting in args.conf)), args)

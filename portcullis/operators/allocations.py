@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions import addresses
-from portcullis.operators.skew import BROADCAST_ROWS
+from portcullis.operators.skew import BROADCAST_ROWS, broadcast_if_small
 
 WIDEST_KEY = 16
 
@@ -45,9 +45,7 @@ def with_allocation(
     Adds ``allocation_id``, ``prefix_length``, ``asn`` and ``asn_country_code``, all null for an
     invalid or uncovered address. Malformed and IPv6 allocations are ignored.
     """
-    owners = _owners_by_key(allocations)
-    if allocations.count() <= broadcast_rows:
-        owners = F.broadcast(owners)
+    owners = broadcast_if_small(_owners_by_key(allocations), allocations, broadcast_rows)
     address = F.col("_address")
     keys = F.array(*(_block_key(address, n) for n in range(WIDEST_KEY, addresses.ADDRESS_BITS + 1)))
     # Negative keys match nothing, and unlike null they spread invalid addresses over all tasks.

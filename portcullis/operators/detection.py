@@ -75,7 +75,11 @@ def login_bursts(
 
 
 def accepted_after_blocked(packets: DataFrame, window: timedelta = clock.HOUR) -> DataFrame:
-    """Accepted packets whose sender was blocked within the ``window`` before."""
+    """Accepted packets whose sender was blocked within the ``window`` before.
+
+    The window runs over distinct instants, so copies of a packet only meet in the final join,
+    where adaptive execution can split them.
+    """
     instants = (
         packets.where(is_accepted() | is_blocked())
         .groupBy("source", "event_ts")

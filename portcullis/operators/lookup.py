@@ -51,15 +51,15 @@ def lookup_queue(lookup: DataFrame, packets: DataFrame) -> DataFrame:
     return queue.fillna({"packets": 0})
 
 
-def country_names(country_codes: DataFrame) -> DataFrame:
-    """The ``(code, name)`` pairs that have a usable name."""
+def _named_codes(country_codes: DataFrame) -> DataFrame:
     return country_codes.where(F.col("name") != "").select(F.col("alpha2").alias("code"), "name")
 
 
 def with_country_name(answers: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Add the normalized ``code`` of ``asn_country_code`` and its ``name``, null if it has none."""
     coded = answers.withColumn("code", countries.normalize_code(F.col("asn_country_code")))
-    return coded.join(country_names(country_codes), "code", "left")
+    names = skew.broadcast_if_small(_named_codes(country_codes), country_codes)
+    return coded.join(names, "code", "left")
 
 
 def classify(answers: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -90,7 +90,8 @@ def with_status(lookup: DataFrame, country_codes: DataFrame) -> DataFrame:
         .when(countries.is_code(country), "unmapped")
         .otherwise("error")
     )
-    names = country_names(country_codes).select("name").distinct()
+    names = _named_codes(country_codes).select("name").distinct()
+    names = skew.broadcast_if_small(names, country_codes)
     named = lookup.join(names, country == F.col("name"), "left")
     return named.withColumn("status", status).drop("name")
 
@@ -130,11 +131,11 @@ def apply_updates(lookup: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.withColumn("country", F.coalesce("new_country", "country")).drop("new_country")
 
 
-def named_codes(lookup: DataFrame, country_codes: DataFrame) -> DataFrame:
+def newly_named(lookup: DataFrame, country_codes: DataFrame) -> DataFrame:
     """``(source, country)`` for the addresses whose stored code has a name by now."""
     stored = lookup.where(countries.is_code(F.col("country")))
-    coded = stored.select("source", countries.normalize_code(F.col("country")).alias("code"))
-    named = coded.join(country_names(country_codes), "code")
+    coded = stored.select("source", F.col("country").alias("asn_country_code"))
+    named = with_country_name(coded, country_codes).where(F.col("name").isNotNull())
     return named.select("source", F.col("name").alias("country"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.operators.detection import SCAN_PORTS, with_port
-from portcullis.operators.skew import salted_join
+from portcullis.operators.skew import broadcast_if_small, salted_join
 from portcullis.sources.scratch import materialize
 
 # Two sets with similarity 0.7 share a band with probability 1 - (1 - 0.7 ** 6) ** 56 > 99.9%.
@@ -58,6 +58,7 @@ def frequent_port_sets(packets: DataFrame, percent: int = 1, min_sources: int =
     partners = pairs.groupBy(F.col("pattern")[0].alias("dpt")).agg(
         F.collect_list(F.col("pattern")[1]).alias("partners")
     )
+    partners = broadcast_if_small(partners, pairs)
 
     def narrowed(patterns: DataFrame) -> DataFrame:
         joined = patterns.join(partners, "dpt")

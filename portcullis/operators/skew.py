@@ -13,6 +13,16 @@ MAX_SALTED_KEYS = 2_000
 MAX_SHARDS = 50_000
 
 
+def broadcast_if_small(
+    rows: DataFrame, origin: DataFrame, limit: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Broadcast ``rows`` if the ``origin`` table that bounds their size has at most ``limit`` rows.
+
+    Beyond that the join shuffles, and adaptive execution splits its heavy partitions.
+    """
+    return F.broadcast(rows) if origin.count() <= limit else rows
+
+
 def _shards_of_hot_keys(facts: DataFrame, key: str, rows_per_shard: int) -> dict:
     """How many ways to split each heavy key. Any other is small or has under 1/2000 of the rows."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from portcullis.functions.clock import date_literal
 from portcullis.operators import history
 from portcullis.operators.reports import date_range
-from portcullis.sources.scratch import cached, materialize
+from portcullis.sources.scratch import materialize, temporary
 from portcullis.sources.versioned import KeyedTable, VersionedTable
 from portcullis.sources.warehouse import Warehouse
 
@@ -76,23 +76,25 @@ def start_counts(table: KeyedTable, packets: DataFrame) -> None:
     table.replace(history.item_counts(packets))
 
 
-def merge_period_counts(table: KeyedTable, period: str, packets: DataFrame) -> bool:
-    """Add one whole period's packets to the counts, unless that was done before; tell which.
+def merge_counts(table: KeyedTable, packets: DataFrame) -> list[str]:
+    """Add whole periods of packets to the counts, one at a time, and return those that were new.
 
-    The period is noted in the same write as its counts. Labels repeat every year, so the note also
-    has the year in which the period ended.
+    A period is noted in the same write as its counts, so offering it again changes nothing. Labels
+    repeat every year, so the note also has the year that holds most of the period's packets.
     """
-    with cached(history.item_counts(packets)) as counts:
-        name = F.concat_ws(" ", F.lit(period), F.year(F.max("last_date"))).alias("item")
-        note = counts.agg(name).withColumn("dimension", F.lit(_MERGED_PERIODS))
-        is_note = (F.col("dimension") == _MERGED_PERIODS) & (F.col("item") == note.first()["item"])
-        stored = table.read()
-        if not stored.where(is_note).isEmpty():
-            log.info("period %s is already counted", period)
-            return False
-        totals = history.add_item_counts(counts, stored)
-        table.upsert(totals.unionByName(note, allowMissingColumns=True))
-    return True
+    needed = packets.select("period", "event_date", "dpt", "hostname", "policy")
+    with temporary(needed, "packets") as offered:
+        year = F.mode(F.year("event_date"), deterministic=True)
+        notes = offered.groupBy("period").agg(F.concat_ws(" ", "period", year).alias("item"))
+        noted = table.read().where(F.col("dimension") == _MERGED_PERIODS)
+        new_periods = dict(sorted(notes.join(noted, "item", "left_anti").collect()))
+        for item, period in new_periods.items():
+            counts = history.item_counts(offered.where(F.col("period") == period))
+            totals = history.add_item_counts(counts, table.read())
+            note = table.spark.range(1).select(F.lit(_MERGED_PERIODS), F.lit(item)).toDF(*table.key)
+            table.upsert(totals.unionByName(note, allowMissingColumns=True))
+            log.info("counted period %s", item)
+    return list(new_periods.values())
 
 
 def read_counts(table: KeyedTable) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis import schemas
-from portcullis.functions.clock import date_literal
 from portcullis.operators import audits, history, parsing
 from portcullis.plans.lookup_upkeep import Resolver, register_and_refresh
-from portcullis.sources.scratch import cached
+from portcullis.sources.scratch import temporary
 from portcullis.sources.versioned import VersionedTable
 from portcullis.sources.warehouse import Warehouse
 
@@ -30,13 +29,17 @@ def import_state(warehouse: Warehouse, activity: DataFrame, lookup: DataFrame) -
 
 
 def parsed_once(lines: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Parse ``lines`` and cache them for the steps of a load. Only rejects keep their text."""
+    """Parse ``lines`` once for all steps of a load. Only rejects keep their text."""
     text = F.when(~parsing.is_packet(), F.col("line"))
-    return cached(parsing.parse_lines(lines).withColumn("line", text).drop("message"))
+    return temporary(parsing.parse_lines(lines).withColumn("line", text).drop("message"), "parsed")
 
 
 def _append_unseen(table: VersionedTable, rows: DataFrame, stored: DataFrame) -> None:
-    table.append(history.with_row_ids(rows).join(stored, "row_id", "left_anti"))
+    """Append the ``rows`` that ``stored`` lacks, reading only what came from the same files."""
+    file_names = [name for (name,) in rows.select("file_name").distinct().collect()]
+    same_files = stored.where(F.col("file_name").isin(file_names))
+    table.append(history.with_row_ids(rows).join(same_files, "row_id", "left_anti"))
+    log.info("stored the rows of %d files in %s", len(file_names), table.path)
 
 
 def append_packets(table: VersionedTable, parsed: DataFrame) -> None:
@@ -46,13 +49,7 @@ def append_packets(table: VersionedTable, parsed: DataFrame) -> None:
     and next year's file of the same name adds all of its own.
     """
     packets = parsed.where(parsing.is_packet()).select("file_name", *schemas.PACKET.names)
-    file_names, first_date, last_date = packets.agg(
-        F.collect_set("file_name"), F.min("event_date"), F.max("event_date")
-    ).first()
-    same_files = F.col("file_name").isin(file_names)
-    same_dates = F.col("event_date").between(date_literal(first_date), date_literal(last_date))
-    _append_unseen(table, packets, table.read().where(same_files & same_dates))
-    log.info("stored the packets of %d files", len(file_names))
+    _append_unseen(table, packets, history.on_same_days(table.read(), packets))
 
 
 def append_rejects(table: VersionedTable, parsed: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.operators import lookup as lookups
-from portcullis.sources.scratch import cached, materialize
+from portcullis.sources.scratch import materialize, temporary
 from portcullis.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -48,13 +48,13 @@ def register_and_refresh(lookup: KeyedTable, packets: DataFrame, resolve: Resolv
     unseen = lookups.unseen_sources(packets, stored).withColumn("unseen", F.lit(True))
     due = lookups.due_rows(stored).withColumn("unseen", F.lit(False)).unionByName(unseen)
     changed = F.col("unseen") | ~F.col("country").eqNullSafe(F.col("old_country"))
-    with cached(due.withColumn("old_country", F.col("country"))) as asked:
+    with temporary(due.withColumn("old_country", F.col("country")), "due") as asked:
         lookup.upsert(lookups.apply_updates(asked, resolve(asked)).where(changed))
 
 
 def remap_codes(lookup: KeyedTable, country_codes: DataFrame) -> None:
     """Replace stored two-letter codes by the names that they have been given since."""
-    lookup.upsert(lookups.named_codes(lookup.read(), country_codes))
+    lookup.upsert(lookups.newly_named(lookup.read(), country_codes))
 
 
 def retry_until_settled(

@@ -7,7 +7,7 @@ from portcullis import schemas
 from portcullis.functions import clock
 from portcullis.operators import history, parsing
 from portcullis.plans import load
-from portcullis.sources.scratch import new_folder
+from portcullis.sources.scratch import new_folder, temporary
 from portcullis.sources.tables import Tables
 from portcullis.sources.warehouse import Warehouse
 
@@ -76,7 +76,8 @@ PARSE_FIREWALL_LOG_SQL = f"SELECT * EXCLUDE (line, message, reason) FROM ({PACKE
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the lines that are not loadable packets, each with its reason."""
     quarantine = Warehouse(spark, new_folder(spark, "warehouse")).quarantine
-    load.append_rejects(quarantine, parsing.parse_lines(Tables(spark, data_dir).export_lines))
+    with temporary(parsing.rejected_lines(Tables(spark, data_dir).export_lines), "rejects") as rows:
+        load.append_rejects(quarantine, rows)
     return quarantine.read().select(*_LINE_KEY, "period", "line", "reason")
 
 

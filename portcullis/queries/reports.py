@@ -6,7 +6,7 @@ from portcullis.operators import parsing, reports
 from portcullis.operators.reports import PER_PERIOD
 from portcullis.plans import publish
 from portcullis.queries.parsing import PACKETS_SQL
-from portcullis.sources.scratch import cached, new_folder
+from portcullis.sources.scratch import new_folder, temporary
 from portcullis.sources.tables import Tables
 from portcullis.sources.versioned import VersionedTable
 from portcullis.sources.warehouse import report_table
@@ -179,8 +179,8 @@ SELECT id, event_ts, source, policy FROM activity WHERE policy <> 'WAN_LOCAL-def
 
 
 def _publish_batch(table: VersionedTable, tables: Tables) -> None:
-    parsed = parsing.parse_lines(tables.export_lines).select(*publish.BATCH_REPORT_INPUT)
-    with cached(parsed):
+    needed = parsing.parse_lines(tables.export_lines).select(*publish.BATCH_REPORT_INPUT)
+    with temporary(needed, "parsed") as parsed:
         publish.publish_batch(table, parsed, tables.source_lookup)
 
 

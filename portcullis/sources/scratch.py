@@ -38,17 +38,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them without their lineage."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the new folder is removed again when the block ends."""
+    own_folder = new_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, own_folder)
+    finally:
+        file_system, path = files.locate(rows.sparkSession, own_folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` within a block. Their lineage stays, so lost partitions are recomputed."""
+    """Keep ``rows`` in memory for an iterative algorithm. Lost partitions are recomputed."""
     rows.persist()
     try:
         yield rows

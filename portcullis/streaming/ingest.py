@@ -11,7 +11,7 @@ from portcullis.operators.parsing import parse_packets
 from portcullis.plans import load
 from portcullis.plans.lookup_upkeep import Resolver
 from portcullis.schemas import DATE, LONG, TEXT, WALL_CLOCK
-from portcullis.sources.scratch import cached
+from portcullis.sources.scratch import temporary
 from portcullis.sources.versioned import KeyedTable, VersionedTable
 from portcullis.sources.warehouse import Warehouse
 from portcullis.streaming.job import StreamJob
@@ -104,7 +104,7 @@ class UniqueLines(StreamJob):
         return parse_packets(stream).select(*self.SCHEMA.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
+        with temporary(batch.distinct(), "lines") as arrived:
             stored = in_same_minutes(self.lines.read(), arrived)
             self.lines.append(arrived.join(stored, self.SCHEMA.names, "left_anti"))
 

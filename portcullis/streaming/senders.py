@@ -12,7 +12,7 @@ from portcullis.operators import timeline
 from portcullis.operators.detection import SCAN_PORTS, with_port
 from portcullis.operators.history import on_same_days
 from portcullis.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK
-from portcullis.sources.scratch import cached
+from portcullis.sources.scratch import temporary
 from portcullis.sources.versioned import KeyedTable, VersionedTable
 from portcullis.streaming.job import StreamJob
 
@@ -42,14 +42,17 @@ class SourceSessions(StreamJob):
         if self.sessions.last_tag() == tag:
             return
         blocked = F.count_if("blocked").alias("blocked")
-        with cached(timeline.slot_spans(batch, ["source"], self.max_gap, blocked)) as arrived:
-            stored = self._stored_near(arrived).withColumn("stored", F.lit(True))
-            spans = arrived.unionByName(stored, allowMissingColumns=True)
-            with cached(timeline.with_run_start(spans, ["source"], self.max_gap)) as runs:
-                merged = timeline.merge_runs(runs, ["source"], "packets", "blocked")
-                absorbed = runs.where(F.col("stored") & (F.col("start_ts") > F.col("run_start")))
-                emptied = absorbed.withColumn("packets", F.lit(0)).select(*merged.columns)
-                self.sessions.upsert(merged.unionByName(emptied), tag)
+        spans = timeline.slot_spans(batch, ["source"], self.max_gap, blocked)
+        with temporary(spans, "spans") as arrived, temporary(self._runs(arrived), "runs") as runs:
+            merged = timeline.merge_runs(runs, ["source"], "packets", "blocked")
+            absorbed = runs.where(F.col("stored") & (F.col("start_ts") > F.col("run_start")))
+            emptied = absorbed.withColumn("packets", F.lit(0)).select(*merged.columns)
+            self.sessions.upsert(merged.unionByName(emptied), tag)
+
+    def _runs(self, arrived: DataFrame) -> DataFrame:
+        stored = self._stored_near(arrived).withColumn("stored", F.lit(True))
+        spans = arrived.unionByName(stored, allowMissingColumns=True)
+        return timeline.with_run_start(spans, ["source"], self.max_gap)
 
     def _stored_near(self, arrived: DataFrame) -> DataFrame:
         gap = F.lit(self.max_gap)
@@ -85,16 +88,14 @@ class ScanAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         sender_day = ["source", "event_date"]
-        with cached(batch.distinct()) as arrived:
-            remembered = on_same_days(self.probes.read(), arrived)
+        unalerted = batch.distinct().join(self.read(), sender_day, "left_anti")
+        with temporary(unalerted, "probes") as arrived:
+            same_days = on_same_days(self.probes.read(), arrived)
+            remembered = same_days.join(arrived, sender_day, "left_semi")
+            ports = arrived.unionByName(remembered).groupBy(*sender_day)
+            counts = ports.agg(F.count_distinct("dpt").alias("ports_at_alert"))
+            self.alerts.append(counts.where(F.col("ports_at_alert") >= self.min_ports))
             fresh = arrived.join(remembered, self.PROBE.names, "left_anti")
-            scans = (
-                fresh.unionByName(remembered)
-                .groupBy(*sender_day)
-                .agg(F.count("*").alias("ports_at_alert"))
-                .where(F.col("ports_at_alert") >= self.min_ports)
-            )
-            self.alerts.append(scans.join(self.read(), sender_day, "left_anti"))
             self.probes.append(fresh.join(self.read(), sender_day, "left_anti"))
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ A, B, C = "192.0.2.1", "192.0.2.2", "192.0.2.3"
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    monkeypatch.setattr(cli, "get_session", lambda settings: spark)
     return lambda command: cli.main(command.split())
 
 
@@ -35,16 +35,19 @@ def test_a_warehouse_through_its_life(spark, tmp_path, run, tables, capsys):
     overlap = write_export(tmp_path / "more", "W2.csv", [log_line(B), log_line(C)])
 
     run(f"import-tables {store} --tables {tables}")
+    run(f"start-counts {store}")
+    run(f"update-counts {store} --exports {exports}")
     run(f"analyze {store} {registry} --exports {exports} --reports {tmp_path}/reports")
     run(f"ingest {store} {registry} --exports {exports}")
     run(f"merge {store} --exports {overlap}")
     assert warehouse.history.read().count() == 5
     run(f"refresh {store} {codes} --allocations {tables}/allocations.parquet")
-    for command in ("repair", "deduplicate", "expire", "superseded"):
+    for command in ("repair", "deduplicate", "expire", "compact", "superseded"):
         run(f"{command} {store}")
 
     ports = report_table(spark, f"{tmp_path}/reports").read().where("report = 'top_ports'")
     assert_rows(ports.select("scope", "hits"), [("batch", 2), ("history", 4)])
+    assert_rows(warehouse.item_counts.read().where("item = '22'").select("hits"), [(4,)])
     stored = warehouse.history.read().select("source", "protocol")
     assert_rows(stored, [(A, "TCP"), (B, "TCP"), (C, "TCP")])
     assert_rows(

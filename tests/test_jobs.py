@@ -168,11 +168,8 @@ def test_expiry_neither_loses_nor_doubles_packets(spark, warehouse):
 def test_a_period_is_counted_once_a_year(spark, warehouse):
     counts = warehouse.item_counts
     history_upkeep.start_counts(counts, activity(spark, [packet(policy=None)]))
-    merged = [
-        history_upkeep.merge_period_counts(counts, "W2", activity(spark, [packet(ts=at(days=n))]))
-        for n in (7, 7, 372)
-    ]
-    assert merged == [True, False, True]
+    offers = (activity(spark, [packet(ts=at(days=n), period="W2")]) for n in (7, 7, 372))
+    assert [history_upkeep.merge_counts(counts, offer) for offer in offers] == [["W2"], [], ["W2"]]
     last = at(days=372).date()
     assert_rows(
         history_upkeep.read_counts(counts),
