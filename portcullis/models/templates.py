@@ -41,7 +41,7 @@ def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
     uses = uses.select("shape_id", "position", "word", context)
     variants = uses.groupBy("context").agg(F.count_distinct("word").alias("variants"))
     variable_contexts = variants.where(F.col("variants") >= min_variants)
-    variable = salted_join(uses, variable_contexts, "context", "inner")
+    variable = salted_join(uses, variable_contexts, ["context"], "inner")
     return variable.groupBy("shape_id").agg(F.collect_list("position").alias("positions"))
 
 

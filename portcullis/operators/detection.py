@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from portcullis.functions import addresses, clock
 from portcullis.functions.policies import is_accepted, is_blocked
 from portcullis.operators import timeline
+from portcullis.operators.skew import salted_join
 
 # FTP, SSH, Telnet, Remote Desktop and VNC.
 LOGIN_PORTS = (21, 22, 23, 3389, 5900)
@@ -75,11 +76,7 @@ def login_bursts(
 
 
 def accepted_after_blocked(packets: DataFrame, window: timedelta = clock.HOUR) -> DataFrame:
-    """Accepted packets whose sender was blocked within the ``window`` before.
-
-    The window runs over distinct instants, so copies of a packet only meet in the final join,
-    where adaptive execution can split them.
-    """
+    """Accepted packets whose sender was blocked within the ``window`` before."""
     instants = (
         packets.where(is_accepted() | is_blocked())
         .groupBy("source", "event_ts")
@@ -92,7 +89,7 @@ def accepted_after_blocked(packets: DataFrame, window: timedelta = clock.HOUR) -
     history = timeline.look_back(instants, ["source"], window, last=["event_ts", "blocked_id"])
     suspicious = history.where(F.col("any_accepted") & (F.col("packets_before") > 0))
     accepted = packets.where(is_accepted()).select("id", "source", "event_ts", "dpt")
-    return accepted.join(suspicious, ["source", "event_ts"]).select(
+    return salted_join(accepted, suspicious, ["source", "event_ts"], "inner").select(
         *accepted.columns,
         F.col("packets_before").alias("blocked_packets"),
         "last_blocked_id",

@@ -9,7 +9,7 @@ from portcullis.sources.scratch import materialize
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, max_rows: int) -> DataFrame:
     """Replace the nodes in ``column`` that have a ``(node, label)`` row by their label."""
-    joined = salted_join(rows, labels.toDF(column, "_label"), column, max_facts=max_rows)
+    joined = salted_join(rows, labels.toDF(column, "_label"), [column], max_facts=max_rows)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
@@ -63,7 +63,7 @@ def hostname_groups(packets: DataFrame) -> DataFrame:
     named = uses.where(F.col("name").isNotNull())
     # Linking each user of a name to its first user takes one edge per use, not one per pair.
     first_users = named.groupBy("name").agg(F.min("source").alias("first_user"))
-    links = salted_join(named, first_users, "name", "inner")
+    links = salted_join(named, first_users, ["name"], "inner")
     labels = connected_components(links.select("source", "first_user").toDF("a", "b"))
 
     names = first_users.groupBy("first_user").count().toDF("source", "names")
@@ -80,4 +80,4 @@ def hostname_groups(packets: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum(F.zeroifnull("names")).alias("group_hostnames"),
     )
-    return salted_join(members, groups, "label", "inner").drop("label", "names")
+    return salted_join(members, groups, ["label"], "inner").drop("label", "names")

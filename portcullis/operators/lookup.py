@@ -16,7 +16,7 @@ def with_country(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 def enrich_packets(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``country`` to every packet, and ``listed``: whether the lookup has its source."""
     known = lookup.select("source", "country", F.lit(True).alias("listed"))
-    enriched = skew.salted_join(packets, known, "source")
+    enriched = skew.salted_join(packets, known, ["source"])
     return enriched.withColumn("listed", F.col("listed").isNotNull())
 
 
@@ -150,7 +150,7 @@ def replay_retries(lookup: DataFrame, responses: DataFrame, country_codes: DataF
     answers = answers.select("source", "answered_at", "response_id", "country", "retry").distinct()
     settling = F.min(F.when(~F.col("retry"), _in_answer_order())).alias("settling")
     stops = answers.groupBy("source").agg(settling).join(due_rows(lookup).drop("country"), "source")
-    used = skew.salted_join(answers, stops, "source", "inner").where(
+    used = skew.salted_join(answers, stops, ["source"], "inner").where(
         F.col("settling").isNull() | (_in_answer_order() <= F.col("settling"))
     )
     return used.groupBy("source").agg(

@@ -51,7 +51,7 @@ def frequent_port_sets(packets: DataFrame, percent: int = 1, min_sources: int =
     senders = probed.select("source").distinct().count()
     is_frequent = F.col("sources") >= max(min_sources, -(-senders * percent // 100))
     common = probed.groupBy("dpt").agg(F.count("*").alias("sources")).where(is_frequent)
-    sets = _as_sets(salted_join(probed, common.select("dpt"), "dpt", "inner"))
+    sets = _as_sets(salted_join(probed, common.select("dpt"), ["dpt"], "inner"))
     sets = sets.where(F.size("ports") > 1).groupBy("ports").agg(F.count("*").alias("sources"))
     singles = _grow(materialize(sets, "sets").withColumn("pattern", F.array().cast("array<int>")))
     pairs = materialize(_support(_grow(singles)).where(is_frequent), "pairs")
@@ -102,7 +102,7 @@ def _candidate_sets(sets: DataFrame, tile_rows: int) -> DataFrame:
     buckets = materialize(_band_buckets(sets), "buckets")
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
     shared = shared.select("bucket", _tiles("count", tile_rows).alias("tiles"))
-    members = salted_join(buckets, shared, "bucket", "inner")
+    members = salted_join(buckets, shared, ["bucket"], "inner")
     left = members.select("bucket", F.pmod(F.hash("set_id"), "tiles").alias("tile"), "set_id")
     right = members.select("bucket", _every_tile("tiles").alias("tile"), "set_id")
     return (
@@ -145,7 +145,7 @@ def similar_scanners(
         .withColumn("tile_b", _every_tile("tiles_b"))
         .repartition(packets.sparkSession.sparkContext.defaultParallelism)
     )
-    members = salted_join(scanners.drop("ports"), sets.drop("ports"), "set_id", "inner")
+    members = salted_join(scanners.drop("ports"), sets.drop("ports"), ["set_id"], "inner")
     members = members.select("set_id", F.pmod(F.hash("source"), "tiles").alias("tile"), "source")
     return (
         similar_tiles.join(_side(members, "a"), ["set_id_a", "tile_a"])

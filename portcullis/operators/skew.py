@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # The most narrow rows that any operator broadcasts.
 BROADCAST_ROWS = 2_000_000
-ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 20_000
 MAX_SALTED_KEYS = 2_000
 MAX_SHARDS = 50_000
 
@@ -23,11 +23,10 @@ def broadcast_if_small(
     return F.broadcast(rows) if origin.count() <= limit else rows
 
 
-def _shards_of_hot_keys(facts: DataFrame, key: str, rows_per_shard: int) -> dict:
+def _shards_of_hot_keys(facts: DataFrame, key: Column, rows_per_shard: int) -> dict[int, int]:
     """How many ways to split each heavy key. Any other is small or has under 1/2000 of the rows."""
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > rows_per_shard).orderBy(F.desc("count"))
-    hot = dict(heaviest.take(MAX_SALTED_KEYS))
+    heavy = facts.groupBy(key).count().where(F.col("count") > rows_per_shard)
+    hot = dict(heavy.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
     shard_rows = max(rows_per_shard, sum(hot.values()) / MAX_SHARDS)
     return {value: math.ceil(count / shard_rows) for value, count in hot.items()}
 
@@ -35,7 +34,7 @@ def _shards_of_hot_keys(facts: DataFrame, key: str, rows_per_shard: int) -> dict
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
+    on: Sequence[str],
     how: str = "left",
     max_facts: float = math.inf,
     rows_per_shard: int = ROWS_PER_SHARD,
@@ -44,16 +43,17 @@ def salted_join(
 
     The keys are counted first, unless ``max_facts`` shows that none can be heavy. The facts of a
     heavy key are spread over shards by a hash of their other columns, which should tell them apart,
-    and only that key's dimension row is repeated.
+    and only that key's dimension row is repeated. The keys must have one type on both sides.
     """
+    key = F.xxhash64(*on)
     hot = _shards_of_hot_keys(facts, key, rows_per_shard) if max_facts > rows_per_shard else {}
     if not hot:
-        return facts.join(dimension, key, how)
+        return facts.join(dimension, list(on), how)
     shards_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    shards = F.when(F.col(key).isin(*hot), shards_by_key[F.col(key)]).otherwise(1)
+    shards = F.when(key.isin(*hot), shards_by_key[key]).otherwise(1)
     spread = facts.withColumn("_shard", F.pmod(F.hash(*facts.columns), shards))
     repeated = dimension.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return spread.join(repeated, [key, "_shard"], how).drop("_shard")
+    return spread.join(repeated, [*on, "_shard"], how).drop("_shard")
 
 
 def _running_parts(

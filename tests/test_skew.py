@@ -28,7 +28,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_heavy_key(shuffling, h
     key = "if(id < 900, 'heavy', if(id < 950, 'lone', if(id < 990, string(id), NULL)))"
     facts = shuffling.range(1000).withColumn("key", F.expr(key))
     dimension = shuffling.createDataFrame([("heavy", 1), ("960", 2), ("idle", 3)], ["key", "value"])
-    salted = skew.salted_join(facts, dimension, "key", how, rows_per_shard=10)
+    salted = skew.salted_join(facts, dimension, ["key"], how, rows_per_shard=10)
     assert_rows(salted, facts.join(dimension, "key", how))
     assert largest_partition(salted) < 300
 
