@@ -1,27 +1,24 @@
-"""Comparing senders by the sets of ports they probe.
+"""The sets of ports that senders probe, and the combinations that many of them share.
 
 A sender's set is held as one array, which the 65,536 port numbers bound however many packets it
 sent. Senders with the same set are collapsed into one row before any combination is formed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portcullis.operators.detection import SCAN_PORTS, with_port
+from portcullis.operators.detection import with_port
 from portcullis.operators.skew import broadcast_if_small, salted_join
 from portcullis.sources.scratch import materialize
 
-# Two sets with similarity 0.7 share a band with probability 1 - (1 - 0.7 ** 6) ** 56 > 99.9%.
-MINHASH_BANDS = 56
-HASHES_PER_BAND = 6
-TILE_ROWS = 500
 
-
-def _probed_ports(packets: DataFrame) -> DataFrame:
+def probed_ports(packets: DataFrame) -> DataFrame:
+    """Each ``(source, dpt)`` once."""
     return with_port(packets).select("source", "dpt").distinct()
 
 
-def _as_sets(probed: DataFrame) -> DataFrame:
+def as_sets(probed: DataFrame) -> DataFrame:
+    """One row per sender of :func:`probed_ports`, with its ``ports`` in ascending order."""
     return probed.groupBy("source").agg(F.sort_array(F.collect_list("dpt")).alias("ports"))
 
 
@@ -47,11 +44,11 @@ def frequent_port_sets(packets: DataFrame, percent: int = 1, min_sources: int =
     Patterns grow a port at a time, and only from parts that are frequent themselves: rare ports
     are dropped first, and a triple is counted only if all three of its pairs are frequent.
     """
-    probed = materialize(_probed_ports(packets), "ports")
+    probed = materialize(probed_ports(packets), "ports")
     senders = probed.select("source").distinct().count()
     is_frequent = F.col("sources") >= max(min_sources, -(-senders * percent // 100))
     common = probed.groupBy("dpt").agg(F.count("*").alias("sources")).where(is_frequent)
-    sets = _as_sets(salted_join(probed, common.select("dpt"), ["dpt"], "inner"))
+    sets = as_sets(salted_join(probed, common.select("dpt"), ["dpt"], "inner"))
     sets = sets.where(F.size("ports") > 1).groupBy("ports").agg(F.count("*").alias("sources"))
     singles = _grow(materialize(sets, "sets").withColumn("pattern", F.array().cast("array<int>")))
     pairs = materialize(_support(_grow(singles)).where(is_frequent), "pairs")
@@ -71,90 +68,3 @@ def frequent_port_sets(packets: DataFrame, percent: int = 1, min_sources: int =
         "sources",
         F.try_divide("sources", F.lit(senders)).alias("support"),
     )
-
-
-def _band_buckets(sets: DataFrame) -> DataFrame:
-    """One ``bucket`` per set and band of its MinHash signature."""
-    minima = [F.min(F.xxhash64(F.lit(n), "band", "dpt")) for n in range(HASHES_PER_BAND)]
-    return (
-        sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
-        .withColumn("dpt", F.explode("ports"))
-        .groupBy("set_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
-    )
-
-
-def _tiles(count: str, tile_rows: int) -> Column:
-    return F.ceil(F.col(count) / tile_rows).cast("int")
-
-
-def _every_tile(tiles: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
-
-
-def _side(rows: DataFrame, suffix: str) -> DataFrame:
-    return rows.toDF(*(f"{name}_{suffix}" for name in rows.columns))
-
-
-def _candidate_sets(sets: DataFrame, tile_rows: int) -> DataFrame:
-    """Different sets that share a bucket. A crowded bucket is joined tile by tile."""
-    buckets = materialize(_band_buckets(sets), "buckets")
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = shared.select("bucket", _tiles("count", tile_rows).alias("tiles"))
-    members = salted_join(buckets, shared, ["bucket"], "inner")
-    left = members.select("bucket", F.pmod(F.hash("set_id"), "tiles").alias("tile"), "set_id")
-    right = members.select("bucket", _every_tile("tiles").alias("tile"), "set_id")
-    return (
-        left.withColumnRenamed("set_id", "set_id_a")
-        .hint("merge")
-        .join(right.withColumnRenamed("set_id", "set_id_b"), ["bucket", "tile"])
-        .where(F.col("set_id_a") < F.col("set_id_b"))
-        .select("set_id_a", "set_id_b")
-        .distinct()
-    )
-
-
-def similar_scanners(
-    packets: DataFrame, percent: int = 70, min_ports: int = SCAN_PORTS, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Pairs of scanners whose port sets have a Jaccard similarity of at least ``percent``.
-
-    MinHash bands propose pairs of sets and each is then checked exactly, so every reported value
-    is exact. Identical sets are always found; a pair right at 70% is missed once in a thousand.
-    """
-    scanners = _as_sets(_probed_ports(packets)).where(F.size("ports") >= min_ports)
-    set_id = F.unhex(F.sha2(F.concat_ws(",", "ports"), 256).substr(1, 32))
-    scanners = materialize(scanners.withColumn("set_id", set_id), "scanners")
-    sets = scanners.groupBy("set_id").agg(F.first("ports").alias("ports"), F.count("*").alias("n"))
-    sets = materialize(sets.withColumn("tiles", _tiles("n", tile_rows)).drop("n"), "sets")
-
-    with_itself = sets.select(F.col("set_id").alias("set_id_a"), F.col("set_id").alias("set_id_b"))
-    shared = F.col("shared_ports")
-    either = F.size("ports_a") + F.size("ports_b") - shared
-    similar_tiles = (
-        _candidate_sets(sets, tile_rows)
-        .unionByName(with_itself)
-        .join(_side(sets, "a"), "set_id_a")
-        .join(_side(sets, "b"), "set_id_b")
-        .withColumn("shared_ports", F.size(F.array_intersect("ports_a", "ports_b")).cast("long"))
-        .where(shared * 100 >= either * percent)
-        .withColumn("similarity", shared / either)
-        .drop("ports_a", "ports_b")
-        .withColumn("tile_a", _every_tile("tiles_a"))
-        .withColumn("tile_b", _every_tile("tiles_b"))
-        .repartition(packets.sparkSession.sparkContext.defaultParallelism)
-    )
-    members = salted_join(scanners.drop("ports"), sets.drop("ports"), ["set_id"], "inner")
-    members = members.select("set_id", F.pmod(F.hash("source"), "tiles").alias("tile"), "source")
-    return (
-        similar_tiles.join(_side(members, "a"), ["set_id_a", "tile_a"])
-        .join(_side(members, "b"), ["set_id_b", "tile_b"])
-        .where((F.col("set_id_a") != F.col("set_id_b")) | (F.col("source_a") < F.col("source_b")))
-        .select(
-            F.least("source_a", "source_b").alias("source_a"),
-            F.greatest("source_a", "source_b").alias("source_b"),
-            "shared_ports",
-            "similarity",
-        )
-    )

@@ -68,7 +68,7 @@ WITH steps AS (
     FROM activity
 ), stretches AS (
     SELECT min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS packets
-    FROM (SELECT *, count(*) FILTER (silence) OVER (ORDER BY event_ts) AS stretch FROM steps)
+    FROM (SELECT *, count(if(silence, 1, NULL)) OVER (ORDER BY event_ts) AS stretch FROM steps)
     GROUP BY stretch
 )
 SELECT *, epoch_us(lead(start_ts) OVER (ORDER BY start_ts)) - epoch_us(end_ts) AS silent_micros

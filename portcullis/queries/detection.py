@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portcullis.operators import detection, groups, port_sets, prefixes
+from portcullis.operators import detection, groups, port_sets, prefixes, similarity
 from portcullis.queries.lookup import ADDRESS_NUMBER_SQL
 from portcullis.queries.traffic import IS_ACCEPTED_SQL, IS_BLOCKED_SQL
 from portcullis.sources.tables import Tables
@@ -29,7 +29,7 @@ WITH steps AS (
 )
 SELECT source, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(DISTINCT dpt) AS ports,
        count(*) AS packets, count(DISTINCT dpt) FILTER {IS_ACCEPTED_SQL} AS accepted_ports
-FROM (SELECT *, count(*) FILTER (pause) OVER (PARTITION BY source ORDER BY event_ts) AS episode
+FROM (SELECT *, count(if(pause, 1, NULL)) OVER (PARTITION BY source ORDER BY event_ts) AS episode
       FROM steps)
 GROUP BY source, episode HAVING ports >= 20
 """
@@ -131,7 +131,7 @@ WITH days AS (
 SELECT source, min(event_date) AS start_date, max(event_date) AS end_date,
        count(*)::INT AS streak_days, sum(packets)::BIGINT AS packets,
        (sum(count(*)) OVER (PARTITION BY source))::BIGINT AS blocked_days
-FROM (SELECT *, count(*) FILTER (broken) OVER (PARTITION BY source ORDER BY event_date) AS streak
+FROM (SELECT *, count(if(broken, 1, NULL)) OVER (PARTITION BY source ORDER BY event_date) AS streak
       FROM days)
 GROUP BY source, streak
 QUALIFY row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, streak) = 1 AND count(*) >= 3
@@ -164,7 +164,7 @@ GROUP BY ports HAVING count(*) >= 5 AND count(*) * 100 >= (FROM total)
 
 def similar_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of scanners that probe nearly the same ports, and so probably share a campaign."""
-    return port_sets.similar_scanners(Tables(spark, data_dir).activity)
+    return similarity.similar_scanners(Tables(spark, data_dir).activity)
 
 
 def source_hostname_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same plans for every batch; keep all of their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # No packet is ever too late, so streaming state is never evicted and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from portcullis.functions import addresses
-from portcullis.operators import detection, groups, port_sets, prefixes
+from portcullis.operators import detection, groups, port_sets, prefixes, similarity
 from portcullis.queries.detection import similar_scanners
 from tests.support import ACCEPT, DROP, activity, assert_rows, at, bag, packet, sql
 
@@ -86,7 +86,7 @@ def test_similar_scanners_equal_comparing_every_pair_even_in_small_tiles(spark):
     sets = {f"same{n}": set(range(100, 125)) for n in range(9)}
     sets |= {f"shifted{n}": set(range(n, n + 34)) for n in range(12)}
     sets |= {"small1": set(range(19)), "small2": set(range(19)), "near": set(range(101, 126))}
-    found = port_sets.similar_scanners(activity(spark, probes(sets) * 2), tile_rows=2)
+    found = similarity.similar_scanners(activity(spark, probes(sets) * 2), tile_rows=2)
     assert_rows(found, similar_pairs(sets))
 
 
