@@ -42,6 +42,8 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Load exports, resolve their senders and publish the ten reports."""
     analyze_exports(spark, args.exports, args.store, args.reports, _resolver(spark, args))
+    for figures in sorted(load.latest_run(Warehouse(spark, args.store)).collect()):
+        print(json.dumps(figures.asDict()))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:

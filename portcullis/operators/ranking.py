@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 from portcullis.sources.scratch import materialize
 
 
-def by_hits(item: str) -> list[Column]:
-    """The order of every ranking: most hits first, then by item with null last."""
-    return [F.desc("hits"), F.asc_nulls_last(item)]
+def top(counts: DataFrame, item: str, k: int, per: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` items with most ``hits`` in each group, numbered from 1 in ``place``.
 
-
-def top(rows: DataFrame, order: Sequence[Column], k: int, per: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in ``place``.
-
-    Every task cuts its rows to ``k`` per group before the shuffle.
+    Ties go by item, with null last. Every task cuts its rows to ``k`` per group before the shuffle.
     """
-    if not per:
-        rows = rows.orderBy(*order).limit(k)
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order)).alias("place")
-    others = [name for name in rows.columns if name not in per]
-    return rows.select(*per, place, *others).where(F.col("place") <= k)
+    others = [name for name in counts.columns if name not in per]
+    order = (-F.col("hits"), F.col(item).isNull(), F.col(item))
+    if per:
+        place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        return counts.select(*per, place.alias("place"), *others).where(F.col("place") <= k)
+    ranked = F.sort_array(F.collect_list(F.struct(*order, F.struct(*others).alias("row"))))
+    best = counts.orderBy(*order).limit(k).select(F.posexplode(ranked).alias("index", "entry"))
+    return best.select((F.col("index") + 1).alias("place"), "entry.row.*")
 
 
 def number_all(rows: DataFrame, order: Sequence[Column], per: Sequence[str] = ()) -> DataFrame:

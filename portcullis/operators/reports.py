@@ -54,13 +54,13 @@ def date_range(packets: DataFrame) -> DataFrame:
 
 def top_ports(packets: DataFrame, per: Sequence[str] = (), k: int = TOP_ITEMS) -> DataFrame:
     """The most-hit destination ports."""
-    return ranking.top(_count_values(packets, "dpt", per), ranking.by_hits("dpt"), k, per)
+    return ranking.top(_count_values(packets, "dpt", per), "dpt", k, per)
 
 
 def top_hostnames(packets: DataFrame, per: Sequence[str] = (), k: int = TOP_ITEMS) -> DataFrame:
     """The most frequent sender hostnames."""
     names = packets.withColumn("hostname", F.nullif(F.trim("hostname"), F.lit("")))
-    return ranking.top(_count_values(names, "hostname", per), ranking.by_hits("hostname"), k, per)
+    return ranking.top(_count_values(names, "hostname", per), "hostname", k, per)
 
 
 def policy_usage(packets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +79,7 @@ def top_countries_by_packets(
 ) -> DataFrame:
     """The country labels that sent most packets. Senders without one form a null group."""
     counts = packets_per_country(packets, lookup, per)
-    return ranking.top(counts, ranking.by_hits("country"), k, per)
+    return ranking.top(counts, "country", k, per)
 
 
 def unresolved_by_packets(
@@ -92,7 +92,7 @@ def unresolved_by_packets(
 
 def top_countries_by_addresses(lookup: DataFrame, k: int = TOP_HISTORY_COUNTRIES) -> DataFrame:
     """The country labels with most known addresses, null included."""
-    return ranking.top(_count_by(lookup, "country"), ranking.by_hits("country"), k)
+    return ranking.top(_count_by(lookup, "country"), "country", k)
 
 
 def unresolved_by_addresses(lookup: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def top_ports_by_country(packets: DataFrame, lookup: DataFrame, k: int = TOP_ITE
     # A country has at most one row per port here, however many packets it sent.
     share = F.col("hits") / F.sum("hits").over(Window.partitionBy("country"))
     with_share = per_port.withColumn("hit_share", share)
-    return ranking.top(with_share, ranking.by_hits("dpt"), k, ["country"])
+    return ranking.top(with_share, "dpt", k, ["country"])
 
 
 def country_action_mix(packets: DataFrame, lookup: DataFrame) -> DataFrame:

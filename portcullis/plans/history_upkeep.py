@@ -41,22 +41,21 @@ def write_repaired(table: VersionedTable, packets: DataFrame) -> None:
     table.replace(history.repair_legacy(packets))
 
 
-def read_daily_summary(warehouse: Warehouse) -> DataFrame:
-    """The daily counts of the packets that have left the history.
+def _finished_expiries(warehouse: Warehouse) -> int:
+    return int(warehouse.history.last_tag() or 0)
 
-    Counts made from the history's current generation belong to an expiry that stopped before it
-    removed their packets, so they are left out.
-    """
-    unfinished = F.col("generation") == warehouse.history.generation()
-    return warehouse.daily_summary.read().where(~unfinished)
+
+def read_daily_summary(warehouse: Warehouse) -> DataFrame:
+    """The daily counts of the packets that have left the history."""
+    return warehouse.daily_summary.read().where(F.col("expiry_no") <= _finished_expiries(warehouse))
 
 
 def expire(warehouse: Warehouse, keep_days: int = DETAIL_DAYS, today: date = date.max) -> None:
     """Fold all but the latest ``keep_days`` days of the history into daily counts.
 
     Packets dated after ``today`` are kept but are not taken for the latest. The counts are written
-    before the packets go. If the job stops between the two, run it again before any other job
-    rewrites the history.
+    first, under this expiry's number. They take effect with the write that drops their packets,
+    which tags the history with that number, so a failure in between changes nothing.
     """
     packets = warehouse.history.read()
     first_date, last_date = date_range(packets.where(F.col("event_date") <= today)).first()
@@ -64,10 +63,10 @@ def expire(warehouse: Warehouse, keep_days: int = DETAIL_DAYS, today: date = dat
         return
     first_kept = last_date - timedelta(days=keep_days - 1)
     is_old = F.col("event_date") < date_literal(first_kept)
-    counts = history.daily_summary(packets.where(is_old))
-    counts = counts.withColumn("generation", F.lit(warehouse.history.generation()))
+    expiry_no = _finished_expiries(warehouse) + 1
+    counts = history.daily_summary(packets.where(is_old)).withColumn("expiry_no", F.lit(expiry_no))
     warehouse.daily_summary.replace(read_daily_summary(warehouse).unionByName(counts))
-    warehouse.history.replace(packets.where(~is_old))
+    warehouse.history.replace(packets.where(~is_old), tag=str(expiry_no))
     log.info("summarised the packets before %s", first_kept)
 
 

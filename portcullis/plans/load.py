@@ -64,6 +64,13 @@ def record_run(warehouse: Warehouse, parsed: DataFrame) -> None:
     warehouse.runs.append(summary.withColumn("recorded_at", F.current_timestamp()))
 
 
+def latest_run(warehouse: Warehouse) -> DataFrame:
+    """The figures that :func:`record_run` noted last, one row per period."""
+    runs = warehouse.runs.read()
+    is_latest = F.col("recorded_at") == runs.agg(F.max("recorded_at")).scalar()
+    return runs.where(is_latest).drop("recorded_at")
+
+
 def store(warehouse: Warehouse, parsed: DataFrame, resolve: Resolver) -> None:
     """Store packets and rejects, then register the new senders and resolve all due addresses."""
     append_packets(warehouse.history, parsed)

@@ -57,7 +57,7 @@ RUNS = columns(
     pending=LONG,
 )
 DAILY_SUMMARY = columns(
-    event_date=DATE, source=TEXT, policy=TEXT, dpt=INT, packets=LONG, generation=LONG
+    event_date=DATE, source=TEXT, policy=TEXT, dpt=INT, packets=LONG, expiry_no=LONG
 )
 ITEM_COUNTS = columns(dimension=TEXT, item=TEXT, hits=LONG, first_date=DATE, last_date=DATE)
 SOURCE_SKETCHES = columns(event_date=DATE, sketch=BINARY)

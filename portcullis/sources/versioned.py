@@ -5,7 +5,7 @@ Spark has put its ``_SUCCESS`` marker there::
 
     lookup/version=000001-base/          the whole table
     lookup/version=000002-delta/         rows added to it
-    lookup/version=000003-delta-batch7/  the same, with a tag
+    lookup/version=000003-delta-batch7/  the same, with a tag that later writes keep or change
 
 Readers take the newest finished base and the finished deltas after it. No write changes or removes
 an earlier folder, so a failed write costs nothing and a job may rewrite the table it is reading.
@@ -13,7 +13,7 @@ A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,33 +58,32 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Fold all deltas into a new base with the same content."""
-        self.replace(self.read(), self.last_tag())
+        if len(self._live()) > 1:
+            self.replace(self.read())
 
     def last_tag(self) -> str | None:
-        """The tag of the latest finished write, by which a writer recognises a replay."""
-        live = self._live()
-        return live[-1].tag if live else None
-
-    def generation(self) -> int:
-        """A number that changes when the table is replaced, but not when it is appended to."""
-        return max((v.number for v in self._live() if v.kind == "base"), default=0)
+        """The latest tag that a finished write was given, by which a job knows how far it got."""
+        return next((version.tag for version in self._newest_finished()), None)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for the storage's clean-up to remove."""
-        generation = self.generation()
-        return [v.path for v in self._versions() if v.number < generation]
+        oldest_live = min((v.number for v in self._live()), default=0)
+        return [v.path for v in self._versions() if v.number < oldest_live]
 
     def _versions(self) -> list[_Version]:
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         return sorted(_Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m)
 
+    def _newest_finished(self) -> Iterator[_Version]:
+        newest_first = reversed(self._versions())
+        return (v for v in newest_first if files.exists(self.spark, f"{v.path}/_SUCCESS"))
+
     def _live(self) -> list[_Version]:
         live = []
-        for version in reversed(self._versions()):
-            if files.exists(self.spark, f"{version.path}/_SUCCESS"):
-                live.append(version)
-                if version.kind == "base":
-                    break
+        for version in self._newest_finished():
+            live.append(version)
+            if version.kind == "base":
+                break
         return live[::-1]
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
@@ -96,6 +95,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
         number = max((v.number for v in self._versions()), default=0) + 1
+        tag = tag or self.last_tag()
         name = f"version={number:06d}-{kind}" + (f"-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")

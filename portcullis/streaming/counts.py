@@ -76,7 +76,7 @@ class SlidingTopPorts(StreamJob):
             .groupBy(start.alias("window_start"), "dpt")
             .agg(F.sum("hits").alias("hits"))
         )
-        return ranking.top(windows, ranking.by_hits("dpt"), k, ["window_start"])
+        return ranking.top(windows, "dpt", k, ["window_start"])
 
 
 class CountryHits(StreamJob):

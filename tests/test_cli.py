@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from portcullis import cli
@@ -54,7 +56,9 @@ def test_a_warehouse_through_its_life(spark, tmp_path, run, tables, capsys):
         warehouse.lookup.read().select("source", "country"),
         [(A, "United States"), (B, "Côte d'Ivoire"), (C, "Namibia")],
     )
-    assert f"{warehouse.history.path}/version=000001-base" in capsys.readouterr().out.split()
+    figures, *superseded = capsys.readouterr().out.splitlines()
+    assert json.loads(figures).items() >= {"period": "W1", "packets": 2, "pending": 1}.items()
+    assert f"{warehouse.history.path}/version=000001-base" in superseded
 
 
 def test_a_query_writes_its_result(spark, tmp_path, run, tables):

@@ -1,6 +1,7 @@
 """Every ready-made query on ordinary, awkward and empty tables, against its SQL if it has one."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,16 +16,33 @@ SQL = {
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare_with_sql(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, SQL[name])
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in UNSCALABLE_NODES if node in plan]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons side by side, since planning a query keeps one core busy."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    started = {}
+    for item in request.session.items:
+        if item.function is test_query_matches_its_sql:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            data_dir = request.getfixturevalue(tables)
+            started[name, tables] = pool.submit(compare_with_sql, spark, name, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
 def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, name, awkward_dir, empty_dir):
     awkward, empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from portcullis import schemas
-from portcullis.sources import scratch
+from portcullis.sources import files, scratch
 from portcullis.sources.database import embedded_database
 from portcullis.sources.versioned import KeyedTable, VersionedTable
 from tests.support import activity, assert_rows, at, frame, packet
@@ -79,10 +79,20 @@ def test_the_latest_upsert_of_a_key_wins(keyed, rows, max_deltas):
     assert bool(keyed.superseded_folders()) == (max_deltas == 1)
 
 
-def test_compaction_keeps_the_last_tag(keyed, rows):
+def test_later_writes_and_compaction_keep_the_last_tag(keyed, rows):
     keyed.upsert(rows(("a", "1")), tag="batch7")
+    keyed.upsert(rows(("a", "2")))
     keyed.compact()
     assert keyed.last_tag() == "batch7"
+    assert len(keyed.superseded_folders()) == 2
+
+
+def test_a_temporary_table_is_gone_after_its_block(spark, rows):
+    with scratch.temporary(rows(("a", "1")), "test") as written:
+        assert_rows(written, [("a", "1")])
+        parts = written.inputFiles()
+    assert parts and not any(files.exists(spark, part) for part in parts)
+    assert files.exists(spark, scratch.shared_folder(spark))
 
 
 def test_scratch_space_lies_in_the_configured_folder():
