@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from portcullis.operators.detection import SCAN_PORTS
 from portcullis.operators.port_sets import as_sets, probed_ports
-from portcullis.operators.skew import salted_join
+from portcullis.operators.skew import deal_out, salted_join
 from portcullis.sources.scratch import materialize
 
 # Two sets with similarity 0.7 share a band with probability 1 - (1 - 0.7 ** 6) ** 56 > 99.9%.
@@ -79,10 +79,10 @@ def _similar_sets(sets: DataFrame, tile_rows: int) -> DataFrame:
 
 def _scanner_pairs(similar_sets: DataFrame, members: DataFrame) -> DataFrame:
     """Expand pairs of sets to the pairs of their ``(set_id, tile, source)`` members."""
+    tile_pairs = similar_sets.withColumn("tile_a", _every_tile("tiles_a"))
+    tile_pairs = tile_pairs.withColumn("tile_b", _every_tile("tiles_b"))
     return (
-        similar_sets.withColumn("tile_a", _every_tile("tiles_a"))
-        .withColumn("tile_b", _every_tile("tiles_b"))
-        .repartition(members.sparkSession.sparkContext.defaultParallelism)
+        deal_out(tile_pairs)
         .join(_side(members, "a"), ["set_id_a", "tile_a"])
         .join(_side(members, "b"), ["set_id_b", "tile_b"])
         .where("set_id_a <> set_id_b OR source_a < source_b")

@@ -96,6 +96,11 @@ def with_running_sum(
     return parts.withColumn(name, total).drop("_carried", "_local")
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Spread a few rows that are about to be expanded. Adaptive execution would merge them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def repeat_rows(
     rows: DataFrame, name: str, first: Column, last: Column, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
@@ -107,7 +112,6 @@ def repeat_rows(
     short = rows.where(count.between(1, rows_per_shard)).withColumn("_from", first)
     starts = F.explode(F.sequence(first, last, F.lit(rows_per_shard)))
     long = rows.where(count > rows_per_shard).withColumn("_from", starts)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = short.unionByName(long.repartition(tasks))
+    pieces = short.unionByName(deal_out(long))
     numbers = F.sequence("_from", F.least(F.col("_from") + rows_per_shard - 1, last))
     return pieces.withColumn(name, F.explode(numbers)).drop("_from")

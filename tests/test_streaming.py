@@ -1,5 +1,7 @@
 """Each stream gets late rows, is restarted between deliveries, and has every batch replayed."""
 
+import os
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -119,6 +121,20 @@ def test_a_late_packet_corrects_its_own_hour(spark, folder, deliver):
     )
 
 
+def test_a_running_stream_picks_up_a_file_however_old_it_is(spark, tmp_path, folder):
+    job, inbox = PolicyWindows(spark, folder), write_export(tmp_path / "in", "W2.csv", [log_line()])
+    old = Path(write_export(tmp_path / "archive", "W1.csv", [log_line()]), "W1.csv")
+    os.utime(old, (at(days=-400).timestamp(),) * 2)
+    query = job.start(stream_exports(spark, inbox), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        Path(inbox, old.name).hardlink_to(old)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read().select("hits"), [(2,)])
+
+
 def test_a_packet_counts_in_four_sliding_windows(spark, folder, deliver):
     job = SlidingTopPorts(spark, folder)
     deliver(job, "activity", [packet(ts=at(hours=6), dpt=80), packet(dpt=None), packet(dpt=22)])
