@@ -2,7 +2,7 @@
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -136,6 +136,13 @@ def _option(flag: str, description: str, required: bool = True, **settings) -> A
     return parser
 
 
+def _offer_queries(command: ArgumentParser) -> None:
+    summaries = {name: run.__doc__.splitlines()[0] for name, run in sorted(all_queries().items())}
+    command.add_argument("name", choices=summaries, metavar="NAME", help="one of the queries below")
+    command.epilog = "\n".join(f"{name:30}{summary}" for name, summary in summaries.items())
+    command.formatter_class = RawDescriptionHelpFormatter
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. It sets ``run`` to the chosen command's function."""
     parser = ArgumentParser(prog="portcullis", description=__doc__)
@@ -176,8 +183,7 @@ def build_parser() -> ArgumentParser:
     add(update_counts, exports, store)
     add(compact, store)
     add(superseded, store)
-    command = add(query, tables, _option("--out", "a new folder for the result", False))
-    command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    _offer_queries(add(query, tables, _option("--out", "a new folder for the result", False)))
     return parser
 
 

@@ -10,6 +10,8 @@ from portcullis.operators.reports import date_range
 from portcullis.sources.scratch import materialize
 
 HALF_LIFE_DAYS = 56
+# Busier hours are learned as if they were at this quantile, so that a flood is not taken for habit.
+FLOOD_QUANTILE = 0.99
 
 
 def hourly_counts(packets: DataFrame) -> DataFrame:
@@ -27,6 +29,8 @@ def forecast_week(hourly: DataFrame, first_day: date | None) -> DataFrame:
     """
     start = clock.date_literal(first_day)
     past = hourly.where(F.col("event_date") < start)
+    ceiling = past.agg(F.percentile("packets", FLOOD_QUANTILE)).first()[0]
+    past = past.withColumn("packets", F.least("packets", F.lit(ceiling)))
     weight = F.pow(F.lit(0.5), F.datediff(start, "event_date") / HALF_LIFE_DAYS)
     weighted = F.sum(weight * F.zeroifnull("packets"))
     daily_mean = F.try_divide(weighted, F.sum(weight)).alias("daily_mean")

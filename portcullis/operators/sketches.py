@@ -31,6 +31,13 @@ def daily_source_sketches(packets: DataFrame) -> DataFrame:
     return packets.groupBy("event_date").agg(sketch.alias("sketch"))
 
 
+def add_daily_sketches(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sketches of the days in ``new``, merged with the ``stored`` ones of the same days."""
+    both = new.join(stored.withColumnRenamed("sketch", "stored"), "event_date", "left")
+    merged = F.coalesce(F.hll_union("sketch", "stored"), "sketch")
+    return both.select("event_date", merged.alias("sketch"))
+
+
 def rolling_sources(sketches: DataFrame) -> DataFrame:
     """Distinct senders per calendar day, trailing week and all time, from one sketch per day."""
     calendar = date_range(sketches).select(clock.each_day(F.col("start_date"), F.col("end_date")))

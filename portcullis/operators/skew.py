@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most narrow rows that any operator broadcasts.
+# No operator forces the broadcast of a table with more rows than this.
 BROADCAST_ROWS = 2_000_000
 ROWS_PER_SHARD = 20_000
 MAX_SALTED_KEYS = 2_000

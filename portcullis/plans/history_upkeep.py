@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions.clock import date_literal
-from portcullis.operators import history
+from portcullis.operators import history, sketches
 from portcullis.operators.reports import date_range
 from portcullis.sources.scratch import materialize, temporary
 from portcullis.sources.versioned import KeyedTable, VersionedTable
@@ -99,3 +99,8 @@ def merge_counts(table: KeyedTable, packets: DataFrame) -> list[str]:
 def read_counts(table: KeyedTable) -> DataFrame:
     """The all-time hits of every port, hostname and policy."""
     return table.read().where(F.col("dimension") != _MERGED_PERIODS)
+
+
+def merge_source_sketches(table: KeyedTable, packets: DataFrame) -> None:
+    """Add the packets' senders to the daily sketches. Late and repeated packets do no harm."""
+    table.upsert(sketches.add_daily_sketches(sketches.daily_source_sketches(packets), table.read()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import sketches
+from portcullis.plans.history_upkeep import merge_source_sketches
 from portcullis.sources.scratch import new_folder
 from portcullis.sources.tables import Tables
 from portcullis.sources.warehouse import Warehouse
@@ -16,7 +17,7 @@ def approx_sources_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct senders per day, trailing week and all time, from small stored daily sketches."""
     stored = Warehouse(spark, new_folder(spark, "warehouse")).source_sketches
-    stored.upsert(sketches.daily_source_sketches(Tables(spark, data_dir).activity))
+    merge_source_sketches(stored, Tables(spark, data_dir).activity)
     return sketches.rolling_sources(stored.read())
 
 

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from portcullis.operators import history
+from portcullis.operators import history, sketches
 from portcullis.operators.parsing import parse_lines, parse_packets
 from portcullis.plans import history_upkeep, load, lookup_upkeep, publish
 from portcullis.plans.analyze import analyze_exports
@@ -177,3 +177,10 @@ def test_a_period_is_counted_once_a_year(spark, warehouse):
         history_upkeep.read_counts(counts),
         [("port", "22", 3, at().date(), last), ("policy", DROP, 2, at(days=7).date(), last)],
     )
+
+
+def test_late_senders_join_the_stored_sketch_of_their_day(spark, warehouse):
+    for packets in ([packet(A), packet(A, at(days=2))], [packet(B)], [packet(B)]):
+        history_upkeep.merge_source_sketches(warehouse.source_sketches, activity(spark, packets))
+    rolling = sketches.rolling_sources(warehouse.source_sketches.read())
+    assert_rows(rolling, [(at(days=day).date(), n, 2, 2) for day, n in enumerate([2, 0, 1])])

@@ -79,6 +79,13 @@ def test_the_forecast_repeats_a_steady_rhythm_and_ignores_the_week_it_predicts(s
     assert_rows(result.where("actual > 0 OR forecast <> 0"), expected)
 
 
+def test_one_flood_in_the_past_does_not_move_the_forecast(spark):
+    steady = [packet(ts=at(hours=-hour)) for hour in range(1, 3 * 168 + 1)]
+    flood = [packet(ts=at(days=-10))] * 5000
+    result = forecast.backtest_last_week(activity(spark, steady + flood))
+    assert_rows(result.select("actual", "forecast"), [(1, 1.0)] * 168)
+
+
 def test_suggested_countries_match_the_held_out_ones(spark, large_dir):
     held_out = learning.infer_unresolved_countries(spark, large_dir).where("held_out").toPandas()
     assert len(held_out) >= 1000
