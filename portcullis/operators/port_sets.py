@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.operators.detection import with_port
-from portcullis.operators.skew import broadcast_if_small, salted_join
+from portcullis.operators.skew import broadcast_if_small, deal_out, salted_join
 from portcullis.sources.scratch import materialize
 
 
@@ -22,20 +22,21 @@ def as_sets(probed: DataFrame) -> DataFrame:
     return probed.groupBy("source").agg(F.sort_array(F.collect_list("dpt")).alias("ports"))
 
 
-def _grow(patterns: DataFrame) -> DataFrame:
-    """Extend each ``pattern`` by each of the ``ports`` after it, keeping those after that one."""
-    ports, position = F.col("ports"), F.col("position")
-    next_port = F.posexplode(ports).alias("position", "dpt")
-    return patterns.select("pattern", "ports", "sources", next_port).select(
-        F.array_append("pattern", F.col("dpt")).alias("pattern"),
-        "dpt",
-        F.slice(ports, position + 2, F.size(ports)).alias("ports"),
-        "sources",
-    )
+def _pick(patterns: DataFrame, name: str) -> DataFrame:
+    """Take each of the ``ports`` into column ``name`` in turn, leaving those that follow it."""
+    picked = patterns.select("*", F.posexplode("ports").alias("position", name))
+    following = F.slice("ports", F.col("position") + 2, F.size("ports"))
+    return picked.withColumn("ports", following).drop("position")
+
+
+def _narrow(patterns: DataFrame, name: str, partners: DataFrame) -> DataFrame:
+    """Keep only the ``ports`` that form a frequent pair with the one in column ``name``."""
+    joined = patterns.join(partners.toDF(name, "partners"), name)
+    return joined.withColumn("ports", F.array_intersect("ports", "partners")).drop("partners")
 
 
 def _support(patterns: DataFrame, *keys: str) -> DataFrame:
-    return patterns.groupBy("pattern", *keys).agg(F.sum("sources").alias("sources"))
+    return patterns.groupBy(*keys).agg(F.sum("sources").alias("sources"))
 
 
 def frequent_port_sets(packets: DataFrame, percent: int = 1, min_sources: int = 5) -> DataFrame:
@@ -46,25 +47,21 @@ def frequent_port_sets(packets: DataFrame, percent: int = 1, min_sources: int =
     """
     probed = materialize(probed_ports(packets), "ports")
     senders = probed.select("source").distinct().count()
-    is_frequent = F.col("sources") >= max(min_sources, -(-senders * percent // 100))
+    is_frequent = (F.col("sources") >= min_sources) & (F.col("sources") * 100 >= senders * percent)
     common = probed.groupBy("dpt").agg(F.count("*").alias("sources")).where(is_frequent)
     sets = as_sets(salted_join(probed, common.select("dpt"), ["dpt"], "inner"))
     sets = sets.where(F.size("ports") > 1).groupBy("ports").agg(F.count("*").alias("sources"))
-    singles = _grow(materialize(sets, "sets").withColumn("pattern", F.array().cast("array<int>")))
-    pairs = materialize(_support(_grow(singles)).where(is_frequent), "pairs")
-    partners = pairs.groupBy(F.col("pattern")[0].alias("dpt")).agg(
-        F.collect_list(F.col("pattern")[1]).alias("partners")
-    )
-    partners = broadcast_if_small(partners, pairs)
 
-    def narrowed(patterns: DataFrame) -> DataFrame:
-        joined = patterns.join(partners, "dpt")
-        return joined.withColumn("ports", F.array_intersect("ports", "partners"))
+    singles = _pick(materialize(sets, "sets"), "a")
+    pairs = materialize(_support(_pick(singles, "b"), "a", "b").where(is_frequent), "pairs")
+    partners = broadcast_if_small(pairs.groupBy("a").agg(F.collect_list("b")), pairs)
+    singles = deal_out(_support(_narrow(singles, "a", partners), "a", "ports"))
+    candidates = _pick(_narrow(_pick(singles, "b"), "b", partners), "c")
+    triples = _support(candidates, "a", "b", "c").where(is_frequent)
 
-    triples = _support(_grow(narrowed(_grow(_support(narrowed(singles), "ports")))))
-    return pairs.unionByName(triples.where(is_frequent)).select(
-        F.concat_ws(",", "pattern").alias("port_set"),
-        F.size("pattern").alias("set_size"),
+    return pairs.unionByName(triples, allowMissingColumns=True).select(
+        F.concat_ws(",", "a", "b", "c").alias("port_set"),
+        F.when(F.col("c").isNull(), 2).otherwise(3).alias("set_size"),
         "sources",
         F.try_divide("sources", F.lit(senders)).alias("support"),
     )
