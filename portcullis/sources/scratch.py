@@ -3,13 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -60,6 +61,44 @@ def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
+    already_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    if not already_on:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if not already_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
+
+
+class Steps:
+    """The :func:`temporary` tables of a job of many steps. All are gone when the block ends."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._all = ExitStack()
+        self._latest = self._all.enter_context(ExitStack())
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._all.close()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` until the block ends."""
+        with _releasing_shuffles(rows.sparkSession):
+            return self._all.enter_context(temporary(rows, self._purpose))
+
+    def next(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, and then release the table that the previous call stored."""
+        with self._latest.pop_all(), _releasing_shuffles(rows.sparkSession):
+            return self._latest.enter_context(temporary(rows, self._purpose))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory for an iterative algorithm. Lost partitions are recomputed."""
