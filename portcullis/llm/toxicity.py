@@ -1,10 +1,12 @@
 """Toxicity by a linear model on naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its hashed character n-grams. Each is scaled by its log-count ratio: the log
-of how much likelier it is in toxic texts than in others. A logistic regression weighs the result.
+A text's features are its hashed character n-grams. Each has a strength from 0 to 1 that grows with
+its rate in the text, so a stray match in a long text means little. It is scaled by the n-gram's
+log-count ratio between toxic and other texts, and a logistic regression weighs the result.
 """
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,43 +17,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portcullis.llm import documents
-from portcullis.llm.batches import limit_batch_bytes, run_starts, values
+from portcullis.llm.batches import limit_batch_bytes, values
 from portcullis.llm.learning import descend
 from portcullis.operators.skew import broadcast_if_small
 
 _HASH_BITS = 20
+_HASH_RANGES = 64
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 2**18
-_BATCH_ROWS = 256
-_STEPS = 400
+# An n-gram that occurs once in so many characters has about three quarters of full strength.
+_TYPICAL_CHARS = 600
+# Strengths are whole numbers up to this one, so that their sums do not depend on any order.
+_FULL = 255
+_BATCH_ROWS = 512
+_STEPS = 500
 
 
-def _ngrams(text: bytes, orders: Sequence[int], wanted: np.ndarray | None = None) -> np.ndarray:
-    """The distinct hashes of a text's lower-cased n-grams, or those of them that are ``wanted``."""
+def _ngrams(
+    text: bytes, orders: Sequence[int], wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a text's lower-cased (and ``wanted``) n-grams, and their strengths."""
     padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
-    found = np.empty(0, np.uint32)
-    for start in range(0, len(padded), _CHARS_AT_ONCE):
+
+    def hashes_from(start: int) -> np.ndarray:
         part = padded[start : start + _CHARS_AT_ONCE + max(orders) - 1]
         characters = np.frombuffer(part.encode("utf-32-le"), np.uint32)
-        state, hashes = np.zeros(len(characters) + 1, np.uint32), [found]
+        state, states = np.zeros(len(characters) + 1, np.uint32), []
         for order in range(1, max(orders) + 1):
             state = (state[:-1] ^ characters[order - 1 :]) * _MULTIPLIER
             if order in orders:
-                hashes.append(state >> (32 - _HASH_BITS))
-        found = np.concatenate(hashes)
-        found = np.sort(found if wanted is None else found[wanted.take(found)])
-        found = found[run_starts(found)]
-    return found
+                states.append(state[:_CHARS_AT_ONCE])
+        found = np.concatenate(states) >> (32 - _HASH_BITS)
+        return found if wanted is None else found[wanted.take(found)]
+
+    if len(padded) <= _CHARS_AT_ONCE:
+        hashes, counts = np.unique(hashes_from(0), return_counts=True)
+    else:
+        parts = map(hashes_from, range(0, len(padded), _CHARS_AT_ONCE))
+        table = sum(np.bincount(part, minlength=2**_HASH_BITS) for part in parts)
+        hashes, counts = np.flatnonzero(table), table[table > 0]
+    rates = counts * (_TYPICAL_CHARS / (len(padded) + _TYPICAL_CHARS))
+    return hashes, np.rint(_FULL * np.tanh(rates, dtype=np.float32)).astype(np.uint8)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _log_odds(sizes: Sequence[int]) -> float:
-    return math.log((sizes[1] + 1) / (sizes[0] + 1))
-
-
 @dataclass(frozen=True)
 class Features:
     """The sorted hashes of the n-grams that a model looks at, and their log-count ratios."""
@@ -60,11 +72,19 @@ class Features:
     hashes: np.ndarray
     ratios: np.ndarray
 
-    def present(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """For each text, the numbers of the features that occur in it."""
+    def strengths(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """For each text, the strength of every feature."""
         wanted = np.zeros(2**_HASH_BITS, bool)
         wanted[self.hashes] = True
-        return (self.hashes.searchsorted(_ngrams(text, self.orders, wanted)) for text in texts)
+        for text in texts:
+            hashes, strengths = _ngrams(text, self.orders, wanted)
+            row = np.zeros(len(self.hashes), np.uint8)
+            row[self.hashes.searchsorted(hashes)] = strengths
+            yield row
+
+    def scaled(self, strengths: np.ndarray) -> np.ndarray:
+        """What the regression sees: each strength times its feature's log-count ratio."""
+        return strengths * (self.ratios / _FULL)
 
 
 @dataclass(frozen=True)
@@ -77,8 +97,8 @@ class ToxicityModel:
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """Each text's probability of being toxic."""
-        effects = self.features.ratios * self.weights
-        sums = [effects[present].sum(dtype=float) for present in self.features.present(texts)]
+        rows = map(self.features.scaled, self.features.strengths(texts))
+        sums = [(row * self.weights).sum(dtype=float) for row in rows]
         return _sigmoid(np.array(sums) + self.bias)
 
 
@@ -93,107 +113,114 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], orders: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's texts per class and n-gram."""
-    counts = np.zeros((2, 2**_HASH_BITS), np.int32)
+    """One task's summed strengths per class and n-gram, as a row for each range of hashes."""
+    totals = np.zeros((2, 2**_HASH_BITS), np.int64)
     for batch in batches:
         for text, toxic in zip(values(batch["text"]), values(batch["toxic"])):
-            counts[toxic][_ngrams(text, orders)] += 1
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"hash": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+            hashes, strengths = _ngrams(text, orders)
+            totals[toxic][hashes] += strengths
+    packs = [zlib.compress(part.tobytes(), 1) for part in np.hsplit(totals, _HASH_RANGES)]
+    yield pa.record_batch({"range": np.arange(_HASH_RANGES), "totals": packs})
+
+
+def _add_range(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packs = (zlib.decompress(pack) for batch in batches for pack in values(batch["totals"]))
+    clean, toxic = sum(np.frombuffer(pack, np.int64) for pack in packs).reshape(2, -1)
+    seen = np.flatnonzero(clean + toxic)
+    hashes = key[0].as_py() * len(clean) + seen
+    yield pa.record_batch({"hash": hashes, "clean": clean[seen], "toxic": toxic[seen]})
 
 
 def _select_features(
     texts: DataFrame, sizes: Sequence[int], orders: Sequence[int], max_features: int
 ) -> Features:
-    """Count over all labelled texts, and keep the n-grams whose chi-squared is greatest."""
-    count = partial(_count_ngrams, orders=orders)
-    counted = texts.mapInArrow(count, "hash long, clean int, toxic int")
-    counts = counted.groupBy("hash").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic")))
-    clean, toxic = F.col("clean"), F.col("toxic")
-    overall = (clean + toxic + 1) / (sum(sizes) + 2)
-    association = (toxic / sizes[1] - clean / sizes[0]) ** 2 / (overall * (1 - overall))
+    """Count over all labelled texts, and keep the n-grams on which the classes diverge most."""
+    counted = texts.mapInArrow(partial(_count_ngrams, orders=orders), "range long, totals binary")
+    totals = counted.groupBy("range").applyInArrow(_add_range, "hash long, clean long, toxic long")
     # Smoothing in proportion to the classes' sizes leaves a rare n-gram's ratio near zero.
-    smoothing = 1 / min(sizes)
-    ratio = F.log((toxic / sizes[1] + smoothing) / (clean / sizes[0] + smoothing))
-    best = counts.orderBy(association.desc(), "hash").limit(max_features)
+    clean, toxic = (
+        F.col(name) / _FULL / size + 1 / min(sizes) for name, size in zip(("clean", "toxic"), sizes)
+    )
+    ratio = F.log(toxic / clean)
+    best = totals.orderBy((clean - toxic) * ratio, "hash").limit(max_features)
     chosen = sorted(best.select("hash", ratio).collect())
     hashes, ratios = ([row[column] for row in chosen] for column in (0, 1))
     return Features(orders, np.array(hashes, np.uint32), np.array(ratios, np.float32))
 
 
 def _sample(
-    texts: DataFrame, sizes: Sequence[int], features: Features, rows_per_class: int
+    texts: DataFrame, distinct: Sequence[int], features: Features, rows_per_class: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features, as packed bits, and the labels of at most ``rows_per_class`` texts a class."""
+    """The strengths and the labels of at most ``rows_per_class`` distinct texts of each class."""
 
     @F.arrow_udf("binary")
     def packed(batch: pa.Array) -> pa.Array:
-        numbers = features.present(values(batch))
-        flags = (np.bincount(present, minlength=len(features.hashes)) > 0 for present in numbers)
-        return pa.array([np.packbits(row).tobytes() for row in flags], pa.binary())
-
-    rate = rows_per_class / F.when(F.col("toxic") == 1, sizes[1]).otherwise(sizes[0])
-    drawn = texts.where(documents.sampled(rate))
-    rows = drawn.select("toxic", F.hash("text").alias("draw"), packed("text").alias("bits"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy("draw", "bits"))
+        return pa.array([row.tobytes() for row in features.strengths(values(batch))], pa.binary())
+
+    drawn = texts.where(documents.sampled(rows_per_class / F.get(F.lit(list(distinct)), "toxic")))
+    rows = drawn.select("toxic", F.hash("text").alias("draw"), packed("text").alias("strengths"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("draw", "strengths"))
     bounded = rows.distinct().withColumn("place", place).where(F.col("place") <= rows_per_class)
     sample = sorted(bounded.collect())
-    bits = np.array([np.frombuffer(row.bits, np.uint8) for row in sample])
-    return bits, np.array([row.toxic for row in sample])
+    strengths = np.array([np.frombuffer(row.strengths, np.uint8) for row in sample])
+    return strengths, np.array([row.toxic for row in sample])
 
 
 def _fit(
-    features: Features, bits: np.ndarray, labels: np.ndarray, sizes: Sequence[int], penalty: float
+    features: Features, strengths: np.ndarray, labels: np.ndarray, penalty: float
 ) -> ToxicityModel:
-    """Minimise the penalised log loss, with each class weighed as among all labelled texts."""
-    random = np.random.default_rng(0)
-    importance = np.take(sizes, labels) / np.bincount(labels)[labels]
-    importance = (importance / importance.mean() / _BATCH_ROWS).astype(np.float32)
-    weights, bias = np.zeros_like(features.ratios), np.float32([_log_odds(sizes)])
+    """Minimise the penalised log loss, with both classes equally likely."""
+    random, chances = np.random.default_rng(0), 1 / np.bincount(labels)[labels]
+    weights, bias = np.zeros_like(features.ratios), np.zeros(1, np.float32)
 
     def gradients() -> list[np.ndarray]:
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
-        scaled = np.unpackbits(bits[rows], axis=1, count=len(weights)) * features.ratios
-        errors = (_sigmoid(scaled @ weights + bias) - (labels[rows] == 1)) * importance[rows]
+        rows = random.choice(len(labels), _BATCH_ROWS, p=chances / chances.sum())
+        scaled = features.scaled(strengths[rows])
+        errors = (_sigmoid(scaled @ weights + bias) - (labels[rows] == 1)) / _BATCH_ROWS
         return [errors @ scaled + penalty * weights, errors.sum(keepdims=True)]
 
-    descend([weights, bias], gradients, _STEPS, rate=0.02)
+    descend([weights, bias], gradients, _STEPS, rate=0.05)
     return ToxicityModel(features, weights, float(bias[0]))
 
 
 def train_toxicity_model(
     labelled: DataFrame,
-    orders: Sequence[int] = (3, 4, 5, 6),
-    max_features: int = 8192,
-    rows_per_class: int = 10_000,
-    penalty: float = 0.01,
+    orders: Sequence[int] = (3, 4, 5, 6, 7),
+    max_features: int = 4096,
+    rows_per_class: int = 8_000,
+    penalty: float = 0.001,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the rows whose ``toxic`` is 0 or 1. Null text is empty.
 
     The ratios of the n-grams of ``orders`` characters are counted over all those rows, repeated
-    ones included, and the ``max_features`` most telling are kept. The regression is fitted on a
-    sample of at most ``rows_per_class`` distinct whole texts per class, with an L2 ``penalty``.
+    ones included. The most telling are kept: 256 and one per row of the smaller class, since more
+    would fit noise, up to ``max_features``. The regression is fitted on a sample of at most
+    ``rows_per_class`` distinct whole texts per class, with an L2 ``penalty``.
+
     Unless both classes occur, the model gives every text the smoothed share of toxic labels,
     which is 0.5 if there are none. Other columns are ignored.
     """
     texts = labelled.select(documents.utf8().alias("text"), F.col("toxic").cast("int"))
     texts = texts.where(F.col("toxic").isin(0, 1))
     limit_batch_bytes(texts.sparkSession)
-    counted = dict(texts.groupBy("toxic").count().collect())
-    sizes = [counted.get(label, 0) for label in (0, 1)]
+    sizes, distinct = [0, 0], [0, 0]
+    counted = texts.groupBy("toxic").agg(F.count("*"), F.approx_count_distinct("text"))
+    for toxic, size, different in counted.collect():
+        sizes[toxic], distinct[toxic] = size, different
     if min(sizes):
-        features = _select_features(texts, sizes, orders, max_features)
-        bits, labels = _sample(texts, sizes, features, rows_per_class)
-        if bits.size:
-            return _fit(features, bits, labels, sizes, penalty)
+        features = _select_features(texts, sizes, orders, min(256 + min(sizes), max_features))
+        strengths, labels = _sample(texts, distinct, features, rows_per_class)
+        if strengths.size:
+            return _fit(features, strengths, labels, penalty)
     nothing = Features(orders, np.empty(0, np.uint32), np.empty(0))
-    return ToxicityModel(nothing, np.empty(0), _log_odds(sizes))
+    return ToxicityModel(nothing, np.empty(0), math.log((sizes[1] + 1) / (sizes[0] + 1)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic. Needs no shuffle.
 
-    Texts of any length are read to their end; a null or empty one scores by the bias alone. All
+    It takes both classes as equally likely beforehand. Texts of any length are read to their end,
+    and a null or empty one scores by the bias alone. Equal texts get equal scores. All
     rows and columns are kept, except that a column named ``score`` is replaced.
     """
 
