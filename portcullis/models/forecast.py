@@ -2,16 +2,19 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions import clock
 from portcullis.operators.reports import date_range
 from portcullis.sources.scratch import materialize
 
-HALF_LIFE_DAYS = 56
-# Busier hours are learned as if they were at this quantile, so that a flood is not taken for habit.
-FLOOD_QUANTILE = 0.99
+RECENT_DAYS = 28
+
+
+def _median(values: str) -> Column:
+    """The lower median, which ignores one flood even among two values."""
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {values})")
 
 
 def hourly_counts(packets: DataFrame) -> DataFrame:
@@ -24,33 +27,32 @@ def hourly_counts(packets: DataFrame) -> DataFrame:
 def forecast_week(hourly: DataFrame, first_day: date | None) -> DataFrame:
     """``(event_date, hour_no, forecast)`` for seven days, from the counts before ``first_day``.
 
-    An hour's forecast is its weekday's mean daily total times that hour's share of a day. These 31
-    numbers are far steadier than 168 separate means. Recent days weigh more, and silent ones count.
+    An hour's forecast is the median of that hour of the week over all weeks, silent ones included.
+    That keeps a peak that recurs and ignores a single flood. For a weekday not seen yet, all days
+    stand in. The result is scaled by how the recent days' median total compares with all days'.
     """
     start = clock.date_literal(first_day)
+    each_hour = F.explode(F.sequence(F.lit(0), F.lit(clock.HOURS_PER_DAY - 1)))
+    weekday = F.weekday("event_date").alias("weekday")
     past = hourly.where(F.col("event_date") < start)
-    ceiling = past.agg(F.percentile("packets", FLOOD_QUANTILE)).first()[0]
-    past = past.withColumn("packets", F.least("packets", F.lit(ceiling)))
-    weight = F.pow(F.lit(0.5), F.datediff(start, "event_date") / HALF_LIFE_DAYS)
-    weighted = F.sum(weight * F.zeroifnull("packets"))
-    daily_mean = F.try_divide(weighted, F.sum(weight)).alias("daily_mean")
-
     calendar = date_range(past).select(clock.each_day(F.col("start_date"), start - 1))
-    totals = past.groupBy("event_date").agg(F.sum("packets").alias("packets"))
-    days = calendar.join(totals, "event_date", "left")
-    by_weekday = days.groupBy(F.weekday("event_date").alias("weekday")).agg(daily_mean)
-    by_hour = past.groupBy("hour_no").agg(weighted.alias("in_hour"))
+    hours = calendar.withColumn("hour_no", each_hour).join(past, ["event_date", "hour_no"], "left")
+    hours = hours.fillna({"packets": 0})
 
-    level = F.coalesce("daily_mean", days.agg(daily_mean).scalar())
-    share = F.try_divide("in_hour", by_hour.agg(F.sum("in_hour")).scalar())
+    weekly = hours.groupBy(weekday, "hour_no").agg(_median("packets").alias("weekly"))
+    daily = hours.groupBy("hour_no").agg(_median("packets").alias("daily"))
+    age = F.datediff(start, "event_date").alias("age")
+    days = hours.groupBy(age).agg(F.sum("packets").alias("packets"))
+    recent = _median(f"if(age <= {RECENT_DAYS}, packets, NULL)")
+    growth = days.agg((recent + 1) / (_median("packets") + 1)).scalar()
+    forecast = F.zeroifnull(F.coalesce("weekly", "daily") * growth)
     return (
-        hourly.sparkSession.range(clock.HOURS_PER_DAY)
-        .toDF("hour_no")
-        .select("hour_no", clock.each_day(start, start + clock.DAYS_PER_WEEK - 1))
-        .withColumn("weekday", F.weekday("event_date"))
-        .join(by_weekday, "weekday", "left")
-        .join(by_hour, "hour_no", "left")
-        .select("event_date", "hour_no", F.zeroifnull(level * share).alias("forecast"))
+        hourly.sparkSession.range(1)
+        .select(clock.each_day(start, start + clock.DAYS_PER_WEEK - 1))
+        .select("event_date", weekday, each_hour.alias("hour_no"))
+        .join(weekly, ["weekday", "hour_no"], "left")
+        .join(daily, "hour_no", "left")
+        .select("event_date", "hour_no", forecast.alias("forecast"))
     )
 
 

@@ -86,6 +86,14 @@ def test_one_flood_in_the_past_does_not_move_the_forecast(spark):
     assert_rows(result.select("actual", "forecast"), [(1, 1.0)] * 168)
 
 
+def test_a_weekly_peak_is_forecast(spark):
+    hours = [at(hours=-back) for back in range(1, 11 * 168 + 1)]
+    rows = [(ts.date(), ts.hour, 5000 if f"{ts:%a %H}" == "Sun 03" else 100) for ts in hours]
+    hourly = spark.createDataFrame(rows, "event_date date, hour_no int, packets long")
+    week = forecast.forecast_week(hourly, at().date())
+    assert_rows(week.where("forecast <> 100"), [(at().date(), 3, 5000.0)])
+
+
 def test_suggested_countries_match_the_held_out_ones(spark, large_dir):
     held_out = learning.infer_unresolved_countries(spark, large_dir).where("held_out").toPandas()
     assert len(held_out) >= 1000
