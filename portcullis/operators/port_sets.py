@@ -1,7 +1,8 @@
 """The sets of ports that senders probe, and the combinations that many of them share.
 
-A sender's set is held as one array, which the 65,536 port numbers bound however many packets it
-sent. Senders with the same set are collapsed into one row before any combination is formed.
+A sender's set is held as one array, which grows with its distinct ports and not with its packets.
+Real ports number 65,536, but damaged lines can add others, and none is dropped. Senders with the
+same set are collapsed into one row before any combination is formed.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from portcullis.operators.detection import with_port
 from portcullis.operators.skew import broadcast_if_small, deal_out, salted_join
 from portcullis.sources.scratch import materialize
 
+PORTS_PER_PIECE = 16
+
 
 def probed_ports(packets: DataFrame) -> DataFrame:
     """Each ``(source, dpt)`` once."""
@@ -22,13 +25,22 @@ def as_sets(probed: DataFrame) -> DataFrame:
     return probed.groupBy("source").agg(F.sort_array(F.collect_list("dpt")).alias("ports"))
 
 
-def _pick(patterns: DataFrame, name: str) -> DataFrame:
-    """Take each of the ``ports`` into column ``name`` in turn, leaving those that follow it."""
-    picked = patterns.select("*", F.posexplode("ports").alias("position", name))
+def _pick(patterns: DataFrame, name: str, first: int | None = None) -> DataFrame:
+    """Take each of the (``first``) ``ports`` into column ``name``, leaving those that follow it."""
+    choices = F.slice("ports", 1, first) if first else F.col("ports")
+    picked = patterns.select("*", F.posexplode(choices).alias("position", name))
     following = F.slice("ports", F.col("position") + 2, F.size("ports"))
     return picked.withColumn("ports", following).drop("position")
 
 
+def _first_ports(sets: DataFrame) -> DataFrame:
+    """Pick port ``a`` from each set, after dealing short runs of its ports out to all tasks."""
+    starts = F.explode(F.sequence(F.lit(1), F.size("ports"), F.lit(PORTS_PER_PIECE)))
+    rest = F.slice("ports", F.col("start"), F.size("ports"))
+    pieces = sets.withColumn("start", starts).withColumn("ports", rest).drop("start")
+    return _pick(deal_out(pieces), "a", PORTS_PER_PIECE)
+
+
 def _narrow(patterns: DataFrame, name: str, partners: DataFrame) -> DataFrame:
     """Keep only the ``ports`` that form a frequent pair with the one in column ``name``."""
     joined = patterns.join(partners.toDF(name, "partners"), name)
@@ -52,7 +64,7 @@ def frequent_port_sets(packets: DataFrame, percent: int = 1, min_sources: int =
     sets = as_sets(salted_join(probed, common.select("dpt"), ["dpt"], "inner"))
     sets = sets.where(F.size("ports") > 1).groupBy("ports").agg(F.count("*").alias("sources"))
 
-    singles = _pick(materialize(sets, "sets"), "a")
+    singles = _first_ports(materialize(sets, "sets"))
     pairs = materialize(_support(_pick(singles, "b"), "a", "b").where(is_frequent), "pairs")
     partners = broadcast_if_small(pairs.groupBy("a").agg(F.collect_list("b")), pairs)
     singles = deal_out(_support(_narrow(singles, "a", partners), "a", "ports"))

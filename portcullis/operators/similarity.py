@@ -13,10 +13,11 @@ from portcullis.operators.port_sets import as_sets, probed_ports
 from portcullis.operators.skew import deal_out, salted_join
 from portcullis.sources.scratch import materialize
 
-# Two sets with similarity 0.7 share a band with probability 1 - (1 - 0.7 ** 6) ** 56 > 99.9%.
+# Two sets with similarity 0.7 share a band with probability 1 - (1 - 0.7 ** 10) ** 245 > 99.9%, and
+# two with similarity 0.4 with under 3%.
 MIN_SIMILARITY_PERCENT = 70
-MINHASH_BANDS = 56
-HASHES_PER_BAND = 6
+MINHASH_BANDS = 245
+HASHES_PER_BAND = 10
 TILE_ROWS = 500
 
 
@@ -40,24 +41,29 @@ def _band_buckets(sets: DataFrame) -> DataFrame:
     """One ``bucket`` per set and band of its MinHash signature."""
     minima = [F.min(F.xxhash64(F.lit(n), "band", "dpt")) for n in range(HASHES_PER_BAND)]
     return (
-        sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
+        deal_out(sets)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
         .withColumn("dpt", F.explode("ports"))
         .groupBy("set_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+        .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size"))
         .drop("band")
     )
 
 
 def _proposed_sets(sets: DataFrame, tile_rows: int) -> DataFrame:
-    """``(set_id_a, set_id_b)`` for different sets that share a bucket."""
+    """``(set_id_a, set_id_b)`` for different sets that share a bucket and are near in size."""
     buckets = materialize(_band_buckets(sets), "buckets")
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("sets"), _tile_count(tile_rows))
     members = salted_join(buckets, sizes.where(F.col("sets") > 1), ["bucket"], "inner")
-    left = members.select("bucket", _own_tile("set_id"), F.col("set_id").alias("set_id_a"))
-    right = members.withColumn("tile", _every_tile("tiles")).withColumnRenamed("set_id", "set_id_b")
+    left = members.withColumn("tile", _own_tile("set_id"))
+    left = left.selectExpr("bucket", "tile", "set_id set_id_a", "size size_a")
+    right = members.withColumn("tile", _every_tile("tiles"))
+    right = right.selectExpr("bucket", "tile", "set_id set_id_b", "size size_b")
     # A broadcast join would pair a whole bucket in whichever task happens to hold it.
-    pairs = left.hint("merge").join(right, ["bucket", "tile"])
-    return pairs.where("set_id_a < set_id_b").select("set_id_a", "set_id_b").distinct()
+    pairs = left.hint("merge").join(right, ["bucket", "tile"]).where("set_id_a < set_id_b")
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    possible = pairs.where(smaller * 100 >= larger * MIN_SIMILARITY_PERCENT)
+    return possible.select("set_id_a", "set_id_b").distinct()
 
 
 def _similar_sets(sets: DataFrame, tile_rows: int) -> DataFrame:

@@ -3,9 +3,10 @@
 Both cut time into slots as wide as the gap or window. Packets of one slot always share a session,
 so sessions are found among per-slot summaries, whose number the calendar bounds. A sliding window
 touches two neighbouring slots, so each slot is worked on apart, with a copy of its neighbour.
+A flood may fill a slot, so tasks sort only short chunks of it, and the chunks' totals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from portcullis.functions import clock
 
+CHUNKS_PER_SLOT = 4096
+
 
 def slot_spans(
     packets: DataFrame, keys: Sequence[str], max_gap: timedelta, *aggregates: Column
@@ -45,37 +48,60 @@ def merge_runs(spans: DataFrame, keys: Sequence[str], *counts: str) -> DataFrame
     )
 
 
-def _beside_neighbours(
-    instants: DataFrame, keys: Sequence[str], shift: timedelta
-) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """Copy each instant into the slot ``shift`` away, as an ``echo`` that sorts after ties.
-
-    Also returns two frames over a slot: the rows before the current one, and all rows.
-    """
+def _beside_neighbours(instants: DataFrame, shift: timedelta) -> DataFrame:
+    """Copy each instant into the ``slot`` that is ``shift`` away, as an ``echo``."""
     moved = F.when(F.col("echo"), F.col("event_ts") + F.lit(shift)).otherwise(F.col("event_ts"))
-    rows = (
+    into_slot = clock.micros_between(clock.slot_start(F.col("slot"), abs(shift)), F.col("moved_ts"))
+    chunk_micros = abs(shift) // clock.MICROSECOND // CHUNKS_PER_SLOT + 1
+    return (
         instants.withColumn("echo", F.explode(F.lit([False, True])))
         .where(~F.col("echo") | (F.col("packets") > 0))
         .withColumn("moved_ts", moved)
         .withColumn("slot", clock.slot(F.col("moved_ts"), abs(shift)))
+        .withColumn("chunk", F.floor(into_slot / chunk_micros))
     )
-    in_slot = Window.partitionBy(*keys, "slot").orderBy("moved_ts", "echo")
-    earlier = in_slot.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows, earlier, whole
+
+
+def _over_slot(
+    rows: DataFrame, keys: Sequence[str], **measures: tuple[Callable[[str], Column], Column]
+) -> DataFrame:
+    """Add three columns for each named ``(aggregate, value)``. An echo sorts after its ties.
+
+    ``slot_NAME`` covers a row's whole slot, ``carried_NAME`` the slot's earlier chunks, and
+    ``local_NAME`` the earlier rows of its own chunk.
+    """
+    rows = rows.withColumns({name: value for name, (_, value) in measures.items()})
+    chunk, before = [*keys, "slot", "chunk"], (Window.unboundedPreceding, -1)
+    in_slot = Window.partitionBy(*keys, "slot")
+    earlier_chunks = in_slot.orderBy("chunk").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(chunk).orderBy("moved_ts", "echo").rowsBetween(*before)
+
+    def over(prefix: str, frame: WindowSpec) -> dict[str, Column]:
+        return {prefix + name: total(name).over(frame) for name, (total, _) in measures.items()}
+
+    totals = rows.groupBy(chunk).agg(*(total(n).alias(n) for n, (total, _) in measures.items()))
+    totals = totals.withColumns(over("slot_", in_slot) | over("carried_", earlier_chunks))
+    return rows.withColumns(over("local_", earlier_rows)).join(totals.drop(*measures), chunk)
+
+
+def _sum(*names: str) -> Column:
+    return sum(map(F.zeroifnull, names))
 
 
 def look_ahead(instants: DataFrame, keys: Sequence[str], width: timedelta) -> DataFrame:
     """Add ``packets_ahead``: the ``packets`` from each instant until just before ``width`` later.
 
-    ``instants`` must be unique per key and ``event_ts``.
+    ``instants`` must be unique per key and ``event_ts``, and keys must not be null.
     """
-    rows, earlier, whole = _beside_neighbours(instants, keys, -width)
     echo, packets = F.col("echo"), F.col("packets")
-    in_slot = F.sum(F.when(~echo, packets)).over(whole)
-    gained = F.sum(F.when(echo, packets).otherwise(-packets)).over(earlier)
-    counted = rows.withColumn("packets_ahead", in_slot + F.coalesce(gained, F.lit(0)))
-    return counted.where(~echo).select(*instants.columns, "packets_ahead")
+    rows = _over_slot(
+        _beside_neighbours(instants, -width),
+        keys,
+        own=(F.sum, F.when(~echo, packets)),
+        gain=(F.sum, F.when(echo, packets).otherwise(-packets)),
+    )
+    ahead = _sum("slot_own", "carried_gain", "local_gain").alias("packets_ahead")
+    return rows.where(~echo).select(*instants.columns, ahead)
 
 
 def look_back(
@@ -84,16 +110,20 @@ def look_back(
     """Add ``packets_before``: the ``packets`` strictly before each instant, by at most ``width``.
 
     If there are any, ``last_NAME`` holds each ``last`` column of the latest instant that has some.
-    ``instants`` must be unique per key and ``event_ts``.
+    ``instants`` must be unique per key and ``event_ts``, and keys must not be null.
     """
-    rows, earlier, whole = _beside_neighbours(instants, keys, width)
-    echo, packets = F.col("echo"), F.col("packets")
-    in_previous_slot = F.sum(F.when(echo, packets).otherwise(0)).over(whole)
-    gained = F.sum(F.when(echo, -packets).otherwise(packets)).over(earlier)
-    added = {"packets_before": in_previous_slot + F.coalesce(gained, F.lit(0))}
-    for name in last:
-        added[f"last_{name}"] = F.coalesce(
-            F.last(F.when(~echo & (packets > 0), F.col(name)), ignorenulls=True).over(earlier),
-            F.last(F.when(echo, F.col(name)), ignorenulls=True).over(whole),
-        )
-    return rows.withColumns(added).where(~echo).select(*instants.columns, *added)
+    echo, packets, described = F.col("echo"), F.col("packets"), F.struct("moved_ts", *last)
+    rows = _over_slot(
+        _beside_neighbours(instants, width),
+        keys,
+        previous=(F.sum, F.when(echo, packets)),
+        gain=(F.sum, F.when(echo, -packets).otherwise(packets)),
+        last_previous=(F.max, F.when(echo, described)),
+        last_own=(F.max, F.when(~echo & (packets > 0), described)),
+    )
+    latest = F.coalesce("local_last_own", "carried_last_own", "slot_last_previous")
+    return rows.where(~echo).select(
+        *instants.columns,
+        _sum("slot_previous", "carried_gain", "local_gain").alias("packets_before"),
+        *(latest[name].alias(f"last_{name}") for name in last),
+    )

@@ -30,6 +30,10 @@ def at(**offset):
     return T0 + timedelta(**offset)
 
 
+def day(offset=0):
+    return at(days=offset).date()
+
+
 def packet(source="192.0.2.1", ts=T0, **values):
     return {
         "period": "Mar07-Mar13",

@@ -1,14 +1,14 @@
 from collections import defaultdict
 from ipaddress import IPv4Address, collapse_addresses
-from itertools import combinations
+from itertools import accumulate, combinations
 from random import Random
 
 from pyspark.sql import functions as F
 
-from portcullis.functions import addresses
-from portcullis.operators import detection, groups, port_sets, prefixes, similarity
+from portcullis.functions import addresses, clock
+from portcullis.operators import detection, groups, port_sets, prefixes, similarity, timeline
 from portcullis.queries.detection import similar_scanners
-from tests.support import ACCEPT, DROP, activity, assert_rows, at, bag, packet, sql
+from tests.support import ACCEPT, DROP, activity, assert_rows, at, bag, day, packet, sql
 
 
 def probes(port_sets_by_source):
@@ -36,6 +36,50 @@ def test_blocks_count_from_exactly_an_hour_before_until_just_before(spark):
     assert_rows(flagged, [(5, "a", at(minutes=90), 22, 2, 3, at(minutes=30))])
 
 
+def test_a_flood_within_one_slot_is_spread_over_all_tasks(spark):
+    start = F.expr("TIMESTAMP_NTZ '2024-03-10 00:00:00'")
+    flood = spark.range(100_000).select(
+        "id",
+        F.lit("a").alias("source"),
+        (start + F.lit(2_700 * clock.MICROSECOND) * F.col("id")).alias("event_ts"),
+        F.lit(1).alias("packets"),
+    )
+    chunks = timeline._beside_neighbours(flood, 5 * clock.MINUTE).groupBy("slot", "chunk").count()
+    assert chunks.agg(F.max("count")).first()[0] < 30
+    ahead = timeline.look_ahead(flood, ["source"], 5 * clock.MINUTE)
+    correct = F.count_if(F.col("packets_ahead") == 100_000 - F.col("id"))
+    per_task = dict(ahead.groupBy(F.spark_partition_id()).agg(correct).collect())
+    assert sum(per_task.values()) == 100_000 and len(per_task) > 1
+
+
+def test_a_sweep_needs_five_senders_of_one_subnet_on_one_day(spark):
+    senders = ["10.0.1.1", "10.0.1.1", "10.0.1.2", "10.0.1.255", "010.0.01.1", "10.0.1.0"]
+    packets = [packet(source, at(hours=n)) for n, source in enumerate(senders)]
+    packets += [packet(source, dpt=80) for source in [*senders[:5], "10.0.2.0", "10.0.1.256"]]
+    packets += [packet("10.0.1.9", at(days=1), dpt=80)]
+    sweeps = detection.subnet_sweeps(activity(spark, packets))
+    assert_rows(sweeps, [("10.0.1.0/24", day(), 22, 5, 6, at(), at(hours=5))])
+
+
+def test_a_beacon_may_be_exactly_at_every_limit(spark):
+    gaps = {
+        "at the limits": [1, 27, *[30] * 6, 33, 34],
+        "unsteady": [1, 26, *[30] * 6, 33, 34],
+        "too fast": [29] * 10,
+        "too few": [60] * 9,
+    }
+    packets = [packet(s, at(seconds=t)) for s in gaps for t in accumulate(gaps[s], initial=0)]
+    beacons = detection.periodic_sources(activity(spark, packets * 2))
+    assert_rows(beacons, [("at the limits", 10, 30_000_000, 8)])
+
+
+def test_the_earliest_of_two_longest_streaks_is_reported(spark):
+    packets = [packet("a", at(days=n)) for n in (4, 5, 6, 0, 1, 1, 2, 9)]
+    packets += [packet("a", at(days=3), policy=ACCEPT), packet("b"), packet("b", at(days=1))]
+    streaks = detection.persistent_sources(activity(spark, packets))
+    assert_rows(streaks, [("a", day(), day(2), 3, 4, 7)])
+
+
 def test_a_surge_needs_a_full_baseline(spark):
     senders_by_hour = {0: 3, 168: 3, 169: 49, 170: 3}
     packets = [packet(str(n), at(hours=h)) for h, k in senders_by_hour.items() for n in range(k)]
@@ -74,6 +118,20 @@ def test_frequent_port_sets_equal_counting_every_combination(spark):
     assert_rows(port_sets.frequent_port_sets(activity(spark, probes(sets)), percent=14), expected)
 
 
+def test_the_pairs_of_one_large_set_are_formed_in_many_tasks(spark):
+    one_set = spark.range(1).select(F.sequence(F.lit(1), F.lit(600)).alias("ports"))
+    tasks = port_sets._first_ports(one_set).groupBy(F.spark_partition_id())
+    per_task = dict(tasks.agg(F.sum(F.size("ports"))).collect()).values()
+    assert sum(per_task) == 600 * 599 / 2 > 3 * max(per_task)
+
+
+def test_scanners_that_draw_on_one_list_are_seldom_proposed(spark):
+    rng = Random(3)
+    rows = [(n, rng.sample(range(100), 60)) for n in range(200)]
+    sets = spark.createDataFrame(rows, "set_id int, ports array<int>")
+    assert similarity._proposed_sets(sets, similarity.TILE_ROWS).count() < 0.1 * 200 * 199 / 2
+
+
 def similar_pairs(sets):
     scanners = sorted(source for source, ports in sets.items() if len(ports) >= 20)
     for a, b in combinations(scanners, 2):
