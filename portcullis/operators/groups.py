@@ -1,18 +1,13 @@
 """Groups of addresses that are linked through shared hostnames."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portcullis.operators.skew import salted_join
+from portcullis.operators.skew import gather, salted_join
 from portcullis.sources.scratch import Steps, materialize
 
-EDGES_PER_TASK = 100_000
-
-
-def _in_few_tasks(rows: DataFrame, max_rows: int | None) -> DataFrame:
-    """The graph shrinks with every step, and so should the number of tasks and files."""
-    return rows if max_rows is None else rows.coalesce(max_rows // EDGES_PER_TASK + 1)
-
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, max_rows: int) -> DataFrame:
     """Replace the nodes in ``column`` that have a ``(node, label)`` row by their label."""
@@ -35,29 +30,29 @@ def _lowest_neighbours(edges: DataFrame, step_no: int) -> DataFrame:
     return edges.select(both_ways).groupBy("node").agg(lowest["label"].alias("label"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges: float = math.inf) -> DataFrame:
     """Give every node of the ``(a, b)`` edges a ``label``: one node of its component.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): nodes that pick the same
     neighbour merge. Every step removes a fixed share of the nodes on average, so even a long chain
-    takes logarithmically many steps, each on a smaller graph.
+    takes logarithmically many steps, each on a smaller graph and in fewer tasks.
     """
-    contractions, edge_count = [], None
+    contractions, edge_count = [], max_edges
     with Steps("components") as steps:
         while True:
             ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             ordered = edges.where(F.col("a") != F.col("b")).select(*ends)
-            edges = steps.next(_in_few_tasks(ordered.distinct(), edge_count))
+            edges = steps.next(gather(ordered.distinct(), edge_count))
             edge_count = edges.count()
             if edge_count == 0:
                 break
             chosen = _lowest_neighbours(edges, len(contractions))
-            merged = steps.keep(_in_few_tasks(chosen, 2 * edge_count))
+            merged = steps.keep(gather(chosen, 2 * edge_count))
             contractions.append((merged, 2 * edge_count))
             edges = _relabel(_relabel(edges, "a", merged, edge_count), "b", merged, edge_count)
         labels = edges.toDF("node", "label")
         for merged, max_nodes in reversed(contractions):
-            labels = _in_few_tasks(_relabel(merged, "label", labels, max_nodes), max_nodes)
+            labels = gather(_relabel(merged, "label", labels, max_nodes), max_nodes)
         return materialize(labels, "labels")
 
 

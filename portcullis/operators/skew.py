@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # No operator forces the broadcast of a table with more rows than this.
 BROADCAST_ROWS = 2_000_000
 ROWS_PER_SHARD = 20_000
+ROWS_PER_TASK = 50_000
 MAX_SALTED_KEYS = 2_000
 MAX_SHARDS = 50_000
 
@@ -101,6 +102,11 @@ def deal_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def gather(rows: DataFrame, max_rows: float) -> DataFrame:
+    """Use no more tasks and files than ``max_rows`` narrow rows are worth."""
+    return rows if math.isinf(max_rows) else rows.coalesce(max_rows // ROWS_PER_TASK + 1)
+
+
 def repeat_rows(
     rows: DataFrame, name: str, first: Column, last: Column, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
