@@ -24,6 +24,7 @@ MONTH_SPELLINGS = (*MONTHS, *(name[:3] for name in MONTHS))
 
 _DATE = "[A-Za-z]+ [0-9]{1,2} *, *(?!0000)[0-9]{4}"
 _CLOCK = r"(?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,6}"
+_DATE_ALONE = rf"^[^,]*, *({_DATE})(?: |\z)"
 _STAMP = rf"^[^,]*, *({_DATE} {_CLOCK} [APap])[Mm](?: |\z)"
 
 
@@ -64,13 +65,23 @@ def _month_number(word: Column) -> Column:
     return (F.when(as_usual > 0, as_usual).otherwise(in_any_case) - 1) % len(MONTHS) + 1
 
 
-def stamp_time(stamp: Column) -> Column:
-    """The wall-clock time of a :func:`stamp_text`; null if it is empty or names no real day."""
+def _iso_date(stamp: Column) -> Column:
+    """The date with which a stamp begins, as ``year-month-day``."""
     month = _month_number(F.substring_index(stamp, " ", 1))
     day = F.substring_index(F.rtrim(F.substring_index(stamp, ",", 1)), " ", -1)
     year = F.ltrim(F.substring_index(stamp, ",", -1)).substr(1, 4)
+    return F.concat_ws("-", year, month, day)
+
+
+def logged_date(line: Column) -> Column:
+    """The line's date, whatever its clock reads; null if it names no real day."""
+    return _iso_date(F.regexp_extract(line, _DATE_ALONE, 1)).try_cast("date")
+
+
+def stamp_time(stamp: Column) -> Column:
+    """The wall-clock time of a :func:`stamp_text`; null if it is empty or names no real day."""
     clock = F.substring_index(F.substring_index(stamp, " ", -2), " ", 1)
-    as_written = F.concat(F.concat_ws("-", year, month, day), F.lit(" "), clock)
+    as_written = F.concat(_iso_date(stamp), F.lit(" "), clock)
     afternoon = stamp.endswith("P") | stamp.endswith("p")
     half_days = afternoon.cast("int") - clock.startswith("12").cast("int")
     return as_written.try_cast("timestamp_ntz") + F.lit(12 * HOUR) * half_days

@@ -1,11 +1,12 @@
 """Evidence for reviewing the rule set: what it exposes, what has gone quiet, what to add."""
 
+from datetime import date
 from ipaddress import IPv4Network
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portcullis.functions import addresses
+from portcullis.functions import addresses, clock
 from portcullis.functions.policies import is_accepted, is_blocked
 from portcullis.operators.parsing import with_header_fields
 from portcullis.operators.prefixes import blocklist
@@ -54,30 +55,55 @@ def unroutable_senders(packets: DataFrame) -> DataFrame:
     )
 
 
-def policy_lifecycle(packets: DataFrame, recent_days: int = 14) -> DataFrame:
-    """Each rule's first and last hit, and whether it is lately new, active or silent."""
-    rules = packets.groupBy("policy").agg(
-        F.count("*").alias("packets"),
+def _last_regular_day(daily: DataFrame, max_gap_days: int) -> Column:
+    """The last day that closely follows another logged day, or else the last of all."""
+    day = F.col("event_date")
+    gap = F.datediff(day, F.lag(day).over(Window.orderBy(day)))
+    days = daily.select(day).distinct().withColumn("gap", gap)
+    regular = F.when(F.col("gap") <= max_gap_days, day)
+    return days.agg(F.coalesce(F.max(regular), F.max(day))).scalar()
+
+
+def policy_lifecycle(
+    packets: DataFrame, recent_days: int = 14, as_of: date | None = None
+) -> DataFrame:
+    """Each rule's first and last hit up to ``as_of``, and whether it was new, active or silent.
+
+    By default that is the last logged day that follows another within ``recent_days``, so a packet
+    from a gateway with a wrong clock does not make all other rules look silent.
+    """
+    daily = materialize(packets.groupBy("policy", "event_date").count(), "rules")
+    today = clock.date_literal(as_of) if as_of else _last_regular_day(daily, recent_days)
+    dated = daily.withColumn("today", today).where(F.col("event_date") <= F.col("today"))
+    rules = dated.groupBy("policy", "today").agg(
+        F.sum("count").alias("packets"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
-    rules = materialize(rules, "rules")
-    recent_after = rules.agg(F.max("last_date") - recent_days).scalar()
+    recent_after = F.col("today") - recent_days
     state = (
         F.when(F.col("last_date") <= recent_after, "silent")
         .when(F.col("first_date") > recent_after, "new")
         .otherwise("active")
     )
-    return rules.where(F.col("policy").isNotNull()).withColumn("state", state)
+    return rules.where(F.col("policy").isNotNull()).withColumn("state", state).drop("today")
 
 
 def backtest_blocklist(history: DataFrame, new_packets: DataFrame) -> DataFrame:
     """Per period, what the history's blocklist would have stopped of the packets that came later.
 
     ``caught`` packets were blocked anyway; ``collateral`` ones were accepted and would now be lost.
+    Packets no later than the history's last may have shaped the list, so they only count as
+    ``unscored``.
     """
-    per_source = new_packets.groupBy("period", "source").agg(
-        F.count_if(is_blocked()).alias("blocked"), F.count_if(is_accepted()).alias("accepted")
+    made_at = history.agg(F.max("event_ts")).scalar()
+    later = F.col("later")
+    timed = new_packets.withColumn("later", F.coalesce(F.col("event_ts") > made_at, F.lit(True)))
+    per_source = timed.groupBy("period", "source").agg(
+        F.count_if(later & is_blocked()).alias("blocked"),
+        F.count_if(later & is_accepted()).alias("accepted"),
+        F.count_if(~later).alias("unscored"),
+        F.bool_or(later).alias("later"),
     )
     listed = blocklist(history).select("address", F.lit(1).alias("listed"))
     return (
@@ -89,6 +115,7 @@ def backtest_blocklist(history: DataFrame, new_packets: DataFrame) -> DataFrame:
             F.sum(F.col("blocked") * F.zeroifnull("listed")).alias("caught"),
             F.sum("accepted").alias("accepted"),
             F.sum(F.col("accepted") * F.zeroifnull("listed")).alias("collateral"),
-            F.count("listed").alias("listed_sources"),
+            F.count(F.when(later, F.col("listed"))).alias("listed_sources"),
+            F.sum("unscored").alias("unscored"),
         )
     )

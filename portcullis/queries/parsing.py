@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portcullis import schemas
-from portcullis.functions import clock
+from portcullis.functions import clock, syslog
 from portcullis.operators import history, parsing
 from portcullis.plans import load
 from portcullis.sources.scratch import new_folder, temporary
@@ -150,11 +150,20 @@ PERIOD_LABEL_SQL = f"SELECT file_name, line_no, period FROM ({PARSED_LINES_SQL})
 
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line's date; null if its timestamp is unsound."""
-    return _field(spark, data_dir, "event_date")
-
-
-PARSE_EVENT_DATE_SQL = f"SELECT file_name, line_no, event_date FROM ({PARSED_LINES_SQL})"
+    """Every line's date, even if its clock is unsound; null if it names no real day."""
+    lines = Tables(spark, data_dir).export_lines
+    return lines.select(*_LINE_KEY, syslog.logged_date(F.col("line")).alias("event_date"))
+
+
+PARSE_EVENT_DATE_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN regexp_full_match(written, '[A-Za-z]+ [0-9]{1,2} [0-9]{4}')
+             AND written NOT LIKE '%0000'
+            THEN try_strptime(written, ['%B %d %Y', '%b %d %Y'])::DATE END AS event_date
+FROM (SELECT *, ltrim(array_to_string(string_split(line, ',')[3:], ','), ' ') AS message,
+             trim(split_part(line, ',', 2), ' ') || ' ' || split_part(message, ' ', 1) AS written
+      FROM export_lines)
+"""
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

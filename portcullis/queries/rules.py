@@ -51,11 +51,16 @@ def policy_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POLICY_LIFECYCLE_SQL = """
+WITH today AS (
+    SELECT coalesce(max(event_date) FILTER (gap <= 14), max(event_date))
+    FROM (SELECT event_date, event_date - lag(event_date) OVER (ORDER BY event_date) AS gap
+          FROM activity GROUP BY event_date)
+)
 SELECT policy, count(*) AS packets, min(event_date) AS first_date, max(event_date) AS last_date,
        CASE WHEN min(age) >= 14 THEN 'silent' WHEN max(age) < 14 THEN 'new' ELSE 'active' END
            AS state
-FROM (SELECT *, max(event_date) OVER () - event_date AS age FROM activity)
-WHERE policy IS NOT NULL GROUP BY policy
+FROM (SELECT *, (FROM today) - event_date AS age FROM activity)
+WHERE policy IS NOT NULL AND age >= 0 GROUP BY policy
 """
 
 
@@ -66,12 +71,14 @@ def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BLOCKLIST_BACKTEST_SQL = f"""
-SELECT period, count(*) FILTER {IS_BLOCKED_SQL} AS blocked,
-       count(*) FILTER (listed AND {IS_BLOCKED_SQL}) AS caught,
-       count(*) FILTER {IS_ACCEPTED_SQL} AS accepted,
-       count(*) FILTER (listed AND {IS_ACCEPTED_SQL}) AS collateral,
-       count(DISTINCT source) FILTER (listed) AS listed_sources
-FROM (SELECT *, {ADDRESS_NUMBER_SQL} IN (SELECT address FROM ({BLOCKLIST_SQL})) AS listed
+SELECT period, count(*) FILTER (later AND {IS_BLOCKED_SQL}) AS blocked,
+       count(*) FILTER (later AND listed AND {IS_BLOCKED_SQL}) AS caught,
+       count(*) FILTER (later AND {IS_ACCEPTED_SQL}) AS accepted,
+       count(*) FILTER (later AND listed AND {IS_ACCEPTED_SQL}) AS collateral,
+       count(DISTINCT source) FILTER (later AND listed) AS listed_sources,
+       count(*) FILTER (NOT later) AS unscored
+FROM (SELECT *, {ADDRESS_NUMBER_SQL} IN (SELECT address FROM ({BLOCKLIST_SQL})) AS listed,
+             coalesce(event_ts > (SELECT max(event_ts) FROM activity), true) AS later
       FROM ({PACKETS_SQL}))
 GROUP BY period
 """

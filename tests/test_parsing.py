@@ -1,6 +1,6 @@
 """The parser on hand-written lines and on generated ones. All lines are made up for the tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 
 from portcullis import schemas
 from portcullis.operators import parsing
+from portcullis.queries.parsing import parse_event_date
 from portcullis.sources.exports import read_exports
-from tests.support import assert_rows, export, log_line, packet, write_export
+from tests.support import assert_rows, export, log_line, packet, write_export, write_tables
 
 HEAD = "Saturday, November 25, 2023 1:02:03.456 PM gw kernel: "
 BODY = " gw kernel: [R-1-D]IN=eth0 SRC=192.0.2.1 PROTO=TCP DPT=22"
@@ -154,3 +155,10 @@ def test_export_files_are_read_verbatim(spark, tmp_path):
 def test_a_missing_export_path_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_exports(spark, str(tmp_path / "absent"))
+
+
+def test_a_sound_date_survives_an_unsound_clock(spark, tmp_path):
+    starts = ["March 1, 2024 25:00:00.0 PM", " mar 01 ,2024", "February 30, 2024 1:00:00.0 PM"]
+    lines = [("W.csv", n, f"Friday,{text}") for n, text in enumerate([*starts, "May 1, 20245"])]
+    dates = parse_event_date(spark, write_tables(tmp_path, export_lines=lines)).drop("file_name")
+    assert_rows(dates, enumerate([date(2024, 3, 1), date(2024, 3, 1), None, None]))
