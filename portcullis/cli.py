@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portcullis import schemas
 from portcullis.catalog import all_queries
+from portcullis.operators.lookup import due_rows
 from portcullis.operators.parsing import parse_packets
-from portcullis.plans import history_upkeep, load, lookup_upkeep
+from portcullis.plans import history_upkeep, load, lookup_upkeep, tallies
 from portcullis.plans.analyze import analyze_exports
 from portcullis.session import get_session
 from portcullis.sources.database import Database
@@ -39,6 +40,13 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
     return Database(spark, args.jdbc_url, properties, args.connections)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)
+
+
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Load exports, resolve their senders and publish the ten reports."""
     analyze_exports(spark, args.exports, args.store, args.reports, _resolver(spark, args))
@@ -48,7 +56,7 @@ def analyze(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the export files that have landed in a folder since the last run."""
-    job = ExportIngest(Warehouse(spark, args.store), lambda due: _resolver(spark, args)(due))
+    job = ExportIngest(Warehouse(spark, args.store), lambda rows: _resolver(spark, args)(rows))
     job.start(stream_exports(spark, args.exports), args.every).awaitTermination()
 
 
@@ -60,6 +68,11 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     lookup_upkeep.register_sources(warehouse.lookup, offered)
 
 
+def due(spark: SparkSession, args: Namespace) -> None:
+    """List the addresses to ask the registry about: new ones, and those that failed in passing."""
+    _deliver(due_rows(Warehouse(spark, args.store).lookup.read()).select("source", "country"), args)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Resolve the due addresses, and name the stored codes that have a name by now."""
     lookup = Warehouse(spark, args.store).lookup
@@ -87,8 +100,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Remove the packets that were stored more than once."""
-    table = Warehouse(spark, args.store).history
-    history_upkeep.write_without_reloads(table, table.read())
+    history_upkeep.deduplicate(Warehouse(spark, args.store))
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
@@ -116,18 +128,17 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse's folders that new readers no longer need."""
-    for table in Warehouse(spark, args.store).tables():
+    warehouse = Warehouse(spark, args.store)
+    # The running counts follow a rewrite by comparing it with the folders that it replaced.
+    tallies.catch_up(warehouse)
+    for table in warehouse.tables():
         for folder in table.superseded_folders():
             print(folder)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables, and write its result or show the first rows."""
-    result = all_queries()[args.name](spark, args.tables)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[args.name](spark, args.tables), args)
 
 
 def _option(flag: str, description: str, required: bool = True, **settings) -> ArgumentParser:
@@ -165,6 +176,7 @@ def build_parser() -> ArgumentParser:
     database = _option("--jdbc-url", "the database's JDBC URL")
     database.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
     database.add_argument("--connections", type=int, default=Database.connections)
+    out = _option("--out", "a new folder for all rows; without it the first are shown", False)
     every = _option("--every", "keep running and look this often, such as '1 minute'", False)
     keep = _option(
         "--keep-days", "days to keep in detail", False, type=int, default=history_upkeep.DETAIL_DAYS
@@ -173,6 +185,7 @@ def build_parser() -> ArgumentParser:
     add(analyze, exports, store, answers, _option("--reports", "the folder to publish to"))
     add(ingest, exports, store, answers, every)
     add(merge, exports, store)
+    add(due, store, out)
     add(refresh, store, answers)
     add(import_tables, tables, store)
     add(import_database, database, store)
@@ -183,7 +196,7 @@ def build_parser() -> ArgumentParser:
     add(update_counts, exports, store)
     add(compact, store)
     add(superseded, store)
-    _offer_queries(add(query, tables, _option("--out", "a new folder for the result", False)))
+    _offer_queries(add(query, tables, out))
     return parser
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from portcullis.functions import clock
 from portcullis.functions.text import trim_to_null
-from portcullis.operators.skew import BROADCAST_ROWS, repeat_rows
+from portcullis.operators.skew import broadcast_if_small, repeat_rows
 
 # Two rows that agree in these columns describe the same packet.
 IDENTITY = ("event_ts", "source", "policy", "protocol", "dpt", "do_not_fragment", "hostname")
 PROTOCOLS_WITH_PORTS = ("TCP", "UDP")
+HALF_YEAR_DAYS = 182
 
 
 def _row_id(content: Sequence[str], copy_no: Column) -> Column:
@@ -40,24 +41,41 @@ def _trimmed(packets: DataFrame) -> DataFrame:
     return packets.withColumns({name: trim_to_null(name) for name in ("protocol", "hostname")})
 
 
+def file_dates(packets: DataFrame) -> DataFrame:
+    """``(period, file_name, file_date)``: each file's median date, which ignores stray lines."""
+    median = F.percentile_approx("event_date", 0.5).alias("file_date")
+    return packets.groupBy("period", "file_name").agg(median)
+
+
+def with_file_date(rows: DataFrame, packets: DataFrame) -> DataFrame:
+    """Add to ``rows`` the date that their file has among ``packets``."""
+    dates = file_dates(packets)
+    return rows.join(broadcast_if_small(dates, dates), ["period", "file_name"])
+
+
+def same_season(file_date: Column, other: Column) -> Column:
+    """Whether two files with one period label are of the same year, even across New Year."""
+    return F.abs(F.datediff(file_date, other)) <= HALF_YEAR_DAYS
+
+
 def on_same_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored rows of the days that occur in ``arrived``, as a filter that reaches the scan."""
-    days = arrived.select("event_date").distinct().collect()
-    return stored.where(F.col("event_date").isin([clock.date_literal(day) for (day,) in days]))
+    """The stored rows of the days that occur in ``arrived``. Other days' folders are not read.
+
+    The calendar bounds the broadcast: four-digit years have under 3.7 million days.
+    """
+    # The filter drops nothing, but without one Spark would not use the join to prune partitions.
+    days = arrived.groupBy("event_date").count().where(F.col("count") > 0).drop("count")
+    return stored.join(F.broadcast(days), "event_date", "left_semi").select(stored.columns)
 
 
 def in_same_minutes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Spare a comparison with ``arrived`` the stored rows that were logged at other times.
 
-    Late lines touch many days but few of their minutes. If there are too many minutes to broadcast,
-    only whole days are left out.
+    Late lines touch many days but few of their minutes.
     """
     minute = clock.slot(F.col("event_ts"), clock.MINUTE)
     minutes = arrived.select(minute.alias("minute")).distinct()
-    same_days = on_same_days(stored, arrived)
-    if minutes.count() > BROADCAST_ROWS:
-        return same_days
-    return same_days.join(F.broadcast(minutes), minute == F.col("minute"), "left_semi")
+    return on_same_days(stored, arrived).join(minutes, minute == F.col("minute"), "left_semi")
 
 
 def count_stored(identities: DataFrame, history: DataFrame, name: str) -> DataFrame:
@@ -126,6 +144,12 @@ def repair_legacy(history: DataFrame) -> DataFrame:
     return history.withColumns({**fixed, "repaired": ~unchanged})
 
 
+def row_hashes(packets: DataFrame) -> DataFrame:
+    """Eight bytes per loaded packet, by which a load knows it after it has left the history."""
+    loaded = packets.where(F.col("file_name").isNotNull())
+    return loaded.select("event_date", F.xxhash64("row_id").alias("row_hash"))
+
+
 def daily_summary(packets: DataFrame) -> DataFrame:
     """What is kept of expired packets: their number per day, sender, rule and port."""
     return packets.groupBy("event_date", "source", "policy", "dpt").agg(

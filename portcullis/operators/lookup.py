@@ -100,28 +100,33 @@ def _in_answer_order(*payload: str) -> Column:
     return F.struct("answered_at", "response_id", *payload)
 
 
-def latest_labels(responses: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Each source's latest response, as ``(source, country, response_id, answered_at)``."""
+def _latest_classified(responses: DataFrame, country_codes: DataFrame) -> DataFrame:
     newest = F.max(_in_answer_order("asn_country_code", "error")).alias("newest")
     latest = responses.groupBy("source").agg(newest).select("source", "newest.*")
-    return classify(latest, country_codes).select("source", "country", "response_id", "answered_at")
+    return classify(latest, country_codes)
+
+
+def latest_labels(responses: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Each source's latest response, as ``(source, country, response_id, answered_at)``."""
+    latest = _latest_classified(responses, country_codes)
+    return latest.select("source", "country", "response_id", "answered_at")
 
 
 def labels_from_responses(
     sources: DataFrame, responses: DataFrame, country_codes: DataFrame
 ) -> DataFrame:
-    """``(source, country)`` for those of the distinct ``sources`` that the registry answered."""
-    labels = latest_labels(responses, country_codes)
-    return sources.select("source").join(labels, "source").select("source", "country")
+    """``(source, country, status)`` for those of the ``sources`` that the registry answered."""
+    relevant = responses.join(sources.select("source"), "source", "left_semi")
+    return _latest_classified(relevant, country_codes).select("source", "country", "status")
 
 
 def labels_from_allocations(
     sources: DataFrame, allocations: DataFrame, country_codes: DataFrame
 ) -> DataFrame:
-    """``(source, country)`` for all of the distinct ``sources``, by the block each one lies in."""
+    """``(source, country, status)`` for all the distinct ``sources``, by the block each lies in."""
     located = with_allocation(sources.select("source"), allocations)
     answers = located.withColumn("error", F.lit(None).cast("string"))
-    return classify(answers, country_codes).select("source", "country")
+    return classify(answers, country_codes).select("source", "country", "status")
 
 
 def apply_updates(lookup: DataFrame, updates: DataFrame) -> DataFrame:

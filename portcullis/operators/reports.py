@@ -11,14 +11,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portcullis import schemas
 from portcullis.functions import countries
 from portcullis.functions.policies import DEFAULT_DROP_POLICY
+from portcullis.functions.text import trim_to_null
 from portcullis.operators import ranking
 from portcullis.operators.lookup import with_country
 
 TOP_ITEMS = 15
 TOP_HISTORY_COUNTRIES = 30
 PER_PERIOD = ("period",)
+# The packet columns whose values are counted for the reports of each scope.
+BATCH_DIMENSIONS = ("dpt", "hostname", "policy", "source")
+HISTORY_DIMENSIONS = ("dpt", "hostname", "policy", "event_date")
+DIMENSIONS = (*BATCH_DIMENSIONS, "event_date")
 
 
 def _count_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -68,10 +74,13 @@ def policy_usage(packets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return _count_values(packets, "policy", per)
 
 
+def _per_country(senders: DataFrame, lookup: DataFrame, per: Sequence[str]) -> DataFrame:
+    return with_country(senders, lookup).groupBy(*per, "country").agg(F.sum("hits").alias("hits"))
+
+
 def packets_per_country(packets: DataFrame, lookup: DataFrame, per: Sequence[str]) -> DataFrame:
     """Packets per country label. Counting per sender first keeps heavy ones out of the join."""
-    located = with_country(_count_by(packets, *per, "source"), lookup)
-    return located.groupBy(*per, "country").agg(F.sum("hits").alias("hits"))
+    return _per_country(_count_by(packets, *per, "source"), lookup, per)
 
 
 def top_countries_by_packets(
@@ -127,30 +136,49 @@ def _stack(
     return reduce(DataFrame.unionByName, parts)
 
 
-def batch_reports(packets: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The five reports on every period of ``packets``, labelled with the period."""
+def tally(packets: DataFrame, per: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
+    """``(*per, dimension, item, hits)``: in one pass, all that the reports need of ``packets``."""
+    named = packets.withColumn("hostname", trim_to_null("hostname"))
+    texts = named.select(*per, *(F.col(name).cast("string") for name in dimensions))
+    items = texts.unpivot(list(per), list(dimensions), "dimension", "item")
+    return _count_values(items, "item", [*per, "dimension"])
+
+
+def _tallied(counts: DataFrame, dimension: str, per: Sequence[str] = ()) -> DataFrame:
+    """One dimension of a :func:`tally`, under its own name and type."""
+    item = F.col("item").try_cast(schemas.PACKET[dimension].dataType).alias(dimension)
+    return counts.where(F.col("dimension") == dimension).select(*per, item, "hits")
+
+
+def batch_reports(counts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The five reports on every period of a :func:`tally`, labelled with the period."""
+    ports, hostnames, policies, senders = (
+        _tallied(counts, dimension, PER_PERIOD) for dimension in BATCH_DIMENSIONS
+    )
+    located = _per_country(senders, lookup, PER_PERIOD)
     rows = _stack(
         PER_PERIOD,
-        countries_top=top_countries_by_packets(packets, lookup, PER_PERIOD),
-        unresolved=unresolved_by_packets(packets, lookup, PER_PERIOD),
-        ports=top_ports(packets, PER_PERIOD),
-        hostnames=top_hostnames(packets, PER_PERIOD),
-        policies=policy_usage(packets, PER_PERIOD),
+        countries_top=ranking.top(located, "country", TOP_ITEMS, PER_PERIOD),
+        unresolved=located.where(countries.is_unresolved_in_batch(F.col("country"))),
+        ports=ranking.top(ports, "dpt", TOP_ITEMS, PER_PERIOD),
+        hostnames=ranking.top(hostnames, "hostname", TOP_ITEMS, PER_PERIOD),
+        policies=policies,
     )
     return rows.withColumn("scope", F.lit("batch")).withColumnRenamed("period", "label")
 
 
 def history_reports(
-    history: DataFrame, lookup: DataFrame, default_policy: str = DEFAULT_DROP_POLICY
+    counts: DataFrame, lookup: DataFrame, default_policy: str = DEFAULT_DROP_POLICY
 ) -> DataFrame:
-    """The five all-time reports, labelled with the dates that the history covers."""
+    """The five all-time reports from a :func:`tally`, labelled with the dates that it covers."""
+    ports, hostnames, policies, days = (_tallied(counts, d) for d in HISTORY_DIMENSIONS)
     rows = _stack(
         (),
         countries_top=top_countries_by_addresses(lookup),
         unresolved=unresolved_by_addresses(lookup),
-        ports=top_ports(history),
-        hostnames=top_hostnames(history),
-        policies=policy_usage(without_default_policy(history, default_policy)),
+        ports=ranking.top(ports, "dpt", TOP_ITEMS),
+        hostnames=ranking.top(hostnames, "hostname", TOP_ITEMS),
+        policies=without_default_policy(policies, default_policy),
     )
-    label = date_range(history).select(F.concat("start_date", F.lit(" - "), "end_date"))
+    label = date_range(days).select(F.concat("start_date", F.lit(" - "), "end_date"))
     return rows.withColumns({"scope": F.lit("history"), "label": label.scalar()})

@@ -19,7 +19,5 @@ def analyze_exports(
     reports = report_table(spark, report_path)
     with load.parsed_once(read_exports(spark, export_path)) as parsed:
         load.store(warehouse, parsed, resolve)
-        lookup = warehouse.lookup.read()
-        publish.publish_batch(reports, parsed, lookup)
-    publish.publish_history(reports, warehouse.history.read(), lookup)
+        publish.publish_stored(reports, warehouse, parsed)
     return reports.read()

@@ -3,13 +3,14 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions.clock import date_literal
 from portcullis.operators import history, sketches
 from portcullis.operators.reports import date_range
-from portcullis.sources.scratch import materialize, temporary
+from portcullis.plans import tallies
+from portcullis.sources.scratch import Steps, materialize, temporary
 from portcullis.sources.versioned import KeyedTable, VersionedTable
 from portcullis.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def merge_overlapping(table: VersionedTable, packets: DataFrame) -> DataFrame:
     """
     offered = materialize(history.offered_packets(packets), "offered")
     offered = materialize(history.count_stored(offered, table.read(), "stored_before"), "compared")
-    table.append(history.missing_copies(offered))
+    table.append(history.with_file_date(history.missing_copies(offered), offered))
     return offered
 
 
@@ -41,32 +42,43 @@ def write_repaired(table: VersionedTable, packets: DataFrame) -> None:
     table.replace(history.repair_legacy(packets))
 
 
-def _finished_expiries(warehouse: Warehouse) -> int:
-    return int(warehouse.history.last_tag() or 0)
+def deduplicate(warehouse: Warehouse) -> None:
+    """Remove the copies from the history, in such a way that no later load brings them back."""
+    packets = warehouse.history.read()
+    with temporary(history.drop_reloaded(packets), "kept") as kept:
+        warehouse.former_rows.append(history.row_hashes(packets.join(kept, "row_id", "left_anti")))
+        warehouse.history.replace(kept)
 
 
 def read_daily_summary(warehouse: Warehouse) -> DataFrame:
     """The daily counts of the packets that have left the history."""
-    return warehouse.daily_summary.read().where(F.col("expiry_no") <= _finished_expiries(warehouse))
+    finished = warehouse.history.retirement().count
+    return warehouse.daily_summary.read().where(F.col("expiry_no") <= finished)
 
 
 def expire(warehouse: Warehouse, keep_days: int = DETAIL_DAYS, today: date = date.max) -> None:
     """Fold all but the latest ``keep_days`` days of the history into daily counts.
 
-    Packets dated after ``today`` are kept but are not taken for the latest. The counts are written
-    first, under this expiry's number. They take effect with the write that drops their packets,
-    which tags the history with that number, so a failure in between changes nothing.
+    Packets dated after ``today`` are kept but are not taken for the latest. The counts are added
+    first, under this expiry's number. They take effect with the write that retires their days, so
+    a failure in between changes nothing. No kept day is rewritten, and no report changes.
     """
-    packets = warehouse.history.read()
+    packets, last = warehouse.history.read(), warehouse.history.retirement()
     first_date, last_date = date_range(packets.where(F.col("event_date") <= today)).first()
     if first_date is None or (last_date - first_date).days < keep_days:
         return
-    first_kept = last_date - timedelta(days=keep_days - 1)
-    is_old = F.col("event_date") < date_literal(first_kept)
-    expiry_no = _finished_expiries(warehouse) + 1
-    counts = history.daily_summary(packets.where(is_old)).withColumn("expiry_no", F.lit(expiry_no))
-    warehouse.daily_summary.replace(read_daily_summary(warehouse).unionByName(counts))
-    warehouse.history.replace(packets.where(~is_old), tag=str(expiry_no))
+    first_kept = max(last_date - timedelta(days=keep_days - 1), last.first_kept)
+    old = packets.where(F.col("event_date") < date_literal(first_kept))
+    tallies.catch_up(warehouse)
+    warehouse.former_rows.append(history.row_hashes(old))
+
+    summary, expiry_no = warehouse.daily_summary, last.count + 1
+    if summary.last_tag() == str(expiry_no):
+        log.warning("dropping the counts of an expiry that did not finish")
+        summary.replace(read_daily_summary(warehouse))
+    counts = history.daily_summary(old).withColumn("expiry_no", F.lit(expiry_no))
+    summary.append(counts, tag=str(expiry_no))
+    warehouse.history.retire_before(first_kept)
     log.info("summarised the packets before %s", first_kept)
 
 
@@ -78,22 +90,42 @@ def start_counts(table: KeyedTable, packets: DataFrame) -> None:
 def merge_counts(table: KeyedTable, packets: DataFrame) -> list[str]:
     """Add whole periods of packets to the counts, one at a time, and return those that were new.
 
-    A period is noted in the same write as its counts, so offering it again changes nothing. Labels
-    repeat every year, so the note also has the year that holds most of the period's packets.
+    A period is noted in the same write as its counts. Offering it again, even with more lines or
+    files, changes nothing and logs a warning. Labels repeat every year, so a file belongs to a
+    noted period only if their median dates are within half a year.
     """
-    needed = packets.select("period", "event_date", "dpt", "hostname", "policy")
-    with temporary(needed, "packets") as offered:
-        year = F.mode(F.year("event_date"), deterministic=True)
-        notes = offered.groupBy("period").agg(F.concat_ws(" ", "period", year).alias("item"))
-        noted = table.read().where(F.col("dimension") == _MERGED_PERIODS)
-        new_periods = dict(sorted(notes.join(noted, "item", "left_anti").collect()))
-        for item, period in new_periods.items():
-            counts = history.item_counts(offered.where(F.col("period") == period))
-            totals = history.add_item_counts(counts, table.read())
-            note = table.spark.range(1).select(F.lit(_MERGED_PERIODS), F.lit(item)).toDF(*table.key)
-            table.upsert(totals.unionByName(note, allowMissingColumns=True))
-            log.info("counted period %s", item)
-    return list(new_periods.values())
+    origin = F.col("file_name" if "file_name" in packets.columns else "period").alias("file_name")
+    needed = packets.select(origin, "period", "event_date", "dpt", "hostname", "policy")
+    notes = table.read().where(F.col("dimension") == _MERGED_PERIODS)
+    is_noted = (F.col("item") == F.concat_ws(" ", "period", "first_date")) & history.same_season(
+        F.col("file_date"), F.col("first_date")
+    )
+    merged = []
+    with Steps("counts") as steps:
+        offered = steps.keep(needed)
+        files = steps.keep(history.file_dates(offered))
+        if skipped := files.join(notes, is_noted, "left_semi").count():
+            log.warning("skipped %d files of periods that were already counted", skipped)
+        waiting = steps.next(files.join(notes, is_noted, "left_anti"))
+        while first := waiting.orderBy("period", "file_date").first():
+            day, same_label = date_literal(first.file_date), F.col("period") == first.period
+            belongs = same_label & history.same_season(F.col("file_date"), day)
+            own = offered.where(same_label).join(waiting.where(belongs), "file_name", "left_semi")
+            _merge_period(table, own, first.period, day)
+            merged.append(first.period)
+            waiting = steps.next(waiting.where(~belongs))
+    return merged
+
+
+def _merge_period(table: KeyedTable, packets: DataFrame, period: str, day: Column) -> None:
+    totals = history.add_item_counts(history.item_counts(packets), table.read())
+    note = table.spark.range(1).select(
+        F.lit(_MERGED_PERIODS).alias("dimension"),
+        F.concat_ws(" ", F.lit(period), day).alias("item"),
+        day.alias("first_date"),
+    )
+    table.upsert(totals.unionByName(note, allowMissingColumns=True))
+    log.info("counted period %s", period)
 
 
 def read_counts(table: KeyedTable) -> DataFrame:

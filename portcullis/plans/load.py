@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from portcullis import schemas
 from portcullis.operators import audits, history, parsing
+from portcullis.plans import tallies
 from portcullis.plans.lookup_upkeep import Resolver, register_and_refresh
 from portcullis.sources.scratch import temporary
 from portcullis.sources.versioned import VersionedTable
@@ -21,8 +22,13 @@ log = logging.getLogger(__name__)
 
 
 def import_state(warehouse: Warehouse, activity: DataFrame, lookup: DataFrame) -> None:
-    """Start a warehouse from the history and the lookup of an earlier system."""
-    if not warehouse.lookup.read().isEmpty():
+    """Start a warehouse from the history and the lookup of an earlier system.
+
+    It refuses a warehouse that holds anything but the packets of an unfinished import.
+    """
+    loaded = warehouse.history.read().where(F.col("id").isNull())
+    has_expired = warehouse.history.retirement().count > 0
+    if has_expired or not warehouse.lookup.read().isEmpty() or not loaded.isEmpty():
         raise FileExistsError(f"the warehouse at {warehouse.root} is already in use")
     warehouse.history.replace(history.from_activity(activity))
     warehouse.lookup.replace(lookup)
@@ -34,34 +40,40 @@ def parsed_once(lines: DataFrame) -> AbstractContextManager[DataFrame]:
     return temporary(parsing.parse_lines(lines).withColumn("line", text).drop("message"), "parsed")
 
 
-def _append_unseen(table: VersionedTable, rows: DataFrame, stored: DataFrame) -> None:
-    """Append the ``rows`` that ``stored`` lacks, reading only what came from the same files."""
-    file_names = [name for (name,) in rows.select("file_name").distinct().collect()]
-    same_files = stored.where(F.col("file_name").isin(file_names))
-    table.append(history.with_row_ids(rows).join(same_files, "row_id", "left_anti"))
-    log.info("stored the rows of %d files in %s", len(file_names), table.path)
-
-
-def append_packets(table: VersionedTable, parsed: DataFrame) -> None:
+def append_packets(
+    table: VersionedTable, parsed: DataFrame, former_rows: DataFrame | None = None
+) -> None:
     """Add the packets among ``parsed`` lines to the history, except those a load already stored.
 
     A packet is recognised by its file and values, so a file that has grown adds just its new lines,
-    and next year's file of the same name adds all of its own.
+    and next year's file of the same name adds all of its own. ``former_rows`` names the packets
+    that have left the history and must not come back.
     """
     packets = parsed.where(parsing.is_packet()).select("file_name", *schemas.PACKET.names)
-    _append_unseen(table, packets, history.on_same_days(table.read(), packets))
+    stored = history.on_same_days(table.read(), packets)
+    unseen = history.with_row_ids(packets).join(stored, "row_id", "left_anti")
+    if former_rows is not None:
+        former = history.on_same_days(former_rows, packets)
+        unseen = unseen.join(former, F.xxhash64("row_id") == F.col("row_hash"), "left_anti")
+    table.append(history.with_file_date(unseen, packets))
+    log.info("stored the new packets in %s", table.path)
 
 
 def append_rejects(table: VersionedTable, parsed: DataFrame) -> None:
     """Add the rejects among ``parsed`` lines to the quarantine, except those already there."""
     kept = [name for name in parsed.columns if name in table.schema.names]
-    _append_unseen(table, parsed.where(~parsing.is_packet()).select(*kept), table.read())
+    rejects = parsed.where(~parsing.is_packet()).select(*kept)
+    same_files = table.read().join(rejects.select("file_name").distinct(), "file_name", "left_semi")
+    table.append(history.with_row_ids(rejects).join(same_files, "row_id", "left_anti"))
 
 
-def record_run(warehouse: Warehouse, parsed: DataFrame) -> None:
-    """Note each period's figures in the run log. Call it before the lookup is updated."""
-    summary = audits.run_summary(audits.lines_per_source(parsed), warehouse.lookup.read())
-    warehouse.runs.append(summary.withColumn("recorded_at", F.current_timestamp()))
+def record_run(
+    warehouse: Warehouse, parsed: DataFrame, lookup_before: DataFrame, outcomes: dict[str, int]
+) -> None:
+    """Note each period's figures in the run log, with the ``outcomes`` of the run's lookups."""
+    summary = audits.run_summary(audits.lines_per_source(parsed), lookup_before)
+    added = {status: F.lit(count) for status, count in outcomes.items()}
+    warehouse.runs.append(summary.withColumns({**added, "recorded_at": F.current_timestamp()}))
 
 
 def latest_run(warehouse: Warehouse) -> DataFrame:
@@ -73,10 +85,12 @@ def latest_run(warehouse: Warehouse) -> DataFrame:
 
 def store(warehouse: Warehouse, parsed: DataFrame, resolve: Resolver) -> None:
     """Store packets and rejects, then register the new senders and resolve all due addresses."""
-    append_packets(warehouse.history, parsed)
+    append_packets(warehouse.history, parsed, warehouse.former_rows.read())
+    tallies.catch_up(warehouse)
     append_rejects(warehouse.quarantine, parsed)
-    record_run(warehouse, parsed)
-    register_and_refresh(warehouse.lookup, parsed.where(parsing.is_packet()), resolve)
+    lookup_before = warehouse.lookup.read()
+    outcomes = register_and_refresh(warehouse.lookup, parsed.where(parsing.is_packet()), resolve)
+    record_run(warehouse, parsed, lookup_before, outcomes)
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, resolve: Resolver) -> None:

@@ -13,8 +13,9 @@ from portcullis.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
 
-# Takes distinct sources and returns ``(source, country)`` for those it has an answer for.
+# Takes distinct sources and returns ``(source, country, status)`` for those it has an answer for.
 Resolver = Callable[[DataFrame], DataFrame]
+OUTCOMES = ("resolved", "unknown", "unmapped", "error")
 
 
 def by_registry(responses: DataFrame, country_codes: DataFrame) -> Resolver:
@@ -42,14 +43,20 @@ def refresh(lookup: KeyedTable, resolve: Resolver) -> None:
     lookup.upsert(resolve(lookups.due_rows(lookup.read())))
 
 
-def register_and_refresh(lookup: KeyedTable, packets: DataFrame, resolve: Resolver) -> None:
-    """:func:`register_sources` and then :func:`refresh`, as one write."""
+def register_and_refresh(
+    lookup: KeyedTable, packets: DataFrame, resolve: Resolver
+) -> dict[str, int]:
+    """:func:`register_sources` and :func:`refresh` as one write. Counts the answers by status."""
     stored = lookup.read()
     unseen = lookups.unseen_sources(packets, stored).withColumn("unseen", F.lit(True))
     due = lookups.due_rows(stored).withColumn("unseen", F.lit(False)).unionByName(unseen)
     changed = F.col("unseen") | ~F.col("country").eqNullSafe(F.col("old_country"))
-    with temporary(due.withColumn("old_country", F.col("country")), "due") as asked:
-        lookup.upsert(lookups.apply_updates(asked, resolve(asked)).where(changed))
+    with (
+        temporary(due.withColumn("old_country", F.col("country")), "due") as asked,
+        temporary(resolve(asked), "answers") as answers,
+    ):
+        lookup.upsert(lookups.apply_updates(asked, answers).where(changed))
+        return dict.fromkeys(OUTCOMES, 0) | dict(answers.groupBy("status").count().collect())
 
 
 def remap_codes(lookup: KeyedTable, country_codes: DataFrame) -> None:

@@ -4,21 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.operators import parsing, reports
+from portcullis.plans import tallies
+from portcullis.sources.scratch import temporary
 from portcullis.sources.versioned import VersionedTable
+from portcullis.sources.warehouse import Warehouse
 
 # All that the batch reports need of a parsed line.
 BATCH_REPORT_INPUT = ("period", "reason", "source", "dpt", "hostname", "policy")
 
 
+def _without_periods(published: DataFrame, parsed: DataFrame) -> DataFrame:
+    replaced = parsed.select(F.lit("batch").alias("scope"), F.col("period").alias("label"))
+    return published.join(replaced.distinct(), ["scope", "label"], "left_anti")
+
+
 def publish_batch(table: VersionedTable, parsed: DataFrame, lookup: DataFrame) -> None:
     """Replace the reports of every period among the ``parsed`` lines and keep all others."""
-    replaced = parsed.select(F.lit("batch").alias("scope"), F.col("period").alias("label"))
-    kept = table.read().join(replaced.distinct(), ["scope", "label"], "left_anti")
     packets = parsed.where(parsing.is_packet())
-    table.replace(kept.unionByName(reports.batch_reports(packets, lookup)))
+    tally = reports.tally(packets, reports.PER_PERIOD, reports.BATCH_DIMENSIONS)
+    with temporary(tally, "tally") as counts:
+        kept = _without_periods(table.read(), parsed)
+        table.replace(kept.unionByName(reports.batch_reports(counts, lookup)))
 
 
 def publish_history(table: VersionedTable, history: DataFrame, lookup: DataFrame) -> None:
     """Replace the all-time reports and keep those of the periods."""
-    kept = table.read().where(F.col("scope") != "history")
-    table.replace(kept.unionByName(reports.history_reports(history, lookup)))
+    with temporary(reports.tally(history, (), reports.HISTORY_DIMENSIONS), "tally") as counts:
+        kept = table.read().where(F.col("scope") != "history")
+        table.replace(kept.unionByName(reports.history_reports(counts, lookup)))
+
+
+def publish_stored(table: VersionedTable, warehouse: Warehouse, parsed: DataFrame) -> None:
+    """In one write, replace the all-time reports and those of the ``parsed`` lines' periods.
+
+    They come from the warehouse's running counts, so they cover earlier files and expired packets
+    without reading any stored packet.
+    """
+    lookup, packets = warehouse.lookup.read(), parsed.where(parsing.is_packet())
+    kept = _without_periods(table.read().where(F.col("scope") != "history"), parsed)
+    with temporary(tallies.of_periods(warehouse, packets), "tally") as counts:
+        periods = reports.batch_reports(counts, lookup)
+        all_time = reports.history_reports(tallies.all_time(warehouse), lookup)
+        table.replace(kept.unionByName(periods).unionByName(all_time))

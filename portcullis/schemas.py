@@ -43,8 +43,11 @@ COUNTRY_CODES = columns(alpha2=TEXT, name=TEXT)
 SOURCE_VERDICTS = columns(source=TEXT, verdict=TEXT, held_out=BOOLEAN)
 
 # Stored tables. A packet in the history has an ``id`` if it was imported from an earlier
-# system, and a ``file_name`` if it was loaded from an export.
-HISTORY = columns(ACTIVITY, row_id=TEXT, file_name=TEXT)
+# system, and a ``file_name`` if it was loaded from an export. ``file_date`` is the median date of
+# that file's packets, which tells the years of a period label apart.
+HISTORY = columns(ACTIVITY, row_id=TEXT, file_name=TEXT, file_date=DATE)
+FORMER_ROWS = columns(event_date=DATE, row_hash=LONG)
+TALLIES = columns(scope=TEXT, period=TEXT, file_date=DATE, dimension=TEXT, item=TEXT, hits=LONG)
 LOOKUP = columns(SOURCE_LOOKUP, response_id=LONG, answered_at=WALL_CLOCK)
 QUARANTINE = columns(EXPORT_LINES, period=TEXT, reason=TEXT, row_id=TEXT)
 RUNS = columns(
@@ -55,6 +58,10 @@ RUNS = columns(
     unique_sources=LONG,
     unseen_sources=LONG,
     pending=LONG,
+    resolved=LONG,
+    unknown=LONG,
+    unmapped=LONG,
+    error=LONG,
 )
 DAILY_SUMMARY = columns(
     event_date=DATE, source=TEXT, policy=TEXT, dpt=INT, packets=LONG, expiry_no=LONG

@@ -6,14 +6,16 @@ Spark has put its ``_SUCCESS`` marker there::
     lookup/version=000001-base/          the whole table
     lookup/version=000002-delta/         rows added to it
     lookup/version=000003-delta-batch7/  the same, with a tag that later writes keep or change
+    lookup/version=000004-from2-batch7/  versions 2 and 3, merged
 
-Readers take the newest finished base and the finished deltas after it. No write changes or removes
-an earlier folder, so a failed write costs nothing and a job may rewrite the table it is reading.
-A table has one writer at a time.
+Readers go back from the newest finished version and skip those that were replaced. No write changes
+or removes an earlier folder, so a failed write costs nothing and a job may rewrite the table it is
+reading. A table has one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +25,21 @@ from pyspark.sql.types import StructType
 from portcullis import schemas
 from portcullis.sources import files
 
-_FOLDER_NAME = re.compile(r"version=(\d+)-(base|delta)(?:-(\w+))?")
+_FOLDER_NAME = re.compile(r"version=(\d+)-(base|delta|from\d+)(?:-(\w+))?")
 
+# Drops the stored rows that a reader does not need, before any versions are combined.
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class Version(NamedTuple):
+    """One write's folder. It stands for the writes numbered from ``first`` to its own."""
 
-class _Version(NamedTuple):
     number: int
-    kind: str
+    first: int
     tag: str | None
     path: str
 
@@ -36,6 +47,8 @@ class _Version(NamedTuple):
 class VersionedTable:
     """A table that can be appended to or replaced. It is empty until its first write."""
 
+    MAX_DELTAS = 16
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
@@ -44,12 +57,18 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = list(partition_by)
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Narrowing = _everything) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame."""
-        return self._scan(self._live()).drop("version")
+        return self._combine(self._live(), narrow).select(*self.schema.names)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows``, conformed to the table's schema."""
+        """Add ``rows``, conformed to the table's schema. Many small versions are merged first."""
+        live = self._live()
+        if len(live) > self.MAX_DELTAS:
+            # A version is rewritten only once those after it have outgrown it.
+            sizes = [files.size(self.spark, version.path) for version in live]
+            outgrown = (n for n in range(len(live) - 1) if sizes[n] <= sum(sizes[n + 1 :]))
+            self._merge(live[next(outgrown, -2) :])
         self._write(rows, "delta", tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -57,44 +76,69 @@ class VersionedTable:
         self._write(rows, "base", tag)
 
     def compact(self) -> None:
-        """Fold all deltas into a new base with the same content."""
-        if len(self._live()) > 1:
-            self.replace(self.read())
+        """Fold all versions into one with the same content."""
+        if len(live := self._live()) > 1:
+            self._merge(live)
+
+    def last_write(self) -> int:
+        """The number of the latest finished write; 0 before the first."""
+        return max((version.number for version in self._live()), default=0)
 
     def last_tag(self) -> str | None:
         """The latest tag that a finished write was given, by which a job knows how far it got."""
-        return next((version.tag for version in self._newest_finished()), None)
+        return next((version.tag for version in reversed(self._live())), None)
+
+    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the versions that are new since write ``number``, and of those replaced."""
+        then, now = set(self._live(up_to=number)), set(self._live())
+        if number and number not in {version.number for version in then}:
+            raise FileNotFoundError(f"version {number} of {self.path} was removed too early")
+        return self._scan(sorted(now - then)), self._scan(sorted(then - now))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for the storage's clean-up to remove."""
-        oldest_live = min((v.number for v in self._live()), default=0)
-        return [v.path for v in self._versions() if v.number < oldest_live]
-
-    def _versions(self) -> list[_Version]:
-        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        return sorted(_Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m)
-
-    def _newest_finished(self) -> Iterator[_Version]:
-        newest_first = reversed(self._versions())
-        return (v for v in newest_first if files.exists(self.spark, f"{v.path}/_SUCCESS"))
-
-    def _live(self) -> list[_Version]:
+        live, latest = self._live(), self.last_write()
+        return [v.path for v in self._versions() if v.number < latest and v not in live]
+
+    def _versions(self) -> list[Version]:
+        versions = []
+        for name in files.list_names(self.spark, self.path):
+            if match := _FOLDER_NAME.fullmatch(name):
+                number, kind, tag = match.groups()
+                first = {"base": 0, "delta": number}.get(kind, kind.removeprefix("from"))
+                versions.append(Version(int(number), int(first), tag, f"{self.path}/{name}"))
+        return sorted(versions)
+
+    def _live(self, up_to: float = math.inf) -> list[Version]:
         live = []
-        for version in self._newest_finished():
-            live.append(version)
-            if version.kind == "base":
-                break
+        for version in reversed(self._versions()):
+            if version.number <= up_to and files.exists(self.spark, f"{version.path}/_SUCCESS"):
+                live.append(version)
+                up_to = version.first - 1
         return live[::-1]
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows that the versions hold, each with its ``version`` number."""
         schema = schemas.columns(self.schema, version=schemas.TEXT)
-        if not versions:
-            return self.spark.range(0).limit(0).select().to(schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(v.path for v in versions)).select(*schema.names)
+        if versions:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(version.path for version in versions))
+        else:
+            rows = self.spark.range(0).limit(0).select().to(schema)
+        number = F.substring_index("version", "-", 1).cast("long")
+        return rows.select(*self.schema.names, number.alias("version"))
+
+    def _combine(self, versions: Sequence[Version], narrow: Narrowing = _everything) -> DataFrame:
+        return narrow(self._scan(versions))
+
+    def _merge(self, newest: Sequence[Version]) -> None:
+        self._write(self._combine(newest), f"from{newest[0].first}", None)
+
+    def _next_number(self) -> int:
+        return max((version.number for version in self._versions()), default=0) + 1
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
-        number = max((v.number for v in self._versions()), default=0) + 1
+        number = self._next_number()
         tag = tag or self.last_tag()
         name = f"version={number:06d}-{kind}" + (f"-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
@@ -109,42 +153,54 @@ class VersionedTable:
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key, in which an update writes only the rows that change."""
+    """A table with one row per key, in which an update writes only the rows that change.
 
-    MAX_DELTAS = 16
+    Readers get the latest row of every key. Null is a key value like any other.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key. Null is a key value like any other."""
-        return self._merge(self._live()).drop("version")
-
     def read_marking_last_write(self, flag: str) -> DataFrame:
         """Like :meth:`read`, with a column that tells which rows the latest write supplied."""
-        live = self._live()
-        last = live[-1].number if live else 0
-        return self._merge(live).withColumn(flag, F.col("version") == last).drop("version")
+        is_latest = F.col("version") == self.last_write()
+        return self._combine(self._live()).withColumn(flag, is_latest).drop("version")
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or overwrite ``rows``, which must be unique per key."""
-        if len(self._live()) > self.MAX_DELTAS:
-            self.compact()
         self.append(rows, tag)
 
-    def _numbered(self, versions: Sequence[_Version]) -> DataFrame:
-        number = F.substring_index("version", "-", 1).cast("long")
-        return self._scan(versions).withColumn("version", number)
-
-    def _merge(self, live: Sequence[_Version]) -> DataFrame:
-        base = self._numbered(live[:1]).alias("base")
-        if len(live) <= 1:
+    def _combine(self, versions: Sequence[Version], narrow: Narrowing = _everything) -> DataFrame:
+        base = narrow(self._scan(versions[:1])).alias("base")
+        if len(versions) <= 1:
             return base
-        changes = self._numbered(live[1:]).alias("changes")
+        changes = narrow(self._scan(versions[1:])).alias("changes")
         same_key = [F.col(f"base.{k}").eqNullSafe(F.col(f"changes.{k}")) for k in self.key]
         untouched = base.join(changes, same_key, "left_anti")
-        if len(live) > 2:
+        if len(versions) > 2:
             newest = F.max_by(F.struct(*changes.columns), "version").alias("newest")
             changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
         return untouched.unionByName(changes)
+
+
+class CountTable(VersionedTable):
+    """A table whose ``hits`` add up over rows that are otherwise equal. Sums of zero vanish."""
+
+    def add(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add the signed ``hits`` of ``rows``."""
+        self.append(self._summed(rows), tag)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        key = [name for name in self.schema.names if name != "hits"]
+        return rows.groupBy(key).agg(F.sum("hits").alias("hits")).where(F.col("hits") != 0)
+
+    def _combine(self, versions: Sequence[Version], narrow: Narrowing = _everything) -> DataFrame:
+        return self._summed(narrow(self._scan(versions)))

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from portcullis import schemas
-from portcullis.sources.versioned import KeyedTable, VersionedTable
+from portcullis.sources.dated import DatedTable
+from portcullis.sources.versioned import CountTable, KeyedTable, VersionedTable
 
 
 class Warehouse:
@@ -11,7 +12,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.history = VersionedTable(spark, f"{root}/history", schemas.HISTORY, ["event_date"])
+        self.history = DatedTable(spark, f"{root}/history", schemas.HISTORY)
+        self.former_rows = DatedTable(spark, f"{root}/former_rows", schemas.FORMER_ROWS)
+        self.tallies = CountTable(spark, f"{root}/tallies", schemas.TALLIES, ["scope", "period"])
         self.lookup = KeyedTable(spark, f"{root}/lookup", schemas.LOOKUP, key=["source"])
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", schemas.QUARANTINE)
         self.runs = VersionedTable(spark, f"{root}/runs", schemas.RUNS)

@@ -43,6 +43,8 @@ def test_a_warehouse_through_its_life(spark, tmp_path, run, tables, capsys):
     run(f"ingest {store} {registry} --exports {exports}")
     run(f"merge {store} --exports {overlap}")
     assert warehouse.history.read().count() == 5
+    run(f"due {store} --out {tmp_path}/due")
+    assert_rows(spark.read.parquet(f"{tmp_path}/due"), [(C, None)])
     run(f"refresh {store} {codes} --allocations {tables}/allocations.parquet")
     for command in ("repair", "deduplicate", "expire", "compact", "superseded"):
         run(f"{command} {store}")

@@ -1,13 +1,14 @@
 """Loads, publishing and history upkeep: first runs, repeats and runs that were cut short."""
 
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from portcullis.operators import history, sketches
 from portcullis.operators.parsing import parse_lines, parse_packets
-from portcullis.plans import history_upkeep, load, lookup_upkeep, publish
+from portcullis.plans import history_upkeep, load, lookup_upkeep, publish, tallies
 from portcullis.plans.analyze import analyze_exports
 from portcullis.sources.warehouse import Warehouse, report_table
 from tests.awkward import COUNTRY_CODES
@@ -60,7 +61,60 @@ def test_a_whole_run_on_empty_storage_can_be_repeated(spark, tmp_path, warehouse
         assert_rows(published, expected)
     assert_rows(warehouse.quarantine.read().select("line", "reason"), [("junk", "bad_timestamp")])
     runs = warehouse.runs.read().drop("recorded_at")
-    assert_rows(runs, [("W1", 4, 3, 2, 2, 2), ("W1", 4, 3, 2, 0, 1)])
+    assert_rows(runs, [("W1", 4, 3, 2, 2, 2, 1, 0, 0, 0), ("W1", 4, 3, 2, 0, 1, 0, 0, 0, 0)])
+
+
+def test_reports_stay_complete_through_late_files_expiry_and_reloads(
+    spark, tmp_path, warehouse, resolve
+):
+    def ports_after(folder, file_name, lines):
+        exports = write_export(tmp_path / folder, file_name, lines)
+        published = analyze_exports(spark, exports, warehouse.root, f"{tmp_path}/out", resolve)
+        return published.where("report = 'top_ports'").select("label", "item", "hits")
+
+    first = [*[log_line(A)] * 5, log_line(A, at(days=40), dpt=443)]
+    ports_after("a", "W1.csv", first)
+    history_upkeep.expire(warehouse)
+    assert warehouse.history.read().count() == 1
+    write_export(tmp_path / "b", "W1.csv", [*first, log_line(A)])
+    counts = [("22", 6), ("443", 1), ("80", 1)]
+    expected = [(label, *row) for label in ("W1", "2024-03-10 - 2024-04-19") for row in counts]
+    assert_rows(ports_after("b", "W1.gw2.csv", [log_line(B, dpt=80)]), expected)
+
+    next_year = ports_after("c", "W1.csv", [log_line(A, at(days=365), dpt=23)])
+    all_time = [("2024-03-10 - 2025-03-10", *row) for row in [*counts, ("23", 1)]]
+    assert_rows(next_year, [("W1", "23", 1), *all_time])
+
+
+def test_running_counts_follow_merges_repairs_and_removed_copies(spark, warehouse):
+    def ports():
+        tallies.catch_up(warehouse)
+        return tallies.all_time(warehouse).where("dimension = 'dpt'").select("item", "hits")
+
+    old = activity(spark, [packet(protocol="ICMP", dpt=24), packet()])
+    warehouse.history.append(history.from_activity(old))
+    assert_rows(ports(), [("24", 1), ("22", 1)])
+    copies = parse_lines(export(spark, [log_line()] * 2))
+    load.append_packets(warehouse.history, copies)
+    warehouse.history.compact()
+    assert_rows(ports(), [("24", 1), ("22", 3)])
+    history_upkeep.write_repaired(warehouse.history, warehouse.history.read())
+    history_upkeep.deduplicate(warehouse)
+    load.append_packets(warehouse.history, copies, warehouse.former_rows.read())
+    for _ in range(2):
+        assert_rows(ports(), [("22", 1)])
+
+
+def test_a_load_opens_no_file_of_a_day_that_it_does_not_touch(spark, warehouse):
+    warehouse.history.append(activity(spark, [packet(), packet(ts=at(days=-1))]))
+    # Deliberately corrupted for the test: reading this day would fail.
+    for file in Path(warehouse.history.path).glob("*/event_date=2024-03-09/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    lines = export(spark, [log_line(B)])
+    with load.parsed_once(lines) as parsed:
+        load.append_packets(warehouse.history, parsed)
+    history_upkeep.merge_overlapping(warehouse.history, parse_packets(lines))
+    assert warehouse.history.read().where("event_date = '2024-03-10'").count() == 2
 
 
 def test_a_load_adds_exactly_the_lines_that_its_file_has_not_supplied_before(spark, warehouse):
@@ -104,6 +158,13 @@ def test_an_import_refuses_a_warehouse_in_use(spark, warehouse):
         load.import_state(warehouse, activity(spark, []), lookup)
 
 
+def test_an_import_does_not_displace_the_packets_of_an_interrupted_first_load(spark, warehouse):
+    load.append_packets(warehouse.history, parse_lines(export(spark, [log_line()] * 3)))
+    with pytest.raises(FileExistsError):
+        load.import_state(warehouse, activity(spark, [packet()]), frame(spark, "source_lookup", []))
+    assert warehouse.history.read().count() == 3
+
+
 def test_publishing_replaces_only_the_periods_offered(spark, tmp_path):
     table, lookup = report_table(spark, str(tmp_path)), frame(spark, "source_lookup", [])
     for line, periods in [(log_line(), "abc"), (log_line(dpt=80), "b"), ("junk", "c")]:
@@ -152,7 +213,8 @@ def test_expiry_neither_loses_nor_doubles_packets(spark, warehouse):
         return days.groupBy("tier").sum("packets")
 
     warehouse.history.append(activity(spark, [packet(ts=at(days=-n)) for n in (0, 29, 30, 30)]))
-    with patch.object(warehouse.history, "replace", side_effect=OSError), pytest.raises(OSError):
+    failing = patch.object(warehouse.history, "retire_before", side_effect=OSError)
+    with failing, pytest.raises(OSError):
         history_upkeep.expire(warehouse)
     assert_rows(tiers(), [("detail", 4)])
     history_upkeep.write_repaired(warehouse.history, warehouse.history.read())
@@ -167,6 +229,29 @@ def test_expiry_neither_loses_nor_doubles_packets(spark, warehouse):
     assert_rows(tiers(), [("detail", 3), ("summary", 3)])
 
 
+def test_expiry_rewrites_no_kept_day_and_names_the_retired_folders(spark, warehouse):
+    warehouse.history.append(activity(spark, [packet(), packet(ts=at(days=-30))]))
+    history_upkeep.expire(warehouse)
+    first = Path(warehouse.history.path, "version=000001-delta")
+    assert {folder.parent for folder in first.parent.glob("*/event_date=*")} == {first}
+    assert warehouse.history.superseded_folders() == [f"{first}/event_date=2024-02-09"]
+    warehouse.history.compact()
+    assert warehouse.history.read().count() == 1
+
+
+def test_a_period_over_new_year_counts_once_however_it_grows(spark, warehouse, caplog):
+    def offer(file_name, december, january, year=2023):
+        times = [datetime(year, 12, 30)] * december + [datetime(year + 1, 1, 2)] * january
+        return parse_packets(export(spark, [log_line(ts=ts) for ts in times], file_name))
+
+    counts, period = warehouse.item_counts, "Dec28-Jan03"
+    assert history_upkeep.merge_counts(counts, offer(f"{period}.csv", 3, 3)) == [period]
+    grown, next_year = offer(f"{period}.csv", 3, 4), offer(f"{period}.b.csv", 1, 1, 2024)
+    assert history_upkeep.merge_counts(counts, grown.union(next_year)) == [period]
+    assert_rows(history_upkeep.read_counts(counts).select("item", "hits"), [("22", 8), (DROP, 8)])
+    assert "skipped 1 files" in caplog.text
+
+
 def test_a_period_is_counted_once_a_year(spark, warehouse):
     counts = warehouse.item_counts
     history_upkeep.start_counts(counts, activity(spark, [packet(policy=None)]))

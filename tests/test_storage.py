@@ -87,6 +87,28 @@ def test_later_writes_and_compaction_keep_the_last_tag(keyed, rows):
     assert len(keyed.superseded_folders()) == 2
 
 
+def test_many_small_appends_leave_few_folders_and_spare_the_large_one(spark, table, rows):
+    table.MAX_DELTAS = 3
+    table.replace(spark.range(20_000).select(F.sha1(F.col("id").cast("string")).alias("source")))
+    for number in range(9):
+        table.append(rows((str(number), "small")))
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(folders) <= 4 and "version=000001-base" in folders
+    assert_rows(table.read().groupBy("country").count(), [(None, 20_000), ("small", 9)])
+
+
+def test_each_step_releases_the_table_before_it(spark, rows):
+    def is_there(step):
+        return any(files.exists(spark, part) for part in step.inputFiles())
+
+    with scratch.Steps("test") as steps:
+        kept = steps.keep(rows(("a", "1")))
+        first = steps.next(kept)
+        second = steps.next(first)
+        assert [is_there(step) for step in (kept, first, second)] == [True, False, True]
+    assert not is_there(kept) and not is_there(second)
+
+
 def test_a_temporary_table_is_gone_after_its_block(spark, rows):
     with scratch.temporary(rows(("a", "1")), "test") as written:
         assert_rows(written, [("a", "1")])
