@@ -84,7 +84,10 @@ class NewSourceRequests(StreamJob):
         self.requests.append(senders.join(known, "source", "left_anti").select("source", "first.*"))
 
     def read(self) -> DataFrame:
-        """One row per requested source, with the file and line of one of its packets."""
+        """One row per requested source, with the file and line of one of its packets.
+
+        ``line_no`` is null if the stream has no line numbers, as one of plain text files has not.
+        """
         return self.requests.read()
 
 

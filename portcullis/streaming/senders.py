@@ -12,39 +12,48 @@ from portcullis.operators import timeline
 from portcullis.operators.detection import SCAN_PORTS, with_port
 from portcullis.operators.history import on_same_days
 from portcullis.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK
-from portcullis.sources.scratch import temporary
+from portcullis.sources.scratch import Steps, temporary
 from portcullis.sources.versioned import KeyedTable, VersionedTable
 from portcullis.streaming.job import StreamJob
 
+SENDER_DAY = ["source", "event_date"]
+
 
 class SourceSessions(StreamJob):
     """Groups each sender's packets into visits with no pause longer than ``max_gap``.
 
     Spark's ``session_window`` would have to drop late rows or rewrite all sessions with each batch.
-    Here a batch is reduced to spans, which are merged with the stored sessions near them. A stored
-    session that joins an earlier one is overwritten with zero packets.
+    Here sessions are stored cut at midnight, so a batch reads only the days that it touches. It is
+    reduced to spans, which are merged with the stored ones near them. A stored span that joins an
+    earlier one is overwritten with zero packets.
     """
 
     SCHEMA = schemas.columns(
-        source=TEXT, start_ts=WALL_CLOCK, end_ts=WALL_CLOCK, packets=LONG, blocked=LONG
+        source=TEXT,
+        event_date=DATE,
+        start_ts=WALL_CLOCK,
+        end_ts=WALL_CLOCK,
+        packets=LONG,
+        blocked=LONG,
     )
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = 30 * clock.MINUTE):
         super().__init__(folder)
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", self.SCHEMA, ["source", "start_ts"])
+        key = [*SENDER_DAY, "start_ts"]
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", self.SCHEMA, key, ["event_date"])
         self.max_gap = max_gap
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("source", "event_ts", is_blocked().alias("blocked"))
+        return stream.select(*SENDER_DAY, "event_ts", is_blocked().alias("blocked"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
         if self.sessions.last_tag() == tag:
             return
         blocked = F.count_if("blocked").alias("blocked")
-        spans = timeline.slot_spans(batch, ["source"], self.max_gap, blocked)
+        spans = timeline.slot_spans(batch, SENDER_DAY, self.max_gap, blocked)
         with temporary(spans, "spans") as arrived, temporary(self._runs(arrived), "runs") as runs:
-            merged = timeline.merge_runs(runs, ["source"], "packets", "blocked")
+            merged = timeline.merge_runs(runs, SENDER_DAY, "packets", "blocked")
             absorbed = runs.where(F.col("stored") & (F.col("start_ts") > F.col("run_start")))
             emptied = absorbed.withColumn("packets", F.lit(0)).select(*merged.columns)
             self.sessions.upsert(merged.unionByName(emptied), tag)
@@ -52,19 +61,22 @@ class SourceSessions(StreamJob):
     def _runs(self, arrived: DataFrame) -> DataFrame:
         stored = self._stored_near(arrived).withColumn("stored", F.lit(True))
         spans = arrived.unionByName(stored, allowMissingColumns=True)
-        return timeline.with_run_start(spans, ["source"], self.max_gap)
+        return timeline.with_run_start(spans, SENDER_DAY, self.max_gap)
 
     def _stored_near(self, arrived: DataFrame) -> DataFrame:
         gap = F.lit(self.max_gap)
-        reach = arrived.groupBy("source").agg(
+        reach = arrived.groupBy(SENDER_DAY).agg(
             (F.min("start_ts") - gap).alias("earliest"), (F.max("end_ts") + gap).alias("latest")
         )
         is_near = (F.col("end_ts") >= F.col("earliest")) & (F.col("start_ts") <= F.col("latest"))
-        return self.read().join(reach, "source").where(is_near).drop("earliest", "latest")
+        stored = self.sessions.read(lambda rows: on_same_days(rows, arrived)).where("packets > 0")
+        return stored.join(reach, SENDER_DAY).where(is_near).drop("earliest", "latest")
 
     def read(self) -> DataFrame:
         """Every session so far, those still open included."""
-        return self.sessions.read().where(F.col("packets") > 0)
+        spans = self.sessions.read().where("packets > 0")
+        runs = timeline.with_run_start(spans, ["source"], self.max_gap)
+        return timeline.merge_runs(runs, ["source"], "packets", "blocked")
 
 
 class ScanAlerts(StreamJob):
@@ -79,24 +91,27 @@ class ScanAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, min_ports: int = SCAN_PORTS):
         super().__init__(folder)
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", self.ALERT)
-        self.probes = VersionedTable(spark, f"{folder}/probes", self.PROBE)
+        self.alerts = VersionedTable(spark, f"{folder}/alerts", self.ALERT, ["event_date"])
+        self.probes = VersionedTable(spark, f"{folder}/probes", self.PROBE, ["event_date"])
         self.min_ports = min_ports
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_port(stream).select(*self.PROBE.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sender_day = ["source", "event_date"]
-        unalerted = batch.distinct().join(self.read(), sender_day, "left_anti")
-        with temporary(unalerted, "probes") as arrived:
+        with Steps("probes") as steps:
+            probed = steps.next(batch.distinct())
+            arrived = steps.next(self._unalerted(probed, probed))
             same_days = on_same_days(self.probes.read(), arrived)
-            remembered = same_days.join(arrived, sender_day, "left_semi")
-            ports = arrived.unionByName(remembered).groupBy(*sender_day)
+            remembered = same_days.join(arrived, SENDER_DAY, "left_semi")
+            ports = arrived.unionByName(remembered).groupBy(SENDER_DAY)
             counts = ports.agg(F.count_distinct("dpt").alias("ports_at_alert"))
             self.alerts.append(counts.where(F.col("ports_at_alert") >= self.min_ports))
             fresh = arrived.join(remembered, self.PROBE.names, "left_anti")
-            self.probes.append(fresh.join(self.read(), sender_day, "left_anti"))
+            self.probes.append(self._unalerted(fresh, arrived))
+
+    def _unalerted(self, probes: DataFrame, arrived: DataFrame) -> DataFrame:
+        return probes.join(on_same_days(self.read(), arrived), SENDER_DAY, "left_anti")
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""

@@ -1,6 +1,7 @@
 """Each stream gets late rows, is restarted between deliveries, and has every batch replayed."""
 
 import os
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,6 +20,7 @@ from tests.support import (
     ACCEPT,
     DROP,
     TABLE_SCHEMAS,
+    activity,
     arrow_table,
     assert_rows,
     at,
@@ -168,6 +170,26 @@ def test_late_packets_extend_and_join_sessions(spark, folder, deliver):
     )
 
 
+def test_a_session_runs_on_over_midnight(spark, folder, deliver):
+    job = SourceSessions(spark, folder)
+    deliver(job, "activity", [packet(A, at(minutes=20))])
+    sessions = deliver(job, "activity", [packet(A, at(minutes=-10))])
+    assert_rows(sessions, [(A, at(minutes=-10), at(minutes=20), 2, 2)])
+
+
+@pytest.mark.parametrize("make_job", [SourceSessions, partial(ScanAlerts, min_ports=2)])
+def test_a_batch_opens_no_file_of_a_day_that_it_does_not_touch(spark, folder, make_job):
+    job = make_job(spark, folder)
+    for number in range(3):
+        hits = [(A, 1), (A, 2), (B, 1)]
+        packets = activity(spark, [packet(source, at(days=number), dpt=p) for source, p in hits])
+        job.write_batch(job.prepare(packets), number)
+        # Deliberately corrupted for the test: reading an earlier day would fail.
+        for file in Path(folder).glob("*/*/event_date=*/*.parquet"):
+            file.write_bytes(b"not Parquet")
+    assert len({day.name for day in Path(folder).glob("*/*/event_date=*")}) == 3
+
+
 def test_a_scan_raises_one_alert_in_the_batch_that_completes_it(spark, folder, deliver):
     job = ScanAlerts(spark, folder, min_ports=3)
 
