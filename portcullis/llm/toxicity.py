@@ -220,8 +220,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic. Needs no shuffle.
 
     It takes both classes as equally likely beforehand. Texts of any length are read to their end,
-    and a null or empty one scores by the bias alone. Equal texts get equal scores. All
-    rows and columns are kept, except that a column named ``score`` is replaced.
+    and a null or empty one scores by the bias alone. Equal texts get equal scores. All rows and
+    columns are kept, except that a column named ``score`` is replaced.
     """
 
     @F.arrow_udf("double")

@@ -5,8 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = """arc bytes copy count doc fingerprint group is_first kept key_hash key_id label lang_pred
-    length offset piece position rank row score shard slot spans start term""".split()
+CLASHING = """arc bytes copy count doc fingerprint group is_first kept key_hash key_id label
+    lang_pred length offset piece position rank row score shard slot spans start term""".split()
 
 SYLLABLES = {
     "aa": "ka ta ma lo ri su ne".split(),
@@ -17,7 +17,8 @@ SYLLABLES = {
 
 def prose(seed, words, lang="aa"):
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def odd_rows():

@@ -19,7 +19,8 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [(prose(n, 40, lang), lang) for lang in SYLLABLES for n in range(20)]
-    return language.train_language_model(labelled(spark, [*rows, (None, "x"), ("1", "y"), ("a", None)]))
+    rows += [(None, "x"), ("1", "y"), ("a", None)]
+    return language.train_language_model(labelled(spark, rows))
 
 
 def test_the_gradients_are_those_of_the_loss():

@@ -25,7 +25,7 @@ NOISE = prose(3, 25)
         f"<article>{BODY}<article>{NOISE * 9}</article></article><article>{NOISE}</article>",
         "<article>" + BODY.replace("<p>So", f"<div class='ad'>{NOISE}</div><p>So"),
         BODY.replace("</h1>", '</h1><div class="entry-content">') + f"</div><p>{NOISE}",
-        f"<title>{NOISE}</title><script>'</p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<style>{NOISE}",
+        f"<title>Site</title><script>'</p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<style>{NOISE}",
         BODY.replace("</p>", "").replace("<p>", '\n<P title="a > b"><b>') + "<p hidden>x<a href='",
     ],
     ids=range(10),
@@ -60,6 +60,7 @@ def test_odd_pages_keep_their_rows(spark):
         ("plain", "plain"),
         ("<div><p>".join(long), "\n".join(long)),
     ]
-    pages = corpus(spark, [(None, page, "old") for page, _ in rows], "id int, html string, text string")
+    schema = "page_id long, html string, text string"
+    pages = corpus(spark, [(None, page, "old") for page, _ in rows], schema)
     assert_rows(extract_main_text(pages).select("html", "text"), rows)
     assert extract_main_text(pages.limit(0)).collect() == []

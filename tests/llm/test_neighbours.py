@@ -20,7 +20,8 @@ def test_recall_with_unequal_lengths_a_heavy_vector_and_many_shards(spark):
     vectors[2_000:] = vectors[-1]
     rows = table(spark, list(enumerate(vectors.tolist())))
     index = VectorIndex.build(rows, sample_rows=2_500)
-    assert index.entries.count() == 3_000 and index.quantizer.probes < len(index.quantizer.centroids)
+    assert index.entries.count() == 3_000
+    assert index.quantizer.probes < len(index.quantizer.centroids)
 
     queries = rows.where("vec_id % 20 = 0")
     found = index.search(queries, k=10, shard_rows=400, queries_per_task=50).collect()

@@ -40,7 +40,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, rows, expected)
     assert kept.dtypes == docs.dtypes
     first_ids = {mark: first for _, mark, first in expected}
     groups = brute_force.hamming_components(first_ids, 2)
-    assert_rows(kept.select("doc_id", "row"), [(first_ids[min(group)], "extra") for group in groups])
+    assert_rows(kept.select("doc_id", "row"), [(first_ids[min(g)], "extra") for g in groups])
 
 
 @pytest.mark.parametrize(("max_distance", "block_size"), [(2, 2), (3, 70)])
@@ -51,7 +51,8 @@ def test_the_index_loses_no_link_and_adds_none(spark, max_distance, block_size):
         prints.append(start ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))))
     signed = np.uint64(prints).view(np.int64).tolist()
     table = spark.createDataFrame([(mark,) for mark in [*signed, None]], "fingerprint long")
-    links = set(map(frozenset, gray_index.spanning_links(table, max_distance, block_size).collect()))
+    links = gray_index.spanning_links(table, max_distance, block_size)
+    links = set(map(frozenset, links.collect()))
     found = brute_force.components(signed, lambda a, b: {a, b} in links)
     assert found == brute_force.hamming_components(signed, max_distance)
 

@@ -74,7 +74,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     whole = [(doc_id, [*encode(text), 2]) for doc_id, text in rows]
     assert_rows(
         found,
-        ((n, at, len(ids), *ids[at : at + 64]) for n, ids in whole for at in range(0, len(ids), 64)),
+        ((n, s, len(ids), *ids[s : s + 64]) for n, ids in whole for s in range(0, len(ids), 64)),
     )
     for number, row in sequences.items():
         assert row.offsets == sorted(offsets[number]) and row.length <= 64
