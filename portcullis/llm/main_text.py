@@ -129,7 +129,9 @@ class _Stripper:
         parent = self._open[-1]
         furniture, article = _roles(tag, attributes, parent.in_article or self._depths["main"] > 0)
         # An article within an article is how HTML marks a reader's comment.
-        furniture |= parent.furniture or (tag == "article" and self._depths[tag] > 0)
+        furniture |= tag == "article" and self._depths[tag] > 0
+        # Some sites wrap everything in a form, or leave their menu open.
+        furniture |= parent.furniture and tag != "main"
         self._open.append(_Element(tag, len(self.lines), furniture, article or parent.in_article))
         self._depths[tag] += 1
 
@@ -145,7 +147,7 @@ class _Stripper:
                 self.gaps.update((element.first_line, len(self.lines)))
 
 
-def _weighed_lines(page: str) -> Iterator[tuple[str, int]]:
+def _weighed_lines(page: str) -> Iterator[tuple[_Line, int]]:
     """Each line with its length. Links, and lines outside a declared article, count for nothing.
 
     A title belongs to the line that follows it.
@@ -156,11 +158,11 @@ def _weighed_lines(page: str) -> Iterator[tuple[str, int]]:
     after_title = False
     for number, (line, following) in enumerate(zip(lines, lines[1:] + lines[-1:])):
         if number in stripped.gaps and not after_title:
-            yield from [("", 0)] * _GAP_LINES
+            yield from [(_Line("", 0, False, False), 0)] * _GAP_LINES
         is_prose = 2 * line.link_chars < len(line.text)
         after_title = line.is_title and is_prose and not following.is_title
         in_article = line.in_article or (after_title and following.in_article)
-        yield line.text, len(line.text) if (in_article if has_article else is_prose) else 0
+        yield line, len(line.text) if (in_article if has_article else is_prose) else 0
 
 
 def _plateaus(lengths: list[int], window: int, surge: int) -> Iterator[range]:
@@ -189,8 +191,11 @@ def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0
     if not sizes:
         return ""
     least = min_share * max(sizes.values())
+    titled = [span for span in sizes if any(lines[number][0].is_title for number in span)]
     large = [span for span, size in sizes.items() if size >= least]
-    return "\n".join(text for text, _ in lines[large[0].start : large[-1].stop] if text)
+    first = max(titled, key=sizes.get, default=large[0])
+    kept = lines[first.start : max(first.stop, large[-1].stop)]
+    return "\n".join(line.text for line, _ in kept if line.text)
 
 
 def extract_main_text(
@@ -200,8 +205,8 @@ def extract_main_text(
 
     The curve surges where ``window`` lines hold ``surge`` characters, or at its peak on a page
     that never has so many. The text runs from the first to the last plateau that has ``min_share``
-    of the largest one's characters, so plateaus that tie are all kept. Character references are
-    decoded, and white space within a block becomes one space.
+    of the largest one's characters, so plateaus that tie are all kept; if a plateau has a title,
+    it starts there. Character references are decoded, and a block's white space becomes one space.
 
     Pages of any length are read whole. One that is null, empty or all furniture has the empty
     text. Every row is kept, repeated or not, with all its columns; one named ``text`` is replaced.

@@ -27,8 +27,10 @@ NOISE = prose(3, 25)
         BODY.replace("</h1>", '</h1><div class="entry-content">') + f"</div><p>{NOISE}",
         f"<title>Site</title><script>'</p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<style>{NOISE}",
         BODY.replace("</p>", "").replace("<p>", '\n<P title="a > b"><b>') + "<p hidden>x<a href='",
+        f"<div><p>{NOISE * 9}</p></div><div>{BODY}</div>",
+        f"<form><nav>{LINKS}<main>{BODY}</main>{NOISE}</form>",
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_the_article_is_found_in_every_layout(page):
     assert main_text(page) == "\n".join(BLOCKS)
