@@ -33,6 +33,11 @@ def wrapped(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def row_hash() -> Column:
+    """A hash of a :func:`wrapped` row. It goes through text, since Spark refuses to hash maps."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def unwrapped(rows: DataFrame, *names: str) -> DataFrame:
     """The columns in ``row``, with the columns ``names`` added or put in their namesakes' place."""
     row = F.col("row")

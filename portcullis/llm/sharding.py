@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portcullis.llm.documents import unwrapped, wrapped
+from portcullis.llm.documents import row_hash, unwrapped, wrapped
 from portcullis.operators.skew import with_running_sum
 
 MAX_RING_NODES = 2**18
@@ -110,8 +110,8 @@ def assign_shards(
     stripe_rows = min(ROWS_PER_TASK, 8 * (sum(counts.values()) // len(owners) + 1))
     stripes = ((arc, count // stripe_rows + 1) for arc, count in counts.items())
     striped = on_ring.join(_table(rows.sparkSession, stripes, "arc", "stripes"), "arc")
-    ordered = striped.withColumn("order", F.struct("position", F.xxhash64("row")))
-    stripe = F.pmod(F.xxhash64("row"), "stripes")
+    ordered = striped.withColumn("order", F.struct("position", row_hash().alias("tie")))
+    stripe = F.pmod("order.tie", "stripes")
     ranked = with_running_sum(ordered, "rank", F.lit(1), ["arc"], "order", stripe)
 
     # Each placement empties an arc or fills a shard, which bounds their number.

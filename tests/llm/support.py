@@ -41,7 +41,8 @@ def odd_rows():
 
 
 def corpus(spark, rows, schema="doc_id long, text string"):
-    """The rows over several partitions, with extra columns of every clashing name."""
+    """The rows over several partitions, with extra columns of every clashing name and a map."""
     table = spark.createDataFrame(rows, schema).coalesce(3)
     extra = [name for name in CLASHING if name not in table.columns]
+    table = table.withColumn("notes", F.create_map(F.lit("origin"), F.lit("test")))
     return table.withColumns({name: F.lit("extra") for name in extra})

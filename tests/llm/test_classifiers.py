@@ -51,7 +51,9 @@ def test_texts_in_no_one_language_are_rejected(spark, language_model):
     mixed = " ".join(prose(5, 300, lang) for lang in SYLLABLES)
     clean = [(prose(7, 50), None)] * 2
     docs = labelled(spark, [*clean, (mixed, "aa"), ("404", "aa"), (None, "aa")])
-    assert_rows(language.keep_identified(docs, language_model, 0.6), labelled(spark, clean))
+    kept = language.keep_identified(docs, language_model, 0.6)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.drop("notes"), labelled(spark, clean).drop("notes"))
 
 
 def test_the_training_sample_is_bounded_and_ignores_order_and_copies(spark):

@@ -79,7 +79,9 @@ def test_phrase_and_proximity_matches(spark, slop):
 def test_only_contaminated_rows_are_dropped(spark):
     clean = [(1, "fine"), (2, None), (3, "twice"), (3, "twice"), (None, "")]
     docs = corpus(spark, [*clean, (1, "solo"), (None, "solo")])
-    assert_rows(drop_contaminated(docs, benchmark(spark, ITEMS)), corpus(spark, clean))
+    kept = drop_contaminated(docs, benchmark(spark, ITEMS))
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.drop("notes"), corpus(spark, clean).drop("notes"))
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
