@@ -4,24 +4,35 @@ A window's anchor is its substring of a fixed length with the least hash (Schlei
 Aiken, 2003), and a segment is a run of windows with one anchor. Equal windows have equal anchors.
 So the copies of a segment need ranking only once, and a segment that shares its anchor with no
 different one needs none. Neither reduction loses a repeat.
+
+Segments are many and small, so they are shuffled in packs: one row of records per bucket and batch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portcullis.llm.batches import Portion, portions, run_starts, values
 from portcullis.llm.documents import KEY
+from portcullis.sources.scratch import Steps, temporary
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BITS = np.uint64(2**32 - 1)
 _PORTION_BYTES = 2**15
-_PLACE = [*KEY, "start", "windows"]
-_PLACE_SCHEMA = "key_id long, key_hash long, start int, windows int"
+_BUCKET_SEGMENTS = 2**17
+# An anchor with more different segments than this in one batch is spread over all buckets.
+_CROWD = 8
+
+_PLACE = [*KEY, "start", "windows", "origin"]
+_PLACE_SCHEMA = "key_id long, key_hash long, start int, windows int, origin int, is_copy boolean"
+_SEGMENT = np.dtype(
+    list(zip(["anchor", "digest", *_PLACE, "shared"], "u8 u8 i8 i8 i4 i4 i4 ?".split()))
+)
 
 
 def _substring_hashes(data: bytes, width: int) -> np.ndarray:
@@ -46,8 +57,8 @@ def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return least & _LOW_BITS
 
 
-def _cut_portion(portion: Portion, length: int, max_windows: int) -> tuple[np.ndarray, ...]:
-    """Each segment's row, start, number of windows, anchor's hash and own hash."""
+def _cut(portion: Portion, batch: pa.RecordBatch, length: int, max_windows: int) -> np.ndarray:
+    """The segments of one portion of a batch of excerpts."""
     data, bounds = portion.data, portion.bounds
     hashes = _substring_hashes(data + bytes(length), length - max_windows + 1)
     anchors = _places_of_minima(hashes, max_windows)
@@ -60,54 +71,100 @@ def _cut_portion(portion: Portion, length: int, max_windows: int) -> tuple[np.nd
     starts, windows, parts = cuts[:-1][inside], np.diff(cuts)[inside], parts[inside]
     spans = map(slice, starts.tolist(), (starts + windows + length - 1).tolist())
     digests = b"".join(map(xxhash.xxh3_64_digest, map(data.__getitem__, spans)))
-    return (
-        portion.rows[parts],
-        starts - bounds[parts] + portion.starts[parts],
-        windows,
-        hashes[anchors[starts]].view(np.int64),
-        np.frombuffer(digests, np.int64),
-    )
-
-
-def _cut(
-    batches: Iterator[pa.RecordBatch], length: int, max_windows: int
+    segments, rows = np.zeros(len(starts), _SEGMENT), portion.rows[parts]
+    segments["anchor"], segments["digest"] = hashes[anchors[starts]], np.frombuffer(digests, "u8")
+    for field, column in zip([*KEY, "origin"], [*KEY, "start"]):
+        segments[field] = values(batch[column])[rows]
+    segments["start"] = segments["origin"] + portion.starts[parts] + starts - bounds[parts]
+    segments["windows"] = windows
+    return segments
+
+
+def _firsts_and_copies(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of each set of equal segments, marked if its anchor is shared, and the rest."""
+    segments = segments.take(segments["anchor"].argsort())
+    opens = run_starts(segments["anchor"])
+    alone = opens & np.roll(opens, -1)
+    tied = segments.compress(~alone)
+    tied = tied.take(np.lexsort([tied[name] for name in ["anchor", "digest", *KEY, "start"][::-1]]))
+    first, group = run_starts(tied["anchor"], tied["digest"]), np.cumsum(opens[~alone]) - 1
+    tied["shared"] = np.bincount(group, first + 2 * tied["shared"])[group] > 1
+    # A row that was delivered twice has its segments twice in the same places.
+    elsewhere = run_starts(*(tied[name] for name in [*KEY, "start"]))
+    firsts = np.concatenate([segments.compress(alone), tied.compress(first)])
+    return firsts, tied.compress(~first & elsewhere)
+
+
+def _buckets(firsts: np.ndarray, buckets: int) -> np.ndarray:
+    """A crowd is known to be shared. Its first members go to the anchor's bucket to say so."""
+    numbers = np.arange(len(firsts))
+    place = numbers - np.maximum.accumulate(numbers * run_starts(firsts["anchor"]))
+    chosen = np.where(place < _CROWD, firsts["anchor"], firsts["digest"]) % buckets
+    return chosen.astype(np.min_scalar_type(buckets))
+
+
+def _pack(
+    batches: Iterator[pa.RecordBatch], length: int, max_windows: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, firsts = {name: values(batch[name]) for name in KEY}, values(batch["start"])
-        for portion in portions(values(batch["bytes"]), _PORTION_BYTES, length - 1):
-            rows, starts, windows, anchors, digests = _cut_portion(portion, length, max_windows)
-            yield pa.record_batch(
-                {
-                    **{name: column[rows] for name, column in keys.items()},
-                    "start": (firsts[rows] + starts).astype(np.int32),
-                    "windows": windows.astype(np.int32),
-                    "anchor": anchors,
-                    "digest": digests,
-                }
-            )
-
-
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A batch's first and last anchor may go on in another batch, so they count as shared."""
+    """Copies within a batch are settled at once. Their pack has no bucket and is not shuffled."""
     for batch in filter(len, batches):
-        anchors, digests = values(batch["anchor"]), values(batch["digest"])
-        first = run_starts(anchors, digests)
-        elsewhere = run_starts(*(values(batch[name]) for name in _PLACE))
-        group = np.cumsum(run_starts(anchors)) - 1
-        shared = (np.bincount(group, first)[group] > 1) | (group == 0) | (group == group[-1])
-        copy = ~first & elsewhere
-        marked = batch.select(_PLACE).append_column("is_copy", pa.array(copy))
-        yield marked.filter(copy | (first & shared))
+        parts = portions(values(batch["bytes"]), _PORTION_BYTES, length - 1)
+        cut = (_cut(portion, batch, length, max_windows) for portion in parts)
+        for segments in _gathered(cut):
+            firsts, copies = _firsts_and_copies(segments)
+            bucket = _buckets(firsts, buckets)
+            order = bucket.argsort(kind="stable")
+            starts = np.flatnonzero(run_starts(bucket[order]))
+            packs = [copies, *np.split(firsts.take(order), starts[1:])]
+            numbers = [None, *bucket[order[starts]].tolist()]
+            yield pa.record_batch({"bucket": numbers, "pack": [pack.tobytes() for pack in packs]})
+
+
+def _gathered(packs: Iterable[np.ndarray | bytes]) -> Iterator[np.ndarray]:
+    """The packs' segments, in arrays that hold little more than twice an ordinary bucket."""
+    pending = bytearray()
+    for pack in packs:
+        pending += bytes(pack)
+        if len(pending) >= 2 * _BUCKET_SEGMENTS * _SEGMENT.itemsize:
+            yield np.frombuffer(pending, _SEGMENT)
+            pending = bytearray()
+    if pending:
+        yield np.frombuffer(pending, _SEGMENT)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return _gathered(pack for batch in batches for pack in values(batch["pack"]))
+
+
+def _places(segments: np.ndarray, is_copy: bool) -> pa.RecordBatch:
+    columns = {name: segments[name].copy() for name in _PLACE}
+    return pa.record_batch({**columns, "is_copy": np.full(len(segments), is_copy)})
+
+
+def _list_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_places(copies, is_copy=True) for copies in _unpacked(batches))
+
+
+def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Holds only a bucket's distinct segments, however often each of them arrives."""
+    firsts = np.empty(0, _SEGMENT)
+    for segments in _unpacked(batches):
+        firsts, copies = _firsts_and_copies(np.concatenate([firsts, segments]))
+        yield _places(copies, is_copy=True)
+    yield _places(firsts.compress(firsts["shared"]), is_copy=False)
 
 
-def sort_segments(excerpts: DataFrame, length: int, max_windows: int) -> DataFrame:
+def compare_segments(excerpts: DataFrame, length: int, max_windows: int, steps: Steps) -> DataFrame:
     """The segments of ``excerpts`` (a key, ``start``, ``bytes``) that may hold a repeated window.
 
-    Returns the key, ``start``, ``windows`` (at most ``max_windows``) and ``is_copy``. A copy equals
-    an earlier segment, by two 64-bit hashes. Any other is yet to be compared window by window. The
-    place is part of the sort key, so a passage in very many documents spreads over many tasks.
+    Returns the key, ``start``, ``windows`` (at most ``max_windows``), the excerpt's start as
+    ``origin``, and ``is_copy``. A copy equals an earlier segment, by two 64-bit hashes. Any other
+    is yet to be compared window by window. The result lasts as long as ``steps``.
     """
-    cut = partial(_cut, length=length, max_windows=max_windows)
-    segments = excerpts.mapInArrow(cut, f"{_PLACE_SCHEMA}, anchor long, digest long")
-    in_order = segments.orderBy("anchor", "digest", *KEY, "start")
-    return in_order.mapInArrow(_compare_neighbours, f"{_PLACE_SCHEMA}, is_copy boolean")
+    windows = excerpts.agg(F.sum(F.length("bytes") - length + 1)).first()[0] or 0
+    buckets = 2 * windows // max_windows // _BUCKET_SEGMENTS | 1
+    pack = partial(_pack, length=length, max_windows=max_windows, buckets=buckets)
+    with temporary(excerpts.mapInArrow(pack, "bucket long, pack binary"), "packs") as packs:
+        settled = packs.where("bucket IS NULL").mapInArrow(_list_copies, _PLACE_SCHEMA)
+        by_bucket = packs.dropna().groupBy("bucket")
+        return steps.keep(by_bucket.applyInArrow(_compare_bucket, _PLACE_SCHEMA).union(settled))

@@ -12,15 +12,17 @@ from portcullis.llm import documents
 from portcullis.llm.batches import limit_batch_bytes, values
 from portcullis.llm.documents import KEY
 from portcullis.llm.prefix_doubling import later_windows
-from portcullis.llm.segments import sort_segments
+from portcullis.llm.segments import compare_segments
 from portcullis.sources.scratch import Steps, materialize
 
 _PLAIN_SEGMENT_WINDOWS = 256
 
 
-def _excerpts(texts: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    excerpt = F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1)
-    return texts.join(segments, KEY).select(*KEY, "start", excerpt.alias("bytes"))
+def _narrowed(excerpts: DataFrame, segments: DataFrame, length: int) -> DataFrame:
+    """The parts of ``excerpts`` that are among ``segments``."""
+    joined = excerpts.withColumnRenamed("start", "origin").join(segments, [*KEY, "origin"])
+    part = F.substring("bytes", F.col("start") - F.col("origin") + 1, F.col("windows") + length - 1)
+    return joined.select(*KEY, "start", part.alias("bytes"))
 
 
 def _plain_excerpts(texts: DataFrame, length: int) -> DataFrame:
@@ -45,7 +47,7 @@ def _merged(repeats: DataFrame, length: int) -> DataFrame:
 def repeated_spans(
     docs: DataFrame,
     length: int = 100,
-    seed_bytes: int = 13,
+    seed_bytes: int = 25,
     segment_windows: Sequence[int] = (64, 8),
 ) -> DataFrame:
     """The key and ``spans`` of each document in which ``length`` bytes repeat earlier ones.
@@ -69,9 +71,9 @@ def repeated_spans(
     with Steps("suffixes") as steps:
         for size in segment_windows:
             max_windows = min(size, length * 2 // 3)
-            segments = steps.keep(sort_segments(excerpts, length, max_windows))
-            repeats.append(segments.where("is_copy").drop("is_copy"))
-            excerpts = steps.next(_excerpts(texts, segments.where("NOT is_copy"), length))
+            segments = compare_segments(excerpts, length, max_windows, steps)
+            repeats.append(segments.where("is_copy").drop("is_copy", "origin"))
+            excerpts = steps.next(_narrowed(excerpts, segments.where("NOT is_copy"), length))
         later = later_windows(excerpts, length, max_windows, seed_bytes, steps)
         repeats.append(later.withColumn("windows", F.lit(1)))
         return materialize(_merged(reduce(DataFrame.unionByName, repeats), length), "spans")

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from portcullis.llm import segments
 from portcullis.llm.substrings import drop_repeats, find_repeats
 from tests.llm import brute_force
 from tests.llm.support import corpus, odd_rows, prose
@@ -19,8 +20,10 @@ def assert_like_brute_force(spark, rows, length, **settings):
 
 
 @pytest.fixture
-def tiny_batches(spark):
-    """Makes runs of equal ranks cross the ends of batches."""
+def tiny_batches(spark, monkeypatch):
+    """Makes many buckets, crowded anchors, and runs of equal ranks that cross batches' ends."""
+    monkeypatch.setattr(segments, "_BUCKET_SEGMENTS", 8)
+    monkeypatch.setattr(segments, "_CROWD", 1)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
