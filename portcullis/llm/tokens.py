@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,13 @@ ID_BYTES = 4
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
 _WORDS_AT_ONCE = 1_000
-# Has every kind of place at which texts are cut into words.
-_PROBE = "It's a Test, no?  Two.\n\nLines \n end.. a,b\tc 12,5 d.e été ́x. "
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+# Has every kind of place at which texts are cut into words, and every letter of a plain word.
+_PROBE = (
+    "It's a Test, no?  Two.\n\nLines \n end.. a,b\tc 12,5 d.e \u00e9t\u00e9 \u0301x. NO!! a:b; "
+    f"c# d$ e% f& g* {_LETTERS} {' '.join(_LETTERS)} "
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,17 +34,22 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks the last blank before a word, and a comma or full stop that follows a letter."""
+def _among(text: bytes, characters: str) -> np.ndarray:
+    return np.frombuffer(text.translate(bytes(chr(n) in characters for n in range(256))), bool)
+
+
+def _word_starts(text: bytes) -> np.ndarray:
+    """Marks the last blank before a word, a line's first word, and punctuation after a letter."""
+    data = np.frombuffer(text, np.uint8)
     blank = (data == ord(" ")) | (data == ord("\n"))
     # These bytes begin no white space: printable ASCII, and two-byte characters from U+00C0 on.
     solid = ((data > 0x20) & (data < 0x7F)) | ((data >= 0xC3) & (data <= 0xDF))
     # A special token ends the text before it, which changes how a run of blanks is split.
     solid &= (data != ord("<")) & (data != ord("["))
-    letter = (data >= ord("a")) & (data <= ord("z"))
     starts = np.zeros(len(data) + 1, bool)
     starts[:-2] = blank[:-1] & solid[1:]
-    starts[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    starts[1:-1] |= (data[:-1] == ord("\n")) & solid[1:]
+    starts[1:-1] |= _among(text, ascii_letters)[:-1] & _among(text, ".,!?:;#$%&*")[1:]
     return starts
 
 
@@ -70,9 +82,23 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _spellings(self) -> list[str]:
+        """By code point, how the tokenizer spells the characters of a plain word for its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return "".join(p for p, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+        spellings = [spelled(chr(code)) for code in range(256)]
+        spellings[ord(" ")] = spelled(" a").removesuffix(spelled("a"))
+        return spellings
+
     @cached_property
     def _works_by_word(self) -> bool:
-        probe = [_PROBE.encode()]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = [" ".join([_PROBE, *added]).encode()]
         return list(self._by_word(probe)) == list(self._each(probe))
 
     def encode(self, texts: Sequence[bytes]) -> Sequence[bytes]:
@@ -87,7 +113,9 @@ class Encoder:
 
     def _by_word(self, texts: Sequence[bytes]) -> Sequence[bytes]:
         data, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        starts = _word_starts(np.frombuffer(data, np.uint8))
+        starts = _word_starts(data)
+        # A blank that ends a text does not precede the next text's first word.
+        starts[text_bounds - 1] = False
         starts[text_bounds] = True
         word_bounds = np.flatnonzero(starts)
         words = _slices(pa.py_buffer(data), word_bounds).dictionary_encode()
@@ -97,12 +125,21 @@ class Encoder:
         return values(_slices(ids, id_bounds[word_bounds.searchsorted(text_bounds)]))
 
     def _recall(self, words: np.ndarray) -> list[bytes]:
-        memory = self._memory.value
+        """Each word's ids. A new word of plain letters goes straight to the tokenizer's model."""
+        memory, spellings = self._memory.value, self._spellings
+        tokenize = self._tokenizer.model.tokenize
         known = list(map(memory.get, words))
         missing = [number for number, ids in enumerate(known) if ids is None]
-        new_words = words[missing]
-        for number, word, ids in zip(missing, new_words, self._each(new_words)):
+        unusual = []
+        for number in missing:
+            if _PLAIN_WORD.fullmatch(word := words[number].decode(errors="replace")):
+                tokens = tokenize(word.translate(spellings))
+                known[number] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                unusual.append(number)
+        for number, ids in zip(unusual, self._each(words[unusual])):
             known[number] = ids
-            if len(word) <= _LONGEST_REMEMBERED and len(memory) < _REMEMBERED_WORDS:
-                memory[word] = ids
+        for number in missing[: _REMEMBERED_WORDS - len(memory)]:
+            if len(words[number]) <= _LONGEST_REMEMBERED:
+                memory[words[number]] = known[number]
         return known

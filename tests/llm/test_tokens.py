@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -17,7 +17,7 @@ from tests.llm.support import corpus, odd_rows, prose
 from tests.support import assert_rows
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-PARTS = [*" \n\t\r  ́.,'sAΣé😀1", " ", "the", "'re", "<|endoftext|>"]
+PARTS = [*" \n\t\r\u00a0\u2003\u0301.,!#'sAΣéÉß×😀1", " ", "the", "'re", "<|endoftext|>"]
 
 
 def plain(name):
@@ -35,6 +35,7 @@ def encoders(spark, request):
 
 
 @settings(max_examples=400, deadline=None)
+@example(["a\n\n", "b"])
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text()))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     encoder, encode = encoders
