@@ -44,7 +44,8 @@ class SourceSessions(StreamJob):
         self.max_gap = max_gap
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*SENDER_DAY, "event_ts", is_blocked().alias("blocked"))
+        day = F.col("event_ts").cast("date").alias("event_date")
+        return stream.select("source", day, "event_ts", is_blocked().alias("blocked"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
