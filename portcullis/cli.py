@@ -92,6 +92,12 @@ def import_database(spark: SparkSession, args: Namespace) -> None:
     load.import_state(warehouse, database.read_legacy_activity(), database.read_legacy_lookup())
 
 
+def export_database(spark: SparkSession, args: Namespace) -> None:
+    """Insert the warehouse's packets and senders that a SQL database does not have yet."""
+    warehouse = Warehouse(spark, args.store)
+    _database(spark, args).insert_new(warehouse.history.read(), warehouse.lookup.read())
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Rid imported packets of stray spaces and of ports that are really the year."""
     table = Warehouse(spark, args.store).history
@@ -189,6 +195,7 @@ def build_parser() -> ArgumentParser:
     add(refresh, store, answers)
     add(import_tables, tables, store)
     add(import_database, database, store)
+    add(export_database, database, store)
     add(repair, store)
     add(deduplicate, store)
     add(expire, store, keep)

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from portcullis import schemas
+from portcullis.operators.history import with_row_ids
 from portcullis.sources import files, scratch
 from portcullis.sources.database import embedded_database
 from portcullis.sources.versioned import KeyedTable, VersionedTable
@@ -161,3 +162,12 @@ def test_a_legacy_database_is_read_whole(spark, legacy_database):
 def test_a_failed_insert_raises(legacy_database, rows):
     with pytest.raises((PySparkException, Py4JJavaError)):
         legacy_database.append_lookup(rows(("192.0.2.1", "Namibia")))
+
+
+def test_a_database_gets_each_packet_and_sender_once(spark, rows):
+    database = embedded_database(spark)
+    for copies, lookup in [(2, rows(("a", None))), (3, rows(("a", "later"), ("b", "Namibia")))]:
+        loaded = with_row_ids(frame(spark, "activity", [packet()] * copies)).to(schemas.HISTORY)
+        database.insert_new(loaded, lookup)
+    assert spark.read.jdbc(database.url, "packets").count() == 3
+    assert_rows(database.read_lookup(), [("a", None), ("b", "Namibia")])
