@@ -5,10 +5,13 @@ works on all that the stage before it kept. All but the last return the columns
 given, extra ones included. An empty table passes through every stage, and no text is too long.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portcullis.llm import decontamination, language, queries, simhash, substrings
+from portcullis.llm import decontamination, language, packing, queries, simhash, substrings
+from portcullis.session import get_session
 from portcullis.sources.scratch import Steps, materialize
 
 
@@ -46,8 +49,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. A null or empty text is one end token."""
-    return queries.packing_manifest(docs)
+    """Place every row's tokens in sequences of 4,096. A null or empty text is one end token.
+
+    Returns the pieces with their places and ``ids``, ready for ``packing.assemble_sequences``.
+    """
+    packed = packing.pack(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -67,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = steps.next(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Write the padded training sequences of a corpus."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    args = parser.parse_args()
+    pieces = run(get_session(), args.tables)
+    packing.assemble_sequences(pieces, queries.SEQUENCE_TOKENS).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -56,17 +56,17 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` and return a row per piece, with a checksum in place of its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` that are to be packed, each with its ``ids`` and their CRC-32."""
     pieces = packing.cut_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack(digests, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its ids' CRC-32."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
