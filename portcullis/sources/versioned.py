@@ -40,6 +40,7 @@ class Version(NamedTuple):
 
     number: int
     first: int
+    is_merge: bool
     tag: str | None
     path: str
 
@@ -90,6 +91,10 @@ class VersionedTable:
 
     def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the versions that are new since write ``number``, and of those replaced."""
+        # A merge changes no row, so one that came next need not be compared with its parts.
+        for version in self._versions():
+            if version.is_merge and version.number == number + 1 and self._is_finished(version):
+                number = version.number
         then, now = set(self._live(up_to=number)), set(self._live())
         if number and number not in {version.number for version in then}:
             raise FileNotFoundError(f"version {number} of {self.path} was removed too early")
@@ -106,13 +111,17 @@ class VersionedTable:
             if match := _FOLDER_NAME.fullmatch(name):
                 number, kind, tag = match.groups()
                 first = {"base": 0, "delta": number}.get(kind, kind.removeprefix("from"))
-                versions.append(Version(int(number), int(first), tag, f"{self.path}/{name}"))
+                is_merge, path = kind.startswith("from"), f"{self.path}/{name}"
+                versions.append(Version(int(number), int(first), is_merge, tag, path))
         return sorted(versions)
 
+    def _is_finished(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+
     def _live(self, up_to: float = math.inf) -> list[Version]:
         live = []
         for version in reversed(self._versions()):
-            if version.number <= up_to and files.exists(self.spark, f"{version.path}/_SUCCESS"):
+            if version.number <= up_to and self._is_finished(version):
                 live.append(version)
                 up_to = version.first - 1
         return live[::-1]
