@@ -6,12 +6,10 @@ all others there.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portcullis import schemas
 from portcullis.functions import countries
 from portcullis.functions.policies import DEFAULT_DROP_POLICY
 from portcullis.functions.text import trim_to_null
@@ -25,6 +23,7 @@ PER_PERIOD = ("period",)
 BATCH_DIMENSIONS = ("dpt", "hostname", "policy", "source")
 HISTORY_DIMENSIONS = ("dpt", "hostname", "policy", "event_date")
 DIMENSIONS = (*BATCH_DIMENSIONS, "event_date")
+_REPORT_NAMES = {"dpt": "top_ports", "hostname": "top_hostnames", "policy": "fw_policy_usage"}
 
 
 def _count_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -109,33 +108,6 @@ def unresolved_by_addresses(lookup: DataFrame) -> DataFrame:
     return _count_by(unresolved_addresses(lookup), "country")
 
 
-def _as_report(rows: DataFrame, name: str, item: str) -> DataFrame:
-    return rows.withColumns({"report": F.lit(name), "item": F.col(item).cast("string")}).drop(item)
-
-
-def _stack(
-    per: Sequence[str],
-    *,
-    countries_top: DataFrame,
-    unresolved: DataFrame,
-    ports: DataFrame,
-    hostnames: DataFrame,
-    policies: DataFrame,
-) -> DataFrame:
-    """Stack five reports as ``(report, place, item, hits)``. Policies are placed by name."""
-    unlimited = _as_report(unresolved, "no_countries", "country").unionByName(
-        _as_report(policies, "fw_policy_usage", "policy")
-    )
-    weight = F.when(F.col("report") == "no_countries", F.col("hits"))
-    parts = [
-        ranking.number_all(unlimited, [weight.desc(), F.asc("item")], [*per, "report"]),
-        _as_report(countries_top, "top_countries", "country"),
-        _as_report(ports, "top_ports", "dpt"),
-        _as_report(hostnames, "top_hostnames", "hostname"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def tally(packets: DataFrame, per: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
     """``(*per, dimension, item, hits)``: in one pass, all that the reports need of ``packets``."""
     named = packets.withColumn("hostname", trim_to_null("hostname"))
@@ -144,41 +116,56 @@ def tally(packets: DataFrame, per: Sequence[str], dimensions: Sequence[str]) ->
     return _count_values(items, "item", [*per, "dimension"])
 
 
-def _tallied(counts: DataFrame, dimension: str, per: Sequence[str] = ()) -> DataFrame:
-    """One dimension of a :func:`tally`, under its own name and type."""
-    item = F.col("item").try_cast(schemas.PACKET[dimension].dataType).alias(dimension)
-    return counts.where(F.col("dimension") == dimension).select(*per, item, "hits")
+def _items(counts: DataFrame, dimension: str) -> DataFrame:
+    return counts.where(F.col("dimension") == dimension).withColumnRenamed("item", dimension)
 
 
-def batch_reports(counts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The five reports on every period of a :func:`tally`, labelled with the period."""
-    ports, hostnames, policies, senders = (
-        _tallied(counts, dimension, PER_PERIOD) for dimension in BATCH_DIMENSIONS
-    )
-    located = _per_country(senders, lookup, PER_PERIOD)
-    rows = _stack(
-        PER_PERIOD,
-        countries_top=ranking.top(located, "country", TOP_ITEMS, PER_PERIOD),
-        unresolved=located.where(countries.is_unresolved_in_batch(F.col("country"))),
-        ports=ranking.top(ports, "dpt", TOP_ITEMS, PER_PERIOD),
-        hostnames=ranking.top(hostnames, "hostname", TOP_ITEMS, PER_PERIOD),
-        policies=policies,
-    )
-    return rows.withColumn("scope", F.lit("batch")).withColumnRenamed("period", "label")
+def _entries(counts: DataFrame, located: DataFrame, is_unresolved: Column) -> DataFrame:
+    """``(report, item, hits)`` for all five reports, from a tally and the hits per country."""
+    names = F.create_map(*(F.lit(text) for pair in _REPORT_NAMES.items() for text in pair))
+    tallied = counts.withColumn("report", names[F.col("dimension")]).drop("dimension")
+    reports = F.array(F.lit("top_countries"), F.when(is_unresolved, "no_countries"))
+    by_country = located.withColumn("report", F.explode(reports))
+    entries = tallied.unionByName(by_country.withColumnRenamed("country", "item"))
+    return entries.where(F.col("report").isNotNull())
+
 
+def batch_entries(counts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """What the five reports on every period of a :func:`tally` choose from."""
+    located = _per_country(_items(counts, "source"), lookup, PER_PERIOD)
+    entries = _entries(counts, located, countries.is_unresolved_in_batch(F.col("country")))
+    return entries.withColumn("scope", F.lit("batch")).withColumnRenamed("period", "label")
 
-def history_reports(
+
+def history_entries(
     counts: DataFrame, lookup: DataFrame, default_policy: str = DEFAULT_DROP_POLICY
 ) -> DataFrame:
-    """The five all-time reports from a :func:`tally`, labelled with the dates that it covers."""
-    ports, hostnames, policies, days = (_tallied(counts, d) for d in HISTORY_DIMENSIONS)
-    rows = _stack(
-        (),
-        countries_top=top_countries_by_addresses(lookup),
-        unresolved=unresolved_by_addresses(lookup),
-        ports=ranking.top(ports, "dpt", TOP_ITEMS),
-        hostnames=ranking.top(hostnames, "hostname", TOP_ITEMS),
-        policies=without_default_policy(policies, default_policy),
-    )
+    """What the five all-time reports choose from, labelled with the dates that the tally covers."""
+    is_default = (F.col("dimension") == "policy") & (F.col("item") == default_policy)
+    is_unresolved = countries.is_unresolved(F.col("country"))
+    entries = _entries(counts.where(~is_default), _count_by(lookup, "country"), is_unresolved)
+    days = _items(counts, "event_date").select(F.col("event_date").try_cast("date"))
     label = date_range(days).select(F.concat("start_date", F.lit(" - "), "end_date"))
-    return rows.withColumns({"scope": F.lit("history"), "label": label.scalar()})
+    return entries.withColumns({"scope": F.lit("history"), "label": label.scalar()})
+
+
+def placed(entries: DataFrame) -> DataFrame:
+    """The reports of any scopes and labels from their stored entries, numbered in ``place``.
+
+    Policies are placed by name, all else by hits. Ties go by item, with ports as numbers and null
+    last. The top lists are cut before the shuffle, and the others are numbered in ranges.
+    """
+    report, item = F.col("report"), F.col("item")
+    rows = entries.withColumn("list", F.concat_ws("/", "scope", report, "label"))
+    port = F.when(report == "top_ports", item.try_cast("int"))
+    best_first = Window.partitionBy("list").orderBy(F.desc("hits"), port, item.asc_nulls_last())
+    is_long = (F.col("scope") == "history") & (report == "top_countries")
+    tops = (
+        rows.where(report.startswith("top_"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= TOP_HISTORY_COUNTRIES)
+        .where(is_long | (F.col("place") <= TOP_ITEMS))
+    )
+    order = [F.when(report == "no_countries", F.col("hits")).desc(), item.asc()]
+    unlimited = ranking.number_all(rows.where(~report.startswith("top_")), order, ["list"])
+    return tops.unionByName(unlimited).drop("list")

@@ -18,20 +18,25 @@ def _without_periods(published: DataFrame, parsed: DataFrame) -> DataFrame:
     return published.join(replaced.distinct(), ["scope", "label"], "left_anti")
 
 
+def _publish(table: VersionedTable, kept: DataFrame, entries: DataFrame) -> None:
+    with temporary(entries, "entries") as stored:
+        table.replace(kept.unionByName(reports.placed(stored)))
+
+
 def publish_batch(table: VersionedTable, parsed: DataFrame, lookup: DataFrame) -> None:
     """Replace the reports of every period among the ``parsed`` lines and keep all others."""
     packets = parsed.where(parsing.is_packet())
     tally = reports.tally(packets, reports.PER_PERIOD, reports.BATCH_DIMENSIONS)
     with temporary(tally, "tally") as counts:
         kept = _without_periods(table.read(), parsed)
-        table.replace(kept.unionByName(reports.batch_reports(counts, lookup)))
+        _publish(table, kept, reports.batch_entries(counts, lookup))
 
 
 def publish_history(table: VersionedTable, history: DataFrame, lookup: DataFrame) -> None:
     """Replace the all-time reports and keep those of the periods."""
     with temporary(reports.tally(history, (), reports.HISTORY_DIMENSIONS), "tally") as counts:
         kept = table.read().where(F.col("scope") != "history")
-        table.replace(kept.unionByName(reports.history_reports(counts, lookup)))
+        _publish(table, kept, reports.history_entries(counts, lookup))
 
 
 def publish_stored(table: VersionedTable, warehouse: Warehouse, parsed: DataFrame) -> None:
@@ -43,6 +48,5 @@ def publish_stored(table: VersionedTable, warehouse: Warehouse, parsed: DataFram
     lookup, packets = warehouse.lookup.read(), parsed.where(parsing.is_packet())
     kept = _without_periods(table.read().where(F.col("scope") != "history"), parsed)
     with temporary(tallies.of_periods(warehouse, packets), "tally") as counts:
-        periods = reports.batch_reports(counts, lookup)
-        all_time = reports.history_reports(tallies.all_time(warehouse), lookup)
-        table.replace(kept.unionByName(periods).unionByName(all_time))
+        all_time = reports.history_entries(tallies.all_time(warehouse), lookup)
+        _publish(table, kept, reports.batch_entries(counts, lookup).unionByName(all_time))

@@ -33,7 +33,8 @@ def catch_up(warehouse: Warehouse) -> None:
 
 def all_time(warehouse: Warehouse) -> DataFrame:
     """``(dimension, item, hits)`` of every packet ever stored and not removed as a copy."""
-    return warehouse.tallies.read().where(F.col("scope") == "history")
+    counts = warehouse.tallies.read().where(F.col("scope") == "history")
+    return counts.select("dimension", "item", "hits")
 
 
 def of_periods(warehouse: Warehouse, packets: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ def test_blocks_count_from_exactly_an_hour_before_until_just_before(spark):
 
 
 def test_a_flood_within_one_slot_is_spread_over_all_tasks(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", False)
     start = F.expr("TIMESTAMP_NTZ '2024-03-10 00:00:00'")
     flood = spark.range(100_000).select(
         "id",
@@ -49,7 +51,7 @@ def test_a_flood_within_one_slot_is_spread_over_all_tasks(spark):
     ahead = timeline.look_ahead(flood, ["source"], 5 * clock.MINUTE)
     correct = F.count_if(F.col("packets_ahead") == 100_000 - F.col("id"))
     per_task = dict(ahead.groupBy(F.spark_partition_id()).agg(correct).collect())
-    assert sum(per_task.values()) == 100_000 and len(per_task) > 1
+    assert sum(per_task.values()) == 100_000 > 6 * max(per_task.values())
 
 
 def test_a_sweep_needs_five_senders_of_one_subnet_on_one_day(spark):
