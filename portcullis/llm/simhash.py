@@ -1,6 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002)."""
 
-from itertools import islice, repeat
+import re
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +18,29 @@ from portcullis.operators.skew import salted_join
 from portcullis.sources.scratch import Steps, materialize
 
 _SEED = 42
-# As many shingles as a 16-bit counter can vote on.
-_SHINGLES_AT_ONCE = 2**16 - 1
+# Whole words of a text, so few that a 16-bit counter can hold their votes.
+_PORTION = re.compile(rb"(?s).{1,100000}\S*")
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """A text's shingles, a portion at a time."""
+    words, any_whole = [], False
+    for portion in _PORTION.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + portion[0].lower().split()
+        any_whole |= len(words) >= shingle_words
+        yield map(b" ".join, zip(*(words[first:] for first in range(shingle_words))))
+    if words and not any_whole:
+        yield [b" ".join(words)]
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shifted = (islice(words, first, None) for first in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(_SEED))
-    votes, shingles = np.zeros(64, np.int64), 0
-    while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED)))
         bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
         votes += bits.sum(axis=0, dtype=np.uint16)
-        shingles += len(bits)
-    return np.packbits(2 * votes > shingles).tobytes()
+        count += len(bits)
+    return np.packbits(2 * votes > count).tobytes()
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -85,6 +96,6 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
     # Spark applies this limit before the shuffle too, so a row that repeats often is no hot key.
-    copy = F.row_number().over(Window.partitionBy(documents.KEY).orderBy(F.xxhash64("row")))
+    copy = F.row_number().over(Window.partitionBy(documents.KEY).orderBy(documents.row_hash()))
     once = documents.wrapped(docs, *documents.key()).withColumn("copy", copy).where("copy = 1")
     return once.join(firsts.select(documents.KEY).distinct(), documents.KEY).select("row.*")

@@ -15,7 +15,8 @@ from portcullis.llm.prefix_doubling import later_windows
 from portcullis.llm.segments import compare_segments
 from portcullis.sources.scratch import Steps, materialize
 
-_PLAIN_SEGMENT_WINDOWS = 256
+# Windows per excerpt when texts are about to be cut into segments, and when they are not.
+_LONG_EXCERPT, _SHORT_EXCERPT = 32_000, 256
 
 
 def _narrowed(excerpts: DataFrame, segments: DataFrame, length: int) -> DataFrame:
@@ -25,10 +26,13 @@ def _narrowed(excerpts: DataFrame, segments: DataFrame, length: int) -> DataFram
     return joined.select(*KEY, "start", part.alias("bytes"))
 
 
-def _plain_excerpts(texts: DataFrame, length: int) -> DataFrame:
-    starts = F.sequence(F.lit(0), F.length("bytes") - length, F.lit(_PLAIN_SEGMENT_WINDOWS))
-    excerpt = F.substring("bytes", F.col("start") + 1, _PLAIN_SEGMENT_WINDOWS + length - 1)
-    return texts.withColumn("start", F.explode(starts)).withColumn("bytes", excerpt)
+def _excerpts(docs: DataFrame, length: int, max_windows: int) -> DataFrame:
+    """The key, ``start`` and ``bytes`` of overlapping parts that hold each window once."""
+    texts = docs.select(*documents.key(), documents.utf8().alias("bytes"))
+    starts = F.sequence(F.lit(0), F.length("bytes") - length, F.lit(max_windows))
+    placed = texts.withColumn("start", F.explode(F.when(F.length("bytes") >= length, starts)))
+    excerpt = F.substring("bytes", F.col("start") + 1, max_windows + length - 1)
+    return placed.withColumn("bytes", excerpt)
 
 
 def _merged(repeats: DataFrame, length: int) -> DataFrame:
@@ -63,11 +67,8 @@ def repeated_spans(
     if length < 2 or min([seed_bytes, *segment_windows]) < 1:
         raise ValueError("length must be at least 2, and the other sizes positive")
     limit_batch_bytes(docs.sparkSession)
-    texts = docs.select(*documents.key(), documents.utf8().alias("bytes"))
-    texts = texts.where(F.length("bytes") >= length)
-    whole = texts.withColumn("start", F.lit(0))
-    excerpts = whole if segment_windows else _plain_excerpts(texts, length)
-    repeats, max_windows = [], _PLAIN_SEGMENT_WINDOWS
+    max_windows = _LONG_EXCERPT if segment_windows else _SHORT_EXCERPT
+    excerpts, repeats = _excerpts(docs, length, max_windows), []
     with Steps("suffixes") as steps:
         for size in segment_windows:
             max_windows = min(size, length * 2 // 3)
