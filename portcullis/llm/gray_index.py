@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.llm.batches import limit_batch_bytes, values
-from portcullis.operators.skew import with_running_sum
+from portcullis.operators.skew import BROADCAST_ROWS, gather, with_running_sum
 from portcullis.sources.scratch import Steps, materialize
 
 BLOCK_SIZE = 4096
@@ -48,21 +48,22 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             )
 
 
-def _level(blocks: DataFrame, height: int, side: str) -> DataFrame:
-    """The nodes ``height`` levels above the blocks, with column names that start with ``side``."""
+def _level(blocks: DataFrame, count: int, height: int, side: str) -> DataFrame:
+    """The nodes ``height`` levels above the ``count`` blocks, in columns named after ``side``."""
     node = F.expr(f"block div {_TABLE_FANOUT**height}").alias("node")
     shared = F.bitwise_not(F.bit_and("in_all").bitwiseXOR(F.bit_or("in_any")))
     nodes = blocks.groupBy(node).agg(shared.alias("mask"), F.bit_and("in_all").alias("pattern"))
     nodes = nodes.withColumn("parent", F.expr(f"node div {_TABLE_FANOUT}"))
-    return nodes.toDF(*(f"{side}_{name}" for name in nodes.columns))
+    nodes = gather(nodes, count).toDF(*(f"{side}_{name}" for name in nodes.columns))
+    return F.broadcast(nodes) if count / _TABLE_FANOUT**height <= BROADCAST_ROWS else nodes
 
 
-def _close_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
+def _close_blocks(blocks: DataFrame, count: int, max_distance: int) -> DataFrame:
     """Descend from the root to the pairs of blocks whose shared bits leave room for a link."""
-    count, heights = blocks.count(), 1
+    heights = 1
     while _TABLE_FANOUT**heights < count:
         heights += 1
-    root = _level(blocks, heights, "a")
+    root = _level(blocks, count, heights, "a")
     pairs = root.selectExpr("a_node", "a_node b_node", "a_mask compared", "0 distance")
     known = F.col("a_mask").bitwiseAND(F.col("b_mask"))
     fresh = known.bitwiseAND(F.bitwise_not("compared"))
@@ -70,8 +71,8 @@ def _close_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
     for height in reversed(range(heights)):
         pairs = (
             pairs.selectExpr("a_node a_parent", "b_node b_parent", "compared", "distance")
-            .join(_level(blocks, height, "a"), "a_parent")
-            .join(_level(blocks, height, "b"), "b_parent")
+            .join(_level(blocks, count, height, "a"), "a_parent")
+            .join(_level(blocks, count, height, "b"), "b_parent")
             .withColumns({"distance": F.col("distance") + added, "compared": known})
             .where((F.col("a_node") <= F.col("b_node")) & (F.col("distance") <= max_distance))
         )
@@ -136,11 +137,13 @@ def _links(blocks: DataFrame, max_distance: int) -> DataFrame:
         differing = probe.bitwiseXOR(F.col("b_pattern")).bitwiseAND(F.col("b_mask"))
         return F.bit_count(differing) <= max_distance
 
+    count = blocks.count()
     return (
-        _close_blocks(blocks, max_distance)
+        _close_blocks(blocks, count, max_distance)
         .join(blocks.selectExpr("block a_node", "members"), "a_node")
         .select("b_node", F.filter("members", passes_root).alias("probes"))
         .join(blocks.selectExpr("block b_node", "members"), "b_node")
+        .coalesce(count + 1)
         .mapInArrow(partial(_link_blocks, max_distance=max_distance), "a long, b long")
     )
 
@@ -154,12 +157,14 @@ def spanning_links(
     connect. Each task thins out the pairs that it finds, so a dense group does not emit them all.
     """
     limit_batch_bytes(fingerprints.sparkSession)
-    cut = _in_gray_order(fingerprints.select("fingerprint").dropna().distinct()).mapInArrow(
+    count = fingerprints.count()
+    distinct = gather(fingerprints.select("fingerprint").dropna().distinct(), count)
+    cut = _in_gray_order(distinct).mapInArrow(
         partial(_cut_blocks, size=block_size),
         "gray_rank long, in_all long, in_any long, members array<long>",
     )
     with Steps("gray-index") as steps:
         section = F.shiftright("gray_rank", 52)
         counted = with_running_sum(steps.next(cut), "block", F.lit(1), [], "gray_rank", section)
-        blocks = steps.next(counted.withColumn("block", F.col("block") - 1))
+        blocks = steps.next(gather(counted.withColumn("block", F.col("block") - 1), count))
         return materialize(_links(blocks, max_distance), "links")

@@ -14,7 +14,7 @@ from portcullis.llm import documents
 from portcullis.llm.batches import limit_batch_bytes, values
 from portcullis.llm.gray_index import BLOCK_SIZE, spanning_links
 from portcullis.operators.groups import connected_components
-from portcullis.operators.skew import salted_join
+from portcullis.operators.skew import gather, salted_join
 from portcullis.sources.scratch import Steps, materialize
 
 _SEED = 42
@@ -78,16 +78,18 @@ def near_duplicate_groups(
     document = F.struct(*documents.KEY, "doc_id")
     with Steps("simhash") as steps:
         prints = steps.next(docs.select(documents.doc_id(), *documents.key(), printed))
-        labels = connected_components(spanning_links(prints, max_distance, block_size))
-        labelled = salted_join(prints, labels.toDF("fingerprint", "label"), ["fingerprint"])
+        links, count = spanning_links(prints, max_distance, block_size), prints.count()
+        labels = connected_components(links, links.count()).toDF("fingerprint", "label")
+        labelled = gather(salted_join(prints, labels, ["fingerprint"], max_facts=count), count)
         members = steps.next(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
-        firsts = steps.keep(members.groupBy("label").agg(F.min(document).alias("first")))
-        groups = salted_join(members, firsts, ["label"], "inner").select(
+        firsts = members.groupBy("label").agg(F.min(document).alias("first"))
+        firsts = steps.keep(gather(firsts, count))
+        groups = salted_join(members, firsts, ["label"], "inner", max_facts=count).select(
             *prints.columns,
             F.col("first.doc_id").alias("component_id"),
             document.eqNullSafe(F.col("first")).alias("is_first"),
         )
-        return materialize(groups, "near-duplicates")
+        return materialize(gather(groups, count), "near-duplicates")
 
 
 def drop_near_duplicates(
