@@ -10,22 +10,24 @@ from portcullis.sources.scratch import materialize
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``(item_id, terms, phrase_id)`` per distinct window of an item. Equal windows share an id."""
+    """``(item_id, terms, phrase_id)`` per window of an item. Equal windows share an id."""
     items = benchmark.select("item_id", F.transform(words(), term).alias("terms"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
     placed = items.where(F.size("terms") > 0).withColumn("start", F.explode(starts))
-    windows = placed.select("item_id", F.slice("terms", "start", window).alias("terms")).distinct()
+    windows = placed.select("item_id", F.slice("terms", "start", window).alias("terms"))
     return windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " "))))
 
 
-def _hit_words(matches: DataFrame) -> DataFrame:
-    """``(doc, n_hit)``: how many words lie in at least one match."""
-    end = F.max(F.col("start") + F.col("length")).alias("end")
-    spans = matches.groupBy("doc", "start").agg(end)
+def _hits(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(doc, n_hit, item_ids)``: how many words lie in at least one match, and whose they are."""
+    owners = broadcast_if_small(windows.select("phrase_id", "item_id").distinct(), windows)
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    added = F.col("end") - F.greatest("start", F.max("end").over(earlier))
-    counted = spans.withColumn("added", F.greatest(added, F.lit(0)))
-    return counted.groupBy("doc").agg(F.sum("added").alias("n_hit"))
+    end = F.col("start") + F.col("length")
+    added = F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
+    counted = matches.join(owners, "phrase_id").withColumn("added", added)
+    return counted.groupBy("doc").agg(
+        F.sum("added").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    )
 
 
 def find_contamination(
@@ -48,11 +50,7 @@ def find_contamination(
     windows = materialize(_windows(benchmark, window), "windows")
     index = PositionalIndex.build(docs, windows.select(F.explode("terms").alias("term")))
     matches = index.search(windows.select("phrase_id", "terms").distinct(), slop)
-
-    owners = windows.select("phrase_id", "item_id")
-    items = matches.select("doc", "phrase_id").distinct().join(owners, "phrase_id")
-    items = items.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    joined = index.documents().join(_hit_words(matches), "doc", "left").join(items, "doc", "left")
+    joined = index.documents().join(_hits(matches, windows), "doc", "left")
     n_hit = F.least(F.zeroifnull("n_hit"), "n_words")
     return joined.select(
         "doc_id",

@@ -15,7 +15,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The term of the posting that ends each document and says which one it was.
 _END = ""
 _MAX_TERM_BYTES = 64
-_BROADCAST_ROWS = 500_000
+_BROADCAST_TERMS = 500_000
 # After a phrase's rarest term, the terms of these ranks of rarity are intersected together.
 _RARITY_BANDS = ((2, 3), (4, 2**31 - 1))
 
@@ -37,13 +37,22 @@ def term(word: Column) -> Column:
     )
 
 
-def _if_small(rows: DataFrame) -> DataFrame:
-    return broadcast_if_small(rows, rows, _BROADCAST_ROWS)
-
-
 def _among(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     """The postings that agree with a row of the one-column table ``wanted``."""
-    return postings.join(_if_small(wanted.distinct()), wanted.columns, "semi")
+    wanted = wanted.distinct()
+    return postings.join(broadcast_if_small(wanted, wanted), wanted.columns, "semi")
+
+
+def _terms_by_rarity(phrases: DataFrame, frequencies: DataFrame, slop: int) -> DataFrame:
+    """A row per term of a phrase and offset that it may have; the rarest has ``rarity`` 1."""
+    each_term = F.posexplode("terms").alias("place", "term")
+    terms = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
+    counted = terms.join(frequencies, "term", "left")
+    rarest_first = Window.partitionBy("phrase_id").orderBy(F.zeroifnull("count"), "place")
+    leeway = F.when(F.col("place") > 0, slop).otherwise(0)
+    offsets = F.sequence(F.col("place") - leeway, F.col("place") + leeway)
+    ranked = counted.withColumn("rarity", F.row_number().over(rarest_first))
+    return ranked.withColumn("offset", F.explode(offsets)).drop("place", "count")
 
 
 @dataclass(frozen=True)
@@ -72,8 +81,9 @@ class PositionalIndex:
             F.when(F.col("word") == _END, F.col("origin")).alias("origin"),
         )
         if vocabulary is not None:
-            end = docs.sparkSession.range(1).select(F.lit(_END))
-            postings = _among(postings, vocabulary.select("term").union(end))
+            end = docs.sparkSession.range(1, numPartitions=1).select(F.lit(_END))
+            wanted = vocabulary.select("term").union(end)
+            postings = _among(postings, wanted)
         return cls(materialize(postings, "postings"))
 
     def documents(self) -> DataFrame:
@@ -92,8 +102,10 @@ class PositionalIndex:
         common, and only within the documents that still have a proposal.
         """
         with Steps("phrases") as steps:
-            terms = steps.keep(self._terms_by_rarity(phrases, slop))
-            seeds = self.postings.join(_if_small(terms.where(F.col("rarity") == 1)), "term")
+            frequencies = steps.keep(self.postings.groupBy("term").count())
+            terms = steps.keep(_terms_by_rarity(phrases, frequencies, slop))
+            terms = broadcast_if_small(terms, terms, _BROADCAST_TERMS)
+            seeds = self.postings.join(terms.where(F.col("rarity") == 1), "term")
             start = (F.col("position") - F.col("offset")).alias("start")
             starts = seeds.select("phrase_id", "doc", start, "length").where(F.col("start") >= 0)
             found = starts.distinct() if slop else starts
@@ -101,24 +113,13 @@ class PositionalIndex:
                 found = self._intersect(steps.next(found), terms, first, last)
             return materialize(found, "matches")
 
-    def _terms_by_rarity(self, phrases: DataFrame, slop: int) -> DataFrame:
-        """A row per term of a phrase and offset that it may have; the rarest has ``rarity`` 1."""
-        each_term = F.posexplode("terms").alias("place", "term")
-        terms = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
-        counted = terms.join(self.postings.groupBy("term").count(), "term", "left")
-        rarest_first = Window.partitionBy("phrase_id").orderBy(F.zeroifnull("count"), "place")
-        leeway = F.when(F.col("place") > 0, slop).otherwise(0)
-        offsets = F.sequence(F.col("place") - leeway, F.col("place") + leeway)
-        ranked = counted.withColumn("rarity", F.row_number().over(rarest_first))
-        return ranked.withColumn("offset", F.explode(offsets)).drop("place", "count")
-
     def _intersect(self, found: DataFrame, terms: DataFrame, first: int, last: int) -> DataFrame:
         """The proposals at which all terms of rarity ``first`` to ``last`` are in place."""
         band = terms.where(F.col("rarity").between(first, last)).drop("length")
-        expected = found.join(_if_small(band), "phrase_id")
-        expected = expected.withColumn("position", F.col("start") + F.col("offset"))
-        lists = _among(_among(self.postings, found.select("doc")), band.select("term"))
+        position = (F.col("start") + F.col("offset")).alias("position")
+        expected = found.join(band, "phrase_id").select(*found.columns, position, "term", "rarity")
+        lists = _among(self.postings.join(band.select("term"), "term", "semi"), found.select("doc"))
         present = expected.join(lists, ["doc", "position", "term"], "semi")
-        counted = present.groupBy(found.columns).agg(F.count_distinct("rarity").alias("present"))
-        complete = counted.where(F.col("present") == F.least("length", F.lit(last)) - first + 1)
+        counted = present.groupBy(found.columns).agg(F.collect_set("rarity").alias("present"))
+        complete = counted.where(F.size("present") == F.least("length", F.lit(last)) - first + 1)
         return complete.drop("present").unionByName(found.where(F.col("length") < first))
