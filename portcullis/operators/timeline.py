@@ -81,7 +81,8 @@ def _over_slot(
 
     totals = rows.groupBy(chunk).agg(*(total(n).alias(n) for n, (total, _) in measures.items()))
     totals = totals.withColumns(over("slot_", in_slot) | over("carried_", earlier_chunks))
-    return rows.withColumns(over("local_", earlier_rows)).join(totals.drop(*measures), chunk)
+    local = rows.withColumns(over("local_", earlier_rows))
+    return local.join(totals.drop(*measures), chunk, "left")
 
 
 def _sum(*names: str) -> Column:
