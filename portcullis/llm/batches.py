@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
