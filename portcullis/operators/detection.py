@@ -14,6 +14,7 @@ from portcullis.operators.skew import salted_join
 # FTP, SSH, Telnet, Remote Desktop and VNC.
 LOGIN_PORTS = (21, 22, 23, 3389, 5900)
 SCAN_PORTS = 20
+BURST_WINDOW = 5 * clock.MINUTE
 
 
 def with_port(packets: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def port_scans(
 def login_bursts(
     packets: DataFrame,
     min_packets: int = 20,
-    window: timedelta = 5 * clock.MINUTE,
+    window: timedelta = BURST_WINDOW,
     ports: Sequence[int] = LOGIN_PORTS,
 ) -> DataFrame:
     """Senders that hit a login port ``min_packets`` times within ``window``, at their worst."""

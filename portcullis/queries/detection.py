@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portcullis.operators import detection, groups, port_sets, prefixes, similarity
+from portcullis.operators import detection, groups, incidents, port_sets, prefixes, similarity
+from portcullis.operators.lookup import with_country
 from portcullis.queries.lookup import ADDRESS_NUMBER_SQL
 from portcullis.queries.traffic import IS_ACCEPTED_SQL, IS_BLOCKED_SQL
 from portcullis.sources.tables import Tables
@@ -78,6 +79,36 @@ GROUP BY a.id, a.source, a.event_ts, a.dpt
 """
 
 
+def correlate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's scans, login bursts and entries after blocks, merged across an hour's gap."""
+    tables = Tables(spark, data_dir)
+    return with_country(incidents.incidents(tables.activity), tables.source_lookup)
+
+
+CORRELATE_INCIDENTS_SQL = f"""
+WITH findings AS (
+    SELECT source, start_ts, end_ts, 'scan' AS kind FROM ({PORT_SCAN_DETECTION_SQL})
+    UNION ALL
+    SELECT source, peak_start, peak_start + INTERVAL 5 MINUTE, 'burst'
+    FROM ({LOGIN_GUESSING_BURSTS_SQL})
+    UNION ALL
+    SELECT source, last_blocked_ts, event_ts, 'breach' FROM ({ACCEPTED_AFTER_BLOCKED_SQL})
+), openings AS (
+    SELECT DISTINCT source, start_ts FROM findings f ANTI JOIN findings e
+      ON e.source = f.source AND e.start_ts < f.start_ts
+     AND f.start_ts <= e.end_ts + INTERVAL 1 HOUR
+), merged AS (
+    SELECT f.source, o.start_ts, max(end_ts) AS end_ts, count(*) FILTER (kind = 'scan') AS scans,
+           count(*) FILTER (kind = 'burst') AS bursts, count(*) FILTER (kind = 'breach') AS breaches
+    FROM findings f ASOF JOIN openings o ON f.source = o.source AND f.start_ts >= o.start_ts
+    GROUP BY f.source, o.start_ts
+)
+SELECT m.*, (SELECT count(*) FROM activity a
+             WHERE a.source = m.source AND event_ts BETWEEN start_ts AND end_ts) AS packets, country
+FROM merged m LEFT JOIN source_lookup l ON l.source = m.source
+"""
+
+
 def port_surge_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbreaks: hours in which ten times more senders than usual hit one port."""
     return detection.port_surges(Tables(spark, data_dir).activity)
