@@ -115,9 +115,10 @@ def latest_labels(responses: DataFrame, country_codes: DataFrame) -> DataFrame:
 def labels_from_responses(
     sources: DataFrame, responses: DataFrame, country_codes: DataFrame
 ) -> DataFrame:
-    """``(source, country, status)`` for those of the ``sources`` that the registry answered."""
+    """``(source, country, status, response_id)`` of the ``sources`` that the registry answered."""
     relevant = responses.join(sources.select("source"), "source", "left_semi")
-    return _latest_classified(relevant, country_codes).select("source", "country", "status")
+    latest = _latest_classified(relevant, country_codes)
+    return latest.select("source", "country", "status", "response_id")
 
 
 def labels_from_allocations(

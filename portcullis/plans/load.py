@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from portcullis import schemas
 from portcullis.operators import audits, history, parsing
-from portcullis.plans import tallies
-from portcullis.plans.lookup_upkeep import Resolver, register_and_refresh
+from portcullis.plans import lookup_runs, tallies
+from portcullis.plans.lookup_upkeep import Resolver
 from portcullis.sources.scratch import temporary
 from portcullis.sources.versioned import VersionedTable
 from portcullis.sources.warehouse import Warehouse
@@ -89,8 +89,8 @@ def store(warehouse: Warehouse, parsed: DataFrame, resolve: Resolver) -> None:
     tallies.catch_up(warehouse)
     append_rejects(warehouse.quarantine, parsed)
     lookup_before = warehouse.lookup.read()
-    outcomes = register_and_refresh(warehouse.lookup, parsed.where(parsing.is_packet()), resolve)
-    record_run(warehouse, parsed, lookup_before, outcomes)
+    lookup_runs.refresh(warehouse, resolve, parsed.where(parsing.is_packet()))
+    record_run(warehouse, parsed, lookup_before, lookup_runs.latest_counts(warehouse))
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, resolve: Resolver) -> None:

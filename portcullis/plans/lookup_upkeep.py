@@ -5,17 +5,17 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from portcullis import schemas
 from portcullis.operators import lookup as lookups
-from portcullis.sources.scratch import materialize, temporary
+from portcullis.sources.scratch import materialize
 from portcullis.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
 
-# Takes distinct sources and returns ``(source, country, status)`` for those it has an answer for.
+# Takes distinct sources and returns ``(source, country, status)`` for those it has an answer for,
+# with the ``response_id`` if the answer is a registry's.
 Resolver = Callable[[DataFrame], DataFrame]
-OUTCOMES = ("resolved", "unknown", "unmapped", "error")
 
 
 def by_registry(responses: DataFrame, country_codes: DataFrame) -> Resolver:
@@ -30,6 +30,11 @@ def by_allocations(allocations: DataFrame, country_codes: DataFrame) -> Resolver
     )
 
 
+def no_answers(sources: DataFrame) -> DataFrame:
+    """The resolver of a load that only registers its senders."""
+    return sources.select("source").limit(0).to(schemas.ANSWERS)
+
+
 def register_sources(lookup: KeyedTable, packets: DataFrame) -> int:
     """Add the unseen senders without a country, and return how many addresses now lack one."""
     lookup.upsert(lookups.unseen_sources(packets, lookup.read()))
@@ -40,23 +45,7 @@ def register_sources(lookup: KeyedTable, packets: DataFrame) -> int:
 
 def refresh(lookup: KeyedTable, resolve: Resolver) -> None:
     """Store a new label for every due address that ``resolve`` has an answer for."""
-    lookup.upsert(resolve(lookups.due_rows(lookup.read())))
-
-
-def register_and_refresh(
-    lookup: KeyedTable, packets: DataFrame, resolve: Resolver
-) -> dict[str, int]:
-    """:func:`register_sources` and :func:`refresh` as one write. Counts the answers by status."""
-    stored = lookup.read()
-    unseen = lookups.unseen_sources(packets, stored).withColumn("unseen", F.lit(True))
-    due = lookups.due_rows(stored).withColumn("unseen", F.lit(False)).unionByName(unseen)
-    changed = F.col("unseen") | ~F.col("country").eqNullSafe(F.col("old_country"))
-    with (
-        temporary(due.withColumn("old_country", F.col("country")), "due") as asked,
-        temporary(resolve(asked), "answers") as answers,
-    ):
-        lookup.upsert(lookups.apply_updates(asked, answers).where(changed))
-        return dict.fromkeys(OUTCOMES, 0) | dict(answers.groupBy("status").count().collect())
+    lookup.upsert(resolve(lookups.due_rows(lookup.read())).select("source", "country"))
 
 
 def remap_codes(lookup: KeyedTable, country_codes: DataFrame) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from portcullis.functions import countries
 from portcullis.operators import lookup as lookups
 from portcullis.operators.allocations import with_allocation
-from portcullis.operators.parsing import parse_packets
-from portcullis.plans import lookup_upkeep
+from portcullis.operators.parsing import parse_lines, parse_packets
+from portcullis.plans import lookup_runs, lookup_upkeep
 from portcullis.queries.parsing import PACKETS_SQL
 from portcullis.sources.scratch import new_folder
 from portcullis.sources.tables import Tables
@@ -213,6 +213,40 @@ FROM (SELECT *, {IS_DUE_SQL} AND label IS NOT NULL AS updated
 """
 
 
+def record_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the lookup once per export period, and show how each due address's lookup ended."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.lookup.replace(tables.source_lookup)
+    resolver = lookup_upkeep.by_registry(tables.registry_responses, tables.country_codes)
+    lookup_runs.refresh_by_period(warehouse, resolver, parse_lines(tables.export_lines))
+    entry = ("period", "source", "reason", "response_id", "outcome", "country")
+    return lookup_runs.read_log(warehouse).select(*entry, "run_due", "outcome_addresses")
+
+
+RECORD_LOOKUP_OUTCOMES_SQL = f"""
+WITH runs AS (
+    SELECT DISTINCT split_part(file_name, '.', 1) AS period FROM export_lines
+), first_due AS (
+    SELECT source, (SELECT min(period) FROM runs) AS first_run, country AS stored,
+           if(country IS NULL, 'pending', 'retry') AS first_reason
+    FROM source_lookup WHERE {IS_DUE_SQL}
+    UNION ALL
+    SELECT source, min(period), NULL, 'new'
+    FROM ({PACKETS_SQL}) ANTI JOIN source_lookup USING (source) GROUP BY source
+), answered AS (
+    SELECT first_due.*, response_id, coalesce(status, 'unanswered') AS outcome,
+           coalesce(label, stored) AS country
+    FROM first_due LEFT JOIN ({LATEST_LABELS_SQL}) USING (source)
+    LEFT JOIN (SELECT response_id, status FROM ({RESPONSE_LABELS_SQL})) USING (response_id)
+)
+SELECT period, source,
+       if(period = first_run, first_reason, if(country IS NULL, 'pending', 'retry')) AS reason,
+       response_id, outcome, country, count(*) OVER (PARTITION BY period) AS run_due,
+       count(*) OVER (PARTITION BY period, outcome) AS outcome_addresses
+FROM answered JOIN runs ON period = first_run OR (period > first_run AND {IS_DUE_SQL})
+"""
+
+
 def refresh_from_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every due address from the allocation table and update the lookup."""
     tables = Tables(spark, data_dir)

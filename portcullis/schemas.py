@@ -49,6 +49,27 @@ HISTORY = columns(ACTIVITY, row_id=TEXT, file_name=TEXT, file_date=DATE)
 FORMER_ROWS = columns(event_date=DATE, row_hash=LONG)
 TALLIES = columns(scope=TEXT, period=TEXT, file_date=DATE, dimension=TEXT, item=TEXT, hits=LONG)
 LOOKUP = columns(SOURCE_LOOKUP, response_id=LONG, answered_at=WALL_CLOCK)
+ANSWERS = columns(SOURCE_LOOKUP, status=TEXT, response_id=LONG)
+LOOKUP_LOG = columns(
+    run_no=LONG,
+    period=TEXT,
+    source=TEXT,
+    reason=TEXT,
+    response_id=LONG,
+    outcome=TEXT,
+    old_country=TEXT,
+    country=TEXT,
+)
+LOOKUP_RUNS = columns(
+    run_no=LONG,
+    recorded_at=INSTANT,
+    due=LONG,
+    resolved=LONG,
+    unknown=LONG,
+    unmapped=LONG,
+    error=LONG,
+    unanswered=LONG,
+)
 QUARANTINE = columns(EXPORT_LINES, period=TEXT, reason=TEXT, row_id=TEXT)
 RUNS = columns(
     recorded_at=INSTANT,

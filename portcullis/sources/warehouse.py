@@ -16,6 +16,10 @@ class Warehouse:
         self.former_rows = DatedTable(spark, f"{root}/former_rows", schemas.FORMER_ROWS)
         self.tallies = CountTable(spark, f"{root}/tallies", schemas.TALLIES, ["scope", "period"])
         self.lookup = KeyedTable(spark, f"{root}/lookup", schemas.LOOKUP, key=["source"])
+        self.lookup_log = VersionedTable(
+            spark, f"{root}/lookup_log", schemas.LOOKUP_LOG, ["run_no"]
+        )
+        self.lookup_runs = VersionedTable(spark, f"{root}/lookup_runs", schemas.LOOKUP_RUNS)
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", schemas.QUARANTINE)
         self.runs = VersionedTable(spark, f"{root}/runs", schemas.RUNS)
         self.daily_summary = VersionedTable(spark, f"{root}/daily_summary", schemas.DAILY_SUMMARY)
