@@ -7,6 +7,7 @@ Spark has put its ``_SUCCESS`` marker there::
     lookup/version=000002-delta/         rows added to it
     lookup/version=000003-delta-batch7/  the same, with a tag that later writes keep or change
     lookup/version=000004-from2-batch7/  versions 2 and 3, merged
+    lookup/version=000005-redo2-batch7/  the same without some deleted rows
 
 Readers go back from the newest finished version and skip those that were replaced. No write changes
 or removes an earlier folder, so a failed write costs nothing and a job may rewrite the table it is
@@ -16,6 +17,7 @@ reading. A table has one writer at a time.
 import math
 import re
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from pyspark.sql.types import StructType
 from portcullis import schemas
 from portcullis.sources import files
 
-_FOLDER_NAME = re.compile(r"version=(\d+)-(base|delta|from\d+)(?:-(\w+))?")
+_FOLDER_NAME = re.compile(r"version=(\d+)-(base|delta|from\d+|redo\d+)(?:-(\w+))?")
 
 # Drops the stored rows that a reader does not need, before any versions are combined.
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -76,6 +78,15 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._write(rows, "base", tag)
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that match ``keys``. Versions before the first with a match stay."""
+        live = self._live()
+        matches = self._scan(live).join(keys, keys.columns, "left_semi")
+        if earliest := matches.agg(F.min("version")).first()[0]:
+            newest = [version for version in live if version.number >= earliest]
+            kept = self._combine(newest).join(keys, keys.columns, "left_anti")
+            self._write(kept, f"redo{newest[0].first}", None)
+
     def compact(self) -> None:
         """Fold all versions into one with the same content."""
         if len(live := self._live()) > 1:
@@ -110,7 +121,7 @@ class VersionedTable:
         for name in files.list_names(self.spark, self.path):
             if match := _FOLDER_NAME.fullmatch(name):
                 number, kind, tag = match.groups()
-                first = {"base": 0, "delta": number}.get(kind, kind.removeprefix("from"))
+                first = {"base": 0, "delta": number}.get(kind, kind.lstrip(ascii_lowercase))
                 is_merge, path = kind.startswith("from"), f"{self.path}/{name}"
                 versions.append(Version(int(number), int(first), is_merge, tag, path))
         return sorted(versions)
