@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portcullis import schemas
 from portcullis.catalog import all_queries
-from portcullis.operators.lookup import due_rows
 from portcullis.operators.parsing import parse_packets
-from portcullis.plans import history_upkeep, load, lookup_upkeep, tallies
+from portcullis.plans import history_upkeep, load, lookup_runs, lookup_upkeep, tallies
 from portcullis.plans.analyze import analyze_exports
+from portcullis.plans.database_load import load_packets
+from portcullis.plans.withdraw import withdraw_file
 from portcullis.session import get_session
 from portcullis.sources.database import Database
 from portcullis.sources.exports import read_exports, stream_exports
@@ -65,19 +66,30 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.store)
     packets = parse_packets(read_exports(spark, args.exports))
     offered = history_upkeep.merge_overlapping(warehouse.history, packets)
-    lookup_upkeep.register_sources(warehouse.lookup, offered)
+    lookup_runs.refresh(warehouse, lookup_upkeep.no_answers, offered)
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a wrongly loaded export file out again, so that a corrected one can be loaded."""
+    withdrawn = withdraw_file(Warehouse(spark, args.store), args.file_name, args.since)
+    print(json.dumps({"withdrawn": withdrawn.count()}))
 
 
 def due(spark: SparkSession, args: Namespace) -> None:
     """List the addresses to ask the registry about: new ones, and those that failed in passing."""
-    _deliver(due_rows(Warehouse(spark, args.store).lookup.read()).select("source", "country"), args)
+    _deliver(lookup_runs.due_addresses(Warehouse(spark, args.store)).drop("reason"), args)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Resolve the due addresses, and name the stored codes that have a name by now."""
-    lookup = Warehouse(spark, args.store).lookup
-    lookup_upkeep.refresh(lookup, _resolver(spark, args))
-    lookup_upkeep.remap_codes(lookup, _country_codes(spark, args))
+    warehouse = Warehouse(spark, args.store)
+    lookup_runs.refresh(warehouse, _resolver(spark, args))
+    lookup_upkeep.remap_codes(warehouse.lookup, _country_codes(spark, args))
+
+
+def lookups(spark: SparkSession, args: Namespace) -> None:
+    """List how every lookup of every run ended."""
+    _deliver(lookup_runs.read_log(Warehouse(spark, args.store)), args)
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +110,12 @@ def export_database(spark: SparkSession, args: Namespace) -> None:
     _database(spark, args).insert_new(warehouse.history.read(), warehouse.lookup.read())
 
 
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Append the packets and unseen senders of exports to a SQL database, without a warehouse."""
+    loaded = load_packets(_database(spark, args), parse_packets(read_exports(spark, args.exports)))
+    print(json.dumps({"packets": len(loaded.ids), "pending": loaded.pending}))
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Rid imported packets of stray spaces and of ports that are really the year."""
     table = Warehouse(spark, args.store).history
@@ -187,15 +205,22 @@ def build_parser() -> ArgumentParser:
     keep = _option(
         "--keep-days", "days to keep in detail", False, type=int, default=history_upkeep.DETAIL_DAYS
     )
+    file_name = _option("--file-name", "the name of the export file, without its folder")
+    file_name.add_argument(
+        "--since", type=date.fromisoformat, default=date.min, help="spare older files of that name"
+    )
 
     add(analyze, exports, store, answers, _option("--reports", "the folder to publish to"))
     add(ingest, exports, store, answers, every)
     add(merge, exports, store)
+    add(withdraw, file_name, store)
     add(due, store, out)
     add(refresh, store, answers)
+    add(lookups, store, out)
     add(import_tables, tables, store)
     add(import_database, database, store)
     add(export_database, database, store)
+    add(load_database, database, exports)
     add(repair, store)
     add(deduplicate, store)
     add(expire, store, keep)

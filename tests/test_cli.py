@@ -3,6 +3,7 @@ import json
 import pytest
 
 from portcullis import cli
+from portcullis.sources.database import embedded_database
 from portcullis.sources.warehouse import Warehouse, report_table
 from tests.awkward import COUNTRY_CODES
 from tests.support import assert_rows, at, log_line, numbered, packet, write_export, write_tables
@@ -63,6 +64,23 @@ def test_a_warehouse_through_its_life(spark, tmp_path, run, tables, capsys):
     assert f"{warehouse.history.path}/version=000001-base" in superseded
 
 
+def test_a_merged_file_is_withdrawn_and_its_lookups_stay_logged(spark, tmp_path, run, capsys):
+    warehouse = Warehouse(spark, f"{tmp_path}/store")
+    store = f"--store {warehouse.root}"
+    run(f"merge {store} --exports {write_export(tmp_path / 'in', 'W1.csv', [log_line(A)])}")
+    run(f"withdraw {store} --file-name W1.csv --since 2024-01-01")
+    assert json.loads(capsys.readouterr().out) == {"withdrawn": 1}
+    assert warehouse.history.read().isEmpty() and warehouse.lookup.read().isEmpty()
+    run(f"lookups {store} --out {tmp_path}/log")
+    assert_rows(spark.read.parquet(f"{tmp_path}/log")["source", "outcome"], [(A, "unanswered")])
+
+
+def test_exports_are_loaded_into_a_database(spark, tmp_path, run, capsys):
+    exports = write_export(tmp_path / "in", "W1.csv", [log_line(A), log_line(A), "junk"])
+    run(f"load-database --jdbc-url {embedded_database(spark).url} --exports {exports}")
+    assert json.loads(capsys.readouterr().out) == {"packets": 2, "pending": 1}
+
+
 def test_a_query_writes_its_result(spark, tmp_path, run, tables):
     run(f"query history_top_ports --tables {tables} --out {tmp_path}/result")
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), [(1, 22, 2)])
