@@ -9,9 +9,9 @@ and not from the line breaks of the source.
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,6 +42,7 @@ _CONTAINERS = set(
     "article aside body center details dialog div footer form header main nav section".split()
 )
 _FURNITURE = set("aside button dialog footer form menu nav select svg template".split())
+_WRAPPERS = set("article div form section table td".split())
 # Words in a class, id or role that mark page furniture, and names that mark an article.
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
@@ -58,6 +59,7 @@ _GAP_LINES = 3
 @dataclass
 class _Element:
     tag: str
+    offset: int
     first_line: int
     furniture: bool = False
     in_article: bool = False
@@ -86,12 +88,18 @@ def _roles(tag: str, attributes: str, in_content: bool) -> tuple[bool, bool]:
 
 
 class _Stripper:
-    """Turns markup into lines. Tags that are left open or closed twice do no harm."""
+    """Turns markup into lines. Tags that are left open or closed twice do no harm.
 
-    def __init__(self, page: str):
+    Elements are known by their offset in the page. Those among ``wrappers`` are no furniture,
+    whatever their names; ``around_titles`` gathers those around a title that was dropped as such.
+    """
+
+    def __init__(self, page: str, wrappers: Container[int] = ()):
         self.lines: list[_Line] = []
         self.gaps: set[int] = set()
-        self._open = [_Element("", 0)]
+        self.around_titles: set[int] = set()
+        self._wrappers = wrappers
+        self._open = [_Element("", -1, 0)]
         self._depths = Counter()
         self._pieces, self._link_chars = [], 0
         position = 0
@@ -101,7 +109,7 @@ class _Stripper:
             if match["end"]:
                 self._close(match["tag"].lower())
             elif match["tag"]:
-                self._start(match["tag"].lower(), match["attributes"])
+                self._start(match["tag"].lower(), match["attributes"], match.start())
         self._add_text(page[position:])
         self._end_line()
 
@@ -116,7 +124,7 @@ class _Stripper:
             self.lines.append(_Line(text, self._link_chars, in_article, is_title))
         self._pieces, self._link_chars = [], 0
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, offset: int) -> None:
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
             self._end_line()
             if tag != "br":
@@ -128,11 +136,16 @@ class _Stripper:
             return
         parent = self._open[-1]
         furniture, article = _roles(tag, attributes, parent.in_article or self._depths["main"] > 0)
+        furniture &= not (tag in _WRAPPERS and offset in self._wrappers)
         # An article within an article is how HTML marks a reader's comment.
         furniture |= tag == "article" and self._depths[tag] > 0
         # Some sites wrap everything in a form, or leave their menu open.
         furniture |= parent.furniture and tag != "main"
-        self._open.append(_Element(tag, len(self.lines), furniture, article or parent.in_article))
+        if tag == "h1" and furniture:
+            outwards = (element.offset for element in reversed(self._open))
+            self.around_titles.update(takewhile(lambda at: at not in self.around_titles, outwards))
+        article |= parent.in_article
+        self._open.append(_Element(tag, offset, len(self.lines), furniture, article))
         self._depths[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -147,12 +160,11 @@ class _Stripper:
                 self.gaps.update((element.first_line, len(self.lines)))
 
 
-def _weighed_lines(page: str) -> Iterator[tuple[_Line, int]]:
+def _weighed_lines(stripped: _Stripper) -> Iterator[tuple[_Line, int]]:
     """Each line with its length. Links, and lines outside a declared article, count for nothing.
 
     A title belongs to the line that follows it.
     """
-    stripped = _Stripper(page)
     lines = stripped.lines
     has_article = any(line.in_article for line in lines)
     after_title = False
@@ -182,9 +194,8 @@ def _plateaus(lengths: list[int], window: int, surge: int) -> Iterator[range]:
                 foot = line
 
 
-def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0.5) -> str:
-    """One page's main text; see :func:`extract_main_text`."""
-    lines = list(_weighed_lines(page))
+def _plateau_text(stripped: _Stripper, window: int, surge: int, min_share: float) -> str:
+    lines = list(_weighed_lines(stripped))
     lengths = [length for _, length in lines]
     spans = _plateaus(lengths, window, surge)
     sizes = {span: sum(lengths[span.start : span.stop]) for span in spans}
@@ -198,6 +209,17 @@ def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0
     return "\n".join(line.text for line, _ in kept if line.text)
 
 
+def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0.5) -> str:
+    """One page's main text; see :func:`extract_main_text`."""
+    stripped = _Stripper(page)
+    text = _plateau_text(stripped, window, surge, min_share)
+    if not stripped.around_titles or any(line.is_title for line in stripped.lines):
+        return text
+    # What looks like furniture, but holds the only titles and most of the text, wraps the article.
+    unwrapped = _plateau_text(_Stripper(page, stripped.around_titles), window, surge, min_share)
+    return unwrapped if len(unwrapped) >= max(surge, 2 * len(text)) else text
+
+
 def extract_main_text(
     pages: DataFrame, window: int = 3, surge: int = 120, min_share: float = 0.5
 ) -> DataFrame:

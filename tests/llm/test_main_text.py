@@ -29,8 +29,14 @@ NOISE = prose(3, 25)
         BODY.replace("</p>", "").replace("<p>", '\n<P title="a > b"><b>') + "<p hidden>x<a href='",
         f"<div><p>{NOISE * 9}</p></div><div>{BODY}</div>",
         f"<form><nav>{LINKS}<main>{BODY}</main>{NOISE}</form>",
+        f"<form><nav>{LINKS}</nav><div>{BODY}</div><div class='comments'>{NOISE * 9}</div></form>",
+        f"<div class='page sidebar-left'><article>{BODY}</article><div class='sidebar'>{NOISE * 9}",
+        f"<div><p>{NOISE}</div><section id='content-and-comments'>{BODY}</section>",
+        f"<header><h1>Site</h1></header><article class='post comments-open'>{BODY}</article>",
+        f"<div id='masthead'><h1>Site</h1>{NOISE}</div><div>{BODY.replace('h1', 'h2')}</div>",
+        f"<div>{BODY}</div><div id='comments'><h1>Replies</h1><p>{NOISE * 30}</div>",
     ],
-    ids=range(12),
+    ids=range(18),
 )
 def test_the_article_is_found_in_every_layout(page):
     assert main_text(page) == "\n".join(BLOCKS)
@@ -58,6 +64,7 @@ def test_odd_pages_keep_their_rows(spark):
         (None, ""),
         ("", ""),
         (f"<nav>{LINKS}</nav>", ""),
+        ("<div id='masthead'><h1>Site</h1></div>", ""),
         ("plain", "plain"),
         ("plain", "plain"),
         ("<div><p>".join(long), "\n".join(long)),
