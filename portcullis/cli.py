@@ -65,7 +65,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Load exports that overlap each other or the history, storing no packet twice."""
     warehouse = Warehouse(spark, args.store)
     packets = parse_packets(read_exports(spark, args.exports))
-    offered = history_upkeep.merge_overlapping(warehouse.history, packets)
+    former_rows = warehouse.former_rows.read()
+    offered = history_upkeep.merge_overlapping(warehouse.history, packets, former_rows)
     lookup_runs.refresh(warehouse, lookup_upkeep.no_answers, offered)
 
 

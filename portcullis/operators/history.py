@@ -15,10 +15,18 @@ PROTOCOLS_WITH_PORTS = ("TCP", "UDP")
 HALF_YEAR_DAYS = 182
 
 
-def _row_id(content: Sequence[str], copy_no: Column) -> Column:
+def _as_text(content: Sequence[str]) -> Column:
     # Values come from single lines, so line breaks can mark both separators and nulls.
     values = (F.coalesce(F.col(name).cast("string"), F.lit("\r")) for name in sorted(content))
-    return F.concat_ws("-", copy_no, F.sha2(F.concat_ws("\n", *values), 256).substr(1, 32))
+    return F.concat_ws("\n", *values)
+
+
+def _row_id(content: Sequence[str], copy_no: Column) -> Column:
+    return F.concat_ws("-", copy_no, F.sha2(_as_text(content), 256).substr(1, 32))
+
+
+def _identity_hash() -> Column:
+    return F.xxhash64(_as_text(IDENTITY)).alias("identity_hash")
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
@@ -87,6 +95,19 @@ def count_stored(identities: DataFrame, history: DataFrame, name: str) -> DataFr
     return joined.select("wanted.*", F.zeroifnull(name).alias(name))
 
 
+def count_former(
+    identities: DataFrame, former_rows: DataFrame, history: DataFrame, name: str
+) -> DataFrame:
+    """Like :func:`count_stored`, for the :func:`row_hashes` of packets that left ``history``."""
+    # An interrupted expiry has noted rows that are still stored, and its repeat notes them again.
+    still_stored = row_hashes(in_same_minutes(history, identities))
+    gone = on_same_days(former_rows, identities).join(still_stored, "row_hash", "left_anti")
+    key = ["event_date", "identity_hash"]
+    counts = gone.groupBy(key).agg(F.count_distinct("row_hash").alias(name))
+    joined = identities.select("*", _identity_hash()).join(counts, key, "left")
+    return joined.select(*identities.columns, F.zeroifnull(name).alias(name))
+
+
 def offered_packets(packets: DataFrame) -> DataFrame:
     """One row per identity in overlapping exports, taken from the file with most ``copies``.
 
@@ -145,9 +166,9 @@ def repair_legacy(history: DataFrame) -> DataFrame:
 
 
 def row_hashes(packets: DataFrame) -> DataFrame:
-    """Eight bytes per loaded packet, by which a load knows it after it has left the history."""
-    loaded = packets.where(F.col("file_name").isNotNull())
-    return loaded.select("event_date", F.xxhash64("row_id").alias("row_hash"))
+    """Two hashes per packet, by which a load and a merge know it after it has left the history."""
+    row_hash = F.xxhash64("row_id").alias("row_hash")
+    return _trimmed(packets).select("event_date", row_hash, _identity_hash())
 
 
 def daily_summary(packets: DataFrame) -> DataFrame:

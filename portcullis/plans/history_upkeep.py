@@ -21,15 +21,25 @@ DETAIL_DAYS = 30
 _MERGED_PERIODS = "merged_period"
 
 
-def merge_overlapping(table: VersionedTable, packets: DataFrame) -> DataFrame:
+def merge_overlapping(
+    table: VersionedTable, packets: DataFrame, former_rows: DataFrame | None = None
+) -> DataFrame:
     """Insert only the packets that neither the history nor another of the exports already has.
 
+    ``former_rows`` names the packets that have left the history, which still count as stored.
     Returns one row per offered packet identity, with its ``copies`` and ``stored_before``.
     """
-    offered = materialize(history.offered_packets(packets), "offered")
-    offered = materialize(history.count_stored(offered, table.read(), "stored_before"), "compared")
-    table.append(history.with_file_date(history.missing_copies(offered), offered))
-    return offered
+    stored = table.read()
+    with Steps("offered") as steps:
+        offered = steps.next(history.offered_packets(packets))
+        compared = history.count_stored(offered, stored, "stored_before")
+        if former_rows is not None:
+            compared = history.count_former(steps.next(compared), former_rows, stored, "gone")
+            ever_stored = F.col("stored_before") + F.col("gone")
+            compared = compared.withColumn("stored_before", ever_stored).drop("gone")
+        compared = materialize(compared, "compared")
+    table.append(history.with_file_date(history.missing_copies(compared), compared))
+    return compared
 
 
 def write_without_reloads(table: VersionedTable, packets: DataFrame) -> None:

@@ -46,7 +46,7 @@ SOURCE_VERDICTS = columns(source=TEXT, verdict=TEXT, held_out=BOOLEAN)
 # system, and a ``file_name`` if it was loaded from an export. ``file_date`` is the median date of
 # that file's packets, which tells the years of a period label apart.
 HISTORY = columns(ACTIVITY, row_id=TEXT, file_name=TEXT, file_date=DATE)
-FORMER_ROWS = columns(event_date=DATE, row_hash=LONG)
+FORMER_ROWS = columns(event_date=DATE, row_hash=LONG, identity_hash=LONG)
 TALLIES = columns(scope=TEXT, period=TEXT, file_date=DATE, dimension=TEXT, item=TEXT, hits=LONG)
 LOOKUP = columns(SOURCE_LOOKUP, response_id=LONG, answered_at=WALL_CLOCK)
 ANSWERS = columns(SOURCE_LOOKUP, status=TEXT, response_id=LONG)

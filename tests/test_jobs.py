@@ -229,6 +229,27 @@ def test_expiry_neither_loses_nor_doubles_packets(spark, warehouse):
     assert_rows(tiers(), [("detail", 3), ("summary", 3)])
 
 
+def test_a_merge_knows_the_packets_that_have_expired(spark, warehouse):
+    def ports_after(file_name, lines):
+        packets = parse_packets(export(spark, lines, file_name))
+        history_upkeep.merge_overlapping(warehouse.history, packets, warehouse.former_rows.read())
+        tallies.catch_up(warehouse)
+        return tallies.all_time(warehouse).where("item IN ('22', '80')").select("item", "hits")
+
+    imported = [packet(A, protocol="TCP "), packet(B, at(days=40), dpt=443)]
+    warehouse.history.append(history.from_activity(activity(spark, imported)))
+    failing = patch.object(warehouse.history, "retire_before", side_effect=OSError)
+    with failing, pytest.raises(OSError):
+        history_upkeep.expire(warehouse)
+    assert_rows(ports_after("W1.csv", [log_line(A)] * 2), [("22", 2)])
+
+    history_upkeep.expire(warehouse)
+    assert warehouse.history.read().count() == 1
+    overlapping = [*[log_line(A)] * 3, log_line(A, dpt=80)]
+    for _ in range(2):
+        assert_rows(ports_after("W1.gw2.csv", overlapping), [("22", 3), ("80", 1)])
+
+
 def test_expiry_rewrites_no_kept_day_and_names_the_retired_folders(spark, warehouse):
     warehouse.history.append(activity(spark, [packet(), packet(ts=at(days=-30))]))
     history_upkeep.expire(warehouse)
