@@ -31,12 +31,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z]{2})")
 
 # HTML elements by the part that they play in a page's layout.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_PARAGRAPHS = set(
-    """address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre
-    summary table td th tr ul""".split()
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | set(
+    """address blockquote br caption dd dl dt figcaption figure hr li ol p pre summary table td th
+    tr ul""".split()
 )
 _CONTAINERS = set(
     "article aside body center details dialog div footer form header main nav section".split()
@@ -73,15 +75,25 @@ class _Line(NamedTuple):
     is_title: bool
 
 
+def _names(tag: str, given: dict[str, str]) -> set[str]:
+    """An element's names in lower case. One in camel case also counts as if it had hyphens."""
+    kinds = ["class", "role", "itemprop"]
+    # A heading's id of several words is an anchor made from its text.
+    if tag not in _HEADINGS or given.get("id", "").isalpha():
+        kinds.append("id")
+    written = " ".join(given.get(kind, "") for kind in kinds)
+    return set(f"{written} {_CAMEL_HUMP.sub('-', written)}".lower().split())
+
+
 def _roles(tag: str, attributes: str, in_content: bool) -> tuple[bool, bool]:
     """Whether an element declares itself to be furniture, and whether to be an article."""
     if tag in ("html", "body", "main"):
         return False, False
-    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [name for kind in ("class", "id", "role") for name in given.get(kind, "").split()]
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = _names(tag, given) if given else ()
     own_names = [name for name in names if not name.startswith(_LAYOUT_PREFIXES)]
     words = {tag, *(word for name in own_names for word in re.findall("[a-z]+", name))}
-    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    hidden = "hidden" in given or "display:none" in given.get("style", "").lower().replace(" ", "")
     page_header = "header" in words and not in_content
     furniture = tag in _FURNITURE or hidden or page_header or not words.isdisjoint(_FURNITURE_WORDS)
     return furniture, tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names))
@@ -135,7 +147,10 @@ class _Stripper:
         if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         parent = self._open[-1]
-        furniture, article = _roles(tag, attributes, parent.in_article or self._depths["main"] > 0)
+        in_content = parent.in_article or self._depths["main"] > 0
+        # Within code, a class such as "comment" only picks a colour.
+        highlights = tag == "span" and (self._depths["pre"] or self._depths["code"])
+        furniture, article = _roles(tag, "" if highlights else attributes, in_content)
         furniture &= not (tag in _WRAPPERS and offset in self._wrappers)
         # An article within an article is how HTML marks a reader's comment.
         furniture |= tag == "article" and self._depths[tag] > 0
@@ -160,13 +175,23 @@ class _Stripper:
                 self.gaps.update((element.first_line, len(self.lines)))
 
 
+def _declares_article(lines: list[_Line]) -> bool:
+    """Declared articles are mere teasers if the title stands apart, ahead of twice their text."""
+    declared = sum(len(line.text) for line in lines if line.in_article)
+    titles = [number for number, line in enumerate(lines) if line.is_title]
+    if not titles or any(line.in_article for n in titles for line in lines[n : n + 2]):
+        return declared > 0
+    titled = takewhile(lambda line: not line.in_article, lines[titles[0] :])
+    return declared > 0 and sum(len(line.text) - line.link_chars for line in titled) < 2 * declared
+
+
 def _weighed_lines(stripped: _Stripper) -> Iterator[tuple[_Line, int]]:
     """Each line with its length. Links, and lines outside a declared article, count for nothing.
 
     A title belongs to the line that follows it.
     """
     lines = stripped.lines
-    has_article = any(line.in_article for line in lines)
+    has_article = _declares_article(lines)
     after_title = False
     for number, (line, following) in enumerate(zip(lines, lines[1:] + lines[-1:])):
         if number in stripped.gaps and not after_title:

@@ -35,13 +35,24 @@ NOISE = prose(3, 25)
         f"<header><h1>Site</h1></header><article class='post comments-open'>{BODY}</article>",
         f"<div id='masthead'><h1>Site</h1>{NOISE}</div><div>{BODY.replace('h1', 'h2')}</div>",
         f"<div>{BODY}</div><div id='comments'><h1>Replies</h1><p>{NOISE * 30}</div>",
+        f"<div>{BODY}</div><div><article><h3>Also read</h3><p>{NOISE}</p></article></div>",
+        f"<div>{BODY}<div CLASS='cookieBanner'>{NOISE}</div><p id='readerComments'>{NOISE * 9}",
+        f"<div class='hasSidebar'>{BODY}</div><div class='sideBar'><p>{NOISE * 9}</div>",
+        f"<div itemprop='articleBody'>{BODY}</div><div><p>{NOISE * 9}</div>",
     ],
-    ids=range(18),
+    ids=range(22),
 )
 def test_the_article_is_found_in_every_layout(page):
     assert main_text(page) == "\n".join(BLOCKS)
 
 
+def test_anchors_of_headings_and_highlighted_code_are_no_furniture():
+    heading = "<h2 id='related-work'>Related work</h2>"
+    code = "<pre>x = 1 <span class='comment'># one</span><button>Copy</button></pre>"
+    page = f"<article>{BODY}{heading}{code}<h3 id='comments'>3 comments</h3></article>"
+    assert main_text(page) == "\n".join([*BLOCKS, "Related work", "x = 1 # one"])
+
+
 def test_references_and_white_space():
     page = f"<p> a &lt;b&gt;\n&amp;amp; <i>c</i>d&nbsp; 1 < 2 &#233;&#{'9' * 5000}; <br>e</p>"
     assert main_text(page) == "a <b> &amp; cd 1 < 2 é�\ne"
