@@ -7,19 +7,20 @@ log-count ratio between toxic and other texts, and a logistic regression weighs
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.llm import documents
 from portcullis.llm.batches import limit_batch_bytes, values
-from portcullis.llm.learning import descend
 from portcullis.operators.skew import broadcast_if_small
+from portcullis.sources.scratch import temporary
 
 _HASH_BITS = 20
 _HASH_RANGES = 64
@@ -29,14 +30,19 @@ _CHARS_AT_ONCE = 2**18
 _TYPICAL_CHARS = 600
 # Strengths are whole numbers up to this one, so that their sums do not depend on any order.
 _FULL = 255
-_BATCH_ROWS = 512
-_STEPS = 500
-
-
-def _ngrams(
-    text: bytes, orders: Sequence[int], wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of a text's lower-cased (and ``wanted``) n-grams, and their strengths."""
+# Weights are added up as whole multiples of this, for the same reason.
+_WEIGHT_UNIT = 2.0**-30
+# A task fits on about so many bytes of text, and on about so many texts of a rare class at least.
+_GROUP_BYTES = 2**23
+_RARE_ROWS = 200
+_PASSES = 10
+# The bias is the weight of a constant feature, which is large so that it is hardly penalised.
+_CONSTANT = 3.0
+_RANGE_SCHEMA = "range long, numbers binary"
+
+
+def _ngrams(text: bytes, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a text's lower-cased n-grams, and their strengths."""
     padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
 
     def hashes_from(start: int) -> np.ndarray:
@@ -47,8 +53,7 @@ def _ngrams(
             state = (state[:-1] ^ characters[order - 1 :]) * _MULTIPLIER
             if order in orders:
                 states.append(state[:_CHARS_AT_ONCE])
-        found = np.concatenate(states) >> (32 - _HASH_BITS)
-        return found if wanted is None else found[wanted.take(found)]
+        return np.concatenate(states) >> (32 - _HASH_BITS)
 
     if len(padded) <= _CHARS_AT_ONCE:
         hashes, counts = np.unique(hashes_from(0), return_counts=True)
@@ -66,30 +71,20 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Features:
-    """The sorted hashes of the n-grams that a model looks at, and their log-count ratios."""
+    """The lengths of the n-grams, and the log-count ratio of every hash."""
 
     orders: Sequence[int]
-    hashes: np.ndarray
     ratios: np.ndarray
 
-    def strengths(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """For each text, the strength of every feature."""
-        wanted = np.zeros(2**_HASH_BITS, bool)
-        wanted[self.hashes] = True
-        for text in texts:
-            hashes, strengths = _ngrams(text, self.orders, wanted)
-            row = np.zeros(len(self.hashes), np.uint8)
-            row[self.hashes.searchsorted(hashes)] = strengths
-            yield row
-
-    def scaled(self, strengths: np.ndarray) -> np.ndarray:
-        """What the regression sees: each strength times its feature's log-count ratio."""
-        return strengths * (self.ratios / _FULL)
+    def scaled(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """What the regression sees: a text's hashes, and each one's strength times its ratio."""
+        hashes, strengths = _ngrams(text, self.orders)
+        return hashes, strengths * self.ratios.take(hashes) / _FULL
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic regression with one weight per feature."""
+    """A logistic regression with one weight per hash."""
 
     features: Features
     weights: np.ndarray
@@ -97,8 +92,8 @@ class ToxicityModel:
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """Each text's probability of being toxic."""
-        rows = map(self.features.scaled, self.features.strengths(texts))
-        sums = [(row * self.weights).sum(dtype=float) for row in rows]
+        rows = map(self.features.scaled, texts)
+        sums = [(row * self.weights.take(hashes)).sum(dtype=float) for hashes, row in rows]
         return _sigmoid(np.array(sums) + self.bias)
 
 
@@ -110,6 +105,24 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.select("text", "toxic")
 
 
+def _as_ranges(vector: np.ndarray) -> pa.RecordBatch:
+    """A vector of whole numbers, as a row for each range of its places."""
+    packs = [zlib.compress(part.tobytes(), 1) for part in np.array_split(vector, _HASH_RANGES)]
+    return pa.record_batch({"range": np.arange(_HASH_RANGES), "numbers": packs})
+
+
+def _add_range(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packs = (zlib.decompress(pack) for batch in batches for pack in values(batch["numbers"]))
+    total = sum(np.frombuffer(pack, np.int64) for pack in packs)
+    yield pa.record_batch({"range": [key[0].as_py()], "numbers": [total.tobytes()]})
+
+
+def _total(ranges: DataFrame) -> np.ndarray:
+    """The sum of the vectors that tasks made with :func:`_as_ranges`."""
+    added = ranges.groupBy("range").applyInArrow(_add_range, _RANGE_SCHEMA)
+    return np.concatenate([np.frombuffer(row.numbers, np.int64) for row in sorted(added.collect())])
+
+
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], orders: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
@@ -119,101 +132,107 @@ def _count_ngrams(
         for text, toxic in zip(values(batch["text"]), values(batch["toxic"])):
             hashes, strengths = _ngrams(text, orders)
             totals[toxic][hashes] += strengths
-    packs = [zlib.compress(part.tobytes(), 1) for part in np.hsplit(totals, _HASH_RANGES)]
-    yield pa.record_batch({"range": np.arange(_HASH_RANGES), "totals": packs})
+    yield _as_ranges(totals.ravel())
 
 
-def _add_range(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packs = (zlib.decompress(pack) for batch in batches for pack in values(batch["totals"]))
-    clean, toxic = sum(np.frombuffer(pack, np.int64) for pack in packs).reshape(2, -1)
-    seen = np.flatnonzero(clean + toxic)
-    hashes = key[0].as_py() * len(clean) + seen
-    yield pa.record_batch({"hash": hashes, "clean": clean[seen], "toxic": toxic[seen]})
-
-
-def _select_features(
-    texts: DataFrame, sizes: Sequence[int], orders: Sequence[int], max_features: int
-) -> Features:
-    """Count over all labelled texts, and keep the n-grams on which the classes diverge most."""
-    counted = texts.mapInArrow(partial(_count_ngrams, orders=orders), "range long, totals binary")
-    totals = counted.groupBy("range").applyInArrow(_add_range, "hash long, clean long, toxic long")
+def _count_features(texts: DataFrame, sizes: Sequence[int], orders: Sequence[int]) -> Features:
+    """Compare the classes' mean strengths, for every hash."""
+    totals = _total(texts.mapInArrow(partial(_count_ngrams, orders=orders), _RANGE_SCHEMA))
     # Smoothing in proportion to the classes' sizes leaves a rare n-gram's ratio near zero.
-    clean, toxic = (
-        F.col(name) / _FULL / size + 1 / min(sizes) for name, size in zip(("clean", "toxic"), sizes)
-    )
-    ratio = F.log(toxic / clean)
-    best = totals.orderBy((clean - toxic) * ratio, "hash").limit(max_features)
-    chosen = sorted(best.select("hash", ratio).collect())
-    hashes, ratios = ([row[column] for row in chosen] for column in (0, 1))
-    return Features(orders, np.array(hashes, np.uint32), np.array(ratios, np.float32))
-
-
-def _sample(
-    texts: DataFrame, distinct: Sequence[int], features: Features, rows_per_class: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The strengths and the labels of at most ``rows_per_class`` distinct texts of each class."""
-
-    @F.arrow_udf("binary")
-    def packed(batch: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in features.strengths(values(batch))], pa.binary())
-
-    drawn = texts.where(documents.sampled(rows_per_class / F.get(F.lit(list(distinct)), "toxic")))
-    rows = drawn.select("toxic", F.hash("text").alias("draw"), packed("text").alias("strengths"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy("draw", "strengths"))
-    bounded = rows.distinct().withColumn("place", place).where(F.col("place") <= rows_per_class)
-    sample = sorted(bounded.collect())
-    strengths = np.array([np.frombuffer(row.strengths, np.uint8) for row in sample])
-    return strengths, np.array([row.toxic for row in sample])
-
-
-def _fit(
-    features: Features, strengths: np.ndarray, labels: np.ndarray, penalty: float
-) -> ToxicityModel:
-    """Minimise the penalised log loss, with both classes equally likely."""
-    random, chances = np.random.default_rng(0), 1 / np.bincount(labels)[labels]
-    weights, bias = np.zeros_like(features.ratios), np.zeros(1, np.float32)
+    clean, toxic = totals.reshape(2, -1) / _FULL / np.c_[sizes] + 1 / min(sizes)
+    return Features(orders, np.log(toxic / clean).astype(np.float32))
 
-    def gradients() -> list[np.ndarray]:
-        rows = random.choice(len(labels), _BATCH_ROWS, p=chances / chances.sum())
-        scaled = features.scaled(strengths[rows])
-        errors = (_sigmoid(scaled @ weights + bias) - (labels[rows] == 1)) / _BATCH_ROWS
-        return [errors @ scaled + penalty * weights, errors.sum(keepdims=True)]
 
-    descend([weights, bias], gradients, _STEPS, rate=0.05)
-    return ToxicityModel(features, weights, float(bias[0]))
+def _settled_error(margin: float, reach: float) -> float:
+    """The error that equals ``sigmoid(-margin - reach * error)``, by bisection."""
+    low, high = 0.0, 1.0
+    for _ in range(24):
+        error = (low + high) / 2
+        if math.log(1 / error - 1) > margin + reach * error:
+            low = error
+        else:
+            high = error
+    return low
+
+
+def _regress(
+    features: Features, texts: Sequence[bytes], labels: Sequence[int], penalty: float
+) -> tuple[np.ndarray, float]:
+    """The weights and the bias for the least penalised log loss, with both classes equally likely.
+
+    In dual coordinate descent (Yu, Huang and Lin, 2011) a step touches only one text's weights.
+    """
+    rows = [features.scaled(text) for text in texts]
+    norms = [float(np.square(row).sum()) + _CONSTANT**2 for _, row in rows]
+    sizes, random = Counter(labels), np.random.default_rng(0)
+    weights, bias, errors = np.zeros_like(features.ratios), 0.0, [0.0] * len(rows)
+    for _ in range(_PASSES):
+        for n in random.permutation(len(rows)):
+            hashes, row = rows[n][0].astype(np.intp), rows[n][1]
+            sign, cost = 2 * labels[n] - 1, 1 / (2 * sizes[labels[n]] * penalty)
+            own, reach = weights.take(hashes), cost * norms[n]
+            margin = sign * (float((own * row).sum()) + bias)
+            error = _settled_error(margin - reach * errors[n], reach)
+            step, errors[n] = sign * cost * (error - errors[n]), error
+            weights[hashes] = own + step * row
+            bias += step * _CONSTANT**2
+    return weights, bias
+
+
+def _in_groups(texts: DataFrame, sizes: Sequence[int], groups: int) -> DataFrame:
+    """Add each text's ``group``. Those of a class that is too rare to go round join several."""
+    shares = F.get(F.lit([min(groups, max(1, size // _RARE_ROWS)) for size in sizes]), "toxic")
+    first = F.pmod(F.xxhash64("text"), shares).cast("int")
+    return texts.withColumn("group", F.explode(F.sequence(first, F.lit(groups - 1), shares)))
+
+
+def _fit(grouped: DataFrame, features: Features, penalty: float) -> ToxicityModel:
+    """Fit a regression to each group, and take their mean (Mann et al., 2009)."""
+
+    def fit_group(table: pa.Table) -> pa.Table:
+        texts, labels = zip(*sorted(zip(values(table["text"]), table["toxic"].to_pylist())))
+        weights, bias = _regress(features, texts, labels, penalty)
+        # The last place counts the groups.
+        vector = np.rint(np.append(weights, [bias, 1]) / _WEIGHT_UNIT).astype(np.int64)
+        return pa.Table.from_batches([_as_ranges(vector)])
+
+    total = _total(grouped.groupBy("group").applyInArrow(fit_group, _RANGE_SCHEMA))
+    mean = total[:-1] / total[-1]
+    return ToxicityModel(features, mean[:-1].astype(np.float32), float(mean[-1]))
 
 
 def train_toxicity_model(
     labelled: DataFrame,
     orders: Sequence[int] = (3, 4, 5, 6, 7),
-    max_features: int = 4096,
+    *,
     rows_per_class: int = 8_000,
     penalty: float = 0.001,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the rows whose ``toxic`` is 0 or 1. Null text is empty.
 
-    The ratios of the n-grams of ``orders`` characters are counted over all those rows, repeated
-    ones included. The most telling are kept: 256 and one per row of the smaller class, since more
-    would fit noise, up to ``max_features``. The regression is fitted on a sample of at most
-    ``rows_per_class`` distinct whole texts per class, with an L2 ``penalty``.
+    A text counts once for each label that it has, however often it is repeated. Every hashed n-gram
+    of ``orders`` characters gets a ratio and a weight. The regression, with an L2 ``penalty``, uses
+    all the texts: they are dealt into groups of up to about ``rows_per_class`` per class and a few
+    megabytes, which are fitted apart and averaged.
 
-    Unless both classes occur, the model gives every text the smoothed share of toxic labels,
+    Unless both classes occur, the model gives every text the smoothed share of toxic texts,
     which is 0.5 if there are none. Other columns are ignored.
     """
-    texts = labelled.select(documents.utf8().alias("text"), F.col("toxic").cast("int"))
-    texts = texts.where(F.col("toxic").isin(0, 1))
-    limit_batch_bytes(texts.sparkSession)
-    sizes, distinct = [0, 0], [0, 0]
-    counted = texts.groupBy("toxic").agg(F.count("*"), F.approx_count_distinct("text"))
-    for toxic, size, different in counted.collect():
-        sizes[toxic], distinct[toxic] = size, different
-    if min(sizes):
-        features = _select_features(texts, sizes, orders, min(256 + min(sizes), max_features))
-        strengths, labels = _sample(texts, distinct, features, rows_per_class)
-        if strengths.size:
-            return _fit(features, strengths, labels, penalty)
-    nothing = Features(orders, np.empty(0, np.uint32), np.empty(0))
-    return ToxicityModel(nothing, np.empty(0), math.log((sizes[1] + 1) / (sizes[0] + 1)))
+    if rows_per_class < 1 or penalty <= 0:
+        raise ValueError("rows_per_class and penalty must be positive")
+    rows = labelled.select(documents.utf8().alias("text"), F.col("toxic").cast("int"))
+    limit_batch_bytes(rows.sparkSession)
+    with temporary(rows.where(F.col("toxic").isin(0, 1)).distinct(), "labelled-texts") as texts:
+        sizes, total_bytes = [0, 0], 0
+        counted = texts.groupBy("toxic").agg(F.count("*"), F.sum(F.length("text")))
+        for toxic, size, class_bytes in counted.collect():
+            sizes[toxic], total_bytes = size, total_bytes + class_bytes
+        if min(sizes):
+            groups = math.ceil(max(max(sizes) / rows_per_class, total_bytes / _GROUP_BYTES))
+            features = _count_features(texts, sizes, orders)
+            return _fit(_in_groups(texts, sizes, groups), features, penalty)
+    zeros = np.zeros(2**_HASH_BITS, np.float32)
+    return ToxicityModel(Features(orders, zeros), zeros, math.log((sizes[1] + 1) / (sizes[0] + 1)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

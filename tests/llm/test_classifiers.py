@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pytest
@@ -82,7 +83,7 @@ def toxicity_model(spark):
     docs = corpus(spark, [(n, comment(n, n % 5 == 0)) for n in range(400)] + odd_rows())
     labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(901, 0), (902, None), (None, 1)]
     texts = toxicity.labelled_texts(docs, corpus(spark, labels, "doc_id long, toxic int"))
-    return toxicity.train_toxicity_model(texts, max_features=1_000, rows_per_class=200)
+    return toxicity.train_toxicity_model(texts, rows_per_class=200)
 
 
 def test_held_out_comments_are_told_apart(spark, toxicity_model):
@@ -94,13 +95,41 @@ def test_held_out_comments_are_told_apart(spark, toxicity_model):
     assert all(0 <= row.score <= 1 for row in scored)
 
 
+def test_large_groups_of_copies_do_not_change_the_model(spark):
+    rows = [(comment(n, n % 5 == 0), int(n % 5 == 0)) for n in range(400)]
+    copied = [(prose(1, 400, "bb"), 0), (f"{prose(2, 400, 'cc')} {INSULTS[0]}", 1)]
+    plain, flooded = (
+        toxicity.train_toxicity_model(corpus(spark, rows + copied * n, "text string, toxic int"))
+        for n in (1, len(rows))
+    )
+    held_out = [comment(n, n % 2).encode() for n in range(1_000, 1_100)]
+    assert list(flooded.scores(held_out) >= 0.7) == [False, True] * 50
+    assert list(flooded.scores(held_out)) == list(plain.scores(held_out))
+
+
+def test_every_labelled_text_and_all_its_ngrams_are_learned(spark):
+    rng = random.Random(0)
+    # Made-up words that have next to no n-gram in common, so that each has to be learned apart.
+    words = ["".join(rng.choices(string.ascii_lowercase, k=40)) for _ in range(450)]
+    rows = [(word, int(n < 50)) for n, word in enumerate(words)]
+    model = toxicity.train_toxicity_model(
+        corpus(spark, rows, "text string, toxic int"), rows_per_class=150
+    )
+    assert list(model.scores([word.encode() for word in words]) >= 0.7) == [t for _, t in rows]
+    for word in words:
+        hashes, scaled = model.features.scaled(word.encode())
+        assert (scaled * model.weights[hashes] != 0).mean() > 0.99
+
+
 def test_ratios_compare_the_smoothed_mean_strengths_of_the_classes(spark):
     rows = [("aaa", 1), ("ab", 1), ("b", 0), ("b", 0), ("ab", 0), (None, 0), ("a", None), ("a", 7)]
     model = toxicity.train_toxicity_model(corpus(spark, rows, "text string, toxic int"), orders=[1])
     once, thrice = np.tanh([1, 3])
-    toxic, clean = np.array([[once / 2, (once + thrice) / 2], [3 * once / 4, once / 4]]) + 0.5
+    toxic, clean = np.array([[once / 2, (once + thrice) / 2], [2 * once / 3, once / 3]]) + 0.5
     of_b, of_a = np.log(toxic / clean)
-    assert sorted(model.features.ratios) == pytest.approx([of_b, 0, of_a], abs=0.01)
+    ratios = np.sort(model.features.ratios)
+    assert ratios[[0, 1, -1]] == pytest.approx([of_b, 0, of_a], abs=0.01)
+    assert np.abs(ratios[1:-1]).max() <= 0.01 and np.count_nonzero(ratios) <= 3
 
 
 def test_differing_labels_of_a_document_count_as_toxic(spark):
