@@ -3,6 +3,7 @@
 A text's features are its hashed character n-grams. Each has a strength from 0 to 1 that grows with
 its rate in the text, so a stray match in a long text means little. It is scaled by the n-gram's
 log-count ratio between toxic and other texts, and a logistic regression weighs the result.
+Overlapping windows are scored in the same way, so that clean text cannot dilute a toxic passage.
 """
 
 import math
@@ -10,7 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,14 @@ _HASH_BITS = 20
 _HASH_RANGES = 64
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 2**18
+# A window is two neighbouring blocks. A block's number fits in the bits that a hash leaves free.
+_BLOCK_CHARS = 512
+_BLOCK_BITS = 32 - _HASH_BITS
+_BLOCK_MASK = np.uint32(2**_BLOCK_BITS - 1)
 # An n-gram that occurs once in so many characters has about three quarters of full strength.
 _TYPICAL_CHARS = 600
-# Strengths are whole numbers up to this one, so that their sums do not depend on any order.
-_FULL = 255
+# Strengths are added up as whole numbers up to this one, so that sums do not depend on any order.
+_FULL = 2**16
 # Weights are added up as whole multiples of this, for the same reason.
 _WEIGHT_UNIT = 2.0**-30
 # A task fits on about so many bytes of text, and on about so many texts of a rare class at least.
@@ -41,28 +46,74 @@ _CONSTANT = 3.0
 _RANGE_SCHEMA = "range long, numbers binary"
 
 
-def _ngrams(text: bytes, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of a text's lower-cased n-grams, and their strengths."""
-    padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and how often each occurs."""
+    is_edge = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
+    edges = is_edge.nonzero()[0]
+    return ordered[edges[:-1]], edges[1:] - edges[:-1]
 
-    def hashes_from(start: int) -> np.ndarray:
-        part = padded[start : start + _CHARS_AT_ONCE + max(orders) - 1]
+
+def _strengths(counts: np.ndarray, chars: int) -> np.ndarray:
+    return np.tanh(counts.astype(np.float32) * (_TYPICAL_CHARS / (chars + _TYPICAL_CHARS)))
+
+
+class _Ngrams:
+    """A text's lower-cased n-grams. Those of a long text are hashed a part at a time."""
+
+    def __init__(self, text: bytes, orders: Sequence[int]):
+        self._padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
+        self._orders = orders
+        self._first = self._part(0)
+
+    def _part(self, start: int) -> np.ndarray:
+        """Sorted keys of each n-gram's hash and block. A part's last block is the next's first."""
+        size, longest = _CHARS_AT_ONCE + _BLOCK_CHARS, max(self._orders)
+        part = self._padded[start : start + size + longest - 1]
         characters = np.frombuffer(part.encode("utf-32-le"), np.uint32)
         state, states = np.zeros(len(characters) + 1, np.uint32), []
-        for order in range(1, max(orders) + 1):
+        for order in range(1, longest + 1):
             state = (state[:-1] ^ characters[order - 1 :]) * _MULTIPLIER
-            if order in orders:
-                states.append(state[:_CHARS_AT_ONCE])
-        return np.concatenate(states) >> (32 - _HASH_BITS)
-
-    if len(padded) <= _CHARS_AT_ONCE:
-        hashes, counts = np.unique(hashes_from(0), return_counts=True)
-    else:
-        parts = map(hashes_from, range(0, len(padded), _CHARS_AT_ONCE))
-        table = sum(np.bincount(part, minlength=2**_HASH_BITS) for part in parts)
-        hashes, counts = np.flatnonzero(table), table[table > 0]
-    rates = counts * (_TYPICAL_CHARS / (len(padded) + _TYPICAL_CHARS))
-    return hashes, np.rint(_FULL * np.tanh(rates, dtype=np.float32)).astype(np.uint8)
+            if order in self._orders:
+                states.append(state[:size])
+        blocks = np.arange(len(characters), dtype=np.uint32) // _BLOCK_CHARS
+        keys = np.concatenate(states)
+        keys &= ~_BLOCK_MASK
+        keys |= np.concatenate([blocks[: len(state)] for state in states])
+        keys.sort()
+        return keys
+
+    def _parts(self) -> Iterator[np.ndarray]:
+        yield self._first
+        yield from map(self._part, range(_CHARS_AT_ONCE, len(self._padded), _CHARS_AT_ONCE))
+
+    def strengths(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes, and their strengths in the whole text."""
+        if len(self._padded) <= _CHARS_AT_ONCE:
+            hashes, counts = _runs(self._first >> _BLOCK_BITS)
+        else:
+            table = np.zeros(2**_HASH_BITS, np.int64)
+            for keys in self._parts():
+                own = keys[(keys & _BLOCK_MASK) < _CHARS_AT_ONCE // _BLOCK_CHARS]
+                np.add.at(table, *_runs(own >> _BLOCK_BITS))
+            hashes, counts = np.flatnonzero(table), table[table > 0]
+        return hashes, _strengths(counts, len(self._padded))
+
+    def highest_window(self, effects: np.ndarray) -> float:
+        """The highest sum of strengths times ``effects`` in a window, if the text outgrows one."""
+        highest, chars = -math.inf, 2 * _BLOCK_CHARS
+        if len(self._padded) <= chars:
+            return highest
+        for keys, counts in map(_runs, self._parts()):
+            own, blocks = effects.take(keys >> _BLOCK_BITS), keys & _BLOCK_MASK
+            terms = own * _strengths(counts, chars)
+            sums = np.bincount(blocks, terms, minlength=1)
+            # Strengths do not add up, so an n-gram in both blocks of a window is weighed anew.
+            left = (keys[1:] - keys[:-1] == 1).nonzero()[0]
+            joint = own[left] * _strengths(counts[left] + counts[1:][left], chars)
+            changes = np.bincount(blocks[left], joint - terms[left] - terms[1:][left], len(sums))
+            highest = (sums[:-1] + sums[1:] + changes[:-1]).astype(float).max(initial=highest)
+        return highest
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -78,8 +129,8 @@ class Features:
 
     def scaled(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """What the regression sees: a text's hashes, and each one's strength times its ratio."""
-        hashes, strengths = _ngrams(text, self.orders)
-        return hashes, strengths * self.ratios.take(hashes) / _FULL
+        hashes, strengths = _Ngrams(text, self.orders).strengths()
+        return hashes, strengths * self.ratios.take(hashes)
 
 
 @dataclass(frozen=True)
@@ -90,11 +141,19 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def _effects(self) -> np.ndarray:
+        return self.features.ratios * self.weights
+
+    def _logit(self, text: bytes) -> float:
+        ngrams = _Ngrams(text, self.features.orders)
+        hashes, strengths = ngrams.strengths()
+        whole = (strengths * self._effects.take(hashes)).sum(dtype=float)
+        return max(whole, ngrams.highest_window(self._effects)) + self.bias
+
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's probability of being toxic."""
-        rows = map(self.features.scaled, texts)
-        sums = [(row * self.weights.take(hashes)).sum(dtype=float) for hashes, row in rows]
-        return _sigmoid(np.array(sums) + self.bias)
+        """Each text's probability of being toxic, or its most toxic window's if that is higher."""
+        return _sigmoid(np.array([self._logit(text) for text in texts]))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -130,8 +189,8 @@ def _count_ngrams(
     totals = np.zeros((2, 2**_HASH_BITS), np.int64)
     for batch in batches:
         for text, toxic in zip(values(batch["text"]), values(batch["toxic"])):
-            hashes, strengths = _ngrams(text, orders)
-            totals[toxic][hashes] += strengths
+            hashes, strengths = _Ngrams(text, orders).strengths()
+            np.add.at(totals[toxic], hashes, np.ceil(strengths * _FULL).astype(np.int64))
     yield _as_ranges(totals.ravel())
 
 
@@ -236,11 +295,12 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is toxic. Needs no shuffle.
+    """Add ``score``, the probability that ``text`` or a passage of it is toxic. Needs no shuffle.
 
-    It takes both classes as equally likely beforehand. Texts of any length are read to their end,
-    and a null or empty one scores by the bias alone. Equal texts get equal scores. All rows and
-    columns are kept, except that a column named ``score`` is replaced.
+    It is the highest score among the whole text and its windows of 1,024 characters, of which one
+    starts every 512. Both classes are taken as equally likely beforehand. Texts of any length are
+    read to their end, and a null or empty one scores by the bias alone. Equal texts get equal
+    scores. All rows and columns are kept, except that a column named ``score`` is replaced.
     """
 
     @F.arrow_udf("double")

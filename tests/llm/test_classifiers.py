@@ -95,6 +95,32 @@ def test_held_out_comments_are_told_apart(spark, toxicity_model):
     assert all(0 <= row.score <= 1 for row in scored)
 
 
+@pytest.mark.parametrize("offset", [0, 5_080, 2**18 - 40, 400_000])
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(toxicity_model, offset):
+    clean = prose(1, 80_000)[:400_000]
+    passage = " ".join(f"{insult} {prose(n, 4)}" for n, insult in enumerate(INSULTS * 2))
+    mixed = f"{clean[:offset]} {passage} {clean[offset:]}"
+    assert list(toxicity_model.scores([clean.encode(), mixed.encode()]) >= 0.7) == [False, True]
+
+
+@pytest.mark.parametrize("chars", [1_023, 2_046, 2_047, 2_100, 5_000])
+def test_windows_and_parts_agree_with_plain_counting(monkeypatch, chars):
+    monkeypatch.setattr(toxicity, "_CHARS_AT_ONCE", 2_048)
+    text, effects = prose(1, 2_000)[:chars], np.random.default_rng(0).standard_normal(2**20)
+    codes, factor = [*map(ord, f" {text} ")], int(toxicity._MULTIPLIER)
+    hashes = [(a * factor ^ b) * factor % 2**32 >> 12 for a, b in zip(codes, codes[1:])]
+
+    def weighed(start, length):
+        found, counts = np.unique(hashes[start : start + length], return_counts=True)
+        return effects[found] @ np.tanh(counts * 600 / (length + 600))
+
+    ngrams = toxicity._Ngrams(text.encode(), [2])
+    found, strengths = ngrams.strengths()
+    assert effects[found] @ strengths == pytest.approx(weighed(0, len(codes)), abs=1e-4)
+    highest = max(weighed(start, 1_024) for start in range(0, len(hashes) - 512, 512))
+    assert ngrams.highest_window(effects) == pytest.approx(highest, abs=1e-4)
+
+
 def test_large_groups_of_copies_do_not_change_the_model(spark):
     rows = [(comment(n, n % 5 == 0), int(n % 5 == 0)) for n in range(400)]
     copied = [(prose(1, 400, "bb"), 0), (f"{prose(2, 400, 'cc')} {INSULTS[0]}", 1)]
