@@ -7,6 +7,7 @@ and not from the line breaks of the source.
 """
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Container, Iterator
@@ -53,6 +54,9 @@ _FURNITURE_WORDS = set(
     sponsor sponsored subscribe widget""".split()
 )
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]?(body|content|text))?")
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
+# Furniture that frames a whole page, and so shows its parent to be more than an article.
+_FRAME_NAME = re.compile("footer|header|masthead|nav|sidebar", re.IGNORECASE)
 _LAYOUT_PREFIXES = ("has-", "no-", "with-", "category-", "tag-")
 # Blank lines that the edge of a group of blocks leaves outside an article.
 _GAP_LINES = 3
@@ -66,6 +70,10 @@ class _Element:
     furniture: bool = False
     in_article: bool = False
     holds_blocks: bool = False
+    parent_offset: int = -1
+    end_line: float = math.inf
+    is_main: bool = False
+    is_page: bool = False
 
 
 class _Line(NamedTuple):
@@ -73,6 +81,7 @@ class _Line(NamedTuple):
     link_chars: int
     in_article: bool
     is_title: bool
+    number: int = -1
 
 
 def _names(tag: str, given: dict[str, str]) -> set[str]:
@@ -109,6 +118,7 @@ class _Stripper:
     def __init__(self, page: str, wrappers: Container[int] = ()):
         self.lines: list[_Line] = []
         self.gaps: set[int] = set()
+        self.containers: list[_Element] = []
         self.around_titles: set[int] = set()
         self._wrappers = wrappers
         self._open = [_Element("", -1, 0)]
@@ -133,7 +143,7 @@ class _Stripper:
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             in_article, is_title = self._open[-1].in_article, self._depths["h1"] > 0
-            self.lines.append(_Line(text, self._link_chars, in_article, is_title))
+            self.lines.append(_Line(text, self._link_chars, in_article, is_title, len(self.lines)))
         self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str, offset: int) -> None:
@@ -160,7 +170,14 @@ class _Stripper:
             outwards = (element.offset for element in reversed(self._open))
             self.around_titles.update(takewhile(lambda at: at not in self.around_titles, outwards))
         article |= parent.in_article
-        self._open.append(_Element(tag, offset, len(self.lines), furniture, article))
+        element = _Element(tag, offset, len(self.lines), furniture, article)
+        if furniture:
+            parent.is_page |= parent.tag != "section" and bool(_FRAME_NAME.search(tag + attributes))
+        elif tag in _CONTAINERS or tag == "td":
+            element.parent_offset, element.is_page = parent.offset, tag == "body"
+            element.is_main = tag == "main" or bool(_MAIN_ROLE.search(attributes))
+            self.containers.append(element)
+        self._open.append(element)
         self._depths[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -169,6 +186,7 @@ class _Stripper:
         depth = self._depths[tag]
         while depth and self._depths[tag] == depth:
             element = self._open.pop()
+            element.end_line = len(self.lines)
             self._depths[element.tag] -= 1
             is_group = element.holds_blocks and (element.tag in _CONTAINERS or element.tag == "td")
             if is_group and not element.furniture and not self._open[-1].in_article:
@@ -219,6 +237,24 @@ def _plateaus(lengths: list[int], window: int, surge: int) -> Iterator[range]:
                 foot = line
 
 
+def _main_container(stripped: _Stripper, line: int) -> tuple[int, float]:
+    """The first line and the end of the container of the undeclared article that has ``line``.
+
+    That is the main element, or else the outermost one that is less than the page. A section of
+    the page itself goes with the sections beside it.
+    """
+    around = [box for box in stripped.containers if box.first_line <= line < box.end_line]
+    inside_page = list(takewhile(lambda box: not box.is_page, reversed(around)))
+    candidates = [box for box in around if box.is_main] or inside_page
+    if not candidates:
+        return line, line
+    parts = [container := candidates[-1]]
+    if container.tag == "section" and not container.is_main:
+        sections = (box for box in stripped.containers if box.tag == "section")
+        parts = [box for box in sections if box.parent_offset == container.parent_offset]
+    return parts[0].first_line, parts[-1].end_line
+
+
 def _plateau_text(stripped: _Stripper, window: int, surge: int, min_share: float) -> str:
     lines = list(_weighed_lines(stripped))
     lengths = [length for _, length in lines]
@@ -230,8 +266,14 @@ def _plateau_text(stripped: _Stripper, window: int, surge: int, min_share: float
     titled = [span for span in sizes if any(lines[number][0].is_title for number in span)]
     large = [span for span, size in sizes.items() if size >= least]
     first = max(titled, key=sizes.get, default=large[0])
-    kept = lines[first.start : max(first.stop, large[-1].stop)]
-    return "\n".join(line.text for line, _ in kept if line.text)
+    start, stop = first.start, max(first.stop, large[-1].stop)
+    if not _declares_article(stripped.lines):
+        peaks = {span: lines[max(span, key=lengths.__getitem__)][0] for span in sizes}
+        low, high = _main_container(stripped, peaks[first].number)
+        for span, peak in peaks.items():
+            if low <= peak.number < high and not peak.in_article:
+                start, stop = min(start, span.start), max(stop, span.stop)
+    return "\n".join(line.text for line, _ in lines[start:stop] if line.text)
 
 
 def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0.5) -> str:
@@ -253,7 +295,9 @@ def extract_main_text(
     The curve surges where ``window`` lines hold ``surge`` characters, or at its peak on a page
     that never has so many. The text runs from the first to the last plateau that has ``min_share``
     of the largest one's characters, so plateaus that tie are all kept; if a plateau has a title,
-    it starts there. Character references are decoded, and a block's white space becomes one space.
+    it starts there. Where no article is declared, it also takes in every plateau, however small,
+    that shares that one's main container. Character references are decoded, and a block's white
+    space becomes one space.
 
     Pages of any length are read whole. One that is null, empty or all furniture has the empty
     text. Every row is kept, repeated or not, with all its columns; one named ``text`` is replaced.

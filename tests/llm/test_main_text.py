@@ -46,6 +46,36 @@ def test_the_article_is_found_in_every_layout(page):
     assert main_text(page) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    ("layout", "tag"),
+    [
+        ("<main>{article}</main>", "section"),
+        ("{noise}<main>{article}</main>{noise}", "div"),
+        ("<div>{noise}<div role='main'><nav>Contents</nav>{article}</div>{noise}</div>", "div"),
+        ("<body>{noise}<div>{article}</div>{noise}</body>", "div"),
+        ("<div><nav>Home</nav>{noise}<div>{article}</div>{noise}</div>", "div"),
+        ("<body>{noise}{article}{noise}</body>", "section"),
+        ("<table><tr><td>{article}</td><td>{noise}</td></tr></table>", "div"),
+        ("{noise}<main>{article}", "section"),
+    ],
+)
+@pytest.mark.parametrize("headings", [("h1", "h2", "h2"), ("h2", "h1", "h2"), ("h2",) * 3])
+def test_sections_of_unequal_size_are_all_kept(layout, tag, headings):
+    sections = [("Opening", prose(4, 40)), ("Middle", prose(5, 200)), ("Conclusion", prose(6, 60))]
+    article = "".join(
+        f"<{tag}><{level}>{heading}</{level}><p>{text}</p></{tag}>"
+        for level, (heading, text) in zip(headings, sections)
+    )
+    page = layout.format(article=article, noise=f"<div><p>{NOISE}</p></div>")
+    assert main_text(page) == "\n".join(block for section in sections for block in section)
+
+
+def test_a_teaser_after_the_last_section_is_left_out():
+    sections = f"<section>{BODY}</section><section><h2>Conclusion</h2><p>{NOISE}</p></section>"
+    page = f"<main>{sections}<article><p>{prose(4, 30)}</p></article></main>"
+    assert main_text(page) == "\n".join([*BLOCKS, "Conclusion", NOISE])
+
+
 def test_anchors_of_headings_and_highlighted_code_are_no_furniture():
     heading = "<h2 id='related-work'>Related work</h2>"
     code = "<pre>x = 1 <span class='comment'># one</span><button>Copy</button></pre>"
