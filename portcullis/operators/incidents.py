@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions import clock
-from portcullis.operators import detection, timeline
+from portcullis.operators import detection, sieve, timeline
 from portcullis.operators.skew import salted_join
 from portcullis.sources.scratch import materialize
 
@@ -49,8 +49,10 @@ def incidents(packets: DataFrame, max_gap: timedelta = clock.HOUR) -> DataFrame:
     first, last, own = (clock.slot(F.col(ts), max_gap) for ts in ("start_ts", "end_ts", "event_ts"))
     covered = merged.withColumn("slot", F.explode(F.sequence(first, last)))
     timed = packets.select("source", "event_ts", own.alias("slot"), "id")
+    sender_slot = F.xxhash64("source", "slot")
+    nearby = sieve.marked(timed, sender_slot, sieve.bitmap(covered, sender_slot))
     return (
-        salted_join(timed, covered, ["source", "slot"], "inner")
+        salted_join(nearby, covered, ["source", "slot"], "inner")
         .where(F.col("event_ts").between(F.col("start_ts"), F.col("end_ts")))
         .groupBy(merged.columns)
         .agg(F.count("*").alias("packets"))

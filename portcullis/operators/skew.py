@@ -24,7 +24,9 @@ def broadcast_if_small(
     return F.broadcast(rows) if origin.count() <= limit else rows
 
 
-def _shards_of_hot_keys(facts: DataFrame, key: Column, rows_per_shard: int) -> dict[int, int]:
+def shards_of_hot_keys(
+    facts: DataFrame, key: Column, rows_per_shard: int = ROWS_PER_SHARD
+) -> dict[int, int]:
     """How many ways to split each heavy key. Any other is small or has under 1/2000 of the rows."""
     heavy = facts.groupBy(key).count().where(F.col("count") > rows_per_shard)
     hot = dict(heavy.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
@@ -47,7 +49,7 @@ def salted_join(
     and only that key's dimension row is repeated. The keys must have one type on both sides.
     """
     key = F.xxhash64(*on)
-    hot = _shards_of_hot_keys(facts, key, rows_per_shard) if max_facts > rows_per_shard else {}
+    hot = shards_of_hot_keys(facts, key, rows_per_shard) if max_facts > rows_per_shard else {}
     if not hot:
         return facts.join(dimension, list(on), how)
     shards_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

@@ -3,7 +3,7 @@
 Both cut time into slots as wide as the gap or window. Packets of one slot always share a session,
 so sessions are found among per-slot summaries, whose number the calendar bounds. A sliding window
 touches two neighbouring slots, so each slot is worked on apart, with a copy of its neighbour.
-A flood may fill a slot, so tasks sort only short chunks of it, and the chunks' totals.
+Where a flood fills a slot, tasks sort only short chunks of it, and the chunks' totals.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from portcullis.functions import clock
+from portcullis.operators.skew import shards_of_hot_keys
 
 CHUNKS_PER_SLOT = 4096
 
@@ -68,9 +69,10 @@ def _over_slot(
     """Add three columns for each named ``(aggregate, value)``. An echo sorts after its ties.
 
     ``slot_NAME`` covers a row's whole slot, ``carried_NAME`` the slot's earlier chunks, and
-    ``local_NAME`` the earlier rows of its own chunk.
+    ``local_NAME`` the earlier rows of its own chunk. A slot without a flood is a single chunk,
+    which needs no totals and is shuffled once.
     """
-    rows = rows.withColumns({name: value for name, (_, value) in measures.items()})
+    values = {name: value for name, (_, value) in measures.items()}
     chunk, before = [*keys, "slot", "chunk"], (Window.unboundedPreceding, -1)
     in_slot = Window.partitionBy(*keys, "slot")
     earlier_chunks = in_slot.orderBy("chunk").rowsBetween(*before)
@@ -79,10 +81,25 @@ def _over_slot(
     def over(prefix: str, frame: WindowSpec) -> dict[str, Column]:
         return {prefix + name: total(name).over(frame) for name, (total, _) in measures.items()}
 
+    slot_key = F.xxhash64(*keys, "slot")
+    floods = list(shards_of_hot_keys(rows, slot_key))
+    in_order = in_slot.orderBy("moved_ts", "echo")
+    whole_slot = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quiet = (
+        rows.where(~slot_key.isin(floods))
+        .repartition(*keys, "slot")
+        .withColumns(values)
+        .withColumns(over("slot_", whole_slot) | over("local_", in_order.rowsBetween(*before)))
+        .withColumns({f"carried_{name}": F.lit(None) for name in measures})
+    )
+    if not floods:
+        return quiet
+
+    rows = rows.where(slot_key.isin(floods)).withColumns(values)
     totals = rows.groupBy(chunk).agg(*(total(n).alias(n) for n, (total, _) in measures.items()))
     totals = totals.withColumns(over("slot_", in_slot) | over("carried_", earlier_chunks))
     local = rows.withColumns(over("local_", earlier_rows))
-    return local.join(totals.drop(*measures), chunk, "left")
+    return local.join(totals.drop(*measures), chunk, "left").unionByName(quiet)
 
 
 def _sum(*names: str) -> Column:
