@@ -21,23 +21,28 @@ def _as_text(content: Sequence[str]) -> Column:
     return F.concat_ws("\n", *values)
 
 
-def _row_id(content: Sequence[str], copy_no: Column) -> Column:
-    return F.concat_ws("-", copy_no, F.sha2(_as_text(content), 256).substr(1, 32))
+def row_id(content: Sequence[str]) -> Column:
+    """The key of a row that has a ``copy_no``. It compresses badly: derive it after any shuffle."""
+    return F.concat_ws("-", "copy_no", F.sha2(_as_text(content), 256).substr(1, 32))
 
 
 def _identity_hash() -> Column:
     return F.xxhash64(_as_text(IDENTITY)).alias("identity_hash")
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which counts from 1 among equal rows."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return repeat_rows(counted, "copy_no", F.lit(1), F.col("copies")).drop("copies")
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Give every row a unique ``row_id``: its number among its copies and a hash of its values.
 
     The ids depend on neither row order nor partitioning, so a retried task or a second load of the
     same file arrives at the same ones. Copies are counted and dealt out again, not sorted together.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    copies = repeat_rows(counted, "copy_no", F.lit(1), F.col("copies"))
-    return copies.select(_row_id(rows.columns, F.col("copy_no")).alias("row_id"), *rows.columns)
+    return number_copies(rows).select(row_id(rows.columns).alias("row_id"), *rows.columns)
 
 
 def from_activity(activity: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def missing_copies(offered: DataFrame) -> DataFrame:
     """History rows for the ``copies`` of each offered packet beyond those ``stored_before``."""
     content = [name for name in offered.columns if name not in ("copies", "stored_before")]
     copies = repeat_rows(offered, "copy_no", F.col("stored_before") + 1, F.col("copies"))
-    return copies.select(_row_id(content, F.col("copy_no")).alias("row_id"), *content)
+    return copies.select(row_id(content).alias("row_id"), *content)
 
 
 def drop_reloaded(history: DataFrame) -> DataFrame:

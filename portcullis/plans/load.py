@@ -50,12 +50,16 @@ def append_packets(
     that have left the history and must not come back.
     """
     packets = parsed.where(parsing.is_packet()).select("file_name", *schemas.PACKET.names)
-    stored = history.on_same_days(table.read(), packets)
-    unseen = history.with_row_ids(packets).join(stored, "row_id", "left_anti")
+    stored = history.on_same_days(table.read().where(F.col("file_name").isNotNull()), packets)
+    row_id = history.row_id(packets.columns)
+    unseen = history.number_copies(packets)
+    if not stored.isEmpty():
+        unseen = unseen.join(stored.select("row_id"), row_id == F.col("row_id"), "left_anti")
     if former_rows is not None:
-        former = history.on_same_days(former_rows, packets)
-        unseen = unseen.join(former, F.xxhash64("row_id") == F.col("row_hash"), "left_anti")
-    table.append(history.with_file_date(unseen, packets))
+        former = history.on_same_days(former_rows, packets).select("row_hash")
+        unseen = unseen.join(former, F.xxhash64(row_id) == F.col("row_hash"), "left_anti")
+    by_day = table.arrange(history.with_file_date(unseen, packets))
+    table.append(by_day.withColumn("row_id", row_id), arranged=True)
     log.info("stored the new packets in %s", table.path)
 
 

@@ -1,6 +1,7 @@
 """A table partitioned by day, whose old days can be dropped without rewriting the others."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -12,6 +13,28 @@ from portcullis.functions.clock import date_literal
 from portcullis.sources import files
 from portcullis.sources.versioned import Version, VersionedTable
 
+# About as many packets as a task sorts by day without spilling them.
+ROWS_PER_SORT = 1_500_000
+MIN_MEAN_FILE_ROWS = 5_000
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
+
+@contextmanager
+def _reading_in_splits(spark: SparkSession, splits: int) -> Iterator[None]:
+    """Have Spark cut the files of a scan into at least that many splits."""
+    before = spark.conf.get(_SPLITS_SETTING, None)
+    if splits <= int(before or spark.sparkContext.defaultParallelism):
+        yield
+        return
+    spark.conf.set(_SPLITS_SETTING, splits)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SPLITS_SETTING)
+        else:
+            spark.conf.set(_SPLITS_SETTING, before)
+
 
 class Retirement(NamedTuple):
     """The ``count``-th retirement hid the days before ``first_kept`` in all earlier versions."""
@@ -27,6 +50,17 @@ class DatedTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, schema, ["event_date"])
 
+    def copy_from(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for the rows of another table, which are cheap to read again.
+
+        Logs tend to be stored roughly in time order. The rows are shuffled only if writing them
+        from where they are read would give many small files.
+        """
+        total = rows.count()
+        with _reading_in_splits(self.spark, total // ROWS_PER_SORT + 1):
+            pieces = rows.select(F.spark_partition_id(), "event_date").distinct().count()
+            self._write(rows, "base", None, arranged=total >= pieces * MIN_MEAN_FILE_ROWS)
+
     def retirement(self) -> Retirement:
         """The latest retirement; its ``count`` is 0 if there was none."""
         count, version, day = map(int, (self.last_tag() or "0_0_1").split("_"))

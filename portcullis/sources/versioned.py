@@ -64,20 +64,27 @@ class VersionedTable:
         """The table as it is now. Later writes do not affect the returned frame."""
         return self._combine(self._live(), narrow).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows``, conformed to the table's schema. Many small versions are merged first."""
+    def append(self, rows: DataFrame, tag: str | None = None, arranged: bool = False) -> None:
+        """Add ``rows``, conformed to the table's schema. Many small versions are merged first.
+
+        Rows that are already ``arranged`` by partition are written by the tasks that hold them.
+        """
         live = self._live()
         if len(live) > self.MAX_DELTAS:
             # A version is rewritten only once those after it have outgrown it.
             sizes = [files.size(self.spark, version.path) for version in live]
             outgrown = (n for n in range(len(live) - 1) if sizes[n] <= sum(sizes[n + 1 :]))
             self._merge(live[next(outgrown, -2) :])
-        self._write(rows, "delta", tag)
+        self._write(rows, "delta", tag, arranged)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, "base", tag)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather a thin partition's rows into one task, and split a heavy one's over many."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that match ``keys``. Versions before the first with a match stay."""
         live = self._live()
@@ -157,17 +164,14 @@ class VersionedTable:
     def _next_number(self) -> int:
         return max((version.number for version in self._versions()), default=0) + 1
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, arranged: bool = False) -> None:
         number = self._next_number()
         tag = tag or self.last_tag()
         name = f"version={number:06d}-{kind}" + (f"-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
         rows = rows.to(self.schema)
-        if self.partition_by:
-            # Gathers a thin partition into one file and splits a heavy one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by)
+        writer = (rows if arranged else self.arrange(rows)).write.partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}", compression="zstd")
 

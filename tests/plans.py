@@ -1,6 +1,10 @@
 """Reading from physical plans which columns a job moves."""
 
 import re
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 
 def plan_of(rows):
@@ -12,3 +16,16 @@ def inputs_of(node, plan):
     """The column names that enter each of the plan's nodes of one kind."""
     inputs = re.findall(rf"\(\d+\) {node}\nInput \[\d+\]: (.*)", plan)
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@contextmanager
+def moved_by_writes(node):
+    """Collects the columns that enter such nodes in any Parquet write within the block."""
+    moved, write = set(), DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        moved.update(*inputs_of(node, plan_of(writer._df)))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield moved
