@@ -1,18 +1,21 @@
 """Keying, merging, cleaning and condensing stored packets."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions import clock
 from portcullis.functions.text import trim_to_null
+from portcullis.operators import sieve
 from portcullis.operators.skew import broadcast_if_small, repeat_rows
 
 # Two rows that agree in these columns describe the same packet.
 IDENTITY = ("event_ts", "source", "policy", "protocol", "dpt", "do_not_fragment", "hostname")
 PROTOCOLS_WITH_PORTS = ("TCP", "UDP")
 HALF_YEAR_DAYS = 182
+_SIEVE_SLOT = timedelta(seconds=10)
 
 
 def _as_text(content: Sequence[str]) -> Column:
@@ -91,13 +94,31 @@ def in_same_minutes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return on_same_days(stored, arrived).join(minutes, minute == F.col("minute"), "left_semi")
 
 
+def _slot_and_hash() -> tuple[Column, Column]:
+    """Two numbers in which all copies of a packet agree, trimmed or not."""
+    slot = F.zeroifnull(clock.slot(F.col("event_ts"), _SIEVE_SLOT))
+    return slot, F.hash("event_ts", "source", "dpt")
+
+
+def _sieve_key(slot: Column, packet_hash: Column) -> Column:
+    """A bit in the slot's own word, so that busy times do not fill the bitmap of quiet ones."""
+    return slot * sieve.WORD_BITS + F.pmod(packet_hash, F.lit(sieve.WORD_BITS))
+
+
+def possible_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All stored copies of the ``arrived`` packets, and few of the other rows of their time."""
+    key = _sieve_key(*_slot_and_hash())
+    return sieve.marked(on_same_days(stored, arrived), key, sieve.bitmap(arrived, key))
+
+
 def count_stored(identities: DataFrame, history: DataFrame, name: str) -> DataFrame:
     """Add to rows that are unique per packet identity how often ``history`` holds that packet."""
-    nearby = _trimmed(in_same_minutes(history, identities))
-    stored = nearby.groupBy(*IDENTITY).agg(F.count("*").alias(name)).alias("stored")
-    same = [F.col(f"wanted.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in IDENTITY]
-    joined = identities.alias("wanted").join(stored, same, "left")
-    return joined.select("wanted.*", F.zeroifnull(name).alias(name))
+    nearby = _trimmed(possible_copies(history, identities))
+    # Nulls inside structs are equal, and the join can use the partitions that the count made.
+    identity = F.struct(*IDENTITY)
+    stored = nearby.groupBy(identity.alias("identity")).agg(F.count("*").alias(name))
+    joined = identities.join(stored, identity == F.col("identity"), "left")
+    return joined.select(*identities.columns, F.zeroifnull(name).alias(name))
 
 
 def count_former(
@@ -105,7 +126,7 @@ def count_former(
 ) -> DataFrame:
     """Like :func:`count_stored`, for the :func:`row_hashes` of packets that left ``history``."""
     # An interrupted expiry has noted rows that are still stored, and its repeat notes them again.
-    still_stored = row_hashes(in_same_minutes(history, identities))
+    still_stored = row_hashes(possible_copies(history, identities))
     gone = on_same_days(former_rows, identities).join(still_stored, "row_hash", "left_anti")
     key = ["event_date", "identity_hash"]
     counts = gone.groupBy(key).agg(F.count_distinct("row_hash").alias(name))
@@ -127,10 +148,9 @@ def offered_packets(packets: DataFrame) -> DataFrame:
 
 
 def missing_copies(offered: DataFrame) -> DataFrame:
-    """History rows for the ``copies`` of each offered packet beyond those ``stored_before``."""
-    content = [name for name in offered.columns if name not in ("copies", "stored_before")]
+    """The ``copies`` of each offered packet beyond those ``stored_before``, with ``copy_no``."""
     copies = repeat_rows(offered, "copy_no", F.col("stored_before") + 1, F.col("copies"))
-    return copies.select(row_id(content).alias("row_id"), *content)
+    return copies.drop("copies", "stored_before")
 
 
 def drop_reloaded(history: DataFrame) -> DataFrame:

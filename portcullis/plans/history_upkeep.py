@@ -38,7 +38,10 @@ def merge_overlapping(
             ever_stored = F.col("stored_before") + F.col("gone")
             compared = compared.withColumn("stored_before", ever_stored).drop("gone")
         compared = materialize(compared, "compared")
-    table.append(history.with_file_date(history.missing_copies(compared), compared))
+    missing = history.missing_copies(compared)
+    row_id = history.row_id(missing.drop("copy_no").columns)
+    by_day = table.arrange(history.with_file_date(missing, compared))
+    table.append(by_day.withColumn("row_id", row_id), arranged=True)
     return compared
 
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from portcullis import schemas
-from portcullis.operators.parsing import parse_lines
-from portcullis.plans import load
+from portcullis.operators import history
+from portcullis.operators.parsing import parse_lines, parse_packets
+from portcullis.plans import history_upkeep, load
 from portcullis.sources import dated
 from portcullis.sources.warehouse import Warehouse
 from tests.plans import moved_by_writes
@@ -47,3 +48,19 @@ def test_a_first_load_shuffles_no_row_ids(spark, warehouse):
     assert "source" in shuffled
     assert "row_id" not in shuffled
     assert warehouse.history.read().select("row_id").distinct().count() == 2
+
+
+def test_a_late_packet_in_every_minute_does_not_draw_in_the_whole_history(spark):
+    stored = made_up_packets(spark, 6000, 0.1)
+    late = stored.where("id % 600 = 0")
+    assert 10 <= history.possible_copies(stored, late).count() < 100
+    assert_rows(history.count_stored(late, stored.union(late), "n").select("n"), [(2,)] * 10)
+
+
+def test_a_merge_gives_the_row_ids_of_a_load_without_shuffling_them(spark, warehouse):
+    packets = parse_packets(export(spark, [log_line()] * 2))
+    with moved_by_writes("Exchange") as shuffled:
+        history_upkeep.merge_overlapping(warehouse.history, packets)
+    assert "row_id" not in shuffled
+    loaded = history.with_row_ids(packets.select("file_name", *schemas.PACKET.names))
+    assert_rows(warehouse.history.read().select(loaded.columns), loaded)
