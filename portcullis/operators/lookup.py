@@ -27,7 +27,11 @@ def distinct_sources(packets: DataFrame) -> DataFrame:
 
 def unseen_sources(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     """New lookup rows, with a null country, for the senders that the lookup lacks."""
-    unseen = distinct_sources(packets).join(lookup, "source", "left_anti")
+    # Addresses compress so well that a join would broadcast a lookup of millions of rows.
+    listed = lookup.select("source", F.col("source").isNotNull().alias("listed"))
+    both = listed.union(packets.select("source", F.lit(False)))
+    senders = both.groupBy("source").agg(F.bool_or("listed").alias("listed"))
+    unseen = senders.where(~F.col("listed")).select("source")
     return unseen.withColumn("country", F.lit(None).cast("string"))
 
 
@@ -116,7 +120,7 @@ def labels_from_responses(
     sources: DataFrame, responses: DataFrame, country_codes: DataFrame
 ) -> DataFrame:
     """``(source, country, status, response_id)`` of the ``sources`` that the registry answered."""
-    relevant = responses.join(sources.select("source"), "source", "left_semi")
+    relevant = responses.join(sources.select("source").hint("merge"), "source", "left_semi")
     latest = _latest_classified(relevant, country_codes)
     return latest.select("source", "country", "status", "response_id")
 

@@ -63,7 +63,7 @@ def _run(warehouse: Warehouse, due: DataFrame, resolve: Resolver, label: str | N
     run_no = _finished_runs(warehouse) + 1
     with temporary(due, "due") as asked:
         answers = resolve(asked).to(schemas.ANSWERS).withColumnRenamed("country", "answer")
-        entries = asked.join(answers, "source", "left").withColumns(
+        entries = asked.join(answers.hint("merge"), "source", "left").withColumns(
             {
                 "run_no": F.lit(run_no),
                 "period": F.lit(label).cast("string"),

@@ -182,6 +182,9 @@ class KeyedTable(VersionedTable):
     Readers get the latest row of every key. Null is a key value like any other.
     """
 
+    # Keys take many times their stored size in memory, which Spark's own limit overlooks.
+    MAX_BROADCAST_BYTES = 128 * 1024
+
     def __init__(
         self,
         spark: SparkSession,
@@ -208,7 +211,9 @@ class KeyedTable(VersionedTable):
             return base
         changes = narrow(self._scan(versions[1:])).alias("changes")
         same_key = [F.col(f"base.{k}").eqNullSafe(F.col(f"changes.{k}")) for k in self.key]
-        untouched = base.join(changes, same_key, "left_anti")
+        changed_bytes = sum(files.size(self.spark, version.path) for version in versions[1:])
+        are_few = changed_bytes <= self.MAX_BROADCAST_BYTES
+        untouched = base.join(changes if are_few else changes.hint("merge"), same_key, "left_anti")
         if len(versions) > 2:
             newest = F.max_by(F.struct(*changes.columns), "version").alias("newest")
             changes = changes.groupBy(*self.key).agg(newest).select("newest.*")

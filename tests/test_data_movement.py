@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from portcullis import schemas
 from portcullis.operators import history
 from portcullis.operators.parsing import parse_lines, parse_packets
-from portcullis.plans import history_upkeep, load
+from portcullis.plans import history_upkeep, load, lookup_runs, lookup_upkeep
 from portcullis.sources import dated
 from portcullis.sources.warehouse import Warehouse
 from tests.plans import moved_by_writes
-from tests.support import assert_rows, export, log_line
+from tests.support import assert_rows, at, export, frame, log_line
 
 
 @pytest.fixture
@@ -64,3 +64,15 @@ def test_a_merge_gives_the_row_ids_of_a_load_without_shuffling_them(spark, wareh
     assert "row_id" not in shuffled
     loaded = history.with_row_ids(packets.select("file_name", *schemas.PACKET.names))
     assert_rows(warehouse.history.read().select(loaded.columns), loaded)
+
+
+def test_a_lookup_run_broadcasts_no_addresses(spark, warehouse):
+    responses = frame(spark, "registry_responses", [(1, "192.0.2.1", at(), "NA", None)])
+    warehouse.lookup.MAX_BROADCAST_BYTES = 0
+    warehouse.lookup.replace(frame(spark, "source_lookup", [("192.0.2.2", None)]))
+    resolve = lookup_upkeep.by_registry(responses, frame(spark, "country_codes", [("NA", "Namibia")]))
+    with moved_by_writes("BroadcastExchange") as broadcast:
+        lookup_runs.refresh_by_period(warehouse, resolve, parse_lines(export(spark, [log_line()])))
+    assert "source" not in broadcast
+    log = lookup_runs.read_log(warehouse).select("source", "reason", "country")
+    assert_rows(log, [("192.0.2.1", "new", "Namibia"), ("192.0.2.2", "pending", None)])
