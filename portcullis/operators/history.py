@@ -10,6 +10,7 @@ from portcullis.functions import clock
 from portcullis.functions.text import trim_to_null
 from portcullis.operators import sieve
 from portcullis.operators.skew import broadcast_if_small, repeat_rows
+from portcullis.sources.scratch import materialize
 
 # Two rows that agree in these columns describe the same packet.
 IDENTITY = ("event_ts", "source", "policy", "protocol", "dpt", "do_not_fragment", "hostname")
@@ -156,8 +157,19 @@ def missing_copies(offered: DataFrame) -> DataFrame:
 def drop_reloaded(history: DataFrame) -> DataFrame:
     """Keep one unchanged row per packet identity, and count its dropped copies in ``removed``.
 
-    The row with the lowest ``id`` stays. Rows without one yield to those that have one.
+    The row with the lowest ``id`` stays. Rows without one yield to those that have one. Hashes
+    are counted first, so that whole rows are shuffled and compared only where one repeats.
     """
+    slot, packet_hash = _slot_and_hash()
+    counts = history.groupBy(slot.alias("slot"), packet_hash.alias("hash")).count()
+    marks = sieve.bitmap(counts.where(F.col("count") > 1), _sieve_key(F.col("slot"), F.col("hash")))
+    key, marks = _sieve_key(slot, packet_hash), materialize(marks, "repeated")
+    firsts = _first_copies(sieve.marked(history, key, marks))
+    singles = sieve.unmarked(history, key, marks).withColumn("removed", F.lit(0).cast("long"))
+    return singles.select(firsts.columns).union(firsts)
+
+
+def _first_copies(history: DataFrame) -> DataFrame:
     varying = [c for c in history.columns if c not in IDENTITY or c in ("protocol", "hostname")]
     constant = [c for c in history.columns if c not in varying]
     ranked = F.struct(F.col("id").isNull(), "id", "row_id", F.struct(*varying).alias("row"))

@@ -34,3 +34,8 @@ def _is_marked(key: Column) -> Column:
 def marked(rows: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
     """All rows whose ``key`` is in the :func:`bitmap`, and possibly some more."""
     return rows.join(F.broadcast(marks), _is_marked(key), "left_semi")
+
+
+def unmarked(rows: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
+    """Exactly the rows that :func:`marked` leaves out."""
+    return rows.join(F.broadcast(marks), _is_marked(key), "left_anti")

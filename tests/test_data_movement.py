@@ -76,3 +76,12 @@ def test_a_lookup_run_broadcasts_no_addresses(spark, warehouse):
     assert "source" not in broadcast
     log = lookup_runs.read_log(warehouse).select("source", "reason", "country")
     assert_rows(log, [("192.0.2.1", "new", "Namibia"), ("192.0.2.2", "pending", None)])
+
+
+def test_cleaning_leaves_packets_without_a_copy_in_their_task(spark):
+    packets = made_up_packets(spark, 2000, 0.1, tasks=4)
+    copies = made_up_packets(spark, 3, 0.1, tasks=1).withColumn("id", F.col("id") + 2000)
+    stored = history.from_activity(packets.union(copies)).withColumn("home", F.expr("id div 500"))
+    kept = history.drop_reloaded(stored).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows(((row.id, row.removed) for row in kept), [(n, int(n < 3)) for n in range(2000)])
+    assert sum(row.task != row.home for row in kept) < 50
