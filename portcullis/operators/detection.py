@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from portcullis.functions import addresses, clock
 from portcullis.functions.policies import is_accepted, is_blocked
-from portcullis.operators import timeline
+from portcullis.operators import sieve, timeline
 from portcullis.operators.skew import salted_join
 
 # FTP, SSH, Telnet, Remote Desktop and VNC.
@@ -78,8 +78,12 @@ def login_bursts(
 
 def accepted_after_blocked(packets: DataFrame, window: timedelta = clock.HOUR) -> DataFrame:
     """Accepted packets whose sender was blocked within the ``window`` before."""
+    # A block matters only in the slot of its sender's accepted packet, or in the one before.
+    slot = clock.slot(F.col("event_ts"), window)
+    own, previous = F.xxhash64("source", slot), F.xxhash64("source", slot - 1)
+    marks = sieve.bitmap(packets.where(is_accepted()), F.explode(F.array(own, previous)))
     instants = (
-        packets.where(is_accepted() | is_blocked())
+        sieve.marked(packets.where(is_accepted() | is_blocked()), own, marks)
         .groupBy("source", "event_ts")
         .agg(
             F.count_if(is_blocked()).alias("packets"),

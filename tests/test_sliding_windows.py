@@ -1,10 +1,13 @@
 """Sliding windows over quiet and flooded slots."""
 
+from unittest.mock import patch
+
 from pyspark.sql import functions as F
 
 from portcullis.functions import clock
-from portcullis.operators import timeline
+from portcullis.operators import detection, timeline
 from tests.plans import inputs_of, plan_of
+from tests.support import ACCEPT, activity, assert_rows, at, packet
 
 
 def steady(spark, source, count, per_minute):
@@ -28,3 +31,12 @@ def test_windows_reach_across_flooded_and_quiet_slots(spark):
     back = timeline.look_back(instants, ["source"], clock.MINUTE, ["id"])
     correct = F.expr("packets_before = least(id, per_minute) AND last_id <=> nullif(id, 0) - 1")
     assert tuple(back.agg(F.count("*"), F.count_if(correct)).first()) == (40_050, 40_050)
+
+
+def test_blocks_far_from_any_accepted_packet_are_not_sorted(spark):
+    entry = [packet("a", at(minutes=30)), packet("a", at(minutes=90), policy=ACCEPT)]
+    others = [packet("a", at(hours=n)) for n in range(2, 50)] + [packet("b", at(minutes=80))]
+    with patch.object(timeline, "look_back", wraps=timeline.look_back) as look_back:
+        found = detection.accepted_after_blocked(activity(spark, entry + others))
+    assert look_back.call_args.args[0].count() == 2
+    assert_rows(found, [(2, "a", at(minutes=90), 22, 1, 1, at(minutes=30))])
