@@ -14,6 +14,7 @@ from portcullis.sources.scratch import materialize
 
 # Two rows that agree in these columns describe the same packet.
 IDENTITY = ("event_ts", "source", "policy", "protocol", "dpt", "do_not_fragment", "hostname")
+FILE_DAY = ("file_name", "event_date")
 PROTOCOLS_WITH_PORTS = ("TCP", "UDP")
 HALF_YEAR_DAYS = 182
 _SIEVE_SLOT = timedelta(seconds=10)
@@ -49,6 +50,13 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
     return number_copies(rows).select(row_id(rows.columns).alias("row_id"), *rows.columns)
 
 
+def id_checksums(rows: DataFrame) -> DataFrame:
+    """Per file and day: the number of rows, and two sums of 64-bit hashes of their ``row_id``."""
+    hashes = (F.xxhash64(F.lit(seed), "row_id").cast("decimal(20)") for seed in range(2))
+    sums = (F.sum(value).alias(f"sum_{n}") for n, value in enumerate(hashes))
+    return rows.groupBy(*FILE_DAY).agg(F.count("*").alias("packets"), *sums)
+
+
 def from_activity(activity: DataFrame) -> DataFrame:
     """Packets of an earlier system as history rows, keyed by their old ``id``."""
     return activity.withColumn("row_id", F.concat_ws("-", F.lit("imported"), "id"))

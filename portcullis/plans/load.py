@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from portcullis import schemas
 from portcullis.operators import audits, history, parsing
+from portcullis.operators.skew import broadcast_if_small
 from portcullis.plans import lookup_runs, tallies
 from portcullis.plans.lookup_upkeep import Resolver
-from portcullis.sources.scratch import temporary
+from portcullis.sources.scratch import Steps, temporary
 from portcullis.sources.versioned import VersionedTable
 from portcullis.sources.warehouse import Warehouse
 
@@ -40,6 +41,27 @@ def parsed_once(lines: DataFrame) -> AbstractContextManager[DataFrame]:
     return temporary(parsing.parse_lines(lines).withColumn("line", text).drop("message"), "parsed")
 
 
+def _unstored_copies(packets: DataFrame, stored: DataFrame, steps: Steps) -> DataFrame:
+    """The numbered ``packets`` whose row ids ``stored`` lacks.
+
+    Ids are compared one by one only for those days of a file that are stored in part.
+    """
+    file_day, checksums = list(history.FILE_DAY), steps.keep(history.id_checksums(stored))
+    if checksums.isEmpty():
+        return history.number_copies(packets)
+    known = broadcast_if_small(checksums, checksums)
+    fresh = history.number_copies(packets.join(known, file_day, "left_anti"))
+    again = history.id_checksums(history.with_row_ids(packets.join(known, file_day, "left_semi")))
+    changed = steps.keep(again.join(known, again.columns, "left_anti"))
+    if changed.isEmpty():
+        return fresh
+    changed = broadcast_if_small(changed, changed)
+    offered = history.number_copies(packets.join(changed, file_day, "left_semi"))
+    ids = stored.join(changed, file_day, "left_semi").select("row_id")
+    is_stored = history.row_id(packets.columns) == F.col("row_id")
+    return fresh.unionByName(offered.join(ids, is_stored, "left_anti"))
+
+
 def append_packets(
     table: VersionedTable, parsed: DataFrame, former_rows: DataFrame | None = None
 ) -> None:
@@ -52,14 +74,13 @@ def append_packets(
     packets = parsed.where(parsing.is_packet()).select("file_name", *schemas.PACKET.names)
     stored = history.on_same_days(table.read().where(F.col("file_name").isNotNull()), packets)
     row_id = history.row_id(packets.columns)
-    unseen = history.number_copies(packets)
-    if not stored.isEmpty():
-        unseen = unseen.join(stored.select("row_id"), row_id == F.col("row_id"), "left_anti")
-    if former_rows is not None:
-        former = history.on_same_days(former_rows, packets).select("row_hash")
-        unseen = unseen.join(former, F.xxhash64(row_id) == F.col("row_hash"), "left_anti")
-    by_day = table.arrange(history.with_file_date(unseen, packets))
-    table.append(by_day.withColumn("row_id", row_id), arranged=True)
+    with Steps("checksums") as steps:
+        unseen = _unstored_copies(packets, stored, steps)
+        if former_rows is not None:
+            former = history.on_same_days(former_rows, packets).select("row_hash")
+            unseen = unseen.join(former, F.xxhash64(row_id) == F.col("row_hash"), "left_anti")
+        by_day = table.arrange(history.with_file_date(unseen, packets))
+        table.append(by_day.withColumn("row_id", row_id), arranged=True)
     log.info("stored the new packets in %s", table.path)
 
 

@@ -85,3 +85,15 @@ def test_cleaning_leaves_packets_without_a_copy_in_their_task(spark):
     kept = history.drop_reloaded(stored).withColumn("task", F.spark_partition_id()).collect()
     assert_rows(((row.id, row.removed) for row in kept), [(n, int(n < 3)) for n in range(2000)])
     assert sum(row.task != row.home for row in kept) < 50
+
+
+def test_a_repeated_load_compares_no_single_row_ids(spark, warehouse):
+    lines = [log_line(), log_line(), log_line(dpt=80)]
+    load.append_packets(warehouse.history, parse_lines(export(spark, lines)))
+    longer = parse_lines(export(spark, [*lines, log_line(ts=at(days=1), dpt=443)]))
+    with moved_by_writes("(?:Broadcast)?Exchange") as moved:
+        load.append_packets(warehouse.history, longer)
+    assert "row_id" not in moved
+    as_many = parse_lines(export(spark, [log_line(), log_line(dpt=80), log_line(dpt=80)]))
+    load.append_packets(warehouse.history, as_many)
+    assert_rows(warehouse.history.read().select("dpt"), [(22,), (22,), (80,), (80,), (443,)])
