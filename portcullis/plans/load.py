@@ -31,7 +31,7 @@ def import_state(warehouse: Warehouse, activity: DataFrame, lookup: DataFrame) -
     has_expired = warehouse.history.retirement().count > 0
     if has_expired or not warehouse.lookup.read().isEmpty() or not loaded.isEmpty():
         raise FileExistsError(f"the warehouse at {warehouse.root} is already in use")
-    warehouse.history.replace(history.from_activity(activity))
+    warehouse.history.copy_from(history.from_activity(activity))
     warehouse.lookup.replace(lookup)
 
 

@@ -70,7 +70,8 @@ def test_a_lookup_run_broadcasts_no_addresses(spark, warehouse):
     responses = frame(spark, "registry_responses", [(1, "192.0.2.1", at(), "NA", None)])
     warehouse.lookup.MAX_BROADCAST_BYTES = 0
     warehouse.lookup.replace(frame(spark, "source_lookup", [("192.0.2.2", None)]))
-    resolve = lookup_upkeep.by_registry(responses, frame(spark, "country_codes", [("NA", "Namibia")]))
+    codes = frame(spark, "country_codes", [("NA", "Namibia")])
+    resolve = lookup_upkeep.by_registry(responses, codes)
     with moved_by_writes("BroadcastExchange") as broadcast:
         lookup_runs.refresh_by_period(warehouse, resolve, parse_lines(export(spark, [log_line()])))
     assert "source" not in broadcast
@@ -97,3 +98,11 @@ def test_a_repeated_load_compares_no_single_row_ids(spark, warehouse):
     as_many = parse_lines(export(spark, [log_line(), log_line(dpt=80), log_line(dpt=80)]))
     load.append_packets(warehouse.history, as_many)
     assert_rows(warehouse.history.read().select("dpt"), [(22,), (22,), (80,), (80,), (443,)])
+
+
+def test_an_import_of_ordered_packets_is_not_shuffled(spark, warehouse):
+    lookup = frame(spark, "source_lookup", [("a", None)])
+    with moved_by_writes("Exchange") as shuffled:
+        load.import_state(warehouse, made_up_packets(spark, 12_000, 1), lookup)
+    assert not shuffled
+    assert warehouse.history.read().select("row_id").distinct().count() == 12_000
